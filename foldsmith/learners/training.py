@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import cached_property
 
-from foldsmith.errors import UnusableData
+from foldsmith.errors import BadParameters, UnusableData
 from foldsmith.operators.scaling import Scaler, as_arrays, training_statistics
 from foldsmith.operators.splits import Splitter
 from foldsmith.runtime import materialize
@@ -30,7 +30,7 @@ class TrainingSet:
 
     def __init__(self, data: Dataset, splitter: Splitter | None = None, scaling: str = "train"):
         if scaling not in SCALINGS:
-            raise ValueError(f"scaling must be one of {SCALINGS}, not {scaling!r}")
+            raise BadParameters(f"scaling must be one of {SCALINGS}, not {scaling!r}")
         if not data.target_col:
             raise UnusableData(f"{data.name} has no target to train on")
         rows = data.usable().select("row_id", "sample_id", "true_class", "features")

@@ -19,6 +19,10 @@ from foldsmith.runtime import shuffle_partitions
 
 SLICE = "_slice"
 SLICES_PER_PARTITION = 4
+MIN_ROWS_PER_SLICE = 5000
+
+# Sampled points per cut; more make the slices more even.
+OVERSAMPLING = 8
 
 
 def count_bounds_below(frame: DataFrame, value: str, bounds: str, max_bounds: int, name: str) -> DataFrame:
@@ -44,9 +48,13 @@ def with_slices(
     """
     source = frame if sample_from is None else sample_from
     point = f"struct(xxhash64({', '.join(keys) or 0}) AS _group, {', '.join(order)})"
-    wanted = SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-    sample = source.sample(min(1.0, wanted / max(source.count(), 1)), seed=0)
-    cuts = {row[0] for row in sample.selectExpr(f"to_json({point})").collect()}
+    n_rows = source.count()
+    wanted = min(SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession), n_rows // MIN_ROWS_PER_SLICE)
+    cuts = []
+    if wanted:
+        sample = source.sample(min(1.0, OVERSAMPLING * wanted / n_rows), seed=0).selectExpr(f"{point} AS point")
+        in_order = sample.orderBy("point").limit(2 * OVERSAMPLING * wanted).selectExpr("to_json(point)").collect()
+        cuts = [row[0] for row in in_order[OVERSAMPLING // 2 :: OVERSAMPLING]]
 
     frame = frame.withColumn("_point", F.expr(point))
     # One JSON literal is far cheaper to build than thousands of struct literals.
@@ -70,41 +78,40 @@ def running(
 
     The three mappings go from a new column's name to a SQL expression. ``sums`` and ``maxima``
     cover the rows up to and including the current one; ``totals`` sum over the whole group.
+    Summed values must not be null.
     """
-    sums, maxima, totals = dict(sums or {}), dict(maxima or {}), dict(totals or {})
-    values = sums | maxima | totals
-    function = {name: "max" if name in maxima else "sum" for name in values}
-    sliced, _ = with_slices(frame, keys, order, sample_from)
-
+    sums, maxima, totals = sums or {}, maxima or {}, totals or {}
+    sliced, n_slices = with_slices(frame, keys, order, sample_from)
     slice_keys = ", ".join([*keys, SLICE])
-    in_group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    earlier_slices = f"{in_group} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    in_slice = f"PARTITION BY {slice_keys}"
-    so_far = f"{in_slice} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-
-    per_slice, carried, local, combined = [], [], [], []
-    for name, value in values.items():
-        whole = name in totals
-        per_slice.append(f"{function[name]}({value}) AS _own_{name}")
-        carried.append(f"{function[name]}(_own_{name}) OVER ({in_group if whole else earlier_slices}) AS _far_{name}")
-        local.append(f"{function[name]}({value}) OVER ({in_slice if whole else so_far}) AS _near_{name}")
-        if whole:
-            combined.append(f"coalesce(_far_{name}, _near_{name}) AS {name}")
-        elif name in maxima:
-            combined.append(f"greatest(_far_{name}, _near_{name}) AS {name}")
-        else:
-            combined.append(f"coalesce(_far_{name}, 0) + coalesce(_near_{name}, 0) AS {name}")
-
-    part = f"struct({slice_keys}) AS _part"
-    # Only groups that were cut need a carry: at most two rows for each sampled point.
+    own = {name: f"sum({value})" for name, value in {**sums, **totals}.items()}
+    own |= {name: f"max({value})" for name, value in maxima.items()}
+
+    def over(partition: str, name: str, up_to: str) -> str:
+        return f"OVER ({partition} {'' if name in totals else up_to})"
+
+    so_far = f"ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    in_slice = (f"{value} {over(f'PARTITION BY {slice_keys}', name, so_far)} AS {name}" for name, value in own.items())
+    result = sliced.selectExpr("*", *in_slice)
+    if n_slices == 1:
+        return result.drop(SLICE)
+
+    group = f"PARTITION BY {', '.join(keys)}"
+    earlier = f"ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = (f"{'max' if name in maxima else 'sum'}({name}) {over(group, name, earlier)} AS {name}" for name in own)
+    # Only groups that were cut need a carry, so there are at most two rows for each cut.
     carries = (
-        aggregate(sliced, [*keys, SLICE], *per_slice)
-        .selectExpr(part, *carried, f"count(*) OVER ({in_group}) AS _slices")
+        aggregate(sliced, [*keys, SLICE], *(f"{value} AS {name}" for name, value in own.items()))
+        .selectExpr(f"struct({slice_keys}) AS _part", f"count(*) OVER ({group}) AS _slices", *carried)
         .where("_slices > 1")
+        .selectExpr("_part", f"struct({', '.join(own)}) AS _carry")
     )
     return (
-        sliced.selectExpr("*", *local)
-        .selectExpr("*", part)
+        result.selectExpr("*", f"struct({slice_keys}) AS _part")
         .join(F.broadcast(carries), "_part", "left")
-        .selectExpr(*(f"`{column}`" for column in frame.columns), *combined)
+        .selectExpr(
+            *(f"`{column}`" for column in frame.columns),
+            *(f"{name} + coalesce(_carry.{name}, 0) AS {name}" for name in sums),
+            *(f"coalesce(_carry.{name}, {name}) AS {name}" for name in totals),
+            *(f"greatest({name}, _carry.{name}) AS {name}" for name in maxima),
+        )
     )

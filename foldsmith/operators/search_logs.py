@@ -7,9 +7,9 @@ no matter how long a search's log is.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.numbers import DECIMAL
@@ -29,17 +29,24 @@ LINE_FORMATS = {
 # How many lines below its score each part of a report stands.
 REPORT_OFFSETS = {"score": 0, "cols": 2, "params": 3}
 
-FITNESS = "double(nullif(trial, 'nan'))"
+# A failed trial is logged as nan and has no fitness.
+FITNESS = "nanvl(trial, NULL)"
+
+_TEXT_KINDS = ("cols", "params")
 _IS_REPORT = "score IS NOT NULL AND cols IS NOT NULL AND params IS NOT NULL"
 _LATEST_RESTART = "IF(restart IS NULL, NULL, struct(line_no, try_cast(restart AS int) AS number))"
 
 
-def value_of(kind: str) -> Column:
-    """The text of the value if the whole line has this format, else null."""
-    before, value, after = LINE_FORMATS[kind]
-    line = F.col("line_text")
-    matches = line.startswith(before) & line.rlike(rf"(?s)\A\Q{before}\E(?:{value})\Q{after}\E\z")
-    return F.when(matches, F.substring(line, len(before) + 1, F.length(line) - len(before + after)))
+def parse_lines(log: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    """The lines that have one of these formats as a whole, with a value column for each format."""
+    tests, values = [], []
+    for kind in kinds:
+        before, pattern, after = LINE_FORMATS[kind]
+        starts = f"startswith(line_text, '{before}')"
+        text = f"substring(line_text, {len(before) + 1}, length(line_text) - {len(before + after)})"
+        tests.append(rf"{starts} AND line_text RLIKE r'(?s)\A\Q{before}\E(?:{pattern})\Q{after}\E\z'")
+        values.append(f"IF({starts}, {text if kind in _TEXT_KINDS else f'try_cast({text} AS double)'}, NULL) AS {kind}")
+    return log.where(" OR ".join(tests)).selectExpr("* EXCEPT (line_text)", *values)
 
 
 def reports(log: DataFrame) -> DataFrame:
@@ -50,7 +57,7 @@ def reports(log: DataFrame) -> DataFrame:
         .selectExpr(
             "search_id",
             "line_no",
-            "double(score) AS score",
+            "score",
             "replace(cols, ' ', '') AS cols_text",
             """translate(params, ": '", '=') AS param_text""",
         )
@@ -98,7 +105,7 @@ def generation_trace(log: DataFrame) -> DataFrame:
         "count(fitness) AS n_trials",
         "avg(fitness) AS mean_fitness",
         "max(fitness) AS max_fitness",
-        "max(IF(generation IS NULL, NULL, double(score))) AS score",
+        "max(IF(generation IS NULL, NULL, score)) AS score",
         "count(generation) > 0 AS ends_generation",
     )
     return stretches.where("ends_generation").drop("stretch", "ends_generation")
@@ -112,8 +119,8 @@ def feature_agreement(log: DataFrame) -> DataFrame:
     winners = aggregate(
         lines.where(f"opened_at IS NOT NULL AND {_IS_REPORT}"),
         ["search_id", "opened_at"],
-        "max(double(score)) AS score",
-        "min_by(cols, struct(-double(score), line_no)) AS cols",
+        "max(score) AS score",
+        "min_by(cols, struct(-score, line_no)) AS cols",
     )
     # Every winner also votes for position -1, whose count is the search's number of restarts.
     positions = "transform(regexp_extract_all(cols, '[0-9]+', 0), digits -> try_cast(digits AS int))"
@@ -127,7 +134,6 @@ def feature_agreement(log: DataFrame) -> DataFrame:
 
 def _entries(log: DataFrame, offsets: Mapping[str, int]) -> DataFrame:
     """One row per search and line number with the value of each kind found ``offset`` lines below."""
-    parsed = log.select("search_id", "line_no", *(value_of(kind).alias(kind) for kind in offsets))
     offset = " ".join(f"WHEN {kind} IS NOT NULL THEN {lines}" for kind, lines in offsets.items())
-    filed = parsed.dropna(how="all", subset=list(offsets)).withColumn("line_no", F.expr(f"line_no - CASE {offset} END"))
+    filed = parse_lines(log, offsets).withColumn("line_no", F.expr(f"line_no - CASE {offset} END"))
     return aggregate(filed, ["search_id", "line_no"], *(f"max({kind}) AS {kind}" for kind in offsets))

@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldsmith.errors import BadParameters
 from foldsmith.functions.draws import random_key, uniform
 from foldsmith.operators.ordering import running
 
@@ -26,9 +27,9 @@ class Splitter(ABC):
 
     def __post_init__(self) -> None:
         if self.n_folds < 2:
-            raise ValueError(f"rows must be split into at least 2 groups, not {self.n_folds}")
+            raise BadParameters(f"rows must be split into at least 2 groups, not {self.n_folds}")
         if self.n_repeats < 1:
-            raise ValueError(f"there must be at least 1 repeat, not {self.n_repeats}")
+            raise BadParameters(f"there must be at least 1 repeat, not {self.n_repeats}")
 
     @property
     def holdouts(self) -> list[tuple[int, int]]:
@@ -87,13 +88,13 @@ class Divider(Splitter):
     def __post_init__(self) -> None:
         super().__post_init__()
         if self.ratio is not None and not 0 < self.ratio < 1:
-            raise ValueError(f"the ratio must lie strictly between 0 and 1, not {self.ratio}")
+            raise BadParameters(f"the ratio must lie strictly between 0 and 1, not {self.ratio}")
         if self.ratio is not None and self.n_folds != 2:
-            raise ValueError("a ratio divides rows into exactly 2 groups")
+            raise BadParameters("a ratio divides rows into exactly 2 groups")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         if len(rows.select("row_id").take(self.n_folds + 1)) <= self.n_folds:
-            raise ValueError(f"{self.n_folds} groups need more than {self.n_folds} rows")
+            raise BadParameters(f"{self.n_folds} groups need more than {self.n_folds} rows")
         if self.ratio is not None:
             return self._assign_by_ratio(rows)
         chunk = f"((_class_size + {self.n_folds - 1}) div {self.n_folds})"
@@ -121,7 +122,7 @@ class OrderedFolds(Splitter):
     def __post_init__(self) -> None:
         super().__post_init__()
         if self.n_repeats != 1:
-            raise ValueError("folds in row order are always the same and cannot be repeated")
+            raise BadParameters("folds in row order are always the same and cannot be repeated")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         small, n_large = f"(_class_size div {self.n_folds})", f"(_class_size % {self.n_folds})"
@@ -143,15 +144,24 @@ class HashedFolds(Splitter):
 
 
 def sample_exactly(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """Exactly ``size`` of the rows, each equally likely: those with the lowest draws."""
+    """Exactly ``size`` of the rows, each equally likely: those with the lowest draws.
+
+    Draws well below the expected cut are taken by a filter. Only the few around it, about
+    20 sqrt(size), are ranked for the places that are left (Meng 2013).
+    """
     n_rows = rows.count()
     if not 0 <= size <= n_rows:
-        raise ValueError(f"cannot draw {size} of {n_rows} rows")
-    # Rows beyond this cut need no ranking: it is too low with a probability below 1e-21.
-    cut = (size + 10 * math.sqrt(size) + 100) / max(n_rows, 1)
-    drawn = rows.withColumn("_draw", uniform(random_key("sample", seed, "row_id"))).where(F.col("_draw") < cut)
-    ranked = running(drawn, [], ["_draw", "row_id"], sums={"_rank": "1"})
-    return ranked.where(F.col("_rank") <= size).select(*rows.columns)
+        raise BadParameters(f"cannot draw {size} of {n_rows} rows")
+    drawn = rows.withColumn("_draw", n_rows * uniform(random_key("sample", seed, "row_id")))
+    margin = 10 * math.sqrt(size) + 100
+    while True:
+        surely, possibly = f"_draw < {size - margin}D", f"_draw < {size + margin}D"
+        n_sure, n_possible = drawn.selectExpr(f"count_if({surely})", f"count_if({possibly})").collect()[0]
+        if n_sure <= size <= n_possible:
+            break
+        margin *= 2
+    rest = drawn.where(f"{possibly} AND NOT {surely}").orderBy("_draw", "row_id").limit(size - n_sure)
+    return drawn.where(surely).unionByName(rest).drop("_draw")
 
 
 def _class_places(rows: DataFrame, order: list[str]) -> DataFrame:

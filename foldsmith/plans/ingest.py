@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from foldsmith.functions.csv_text import join_cells
 from foldsmith.functions.names import SEARCHED_SUFFIX, dataset_name_of, folder_label
-from foldsmith.operators.grouping import aggregate
+from foldsmith.operators.grouping import aggregate, join_lookup
 from foldsmith.operators.raw_files import BOTH_PATHS, named_cells, run_layouts, select_positions, typed_records
 from foldsmith.runtime import materialize, run_concurrently
 from foldsmith.sources.csv_files import write_ragged_reports
@@ -40,9 +40,11 @@ class IngestedFiles:
         uses = run_layouts(runs, files).selectExpr("*", BOTH_PATHS)
         first_use = aggregate(uses, ["data_path"], "min_by(struct(id_col, target_col, feature_names), run_id) AS run")
         layouts = materialize(first_use.select("data_path", folder_label("data_path").alias("data_set"), "run.*"))
-        new_files = files.join(self.files.read(), "file_id", "left_anti")
+        if self.files.batches():
+            new_ids = files.select("file_id").join(self.files.read(), "file_id", "left_anti")
+            files = join_lookup(files, new_ids, ["file_id"], spread_by=["file_id"])
         lines = materialize(
-            typed_records(named_cells(new_files, layouts)).selectExpr(
+            typed_records(named_cells(files, layouts)).selectExpr(
                 "file_id",
                 "line_no",
                 "data_path",

@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.csv_text import quote_cell
+from foldsmith.functions.names import folder_label
 from foldsmith.operators.confusion import RATES, group_report
 from foldsmith.operators.fold_columns import run_columns
+from foldsmith.operators.grouping import aggregate
 from foldsmith.operators.importance import mean_importances
 from foldsmith.operators.metrics import with_metric_map
 from foldsmith.operators.scores import RUN, number_samples, two_class_scores, wide_scores
 from foldsmith.operators.thresholds import bin_counts, threshold_sweep
 from foldsmith.runtime import materialize
-from foldsmith.sources.csv_files import write_ragged_reports, write_small_reports
+from foldsmith.sources.csv_files import REPORT, write_ragged_reports, write_small_reports
 from foldsmith.sources.outputs import OutputFolder
 
 # The columns of a sweep and their names in its report.
@@ -36,24 +38,22 @@ SWEEP_NAMES = {
 SCORE_FILE_ENDING = "prob.csv"
 
 
-def sweep_report(sweep: DataFrame, name: Column) -> DataFrame:
+def sweep_report(sweep: DataFrame, name: Column, keys: Sequence[str] = ()) -> DataFrame:
     """A sweep in report layout, with ``name`` as its ``file_name``."""
-    named = sweep.withColumn("file_name", name)
-    return named.selectExpr("file_name", *(f"{column} AS `{title}`" for column, title in SWEEP_NAMES.items()))
+    titled = (f"{column} AS `{title}`" for column, title in SWEEP_NAMES.items())
+    return sweep.withColumn("file_name", name).selectExpr(*keys, "file_name", *titled)
 
 
-def sweep_each(scored: DataFrame, keys: Sequence[str], out: OutputFolder, *extras: str) -> DataFrame:
+def sweep_each(scored: DataFrame, keys: Sequence[str], out: OutputFolder) -> DataFrame:
     """Sweep the threshold for each group of labelled scores and write one report per group."""
-    sweep = threshold_sweep(out.table("bin_counts", partial(bin_counts, scored, keys, *extras)))
-    report = sweep_report(sweep, F.concat_ws("/", *keys))
-    (out / "confusion_matrix").publish(lambda draft: write_small_reports(report, draft.path, ["file_name"], ["threshold"]))
-    return sweep
+    return _write_sweeps(bin_counts(scored, keys), keys, F.concat_ws("/", *keys), out)
 
 
 def sweep_pooled(scored: DataFrame, keys: Sequence[str], out: OutputFolder) -> DataFrame:
     """Like :func:`sweep_each` for groups of several files, whose names make up ``merged_name``."""
     stems = f"transform(sort_array(collect_set(file_name)), name -> substring_index(name, '{SCORE_FILE_ENDING}', 1))"
-    return sweep_each(scored, keys, out, f"array_join({stems}, '_') AS merged_name")
+    names = aggregate(scored.select(*keys, "file_name").distinct(), keys, f"array_join({stems}, '_') AS merged_name")
+    return _write_sweeps(names.join(bin_counts(scored, keys), list(keys)), keys, F.col("merged_name"), out)
 
 
 def rescore(decisions: DataFrame, keys: Sequence[str], out: OutputFolder) -> DataFrame:
@@ -89,6 +89,13 @@ def export_importances(fold_importances: DataFrame, out: OutputFolder) -> DataFr
     return means
 
 
+def _write_sweeps(counts: DataFrame, keys: Sequence[str], name: Column, out: OutputFolder) -> DataFrame:
+    sweep = threshold_sweep(out.table("bin_counts", lambda: counts))
+    report = sweep_report(sweep.withColumn(REPORT, folder_label(*keys)), name, [REPORT])
+    (out / "confusion_matrix").publish(lambda draft: write_small_reports(report, draft.path, ["threshold"]))
+    return sweep
+
+
 def _line(name: Column, numbers: Column) -> Column:
     """The CSV ``line`` of a name followed by numbers, which need no quoting."""
     return F.concat_ws(",", quote_cell(name), F.array_join(numbers.cast("array<string>"), ",", "")).alias("line")

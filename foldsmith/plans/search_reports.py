@@ -13,20 +13,22 @@ from foldsmith.sources.outputs import OutputFolder
 from foldsmith.sources.stored import AppendTable, UpsertTable
 
 
-def extract_best_results(log: DataFrame, out: OutputFolder) -> DataFrame:
-    """Write each search's best score, columns and parameters, together and each alone.
+def next_extract(out: OutputFolder) -> OutputFolder:
+    """A new, numbered subfolder for one look at logs that may still grow."""
+    return out.within(f"extracts/{1 + len((out / 'extracts').names())}")
 
-    The text files are valid input for cutting data down and for evaluations. Logs may be unfinished;
-    every call writes a new, numbered extract.
+
+def write_best_results(log: DataFrame, out: OutputFolder) -> DataFrame:
+    """Write each search's best score, columns and parameters so far, together and each alone.
+
+    The text files are valid input for cutting data down and for evaluations.
     """
-    number = 1 + sum(name.startswith("best_") for name in (out / "extracts").names())
-    extract = out.within(f"extracts/best_{number}")
-    best = extract.table("results", lambda: search_logs.best_reports(search_logs.reports(log)))
+    best = out.table("best_results", lambda: search_logs.best_reports(search_logs.reports(log)))
     texts = ("concat_ws('\\n', score, cols_text, param_text)", "string(score)", "cols_text", "param_text")
     cells = ", ".join(f"'{name}', {text}" for name, text in zip(BEST_FILES, texts))
     named = best.withColumn(REPORT, folder_label("search_id")).repartition(shuffle_partitions(out.spark), REPORT)
     files = named.selectExpr(REPORT, f"stack({len(texts)}, {cells}) AS (part, text)")
-    (extract / "files").publish(lambda draft: files.write.partitionBy(REPORT, "part").text(draft.path))
+    (out / "best_files").publish(lambda draft: files.write.partitionBy(REPORT, "part").text(draft.path))
     return best
 
 

@@ -22,8 +22,7 @@ def threshold_sweep_holdout(spark: SparkSession, data_dir: str, out: str | None
 
 def threshold_sweep_merged(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One sweep over all score files of each folder."""
-    sweep = score_reports.sweep_pooled(_scores(spark, data_dir), ["folder"], tables.output(spark, out))
-    return sweep.selectExpr("folder", "merged_name", "* EXCEPT (folder, merged_name)")
+    return score_reports.sweep_pooled(_scores(spark, data_dir), ["folder"], tables.output(spark, out))
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from foldsmith.runtime import shuffle_partitions
 
 def best_search_result(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The best score, columns and parameters in each search log, finished or not."""
-    return search_reports.extract_best_results(_log(spark, data_dir), tables.output(spark, out))
+    extract = search_reports.next_extract(tables.output(spark, out))
+    return search_reports.write_best_results(_log(spark, data_dir), extract)
 
 
 def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:

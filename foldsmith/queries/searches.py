@@ -35,9 +35,12 @@ _C = "params['C'] AS c"
 
 
 def search_holdout_evaluate_binary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Search a two-class logistic model on the training data and test the winner."""
+    """Search a two-class logistic model on the training data and test the winner.
+
+    If ``out`` already holds this search, the job warns and continues it.
+    """
     train, test = tables.binary_pair(spark, data_dir)
-    winner, result = search_and_evaluate(train, test, "logistic", tables.output(spark, out))
+    winner, result = search_and_evaluate(train, test, "logistic", replace(tables.output(spark, out), resume=True))
     return result.fold_metrics.withColumns(_describe(winner)).selectExpr(
         "features",
         "c",

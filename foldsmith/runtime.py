@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -20,6 +21,9 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_flag_lock = threading.Lock()
+_flag_users: dict[tuple[int, str], tuple[int, str | None]] = {}
+
 
 def build_session(app_name: str = "foldsmith") -> SparkSession:
     """A session for the command line. Master, memory and shared folder come from spark-submit."""
@@ -28,7 +32,6 @@ def build_session(app_name: str = "foldsmith") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.caseSensitive", "true")
-        .config("spark.sql.legacy.javaCharsets", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
@@ -90,16 +93,20 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+def flag_enabled(spark: SparkSession, flag: str) -> Iterator[None]:
+    """Turn a SQL setting on for a block. It is restored once no thread is inside such a block."""
+    with _flag_lock:
+        users, before = _flag_users.get((id(spark), flag), (0, spark.conf.get(flag, None)))
+        _flag_users[id(spark), flag] = (users + 1, before)
+        spark.conf.set(flag, "true")
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
+        with _flag_lock:
+            users, before = _flag_users.pop((id(spark), flag))
+            if users > 1:
+                _flag_users[id(spark), flag] = (users - 1, before)
+            elif before is None:
+                spark.conf.unset(flag)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(flag, before)

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.errors import UnusableData
+from foldsmith.errors import BadParameters, UnusableData
 from foldsmith.functions.numbers import TIE_DECIMALS
 from foldsmith.learners import get_learner
 from foldsmith.learners.base import Learner, Range
@@ -57,9 +57,9 @@ class SearchSettings:
 
     def __post_init__(self) -> None:
         if min(self.population, self.generations, self.restarts) < 1:
-            raise ValueError("population, generations and restarts must be at least 1")
+            raise BadParameters("population, generations and restarts must be at least 1")
         if not callable(self.metric) and self.metric not in METRICS:
-            raise ValueError(f"the metric must be a scoring rule or one of {METRICS}, not {self.metric!r}")
+            raise BadParameters(f"the metric must be a scoring rule or one of {METRICS}, not {self.metric!r}")
 
 
 @dataclass(frozen=True)

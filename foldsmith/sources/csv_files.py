@@ -13,7 +13,7 @@ from foldsmith.errors import UnusableData
 from foldsmith.functions.csv_text import join_cells
 from foldsmith.functions.names import folder_label
 from foldsmith.operators.ordering import SLICE, with_slices
-from foldsmith.runtime import session_settings, shuffle_partitions
+from foldsmith.runtime import flag_enabled, shuffle_partitions
 
 UTF_8 = "UTF-8"
 CODE_PAGE_932 = "windows-31j"
@@ -32,7 +32,7 @@ def allow_encoding(spark: SparkSession, encoding: str) -> AbstractContextManager
     """Within this block Spark accepts ``encoding``; by default it knows only a few."""
     if encoding == UTF_8:
         return nullcontext()
-    return session_settings(spark, {"spark.sql.legacy.javaCharsets": "true"})
+    return flag_enabled(spark, "spark.sql.legacy.javaCharsets")
 
 
 def read_csv(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
@@ -57,10 +57,9 @@ def write_csv(frame: DataFrame, path: str, encoding: str = UTF_8, partition_by:
         frame.write.options(**CSV_OPTIONS, encoding=encoding).partitionBy(*partition_by).csv(path)
 
 
-def write_small_reports(frame: DataFrame, path: str, keys: Sequence[str], order: Sequence[str] = ()) -> None:
-    """Write one CSV file per group, in a folder named after it. A group must have few rows."""
-    named = frame.withColumn(REPORT, folder_label(*keys))
-    placed = named.repartition(shuffle_partitions(frame.sparkSession), REPORT).sortWithinPartitions(REPORT, *order)
+def write_small_reports(frame: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Write one CSV file for each value of the :data:`REPORT` column, which must have few rows."""
+    placed = frame.repartition(shuffle_partitions(frame.sparkSession), REPORT).sortWithinPartitions(REPORT, *order)
     write_csv(placed, path, partition_by=[REPORT])
 
 

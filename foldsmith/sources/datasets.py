@@ -97,10 +97,13 @@ class Dataset:
         return sorted(self.selected)
 
     def narrowed(self, features: Iterable[str], suffix: str = "") -> Dataset:
-        """The same rows with only some features selected, under a longer name."""
-        features = set(features)
+        """The same rows with only these features selected, in this order, under a longer name."""
+        features = tuple(dict.fromkeys(features))
         _require(self.name, features, self.slots)
-        return replace(self, name=self.name + suffix, selected=tuple(name for name in self.slots if name in features))
+        return replace(self, name=self.name + suffix, selected=features)
+
+    def in_file_order(self, features: Iterable[str]) -> list[str]:
+        return sorted(features, key=self.selected.index)
 
     def restricted(self, features: Iterable[str]) -> Dataset:
         """The data set as if these were its only features; the others no longer spoil a row."""
@@ -118,6 +121,10 @@ class Dataset:
         """Every row as ``row_id``, ``sample_id``, the extras, ``true_class`` and ``features``."""
         return self._project(self.cells)
 
+    def labels(self) -> DataFrame:
+        """Every row's target as the number ``label``, whole or not; null if it is no number."""
+        return self.cells.selectExpr("value_target AS label")
+
     def usable(self) -> DataFrame:
         """The :meth:`rows` that a model can be trained on or applied to."""
         return self._project(self.cells.where(self._is_usable))
@@ -169,11 +176,14 @@ class Dataset:
 
 def read_frame(spark: SparkSession, source: str, encoding: str = UTF_8) -> DataFrame:
     """``table:NAME`` is a catalog table, a path ending in ``.csv`` header CSV, any other Parquet."""
-    if source.startswith(TABLE_PREFIX):
-        return spark.table(source.removeprefix(TABLE_PREFIX))
-    if source.rstrip("/").endswith((".csv", ".csv.gz")):
-        return read_csv(spark, source, encoding)
-    return spark.read.parquet(source)
+    try:
+        if source.startswith(TABLE_PREFIX):
+            return spark.table(source.removeprefix(TABLE_PREFIX))
+        if source.rstrip("/").endswith((".csv", ".csv.gz")):
+            return read_csv(spark, source, encoding)
+        return spark.read.parquet(source)
+    except AnalysisException as error:
+        raise UnusableData(f"cannot read {source}: {error}") from error
 
 
 def read_dataset(

@@ -8,6 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from foldsmith.errors import UnusableData
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -43,6 +45,11 @@ class Location:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def read_text(self) -> str:
+        """The text of a small file, or of the part files of a folder that Spark wrote."""
+        if not self.exists():
+            raise UnusableData(f"{self} does not exist")
+        if self._file_system.getFileStatus(self._hadoop_path).isDirectory():
+            return "".join((self / name).read_text() for name in self.names() if name.startswith("part-"))
         stream = self._file_system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")

@@ -55,7 +55,12 @@ class AppendTable(_BatchTable):
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys the table does not hold yet."""
-        self.append(rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti"), f"load-{uuid.uuid4().hex}")
+        if self.batches():
+            known = self.read().select(*keys).distinct()
+            if rows.select(*keys).subtract(known).isEmpty():
+                return
+            rows = rows.join(known, list(keys), "left_anti")
+        self.append(rows, f"load-{uuid.uuid4().hex}")
 
 
 @dataclass(frozen=True)

@@ -31,8 +31,7 @@ def follow_best_results(log: DataFrame, out: OutputFolder, interval: str | None
 def follow_progress(log: DataFrame, out: OutputFolder, interval: str | None = None) -> LiveTable:
     """Keep the number and fitness of each search's trials per UTC hour current."""
     trials = (
-        log.select("search_id", "line_no", "logged_at", search_logs.value_of("trial").alias("trial"))
-        .where("trial IS NOT NULL")
+        search_logs.parse_lines(log, ["trial"])
         .dropDuplicates(["search_id", "line_no"])
         .selectExpr(
             "search_id",

@@ -1,15 +1,19 @@
-"""Comparing job results with SQL, and building small tables."""
+"""Running jobs, reading their reports and comparing their results with SQL."""
 
 from __future__ import annotations
 
 import datetime
+import inspect
 import math
+from functools import partial
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
 from foldsmith.queries import result_sql
+from foldsmith.runtime import run_concurrently
 
 
 def run_sql(sql: str, data_dir) -> pa.Table:
@@ -50,3 +54,34 @@ def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
     return left == right
+
+
+def run_jobs(spark, jobs, data_dir: str, folder: Path) -> dict[str, pd.DataFrame]:
+    """Run ready-made jobs side by side. Each writes to its own subfolder; results are in ``row_id`` order."""
+
+    def run(job) -> pd.DataFrame:
+        options = {"out": str(folder / job.__name__)} if "out" in inspect.signature(job).parameters else {}
+        return to_pandas(job(spark, data_dir, **options))
+
+    return dict(zip((job.__name__ for job in jobs), run_concurrently(spark, (partial(run, job) for job in jobs))))
+
+
+def public_jobs(module) -> list:
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return [job for name, job in functions if job.__module__ == module.__name__ and not name.startswith("_")]
+
+
+def to_pandas(frame) -> pd.DataFrame:
+    rows = frame.toArrow().to_pandas()
+    return rows.sort_values("row_id", ignore_index=True) if "row_id" in rows else rows
+
+
+def read_report(folder, **options) -> pd.DataFrame:
+    """The part files of a CSV report, in the order of their names."""
+    parts = sorted(Path(str(folder)).rglob("part-*"))
+    return pd.concat([pd.read_csv(part, **options) for part in parts], ignore_index=True)
+
+
+def file_times(folder) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(str(folder)).rglob("*") if path.is_file()}
