@@ -212,7 +212,7 @@ def _predict(args: Args, out: OutputFolder) -> None:
 @_command("sweep", "scores")
 def _sweep(args: Args, out: OutputFolder) -> None:
     """Pool two-class score files into one threshold sweep; write each one's histogram and curves."""
-    out.begin("sweep", {"scores": args.scores})
+    out.begin("sweep_input", {"scores": args.scores})
     scores, _ = read_score_files(out.spark, args.scores.split(","), args.input_encoding)
     scored = labelled_scores(scores.selectExpr("*", "probs[1] AS prob_1", "'pooled' AS folder"))
     score_reports.sweep_pooled(scored, ["folder"], out)
@@ -224,7 +224,7 @@ def _sweep(args: Args, out: OutputFolder) -> None:
 def _rescore(args: Args, out: OutputFolder) -> None:
     """Pool score files, give each row the class with its highest mean score and write the metrics."""
     sources = args.scores.split(",")
-    out.begin("rescore", {"scores": sources})
+    out.begin("rescore_input", {"scores": sources})
     scores, classes = read_score_files(out.spark, sources, args.input_encoding)
     name = "_".join(map(dataset_name, sources))
     decided = {"pooled": F.lit(name), "pred_class": F.lit(classes)[position_of_highest("probs")]}

@@ -16,6 +16,11 @@ def random_key(purpose: str, seed: int | Column, *identity: Column | str) -> Col
     return F.xxhash64(F.lit(purpose), F.lit(seed), *identity)
 
 
-def uniform(*parts: Column | str) -> Column:
-    """A double in [0, 1) that is determined by ``parts``, typically a key and a position."""
-    return F.shiftrightunsigned(F.xxhash64(*parts), 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
+def uniform(*parts: str) -> str:
+    """SQL for a double in [0, 1) that the SQL ``parts`` determine, typically a key and a position."""
+    return f"(shiftrightunsigned(xxhash64({', '.join(parts)}), {64 - _MANTISSA_BITS}) / {2**_MANTISSA_BITS}D)"
+
+
+def row_draw(purpose: str, seed: int) -> Column:
+    """A double in [0, 1) for each ``row_id``."""
+    return F.expr(uniform(f"xxhash64('{purpose}', {seed}, row_id)"))

@@ -22,10 +22,6 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
-def is_whole(value: Column) -> Column:
-    return value == F.rint(value)
-
-
 def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 

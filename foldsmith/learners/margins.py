@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
-from foldsmith.functions.draws import random_key, uniform
+from foldsmith.functions.draws import row_draw
 from foldsmith.learners.base import Importance, Learner, Model, Params, Range, Task, carried_columns
 from foldsmith.learners.newton import Loss, Problem, as_matrix, log_loss, solve, squared_hinge
 from foldsmith.learners.training import TrainingSet
@@ -67,7 +67,6 @@ class LinearLearner(MarginLearner):
         self.tolerance = tolerance
 
     def fit(self, training: TrainingSet, tasks: Sequence[Task]) -> list[Model]:
-        targets = _targets(training.classes)
         shared = training.overall_scaler
         shared_basis = cache(lambda columns: _basis(columns, shared))
         problems, conversions = [], []
@@ -76,14 +75,13 @@ class LinearLearner(MarginLearner):
             means, scales = _statistics(training.scaler(task.holdout), task.columns)
             penalty = np.diag(np.append((scales / shared_scales) ** 2, 0.0))
             c, tolerance = max(task.params["C"], MIN_C), self._tolerance(training, task.params)
-            basis = shared_basis(task.columns)
-            problems += [Problem(basis, penalty, self.loss, c, target, task.holdout, tolerance) for target in targets]
+            problems.append(Problem(shared_basis(task.columns), penalty, self.loss, c, task.holdout, tolerance))
             conversion = np.diag(np.append(scales / shared_scales, 1.0))
             conversion[:-1, -1] = (means - shared_means) / shared_scales
             conversions.append(conversion)
         return [
             Model(task, training.classes, training.scaler(task.holdout), Weights(values @ conversion))
-            for task, values, conversion in zip(tasks, _solve_per_task(training, problems), conversions)
+            for task, values, conversion in zip(tasks, _one_against_rest(training, problems), conversions)
         ]
 
     def importances(self, model: Model) -> list[Importance]:
@@ -146,7 +144,6 @@ class KernelSvm(MarginLearner):
         return KernelSvm(self.max_landmarks, tolerance=3e-2, calibrate=False)
 
     def fit(self, training: TrainingSet, tasks: Sequence[Task]) -> list[Model]:
-        targets = _targets(training.classes)
         pool = cache(partial(self._landmark_pool, training))
         problems, landmarks = [], []
         for task in tasks:
@@ -154,18 +151,18 @@ class KernelSvm(MarginLearner):
             points = self._landmarks(training, task, pool(int(task.params["random_state"])))
             basis, penalty = _basis(task.columns, scaler, points), np.pad(_kernel(points, points), (0, 1))
             c = max(task.params["C"], MIN_C)
-            problems += [Problem(basis, penalty, squared_hinge, c, target, task.holdout, self.tolerance) for target in targets]
+            problems.append(Problem(basis, penalty, squared_hinge, c, task.holdout, self.tolerance))
             landmarks.append(points)
         models = [
             Model(task, training.classes, training.scaler(task.holdout), Weights(values, points))
-            for task, values, points in zip(tasks, _solve_per_task(training, problems), landmarks)
+            for task, values, points in zip(tasks, _one_against_rest(training, problems), landmarks)
         ]
         return self._calibrated(training, models) if self.gives_probabilities else models
 
     def _landmark_pool(self, training: TrainingSet, seed: int) -> list[Row]:
         """Random rows in random order, enough that every fold finds its landmarks among them."""
         size = 4 * self.max_landmarks
-        drawn = training.rows.withColumn("draw", uniform(random_key("landmarks", seed, "row_id")))
+        drawn = training.rows.withColumn("draw", row_draw("landmarks", seed))
         return drawn.where(f"draw < {size / training.n_rows}D").drop("sample_id").orderBy("draw").take(size)
 
     def _landmarks(self, training: TrainingSet, task: Task, pool: Sequence[Row]) -> np.ndarray:
@@ -175,15 +172,15 @@ class KernelSvm(MarginLearner):
         return np.unique(_basis(task.columns, training.scaler(task.holdout))(features)[:-1], axis=1)
 
     def _calibrated(self, training: TrainingSet, models: Sequence[Model]) -> list[Model]:
-        targets = _targets(training.classes)
-        penalty = np.diag([1.0] * len(targets) + [0.0])
+        penalty = np.diag([1.0] * len(_targets(training.classes)) + [0.0])
         problems = []
         for model in models:
-            basis = partial(_margin_terms, _basis(model.task.columns, model.scaler, model.fitted.landmarks), model.fitted.values)
-            problems += [Problem(basis, penalty, log_loss, 1.0, target, model.task.holdout, 1e-2) for target in targets]
+            kernel_terms = _basis(model.task.columns, model.scaler, model.fitted.landmarks)
+            basis = partial(_margin_terms, kernel_terms, model.fitted.values)
+            problems.append(Problem(basis, penalty, log_loss, 1.0, model.task.holdout, self.tolerance))
         return [
             replace(model, fitted=replace(model.fitted, calibration=calibration))
-            for model, calibration in zip(models, _solve_per_task(training, problems))
+            for model, calibration in zip(models, _one_against_rest(training, problems))
         ]
 
 
@@ -191,9 +188,11 @@ def _targets(classes: Sequence[int]) -> Sequence[int]:
     return classes if len(classes) > 2 else classes[1:]
 
 
-def _solve_per_task(training: TrainingSet, problems: Sequence[Problem]) -> list[np.ndarray]:
-    solutions, per_task = solve(training, problems), len(_targets(training.classes))
-    return [np.array(solutions[start : start + per_task]) for start in range(0, len(solutions), per_task)]
+def _one_against_rest(training: TrainingSet, problems: Sequence[Problem]) -> list[np.ndarray]:
+    """Solve each problem for every target class; returns a matrix with a row per target for each."""
+    targets = _targets(training.classes)
+    solutions = iter(solve(training, [replace(problem, target=target) for problem in problems for target in targets]))
+    return [np.array([next(solutions) for _ in targets]) for _ in problems]
 
 
 def _statistics(scaler: Scaler, columns: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:

@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 
 MAX_PASSES = 60
 
+# From this many rows times models on, the arithmetic of a pass outweighs the cost of starting one.
+WARM_START_WORK = 10_000_000
+
 # Models are grouped so that one task's sums take about this many bytes.
 BYTES_PER_PASS = 8 * 2**20
 
@@ -66,9 +69,9 @@ class Problem:
     penalty: np.ndarray
     loss: Loss
     c: float
-    target: int
     holdout: Holdout | None
     tolerance: float
+    target: int = 1
 
 
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
@@ -77,19 +80,22 @@ def as_matrix(lists: pa.ListArray) -> np.ndarray:
 
 
 def solve(training: TrainingSet, problems: Sequence[Problem]) -> list[np.ndarray]:
-    """The weights that minimise each problem."""
-    searches = [_Descent(problem) for problem in problems]
-    group_size = max(1, BYTES_PER_PASS // max(problem.penalty.nbytes for problem in problems))
-    for _ in range(MAX_PASSES):
-        active = [search for search in searches if not search.done]
-        if not active:
-            break
-        groups = (active[start : start + group_size] for start in range(0, len(active), group_size))
-        run_concurrently(training.spark, (partial(_advance, training, group) for group in groups))
-    unfinished = sum(not search.done for search in searches)
+    """The weights that minimise each problem.
+
+    Problems that differ only in the fold they hold out have almost the same solution. On large data
+    one of them is therefore solved first, and the others start from there and need a pass or two.
+    """
+    descents = [_Descent(problem) for problem in problems]
+    if len(problems) * training.n_rows >= WARM_START_WORK:
+        pilots = {descent.family: descent for descent in descents}
+        _descend(training, list(pilots.values()))
+        for descent in descents:
+            descent.start_from(pilots[descent.family])
+    _descend(training, descents)
+    unfinished = sum(not descent.done for descent in descents)
     if unfinished:
-        log.warning("%d of %d models did not converge in %d passes", unfinished, len(searches), MAX_PASSES)
-    return [search.weights if search.done else search.accepted for search in searches]
+        log.warning("%d of %d models did not converge in %d passes", unfinished, len(descents), MAX_PASSES)
+    return [descent.weights if descent.done else descent.accepted for descent in descents]
 
 
 class _Descent:
@@ -105,6 +111,15 @@ class _Descent:
         self.first_decrement = None
         self.done = False
 
+    @property
+    def family(self) -> tuple:
+        return self.problem.basis, self.problem.c, self.problem.target
+
+    def start_from(self, pilot: _Descent) -> None:
+        if pilot is not self and pilot.done:
+            self.weights = self.accepted = pilot.weights
+            self.first_decrement = pilot.first_decrement
+
     def update(self, sums: np.ndarray) -> None:
         problem, size = self.problem, len(self.weights)
         sums = problem.c * sums
@@ -126,18 +141,26 @@ class _Descent:
         self.done = decrement <= problem.tolerance * self.first_decrement
 
 
-def _advance(training: TrainingSet, searches: Sequence[_Descent]) -> None:
-    """One pass over the data and one step for each search."""
-    points = [(s.problem.basis, s.problem.loss, s.problem.target, s.problem.holdout, s.weights) for s in searches]
-    ends = np.cumsum([1 + len(search.weights) + len(search.weights) ** 2 for search in searches])
+def _descend(training: TrainingSet, descents: Sequence[_Descent]) -> None:
+    group_size = max(1, BYTES_PER_PASS // max(descent.problem.penalty.nbytes for descent in descents))
+    for _ in range(MAX_PASSES):
+        active = [descent for descent in descents if not descent.done]
+        groups = (active[start : start + group_size] for start in range(0, len(active), group_size))
+        run_concurrently(training.spark, (partial(_advance, training, group) for group in groups))
+
+
+def _advance(training: TrainingSet, descents: Sequence[_Descent]) -> None:
+    """One pass over the data and one step for each problem."""
+    points = [(d.problem.basis, d.problem.loss, d.problem.target, d.problem.holdout, d.weights) for d in descents]
+    ends = np.cumsum([1 + len(descent.weights) + len(descent.weights) ** 2 for descent in descents])
     parts = training.rows.drop("row_id", "sample_id").mapInArrow(partial(_sum_partition, points), "sums binary")
     n_parts = training.n_partitions
     while n_parts > 1 and n_parts * 8 * ends[-1] > MAX_FETCH_BYTES:
         n_parts = math.ceil(n_parts / FAN_IN)
         parts = parts.repartition(n_parts).mapInArrow(_add_parts, "sums binary")
     total = sum(np.frombuffer(row.sums) for row in parts.collect())
-    for search, sums in zip(searches, np.split(total, ends[:-1])):
-        search.update(sums)
+    for descent, sums in zip(descents, np.split(total, ends[:-1])):
+        descent.update(sums)
 
 
 def _sum_partition(points: Sequence[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

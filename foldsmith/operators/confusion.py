@@ -73,7 +73,8 @@ def _cells(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _per_class(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cells = _cells(predictions, keys)
+    # Bringing a group's few cells together serves this aggregation and any later one per group.
+    cells = _cells(predictions, keys).repartition(*keys) if keys else _cells(predictions, keys)
     counts = aggregate(
         cells.selectExpr("*", "explode(array_distinct(array(true_class, pred_class))) AS class_no"),
         [*keys, "class_no"],

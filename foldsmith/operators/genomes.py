@@ -23,19 +23,17 @@ MEMO_KEY = ("population_id", "digest")
 
 def initial_population(shapes: DataFrame, n_restarts: int, size: int, seed: int = 0) -> DataFrame:
     """Random genomes for each ``restart`` and ``slot`` of each ``learner``, ``n_bits``, ``n_reals``."""
-
-    def draws(purpose: str, length: str) -> Column:
-        key = random_key(purpose, seed, "learner", "restart", "slot")
-        return F.transform(F.array_repeat(key, F.col(length)), lambda own, position: uniform(own, position))
-
+    identity, draw = ("learner", "restart", "slot"), uniform("key", "position")
     return (
         shapes.selectExpr("*", f"explode(sequence(0, {n_restarts - 1})) AS restart")
-        .selectExpr("learner", "restart", f"explode(sequence(0, {size - 1})) AS slot", "n_bits", "n_reals")
-        .withColumns(
-            {
-                "bits": F.transform(draws("first bits", "n_bits"), lambda draw: (draw < 0.5).cast("int")),
-                "reals": draws("first reals", "n_reals"),
-            }
+        .selectExpr("*", f"explode(sequence(0, {size - 1})) AS slot")
+        .withColumns({f"{genes}_key": random_key(f"first {genes}", seed, *identity) for genes in ("bits", "reals")})
+        .selectExpr(
+            *identity,
+            "n_bits",
+            "n_reals",
+            f"transform(array_repeat(bits_key, n_bits), (key, position) -> int({draw} < 0.5D)) AS bits",
+            f"transform(array_repeat(reals_key, n_reals), (key, position) -> {draw}) AS reals",
         )
     )
 
@@ -117,30 +115,21 @@ def mutate(
     A genome that changed loses its fitness.
     """
 
-    def mutated(genes: str, change) -> Column:
-        def gene(old: Column, position: Column) -> Column:
-            hit = uniform("_key", F.lit(genes), position) < gene_rate
-            return F.when(hit, change(old, position)).otherwise(old)
-
-        return F.when(F.col("chosen"), F.transform(genes, gene)).otherwise(F.col(genes))
+    def mutated(genes: str, new_gene: str) -> Column:
+        hit = f"{uniform('_key', repr(genes), 'position')} < {gene_rate}D"
+        return F.expr(f"IF(chosen, transform({genes}, (gene, position) -> IF({hit}, {new_gene}, gene)), {genes})")
 
+    redrawn = uniform("_key", "'redraw'", "position")
     return (
         genomes.withColumn("_key", random_key("mutation", seed, "genome_id"))
-        .withColumn("chosen", ~F.col("is_elite") & (uniform("_key") < genome_rate))
-        .withColumns(
-            {
-                "_bits": mutated("bits", lambda old, _: 1 - old),
-                "_reals": mutated("reals", lambda _, position: uniform("_key", F.lit("redraw"), position)),
-            }
-        )
-        .withColumns(
-            {
-                "fitness": F.when(F.expr("_bits = bits AND _reals = reals"), nan_to_null("fitness")),
-                "bits": F.col("_bits"),
-                "reals": F.col("_reals"),
-            }
+        .withColumn("chosen", F.expr(f"NOT is_elite AND {uniform('_key')} < {genome_rate}D"))
+        .withColumns({"_bits": mutated("bits", "1 - gene"), "_reals": mutated("reals", redrawn)})
+        .selectExpr(
+            "* EXCEPT (_key, _bits, _reals, bits, reals, fitness)",
+            "IF(_bits = bits AND _reals = reals, nanvl(fitness, NULL), NULL) AS fitness",
+            "_bits AS bits",
+            "_reals AS reals",
         )
-        .drop("_key", "_bits", "_reals")
     )
 
 
@@ -202,7 +191,8 @@ def look_up_fitness(digests: DataFrame, memo: DataFrame) -> DataFrame:
 def _pair_neighbours(genomes: DataFrame, pool: str) -> DataFrame:
     line = f"OVER (PARTITION BY {pool} ORDER BY _draw, genome_id)"
     genome = "struct(genome_id, bits, reals)"
-    return genomes.selectExpr("*", f"IF(row_number() {line} % 2 = 1, lead({genome}) {line}, lag({genome}) {line}) AS _mate")
+    mate = f"IF(row_number() {line} % 2 = 1, lead({genome}) {line}, lag({genome}) {line})"
+    return genomes.selectExpr("*", f"{mate} AS _mate")
 
 
 def _with_digest(genomes: DataFrame) -> DataFrame:

@@ -1,25 +1,27 @@
 """Ranks and running aggregates within groups of any size.
 
-A window partitioned by a group's keys sorts the whole group in one task. Here the rows are cut
-into slices of about equal size at sampled points of their order. Each slice gets its own window,
-and the totals of a group's earlier slices are added afterwards. The sample only decides how the
-work is shared out; the result is exact.
+A window partitioned by a group's keys sorts the whole group in one task. Here a sample finds the
+groups that are too large for that, and cuts them into slices of about equal size along their order.
+Each slice gets its own window, and the totals of the group's earlier slices are added afterwards.
+The sample only decides how the work is shared out; the result is exact.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from foldsmith.operators.grouping import aggregate
 from foldsmith.runtime import shuffle_partitions
 
 SLICE = "_slice"
 SLICES_PER_PARTITION = 4
-MIN_ROWS_PER_SLICE = 5000
+MIN_ROWS_PER_SLICE = 2000
 
 # Sampled points per cut; more make the slices more even.
 OVERSAMPLING = 8
@@ -38,30 +40,61 @@ def count_bounds_below(frame: DataFrame, value: str, bounds: str, max_bounds: in
     return frame
 
 
-def with_slices(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], sample_from: DataFrame | None = None
-) -> tuple[DataFrame, int]:
-    """Add a slice number that never falls along ``order`` within a group; also count the slices.
+class Cut(NamedTuple):
+    """Where a slice starts: a sampled point as JSON, its group's hash, and whether that group is large."""
 
-    Groups lie end to end, so a large group spans many slices and a small one rarely two.
-    ``sample_from`` is a cheaper frame with about the same spread of keys and order values.
+    point: str
+    group: int
+    in_large_group: bool
+
+
+@dataclass(frozen=True)
+class Slices:
+    """Cuts through rows that lie end to end, group by group and in order within each group.
+
+    There are a few cuts per shuffle partition at most, however many rows and groups there are.
     """
-    source = frame if sample_from is None else sample_from
-    point = f"struct(xxhash64({', '.join(keys) or 0}) AS _group, {', '.join(order)})"
-    n_rows = source.count()
-    wanted = min(SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession), n_rows // MIN_ROWS_PER_SLICE)
-    cuts = []
-    if wanted:
-        sample = source.sample(min(1.0, OVERSAMPLING * wanted / n_rows), seed=0).selectExpr(f"{point} AS point")
-        in_order = sample.orderBy("point").limit(2 * OVERSAMPLING * wanted).selectExpr("to_json(point)").collect()
-        cuts = [row[0] for row in in_order[OVERSAMPLING // 2 :: OVERSAMPLING]]
-
-    frame = frame.withColumn("_point", F.expr(point))
-    # One JSON literal is far cheaper to build than thousands of struct literals.
-    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(frame.schema["_point"].dataType))
-    frame = frame.withColumn("_bounds", F.sort_array(bounds))
-    sliced = count_bounds_below(frame, "_point", "_bounds", len(cuts), SLICE)
-    return sliced.drop("_point", "_bounds"), len(cuts) + 1
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: Sequence[Cut] = ()
+
+    @classmethod
+    def sample(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+        uncut, n_rows = cls(keys, order), frame.count()
+        wanted = min(SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession), n_rows // MIN_ROWS_PER_SLICE)
+        if wanted < 2:
+            return uncut
+        size = OVERSAMPLING * wanted
+        drawn = frame.sample(min(1.0, size / n_rows), seed=0).selectExpr(uncut._point)
+        points = drawn.orderBy("_point").limit(2 * size).selectExpr("to_json(_point)", "_point._group").collect()
+        hits = Counter(group for _, group in points)
+        cuts = [Cut(point, group, hits[group] >= OVERSAMPLING) for point, group in points[OVERSAMPLING::OVERSAMPLING]]
+        return replace(uncut, cuts=cuts)
+
+    def of_large_groups(self) -> Slices:
+        """Without the cuts through groups that fit in one slice."""
+        return replace(self, cuts=[cut for cut in self.cuts if cut.in_large_group])
+
+    def number(self, frame: DataFrame) -> DataFrame:
+        """Add the slice number, from 0 to the number of cuts. It never falls along a group's order."""
+        if not self.cuts:
+            return frame.withColumn(SLICE, F.lit(0))
+        frame = frame.selectExpr("*", self._point)
+        point_type = frame.schema["_point"].dataType.simpleString()
+        # One JSON literal is far cheaper to build than thousands of struct literals.
+        cuts = F.from_json(F.lit(f"[{','.join(cut.point for cut in self.cuts)}]"), f"array<{point_type}>")
+        frame = frame.withColumns({"_point": F.col("_point").cast(point_type), "_cuts": F.sort_array(cuts)})
+        return count_bounds_below(frame, "_point", "_cuts", len(self.cuts), SLICE).drop("_point", "_cuts")
+
+    def cut_groups(self, frame: DataFrame) -> DataFrame:
+        """The rows of the groups that some cut runs through."""
+        groups = ", ".join(f"{group}L" for group in sorted({cut.group for cut in self.cuts}))
+        return frame.where(f"xxhash64({', '.join(self.keys)}) IN ({groups})")
+
+    @property
+    def _point(self) -> str:
+        return f"struct(xxhash64({', '.join(self.keys)}) AS _group, {', '.join(self.order)}) AS _point"
 
 
 def running(
@@ -78,10 +111,11 @@ def running(
 
     The three mappings go from a new column's name to a SQL expression. ``sums`` and ``maxima``
     cover the rows up to and including the current one; ``totals`` sum over the whole group.
-    Summed values must not be null.
+    Summed values must not be null. ``sample_from`` is a cheaper frame to sample, with about the same
+    spread of keys and order values.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-    sliced, n_slices = with_slices(frame, keys, order, sample_from)
+    slices = Slices.sample(frame if sample_from is None else sample_from, keys, order).of_large_groups()
     slice_keys = ", ".join([*keys, SLICE])
     own = {name: f"sum({value})" for name, value in {**sums, **totals}.items()}
     own |= {name: f"max({value})" for name, value in maxima.items()}
@@ -91,18 +125,18 @@ def running(
 
     so_far = f"ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     in_slice = (f"{value} {over(f'PARTITION BY {slice_keys}', name, so_far)} AS {name}" for name, value in own.items())
-    result = sliced.selectExpr("*", *in_slice)
-    if n_slices == 1:
+    result = slices.number(frame).selectExpr("*", *in_slice)
+    if not slices.cuts:
         return result.drop(SLICE)
 
     group = f"PARTITION BY {', '.join(keys)}"
     earlier = f"ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = (f"{'max' if name in maxima else 'sum'}({name}) {over(group, name, earlier)} AS {name}" for name in own)
     # Only groups that were cut need a carry, so there are at most two rows for each cut.
+    large = slices.number(slices.cut_groups(frame))
     carries = (
-        aggregate(sliced, [*keys, SLICE], *(f"{value} AS {name}" for name, value in own.items()))
-        .selectExpr(f"struct({slice_keys}) AS _part", f"count(*) OVER ({group}) AS _slices", *carried)
-        .where("_slices > 1")
+        aggregate(large, [*keys, SLICE], *(f"{value} AS {name}" for name, value in own.items()))
+        .selectExpr(f"struct({slice_keys}) AS _part", *carried)
         .selectExpr("_part", f"struct({', '.join(own)}) AS _carry")
     )
     return (

@@ -57,7 +57,7 @@ def training_statistics(rows: DataFrame, n_folds: int) -> DataFrame:
     pooled around their common mean, which stays accurate for large values with little spread.
     """
     keys = ["repeat_no", "fold", "position"]
-    by_fold = rows.selectExpr("posexplode(folds) AS (repeat_no, own_fold)", "features")
+    by_fold = rows.selectExpr("posexplode_outer(folds) AS (repeat_no, own_fold)", "features")
     pool = f"OVER (PARTITION BY {', '.join(keys)})"
     others = (
         _moments(by_fold, ["repeat_no", "own_fold"])
@@ -94,7 +94,7 @@ def standardise_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(
-        rows.selectExpr(*keys, "posexplode(features) AS (position, value)"),
+        rows.selectExpr(*keys, "posexplode_outer(features) AS (position, value)"),
         [*keys, "position"],
         "count(*) AS n_rows",
         "avg(value) AS mean",

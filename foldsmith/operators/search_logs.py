@@ -127,8 +127,9 @@ def feature_agreement(log: DataFrame) -> DataFrame:
     votes = winners.selectExpr("search_id", "score", f"explode(array_union({positions}, array(-1))) AS feature_pos")
     return (
         aggregate(votes, ["search_id", "feature_pos"], "count(*) AS n_selected", "avg(score) AS mean_score")
-        .selectExpr("* EXCEPT (mean_score)", "max(n_selected) OVER (PARTITION BY search_id) AS n_restarts", "mean_score")
+        .selectExpr("*", "max(n_selected) OVER (PARTITION BY search_id) AS n_restarts")
         .where("feature_pos >= 0")
+        .select("search_id", "feature_pos", "n_selected", "n_restarts", "mean_score")
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.errors import BadParameters
-from foldsmith.functions.draws import random_key, uniform
+from foldsmith.functions.draws import random_key, row_draw
 from foldsmith.operators.ordering import running
 
 
@@ -47,15 +47,14 @@ class Splitter(ABC):
     def _deal(self, rows: DataFrame, hand: str, seat: str, seats: str) -> DataFrame:
         """Deal shuffled rows out in hands that give each of the first ``seats`` folds one row.
 
-        Every repeat permutes the seats of every hand afresh. Fold sizes are thus exact in each
-        repeat although the rows are ranked only once.
+        Every repeat reseats every hand by a fresh permutation, seat -> a * seat + b. Fold sizes are
+        thus exact, and each row's fold is independent between repeats, although rows are ranked once.
         """
-        own_draw = "xxhash64(_hand, repeat_no, _seat)"
-        seats_ahead = " + ".join(
-            f"int({other} < _seats AND xxhash64(_hand, repeat_no, {other}) < {own_draw})"
-            for other in range(self.n_folds)
-        )
-        folds = f"transform(sequence(0, {self.n_repeats - 1}), repeat_no -> {seats_ahead}) AS folds"
+        units = [factor for factor in range(1, self.n_folds) if math.gcd(factor, self.n_folds) == 1]
+        a = f"array({', '.join(map(str, units))})[int(pmod(draw, {len(units)}))]"
+        fold = f"int((IF(_seats = {self.n_folds}, {a}, 1) * _seat + shiftrightunsigned(draw, 32)) % _seats)"
+        draws = f"transform(sequence(0, {self.n_repeats - 1}), repeat_no -> xxhash64(_hand, repeat_no))"
+        folds = f"transform({draws}, draw -> {fold}) AS folds"
         seated = self._shuffled_places(rows).withColumns(
             {
                 "_hand": random_key("deal", self.seed, "true_class", F.expr(hand)),
@@ -137,9 +136,8 @@ class HashedFolds(Splitter):
     """Nearly balanced folds without any shuffle. A row keeps its folds when others come or go."""
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        key = random_key("hashed folds", self.seed, "row_id")
-        repeats = F.sequence(F.lit(0), F.lit(self.n_repeats - 1))
-        folds = F.transform(repeats, lambda repeat: F.pmod(F.xxhash64(key, repeat), self.n_folds).cast("int"))
+        keys = F.array_repeat(random_key("hashed folds", self.seed, "row_id"), self.n_repeats)
+        folds = F.transform(keys, lambda own, repeat: F.pmod(F.xxhash64(own, repeat), self.n_folds).cast("int"))
         return rows.withColumn("folds", folds)
 
 
@@ -152,7 +150,7 @@ def sample_exactly(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     n_rows = rows.count()
     if not 0 <= size <= n_rows:
         raise BadParameters(f"cannot draw {size} of {n_rows} rows")
-    drawn = rows.withColumn("_draw", n_rows * uniform(random_key("sample", seed, "row_id")))
+    drawn = rows.withColumn("_draw", n_rows * row_draw("sample", seed))
     margin = 10 * math.sqrt(size) + 100
     while True:
         surely, possibly = f"_draw < {size - margin}D", f"_draw < {size + margin}D"

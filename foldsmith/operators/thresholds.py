@@ -27,7 +27,8 @@ def bin_counts(scored: DataFrame, keys: Sequence[str], *extras: str) -> DataFram
     cells = scored.selectExpr("*", f"{nearest_edge} AS edge").selectExpr("*", f"2 * {bin_no} + int(positive) AS cell")
 
     def counts(label: int) -> str:
-        return f"array({', '.join(f'count_if(cell = {2 * number + label})' for number in range(N_BINS))})"
+        per_bin = (f"count(IF(cell = {2 * number + label}, 1, NULL))" for number in range(N_BINS))
+        return f"array({', '.join(per_bin)})"
 
     return aggregate(cells, keys, f"{counts(1)} AS positives", f"{counts(0)} AS negatives", *extras)
 

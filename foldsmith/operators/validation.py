@@ -58,6 +58,5 @@ def label_domain(labels: DataFrame, data_sets: DataFrame) -> DataFrame:
         "max(label) AS max_label",
         "count_if(label = rint(label)) AS n_classes",
     )
-    return report.selectExpr(
-        "*", "n_not_number + n_fractional = 0 AND n_classes >= 2 AND min_label = 0 AND max_label = n_classes - 1 AS valid"
-    )
+    gapless = "n_classes >= 2 AND min_label = 0 AND max_label = n_classes - 1"
+    return report.selectExpr("*", f"n_not_number = 0 AND n_fractional = 0 AND {gapless} AS valid")

@@ -16,8 +16,9 @@ def check_dataset(train: Dataset, test: Dataset | None, out: OutputFolder) -> No
     """Report missing values, the label domain, and ids that repeat within or across the data sets."""
     out.begin(f"{train.name}_check", {"test": test and test.name})
     datasets = [train, test.aligned_with(train)] if test else [train]
-    reports = {f"{data.name}_missing_values": validation.missing_values(data.rows(), data.feature_names) for data in datasets}
+    reports = {}
     for data in datasets:
+        reports[f"{data.name}_missing_values"] = validation.missing_values(data.rows(), data.feature_names)
         labels = data.labels().withColumn("dataset", F.lit(data.name))
         name = local_frame(data.spark, [(data.name,)], "dataset string")
         reports[f"{data.name}_label_domain"] = validation.label_domain(labels, name)

@@ -44,6 +44,10 @@ from foldsmith.sources.outputs import OutputFolder
 
 STANDARD_FOLDS = StratifiedFolds(n_folds=5, n_repeats=20)
 
+# The two kinds of evaluation, as folder names and the summary call them.
+CROSS_VALIDATION = "cv"
+HOLDOUT = "holdout"
+
 _FOLD = ("repeat_no", "fold")
 _ROW = ("row_id", *SAMPLE)
 
@@ -131,7 +135,8 @@ def compare_learners(
     learners = [probability_learner(learner) for learner in learners]
     jobs = (partial(cross_validate, data, learner, out, splitter=splitter) for learner in learners)
     results = zip(learners, run_concurrently(data.spark, jobs))
-    return reduce(DataFrame.unionByName, (run.fold_metrics.withColumn("learner", F.lit(learner.name)) for learner, run in results))
+    named = (result.fold_metrics.withColumn("learner", F.lit(learner.name)) for learner, result in results)
+    return reduce(DataFrame.unionByName, named)
 
 
 def importance_table(training: TrainingSet, learner: Learner, models: Sequence[Model]) -> DataFrame:
@@ -167,13 +172,19 @@ class _Job:
         self.learner, self.params = learner, learner.settle(params)
         self.out, self.splitter, self.scaling = out, splitter, scaling
         self.holdouts = splitter.holdouts if splitter else [None]
-        self.kind, self.ending = ("cv", "_mean") if splitter else ("holdout", "")
+        self.kind, self.ending = (CROSS_VALIDATION, "_mean") if splitter else (HOLDOUT, "")
         self.row_name = self.scored.name + (f"_mean_cv{splitter.n_folds}" if splitter else "")
         self.label = f"{self.scored.name}_{learner.name.upper()}"
         self.tables = out.within(f"{self.label}_{self.kind}")
-        settings = {"train": train.name, "features": train.feature_names, "splitter": splitter, "scaling": scaling}
-        honoured = {"params": self.params, "not_honoured": learner.unhonoured(self.params)}
-        out.begin(f"{self.label}_{self.kind}", settings | honoured)
+        settings = {
+            "train": train.describe(),
+            "test": test and test.describe(),
+            "splitter": splitter,
+            "scaling": scaling,
+            "params": self.params,
+            "not_honoured": learner.unhonoured(self.params),
+        }
+        out.begin(f"{self.label}_{self.kind}", settings)
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return self.tables.table(name, build)
@@ -189,7 +200,8 @@ class _Job:
 
     def _new_results(self) -> tuple[list[int], DataFrame, DataFrame | None]:
         with TrainingSet(self.train, self.splitter, self.scaling) as training:
-            models = self.learner.fit(training, [Task(training.all_columns, self.params, fold) for fold in self.holdouts])
+            tasks = [Task(training.all_columns, self.params, holdout) for holdout in self.holdouts]
+            models = self.learner.fit(training, tasks)
             self.tables.text("classes.txt", ",".join(map(str, training.classes)))
             importances = None
             if self.learner.has_importances:
@@ -230,8 +242,8 @@ class _Job:
 
     def report_importances(self, importances: DataFrame | None) -> None:
         def report() -> DataFrame:
-            rows = importances.withColumnRenamed("feature", "variable")
-            return _wide_importances(rows, self.holdouts) if self.splitter else rows.select("variable", "class_no", "importance").hint("rebalance")
+            rows = importances.selectExpr("feature AS variable", "class_no", "importance", *_FOLD)
+            return _wide_importances(rows, self.holdouts) if self.splitter else rows.drop(*_FOLD)
 
         if importances is not None:
             self.out.csv(f"{self.label}imp{self.ending}.csv", report, self.out.encoding)
@@ -247,7 +259,8 @@ class _Job:
 
     def report_thresholds(self, scores: DataFrame, classes: Sequence[int]) -> None:
         known = scores.where(F.col("true_class").isin(*classes))
-        counts = materialize(bin_counts(known.selectExpr("probs[1] AS score", f"true_class = {classes[1]} AS positive"), []))
+        scored = known.selectExpr("probs[1] AS score", f"true_class = {classes[1]} AS positive")
+        counts = materialize(bin_counts(scored, []))
         sweep = sweep_report(threshold_sweep(counts), F.lit(self.label))
         run_concurrently(
             self.train.spark,
@@ -290,4 +303,5 @@ def _wide_importances(importances: DataFrame, holdouts: Sequence[Holdout]) -> Da
         "avg(importance) AS importance_mean",
     )
     cells = [f"by_fold[{at}] AS importance{FOLD_SUFFIX % (fold, repeat)}" for at, (repeat, fold) in enumerate(holdouts)]
-    return rows.sortWithinPartitions("class_no", "variable").selectExpr("variable", "class_no", *cells, "importance_mean")
+    wide = rows.selectExpr("variable", "class_no", *cells, "importance_mean")
+    return wide.sortWithinPartitions("class_no", "variable")

@@ -13,7 +13,6 @@ from foldsmith.functions.names import SEARCHED_SUFFIX, dataset_name_of, folder_l
 from foldsmith.operators.grouping import aggregate, join_lookup
 from foldsmith.operators.raw_files import BOTH_PATHS, named_cells, run_layouts, select_positions, typed_records
 from foldsmith.runtime import materialize, run_concurrently
-from foldsmith.sources.csv_files import write_ragged_reports
 from foldsmith.sources.outputs import OutputFolder
 from foldsmith.sources.stored import AppendTable
 
@@ -67,8 +66,9 @@ class IngestedFiles:
 
     def lines(self) -> DataFrame:
         """Every loaded line with its ``status``, and its values if that is ``ok``."""
-        typed = self.rows.read().selectExpr("file_id", "line_no", "'ok' AS status", "sample_id", "true_class", "features")
-        return typed.unionByName(self.quarantine.read().select("file_id", "line_no", "status"), allowMissingColumns=True)
+        typed = self.rows.read().drop("data_set").withColumn("status", F.lit("ok"))
+        refused = self.quarantine.read().select("file_id", "line_no", "status")
+        return refused.unionByName(typed, allowMissingColumns=True)
 
 
 def extract_columns(files: DataFrame, runs: DataFrame, out: OutputFolder) -> DataFrame:
@@ -77,6 +77,7 @@ def extract_columns(files: DataFrame, runs: DataFrame, out: OutputFolder) -> Dat
     Positions refer to the first training file and are applied to every file by name. Besides the
     reduced data sets, this writes their column names and a report of the runs with problems.
     """
+    out.begin("extract_columns", {})
     layouts = materialize(select_positions(run_layouts(runs, files)))
     wanted = (
         layouts.where("feature_names IS NOT NULL")
@@ -95,15 +96,18 @@ def extract_columns(files: DataFrame, runs: DataFrame, out: OutputFolder) -> Dat
         return f"concat(array({first}), {middle}, IF(labelled, array({last}), array()))"
 
     rows = out.table("reduced_rows", cut_lines)
-    lines = rows.select(*keys, *order, join_cells(F.expr(id_first_target_last("sample_id", "cells", "target_text"))).alias("line"))
+    line = join_cells(F.expr(id_first_target_last("sample_id", "cells", "target_text")))
     headers = wanted.selectExpr(*keys, f"{id_first_target_last('id_col', 'feature_names', 'target_col')} AS names")
     problems = layouts.where("feature_names IS NULL OR size(absent_columns) > 0").selectExpr(
-        "run_id", "cols_text", "IF(feature_names IS NULL, 'unusable_positions', 'absent_columns') AS problem", "absent_columns"
+        "run_id",
+        "cols_text",
+        "IF(feature_names IS NULL, 'unusable_positions', 'absent_columns') AS problem",
+        "absent_columns",
     )
     run_concurrently(
         out.spark,
         [
-            partial((out / "reduced").publish, lambda draft: write_ragged_reports(lines, headers, draft.path, keys, order)),
+            partial(out.ragged_csv, "reduced", rows.withColumn("line", line), headers, keys, order),
             partial(out.table, "colnames", lambda: headers),
             partial(out.table, "problems", lambda: problems),
         ],

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +14,10 @@ from foldsmith.operators.fold_columns import run_columns
 from foldsmith.operators.grouping import aggregate
 from foldsmith.operators.importance import mean_importances
 from foldsmith.operators.metrics import with_metric_map
-from foldsmith.operators.scores import RUN, number_samples, two_class_scores, wide_scores
+from foldsmith.operators.scores import RUN, SAMPLE, number_samples, two_class_scores, wide_scores
 from foldsmith.operators.thresholds import bin_counts, threshold_sweep
 from foldsmith.runtime import materialize
-from foldsmith.sources.csv_files import REPORT, write_ragged_reports, write_small_reports
+from foldsmith.sources.csv_files import REPORT, write_small_reports
 from foldsmith.sources.outputs import OutputFolder
 
 # The columns of a sweep and their names in its report.
@@ -58,38 +57,42 @@ def sweep_pooled(scored: DataFrame, keys: Sequence[str], out: OutputFolder) -> D
 
 def rescore(decisions: DataFrame, keys: Sequence[str], out: OutputFolder) -> DataFrame:
     """Write one row of metrics per group of decisions, and return them by class."""
+    out.begin("rescore", {"by": keys})
     report = out.table("rescored", lambda: with_metric_map(group_report(decisions, keys)))
     weighted = [f"{rate}_weighted" for rate in RATES]
     values = F.concat(F.map_values("metrics"), F.array(*weighted))
     lines = report.select(*keys, "n_rows", _line(F.concat_ws("_", *keys), values))
     headers = report.select(*keys, F.concat(F.lit(["index"]), F.map_keys("metrics"), F.lit(weighted)).alias("names"))
-    (out / "eva_rescored").publish(lambda draft: write_ragged_reports(lines, headers, draft.path, keys, ["n_rows"]))
+    out.ragged_csv("eva_rescored", lines, headers, keys, ["n_rows"])
     return report.selectExpr(*keys, "inline(classes)", "accuracy", "f1_weighted").drop("predicted_as")
 
 
 def export_wide_scores(fold_scores: DataFrame, out: OutputFolder) -> DataFrame:
     """Write each two-class run as a table with a row per sample, sorted by id, and a column per fold."""
+    out.begin("wide_scores", {"by": RUN})
     counted = two_class_scores(fold_scores)
     columns = materialize(run_columns(counted, RUN))
     samples = materialize(wide_scores(counted, columns))
-    cells = F.concat(F.array(F.col("true_class").cast("string")), F.array_append("scores", F.col("prob_mean")).cast("array<string>"))
-    lines = samples.select(*RUN, "sample_id", "true_class", _line(F.col("sample_id"), cells))
-    headers = _fold_headers(columns, ["sample_id", "true_class"], "prob_1", "prob_mean")
-    (out / "prob_mean").publish(lambda draft: write_ragged_reports(lines, headers, draft.path, RUN, ["sample_id", "true_class"]))
+    cells = F.expr("array_prepend(CAST(array_append(scores, prob_mean) AS array<string>), string(true_class))")
+    lines = samples.select(*RUN, *SAMPLE, _line(F.col("sample_id"), cells))
+    headers = _fold_headers(columns, SAMPLE, "prob_1", "prob_mean")
+    out.ragged_csv("prob_mean", lines, headers, RUN, SAMPLE)
     return number_samples(samples)
 
 
 def export_importances(fold_importances: DataFrame, out: OutputFolder) -> DataFrame:
     """Write each run's complete features with a column per fold and their mean, and return them."""
+    out.begin("importances", {"by": RUN})
     columns = materialize(run_columns(fold_importances, RUN))
     means = out.table("importance_means", lambda: mean_importances(fold_importances, columns).where("complete"))
     lines = means.select(*RUN, "feature", _line(F.col("feature"), F.array_append("by_fold", F.col("importance_mean"))))
     headers = _fold_headers(columns, ["variable"], "importance", "importance_mean")
-    (out / "imp_mean").publish(lambda draft: write_ragged_reports(lines, headers, draft.path, RUN, ["feature"]))
+    out.ragged_csv("imp_mean", lines, headers, RUN, ["feature"])
     return means
 
 
 def _write_sweeps(counts: DataFrame, keys: Sequence[str], name: Column, out: OutputFolder) -> DataFrame:
+    out.begin("sweep", {"by": keys})
     sweep = threshold_sweep(out.table("bin_counts", lambda: counts))
     report = sweep_report(sweep.withColumn(REPORT, folder_label(*keys)), name, [REPORT])
     (out / "confusion_matrix").publish(lambda draft: write_small_reports(report, draft.path, ["threshold"]))

@@ -12,18 +12,19 @@ from foldsmith.operators import raw_files, validation
 from foldsmith.operators.parameters import resolve_parameters
 from foldsmith.plans.ingest import IngestedFiles, extract_columns
 from foldsmith.queries import tables
+from foldsmith.queries.tables import Out
 
 _FEATURE_TABLES = ("binary_train", "binary_test", "unlabelled_rows", "multi_rows")
 
 
-def ingest_dataset_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def ingest_dataset_files(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Load raw CSV files into typed tables and list every line with its status."""
     ingested = IngestedFiles(tables.output(spark, out))
     ingested.load(tables.read(spark, data_dir, "csv_files"), tables.read(spark, data_dir, "run_manifest"))
     return ingested.lines()
 
 
-def extract_selected_columns(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def extract_selected_columns(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Cut each run's raw files down to the feature positions that its search selected."""
     files, runs = tables.read(spark, data_dir, "csv_files"), tables.read(spark, data_dir, "run_manifest")
     return extract_columns(files, runs, tables.output(spark, out))
@@ -55,7 +56,8 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample ids that occur more than once, which would multiply rows in a merge by id."""
-    return validation.repeated_ids(tables.read(spark, data_dir, "binary_train"), tables.read(spark, data_dir, "binary_test"))
+    train, test = tables.read(spark, data_dir, "binary_train"), tables.read(spark, data_dir, "binary_test")
+    return validation.repeated_ids(train, test)
 
 
 def resolve_run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:

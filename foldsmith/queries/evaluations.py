@@ -18,6 +18,7 @@ from foldsmith.plans.evaluation import compare_learners, cross_validate, evaluat
 from foldsmith.plans.prediction import predict, train_model
 from foldsmith.plans.selection import prune, rank_features
 from foldsmith.queries import tables
+from foldsmith.queries.tables import Out
 from foldsmith.runtime import local_frame, run_concurrently
 
 FIVE_BY_TWO = StratifiedFolds(n_folds=2, n_repeats=5)
@@ -25,7 +26,7 @@ FIVE_BY_TWO = StratifiedFolds(n_folds=2, n_repeats=5)
 _PROB_1 = "probs[1] AS prob_1"
 
 
-def cv_evaluate_binary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def cv_evaluate_binary(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Cross-validate a two-class logistic model 20 x 5 times; returns each row's mean score."""
     result = cross_validate(tables.binary_train(spark, data_dir), "logistic", tables.output(spark, out))
     return result.mean_scores.selectExpr(
@@ -33,16 +34,18 @@ def cv_evaluate_binary(spark: SparkSession, data_dir: str, out: str | None = Non
     )
 
 
-def cv_evaluate_multiclass(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def cv_evaluate_multiclass(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Cross-validate five-class logistic models 20 x 5 times; returns mean scores and their class."""
     result = cross_validate(tables.multiclass_rows(spark, data_dir), "logistic", tables.output(spark, out))
-    return result.mean_scores.selectExpr("row_id", "true_class", "int(n_scores) AS n_scores", "prob_means", "pred_class")
+    return result.mean_scores.selectExpr(
+        "row_id", "true_class", "int(n_scores) AS n_scores", "prob_means", "pred_class"
+    )
 
 
-def cv_evaluate_divided(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def cv_evaluate_divided(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Halve the data five times by class and test each half's logistic model on the other."""
-    halves = Divider(n_folds=2, n_repeats=5)
-    result = cross_validate(tables.binary_train(spark, data_dir), "logistic", tables.output(spark, out), splitter=halves)
+    data, halves = tables.binary_train(spark, data_dir), Divider(n_folds=2, n_repeats=5)
+    result = cross_validate(data, "logistic", tables.output(spark, out), splitter=halves)
     return result.fold_metrics.selectExpr(
         "repeat_no",
         "fold AS group_no",
@@ -54,11 +57,11 @@ def cv_evaluate_divided(spark: SparkSession, data_dir: str, out: str | None = No
     )
 
 
-def compare_learners_cv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def compare_learners_cv(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The mean metrics of all four learners on the same 5 x 2 folds."""
-    learners = ["logistic", "rf", "xgb", "svm"]
+    learners, folder = ["logistic", "rf", "xgb", "svm"], tables.output(spark, out, resume=True)
     return aggregate(
-        compare_learners(tables.binary_train(spark, data_dir), learners, tables.output(spark, out), FIVE_BY_TWO),
+        compare_learners(tables.binary_train(spark, data_dir), learners, folder, FIVE_BY_TWO),
         ["learner"],
         "int(count(*)) AS n_folds",
         "sum(n_rows) AS n_scores",
@@ -68,7 +71,7 @@ def compare_learners_cv(spark: SparkSession, data_dir: str, out: str | None = No
     )
 
 
-def importance_prefilter(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def importance_prefilter(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Rank features by cross-validated forest importance and write the data without the idle ones."""
     folder = tables.output(spark, out)
     train, test = tables.binary_pair(spark, data_dir)
@@ -82,55 +85,59 @@ def importance_prefilter(spark: SparkSession, data_dir: str, out: str | None = N
         ],
     )
     return ranking.selectExpr(
-        "*", f"importance_mean > {KEEP_THRESHOLD}D AS kept", f"importance_mean > {STRICT_KEEP_THRESHOLD}D AS kept_strict"
+        "*",
+        f"importance_mean > {KEEP_THRESHOLD}D AS kept",
+        f"importance_mean > {STRICT_KEEP_THRESHOLD}D AS kept_strict",
     )
 
 
-def holdout_evaluate_binary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def holdout_evaluate_binary(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Train a two-class logistic model and score the test data."""
     result = evaluate_holdout(*tables.binary_pair(spark, data_dir), "logistic", tables.output(spark, out))
     return result.scores.selectExpr("row_id", "sample_id", "true_class", _PROB_1, "pred_class")
 
 
-def holdout_evaluate_multiclass(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def holdout_evaluate_multiclass(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Train a five-class random forest and score the test data."""
     result = evaluate_holdout(*tables.multiclass_pair(spark, data_dir), "rf", tables.output(spark, out))
     return result.scores.select("row_id", "sample_id", "true_class", "probs", "pred_class")
 
 
-def forest_holdout_binary(spark: SparkSession, data_dir: str, out: str | None = None, params: str | None = None) -> DataFrame:
+def forest_holdout_binary(spark: SparkSession, data_dir: str, out: Out = None, params: str | None = None) -> DataFrame:
     """Score the two-class test data with a random forest; ``params`` is a search's parameter text."""
     return _binary_scores(spark, data_dir, "rf", out, params)
 
 
-def boosting_holdout_binary(spark: SparkSession, data_dir: str, out: str | None = None, params: str | None = None) -> DataFrame:
+def boosting_holdout_binary(
+    spark: SparkSession, data_dir: str, out: Out = None, params: str | None = None
+) -> DataFrame:
     """Score the two-class test data with boosted trees; ``params`` is a search's parameter text."""
     return _binary_scores(spark, data_dir, "xgb", out, params)
 
 
-def kernel_svm_holdout_binary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def kernel_svm_holdout_binary(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Score the two-class test data with a calibrated kernel support vector machine."""
     return _binary_scores(spark, data_dir, "svm", out, None)
 
 
-def boosting_holdout_multiclass(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def boosting_holdout_multiclass(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Score the five-class test data with boosted trees, each class against the rest."""
     return _multiclass_scores(spark, data_dir, "xgb", out)
 
 
-def kernel_svm_holdout_multiclass(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def kernel_svm_holdout_multiclass(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Score the five-class test data with calibrated kernel support vector machines."""
     return _multiclass_scores(spark, data_dir, "svm", out)
 
 
-def score_unlabelled_test(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def score_unlabelled_test(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Train a random forest on unscaled features and score the rows that have no labels."""
     train, test = tables.binary_train(spark, data_dir), tables.unlabelled_rows(spark, data_dir)
     result = evaluate_holdout(train, test, "rf", tables.output(spark, out), scaling="none")
     return result.scores.selectExpr("row_id", "file_name", "sample_id", _PROB_1)
 
 
-def batch_evaluate_datasets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def batch_evaluate_datasets(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Evaluate every run of the manifest on the raw CSV files."""
     inputs = (tables.read(spark, data_dir, name) for name in ("run_manifest", "csv_files", "param_space"))
     return evaluate_manifest(*inputs, tables.output(spark, out))
@@ -146,17 +153,18 @@ def logistic_coefficients_multiclass(spark: SparkSession, data_dir: str) -> Data
     return held.selectExpr("class_no", "feature", "importance AS coefficient")
 
 
-def train_and_save_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def train_and_save_model(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Train and save a logistic model, and describe what the saved copy holds."""
     saved = SavedModel.load(train_model(tables.binary_train(spark, data_dir), "logistic", tables.output(spark, out)))
     scaler = saved.model.scaler
     terms = {at: (name, at, scaler.means[at], scaler.scales[at]) for at, name in enumerate(saved.feature_names)}
     terms[None] = (INTERCEPT, None, None, None)
     rows = [(*terms[column], value, saved.n_train) for _, column, value in saved.learner.importances(saved.model)]
-    return local_frame(spark, rows, "feature string, feature_no int, mean double, scale double, coefficient double, n_train bigint")
+    schema = "feature string, feature_no int, mean double, scale double, coefficient double, n_train bigint"
+    return local_frame(spark, rows, schema)
 
 
-def load_model_and_predict(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def load_model_and_predict(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Apply a saved two-class model to many files, each standardised by its own statistics."""
     folder = tables.output(spark, out)
     saved = SavedModel.load(train_model(tables.binary_train(spark, data_dir), "logistic", folder))
@@ -164,7 +172,7 @@ def load_model_and_predict(spark: SparkSession, data_dir: str, out: str | None =
     return scores.selectExpr("row_id", "file_name", "sample_id", _PROB_1, "pred_class")
 
 
-def load_model_predict_multiclass(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def load_model_predict_multiclass(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Apply a saved five-class model to the test rows, standardised by their own statistics."""
     folder = tables.output(spark, out)
     train, test = tables.multiclass_pair(spark, data_dir)
@@ -173,11 +181,11 @@ def load_model_predict_multiclass(spark: SparkSession, data_dir: str, out: str |
     return scores.selectExpr("row_id", "sample_id", *probs, "pred_class")
 
 
-def _binary_scores(spark: SparkSession, data_dir: str, learner: str, out: str | None, params: str | None) -> DataFrame:
+def _binary_scores(spark: SparkSession, data_dir: str, learner: str, out: Out, params: str | None) -> DataFrame:
     result = evaluate_holdout(*tables.binary_pair(spark, data_dir), learner, tables.output(spark, out), params)
     return result.scores.selectExpr("row_id", "true_class", _PROB_1, "pred_class")
 
 
-def _multiclass_scores(spark: SparkSession, data_dir: str, learner: str, out: str | None) -> DataFrame:
+def _multiclass_scores(spark: SparkSession, data_dir: str, learner: str, out: Out) -> DataFrame:
     result = evaluate_holdout(*tables.multiclass_pair(spark, data_dir), learner, tables.output(spark, out))
     return result.scores.select("row_id", "true_class", "probs", "pred_class")

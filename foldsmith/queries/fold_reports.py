@@ -12,6 +12,7 @@ from foldsmith.operators.grouping import aggregate
 from foldsmith.operators.scores import FOLD, RUN, SAMPLE
 from foldsmith.plans import score_reports, summary
 from foldsmith.queries import tables
+from foldsmith.queries.tables import Out
 from foldsmith.runtime import materialize
 
 # Runs that were complete by this time make up the first load of the summary.
@@ -50,13 +51,13 @@ def cv_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.mean_scores(scores.valid_scores(_fold_scores(spark, data_dir), min_classes=2), [*RUN, *SAMPLE])
 
 
-def rescore_multiclass_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def rescore_multiclass_summary(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The metrics of each multiclass run when every sample gets the class of its highest mean score."""
     means = scores.mean_scores(scores.valid_scores(_fold_scores(spark, data_dir), min_classes=3), [*RUN, *SAMPLE])
     return score_reports.rescore(means.withColumnRenamed("best_class", "pred_class"), RUN, tables.output(spark, out))
 
 
-def threshold_sweep_cv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def threshold_sweep_cv(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The threshold sweep of each two-class run over its samples' mean scores."""
     means = scores.mean_two_class_scores(_fold_scores(spark, data_dir))
     return score_reports.sweep_each(means, RUN, tables.output(spark, out))
@@ -68,13 +69,13 @@ def score_histogram_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.score_histogram(thresholds.bin_counts(means, RUN))
 
 
-def cv_scores_wide_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def cv_scores_wide_export(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Each two-class run as a table with a row per sample and a score column per fold."""
     wide = score_reports.export_wide_scores(_fold_scores(spark, data_dir), tables.output(spark, out))
     return wide.select(*RUN, *SAMPLE, "row_no", "scores", "prob_mean")
 
 
-def summary_table_append(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def summary_table_append(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Fill the cumulative summary in two loads, the second of them delivered twice, and read it."""
     folder = tables.output(spark, out)
     counted = _fold_scores(spark, data_dir).where("true_class IS NOT NULL AND pred_class IS NOT NULL")
@@ -96,9 +97,10 @@ def search_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.search_gains(_fold_scores(spark, data_dir))
 
 
-def importance_means(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def importance_means(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The mean importance of every feature that all folds of its run report."""
-    means = score_reports.export_importances(tables.read(spark, data_dir, "fold_importances"), tables.output(spark, out))
+    per_fold = tables.read(spark, data_dir, "fold_importances")
+    means = score_reports.export_importances(per_fold, tables.output(spark, out))
     return means.select(*RUN, "feature", "n_values", "importance_mean")
 
 

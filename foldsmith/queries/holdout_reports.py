@@ -8,6 +8,7 @@ from foldsmith.operators import curves, thresholds
 from foldsmith.operators.scores import SCORE_FILE, labelled_scores
 from foldsmith.plans import score_reports
 from foldsmith.queries import tables
+from foldsmith.queries.tables import Out
 from foldsmith.sources.score_files import read_legacy_scores, write_legacy_scores
 
 QUANTILE_PERCENTS = (5, 25, 50, 75, 95)
@@ -15,12 +16,12 @@ QUANTILE_PERCENTS = (5, 25, 50, 75, 95)
 _IS_PROBABILITY = "score >= 0 AND score <= 1"
 
 
-def threshold_sweep_holdout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def threshold_sweep_holdout(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """How the confusion counts and rates of each score file move with the threshold."""
     return score_reports.sweep_each(_scores(spark, data_dir), SCORE_FILE, tables.output(spark, out))
 
 
-def threshold_sweep_merged(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def threshold_sweep_merged(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """One sweep over all score files of each folder."""
     return score_reports.sweep_pooled(_scores(spark, data_dir), ["folder"], tables.output(spark, out))
 
@@ -33,7 +34,8 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_histogram_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of each file by class, in twenty bins."""
-    return thresholds.score_histogram(thresholds.bin_counts(_scores(spark, data_dir).where(_IS_PROBABILITY), SCORE_FILE))
+    probabilities = _scores(spark, data_dir).where(_IS_PROBABILITY)
+    return thresholds.score_histogram(thresholds.bin_counts(probabilities, SCORE_FILE))
 
 
 def holdout_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.score_quantiles(probabilities, [*SCORE_FILE, "true_class"], QUANTILE_PERCENTS)
 
 
-def legacy_encoding_round_trip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def legacy_encoding_round_trip(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Write the score files in Windows code page 932 and read them back."""
     folder = tables.output(spark, out)
     write_legacy_scores(tables.read(spark, data_dir, "holdout_scores"), folder)

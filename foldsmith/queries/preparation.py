@@ -65,11 +65,12 @@ def standardise_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assigned(rows: DataFrame, splitter: Splitter) -> DataFrame:
-    return splitter.assign(rows.select("row_id", "true_class").where("true_class IS NOT NULL AND NOT isnan(true_class)"))
+    return splitter.assign(rows.select("row_id", "true_class").dropna(subset="true_class"))
 
 
 def _folds(rows: DataFrame, splitter: Splitter) -> DataFrame:
-    per_repeat = _assigned(rows, splitter).selectExpr("*", "posexplode(folds) AS (repeat_no, fold)")
+    # The outer form adds no filter for empty arrays, which would compute the folds a second time.
+    per_repeat = _assigned(rows, splitter).selectExpr("*", "posexplode_outer(folds) AS (repeat_no, fold)")
     return per_repeat.select("row_id", "repeat_no", "true_class", "fold")
 
 

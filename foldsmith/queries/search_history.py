@@ -8,10 +8,11 @@ from foldsmith.operators import genomes, search_logs
 from foldsmith.operators.grouping import aggregate, join_lookup
 from foldsmith.plans import search_reports
 from foldsmith.queries import tables
+from foldsmith.queries.tables import Out
 from foldsmith.runtime import shuffle_partitions
 
 
-def best_search_result(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def best_search_result(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The best score, columns and parameters in each search log, finished or not."""
     extract = search_reports.next_extract(tables.output(spark, out))
     return search_reports.write_best_results(_log(spark, data_dir), extract)
@@ -22,7 +23,7 @@ def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_logs.progress(_log(spark, data_dir))
 
 
-def search_log_to_trace(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def search_log_to_trace(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Load the logs into a trace table with one row per generation."""
     return search_reports.load_trace(_log(spark, data_dir), tables.output(spark, out))
 
@@ -80,7 +81,7 @@ def population_elite(spark: SparkSession, data_dir: str) -> DataFrame:
     return genomes.population_summary(_genomes(spark, data_dir))
 
 
-def fitness_memo_lookup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def fitness_memo_lookup(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Which unmeasured genomes already have a known fitness, and which copy of the others to train."""
     return search_reports.answer_from_memo(_genomes(spark, data_dir), tables.output(spark, out))
 

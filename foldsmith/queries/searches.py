@@ -18,6 +18,7 @@ from foldsmith.operators.splits import OrderedFolds
 from foldsmith.operators.thresholds import bin_counts, threshold_sweep
 from foldsmith.plans.selection import prune_search_evaluate, search_and_evaluate
 from foldsmith.queries import tables
+from foldsmith.queries.tables import Out
 from foldsmith.runtime import local_frame, run_concurrently
 from foldsmith.search.fitness import Candidate, measure
 from foldsmith.search.genetic import SearchSettings, Winner, run_search
@@ -31,16 +32,22 @@ TREE_SEARCH = SearchSettings(population=4, generations=2, scaling="all")
 # search stays below these values; pass ``ceilings={}`` to search the whole ranges.
 BOOSTING_CEILINGS = {"n_estimators": 30, "max_depth": 4}
 
+DECISION_TREE_SPACE = (
+    Range("maxDepth", "int", 2, 8),
+    Range("minInstancesPerNode", "int", 5, 50),
+    Range("minInfoGain", "float", 0.0, 0.005),
+)
+
 _C = "params['C'] AS c"
 
 
-def search_holdout_evaluate_binary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def search_holdout_evaluate_binary(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Search a two-class logistic model on the training data and test the winner.
 
     If ``out`` already holds this search, the job warns and continues it.
     """
     train, test = tables.binary_pair(spark, data_dir)
-    winner, result = search_and_evaluate(train, test, "logistic", replace(tables.output(spark, out), resume=True))
+    winner, result = search_and_evaluate(train, test, "logistic", tables.output(spark, out, resume=True))
     return result.fold_metrics.withColumns(_describe(winner)).selectExpr(
         "features",
         "c",
@@ -53,9 +60,10 @@ def search_holdout_evaluate_binary(spark: SparkSession, data_dir: str, out: str
     )
 
 
-def search_holdout_evaluate_multiclass(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def search_holdout_evaluate_multiclass(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Search five-class logistic models and report the winner's test precision and recall by class."""
-    winner, result = search_and_evaluate(*tables.multiclass_pair(spark, data_dir), "logistic", tables.output(spark, out))
+    train, test = tables.multiclass_pair(spark, data_dir)
+    winner, result = search_and_evaluate(train, test, "logistic", tables.output(spark, out))
     per_class = result.fold_metrics.withColumn("class_no", F.explode(F.lit(list(result.classes)))).selectExpr(
         "class_no",
         "bigint(coalesce(metrics['Support_' || class_no], 0)) AS support",
@@ -65,31 +73,37 @@ def search_holdout_evaluate_multiclass(spark: SparkSession, data_dir: str, out:
     return per_class.withColumns(_describe(winner))
 
 
-def search_cv_evaluate_binary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def search_cv_evaluate_binary(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Search a two-class logistic model, cross-validate the winner and sweep its mean scores."""
-    winner, result = search_and_evaluate(tables.binary_train(spark, data_dir), None, "logistic", tables.output(spark, out))
+    data = tables.binary_train(spark, data_dir)
+    winner, result = search_and_evaluate(data, None, "logistic", tables.output(spark, out))
     scored = result.mean_scores.selectExpr("prob_means[1] AS score", "true_class = 1 AS positive")
-    sweep = threshold_sweep(bin_counts(scored, [])).selectExpr("step", "tp", "fn", "fp", "tn", "tp + fn + fp + tn AS n_rows")
-    return sweep.withColumns(_describe(winner))
+    sweep = threshold_sweep(bin_counts(scored, []))
+    counts = sweep.selectExpr("step", "tp", "fn", "fp", "tn", "tp + fn + fp + tn AS n_rows")
+    return counts.withColumns(_describe(winner))
 
 
-def search_cv_evaluate_multiclass(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def search_cv_evaluate_multiclass(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Search five-class logistic models, cross-validate the winner and count its decisions."""
-    winner, result = search_and_evaluate(tables.multiclass_rows(spark, data_dir), None, "logistic", tables.output(spark, out))
+    data = tables.multiclass_rows(spark, data_dir)
+    winner, result = search_and_evaluate(data, None, "logistic", tables.output(spark, out))
     matrix = confusion_matrix(result.mean_scores, [], result.classes)
     return matrix.selectExpr("*", "sum(n) OVER (PARTITION BY true_class) AS support").withColumns(_describe(winner))
 
 
-def search_score_unlabelled(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def search_score_unlabelled(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Search a two-class logistic model, refit the winner unscaled and score the unlabelled rows."""
     train, test = tables.binary_train(spark, data_dir), tables.unlabelled_rows(spark, data_dir)
-    winner, result = search_and_evaluate(train, test, "logistic", tables.output(spark, out), STANDARD_SEARCH, scaling="none")
-    return result.scores.withColumns(_describe(winner)).selectExpr("row_id", "sample_id", "probs[1] AS prob_1", "features", "c")
+    folder = tables.output(spark, out)
+    winner, result = search_and_evaluate(train, test, "logistic", folder, STANDARD_SEARCH, scaling="none")
+    scores = result.scores.withColumns(_describe(winner))
+    return scores.selectExpr("row_id", "sample_id", "probs[1] AS prob_1", "features", "c")
 
 
-def prefilter_search_evaluate(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def prefilter_search_evaluate(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The test ROC area with all features, after pruning by importance and after a search."""
-    stages = prune_search_evaluate(*tables.binary_pair(spark, data_dir), "logistic", tables.output(spark, out))
+    train, test = tables.binary_pair(spark, data_dir)
+    stages = prune_search_evaluate(train, test, "logistic", tables.output(spark, out, resume=True))
     rows = (
         stage.evaluation.fold_metrics.select(
             F.lit(name).alias("stage"),
@@ -103,14 +117,14 @@ def prefilter_search_evaluate(spark: SparkSession, data_dir: str, out: str | Non
     return reduce(DataFrame.unionByName, rows)
 
 
-def feature_search_multistart(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def feature_search_multistart(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The full trace of a logistic search from three random starts."""
     settings = replace(STANDARD_SEARCH, restarts=3)
     search = run_search(tables.binary_train(spark, data_dir), "logistic", tables.output(spark, out), settings)
     return search.trace().selectExpr("restart", "generation", "slot", "features", _C, "fitness", "best_fitness")
 
 
-def feature_search_resume(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def feature_search_resume(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """A search run straight through, next to the same search stopped and resumed from its folder."""
     data, folder = tables.binary_train(spark, data_dir), tables.output(spark, out)
 
@@ -118,13 +132,14 @@ def feature_search_resume(spark: SparkSession, data_dir: str, out: str | None =
         search = run_search(data, "logistic", folder.within(name), STANDARD_SEARCH, stop_after)
         if stop_after is not None:
             search = run_search(data, "logistic", replace(folder.within(name), resume=True), STANDARD_SEARCH)
-        return search.best_so_far().selectExpr(f"'{name}' AS attempt", "generation", "start_no", "features", _C, "fitness")
+        best = search.best_so_far()
+        return best.selectExpr(f"'{name}' AS attempt", "generation", "start_no", "features", _C, "fitness")
 
     straight, resumed = run_concurrently(spark, [partial(attempt, "straight", None), partial(attempt, "resumed", 1)])
     return straight.unionByName(resumed)
 
 
-def search_with_chosen_metric(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def search_with_chosen_metric(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The winners of logistic searches for accuracy, recall and ROC area."""
     data, folder = tables.binary_train(spark, data_dir), tables.output(spark, out)
 
@@ -136,43 +151,39 @@ def search_with_chosen_metric(spark: SparkSession, data_dir: str, out: str | Non
     return reduce(DataFrame.unionByName, run_concurrently(spark, searches))
 
 
-def linear_svm_search(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def linear_svm_search(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The best features, C and tolerance for a linear support vector machine, by generation."""
     return _progress(spark, data_dir, out, "lnsvm", STANDARD_SEARCH, _C, "params['tol'] AS tol")
 
 
-def kernel_svm_search(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def kernel_svm_search(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The best features for the kernel support vector machine, by generation."""
     return _progress(spark, data_dir, out, "svm", replace(STANDARD_SEARCH, population=6, generations=3), _C)
 
 
-def forest_search(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def forest_search(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The best features and settings for a random forest, by generation."""
     return _progress(spark, data_dir, out, "rf", TREE_SEARCH, *_searched_columns(get_learner("rf").space))
 
 
 def boosting_search(
-    spark: SparkSession, data_dir: str, out: str | None = None, ceilings: dict[str, float] = BOOSTING_CEILINGS
+    spark: SparkSession, data_dir: str, out: Out = None, ceilings: dict[str, float] = BOOSTING_CEILINGS
 ) -> DataFrame:
     """The best features and boosting parameters within the stored ranges, by generation."""
-    entries = tables.read(spark, data_dir, "param_space").where("learner = 'xgb'").collect()
+    entries = tables.read(spark, data_dir, "param_space").where("learner = 'xgb'").drop("learner")
     space = [
-        Range(entry.param_name, entry.kind, entry.low, max(entry.low, min(entry.high, ceilings.get(entry.param_name, entry.high))))
-        for entry in sorted(entries, key=lambda entry: entry.param_id)
+        Range(name, kind, low, max(low, min(high, ceilings.get(name, high))))
+        for _, name, kind, low, high in sorted(entries.collect())
     ]
     settings = replace(TREE_SEARCH, n_folds=3, space=space)
     return _progress(spark, data_dir, out, "xgb", settings, *_searched_columns(space))
 
 
 def search_with_custom_learner(
-    spark: SparkSession, data_dir: str, out: str | None = None, learner: Learner | None = None
+    spark: SparkSession, data_dir: str, out: Out = None, learner: Learner | None = None
 ) -> DataFrame:
     """Search over the caller's own learner and ranges; a single decision tree if none is given."""
-    learner = learner or CustomLearner(
-        "tree",
-        DecisionTreeClassifier(seed=1),
-        [Range("maxDepth", "int", 2, 8), Range("minInstancesPerNode", "int", 5, 50), Range("minInfoGain", "float", 0.0, 0.005)],
-    )
+    learner = learner or CustomLearner("tree", DecisionTreeClassifier(seed=1), DECISION_TREE_SPACE)
     return _progress(spark, data_dir, out, learner, replace(TREE_SEARCH, n_folds=3), *_searched_columns(learner.space))
 
 
@@ -201,7 +212,7 @@ def _searched_columns(space: list[Range]) -> list[str]:
 
 
 def _progress(
-    spark: SparkSession, data_dir: str, out: str | None, learner: Learner | str, settings: SearchSettings, *params: str
+    spark: SparkSession, data_dir: str, out: Out, learner: Learner | str, settings: SearchSettings, *params: str
 ) -> DataFrame:
     search = run_search(tables.binary_train(spark, data_dir), learner, tables.output(spark, out), settings)
     return search.best_so_far().selectExpr("generation", "n_rows", "features", *params, "fitness")

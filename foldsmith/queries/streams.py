@@ -5,49 +5,50 @@ Given the same ``out`` folder again, each takes in only the files that were adde
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.learners.store import SavedModel
 from foldsmith.operators.scores import SCORE_FILE
 from foldsmith.plans.prediction import train_model
 from foldsmith.queries import tables
+from foldsmith.queries.tables import Out
 from foldsmith.streaming.files import ingest_stream
 from foldsmith.streaming.scores import follow_mean_scores, follow_threshold_sweeps, predict_stream
 from foldsmith.streaming.searches import follow_best_results, follow_progress
 
 
-def stream_predict(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_predict(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Score arriving rows with a saved logistic model, each exactly once."""
-    folder = replace(tables.output(spark, out), resume=True)
+    folder = tables.output(spark, out, resume=True)
     saved = SavedModel.load(train_model(tables.binary_train(spark, data_dir), "logistic", folder))
-    arriving = tables.as_dataset(tables.read_stream(spark, data_dir, "unlabelled_rows"), "unlabelled_rows", extras=["sent_at"])
-    scores = predict_stream(arriving, saved, folder).final()
+    features = ", ".join(f"`{name}` double" for name in saved.feature_names)
+    schema = f"row_id bigint, sample_id string, sent_at timestamp, {features}"
+    rows = tables.read_stream(spark, data_dir, "unlabelled_rows", schema)
+    scores = predict_stream(tables.as_dataset(rows, "unlabelled_rows", extras=["sent_at"]), saved, folder).final()
     return scores.selectExpr("row_id", "sample_id", "sent_at", "probs[1] AS prob_1", "pred_class")
 
 
-def stream_best_search_result(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_best_search_result(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The best report of each running search."""
     return follow_best_results(tables.read_stream(spark, data_dir, "search_log"), tables.output(spark, out)).final()
 
 
-def stream_search_progress(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_search_progress(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The trials and fitness of each running search per hour."""
     return follow_progress(tables.read_stream(spark, data_dir, "search_log"), tables.output(spark, out)).final()
 
 
-def stream_threshold_sweep(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_threshold_sweep(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The threshold sweep of each score file that is still being written."""
     sweeps = follow_threshold_sweeps(tables.read_stream(spark, data_dir, "holdout_scores"), tables.output(spark, out))
     return sweeps.final().select(*SCORE_FILE, "step", "tp", "fn", "fp", "tn", "f_measure", "last_written_at")
 
 
-def stream_cv_mean_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_cv_mean_scores(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Each sample's mean score over the folds that have finished."""
     return follow_mean_scores(tables.read_stream(spark, data_dir, "fold_scores"), tables.output(spark, out)).final()
 
 
-def stream_ingest_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_ingest_files(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Take in arriving CSV files and count files, records and malformed lines per data set and day."""
     return ingest_stream(tables.read_stream(spark, data_dir, "csv_files"), tables.output(spark, out)).final()

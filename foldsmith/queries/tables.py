@@ -10,6 +10,8 @@ from foldsmith.runtime import new_folder
 from foldsmith.sources.datasets import Dataset, matching_columns
 from foldsmith.sources.outputs import OutputFolder
 
+Out = OutputFolder | str | None
+
 FEATURE_PREFIX = "f_"
 TWO_CLASSES = (0, 1)
 FIVE_CLASSES = (0, 1, 2, 3, 4)
@@ -36,24 +38,25 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """The table as a stream. Naming it by a pattern lets it be a single file as well as a folder."""
-    schema = SCHEMAS.get(name) or read(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return spark.readStream.schema(schema or SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def output(spark: SparkSession, out: OutputFolder | str | None) -> OutputFolder:
-    """The given output folder, or a new one in the shared folder."""
+def output(spark: SparkSession, out: Out, resume: bool = False) -> OutputFolder:
+    """The given output folder, one at the given path, or a new one in the shared folder."""
     if isinstance(out, OutputFolder):
         return out
-    return OutputFolder(spark, out or new_folder(spark, "reports").path)
+    return OutputFolder(spark, out or new_folder(spark, "reports").path, resume)
 
 
 def as_dataset(rows: DataFrame, name: str, classes: Sequence[int] | None = None, extras: Sequence[str] = ()) -> Dataset:
     """A table with features as a data set; without ``classes`` it counts as unlabelled."""
     target = "true_class" if classes else None
     features = matching_columns(rows, starts=FEATURE_PREFIX)
-    return Dataset.from_frame(rows, name, "sample_id", target, key_col="row_id", features=features, classes=classes, extras=extras)
+    return Dataset.from_frame(
+        rows, name, "sample_id", target, key_col="row_id", features=features, classes=classes, extras=extras
+    )
 
 
 def binary_train(spark: SparkSession, data_dir: str) -> Dataset:
@@ -72,8 +75,10 @@ def multiclass_rows(spark: SparkSession, data_dir: str) -> Dataset:
 def multiclass_pair(spark: SparkSession, data_dir: str) -> tuple[Dataset, Dataset]:
     """The five-class training and test data."""
     rows = read(spark, data_dir, "multi_rows")
-    train, test = (as_dataset(rows.where(f"file_role = '{role}'"), f"multi_{role}", FIVE_CLASSES) for role in ("train", "test"))
-    return train, test
+    return (
+        as_dataset(rows.where("file_role = 'train'"), "multi_train", FIVE_CLASSES),
+        as_dataset(rows.where("file_role = 'test'"), "multi_test", FIVE_CLASSES),
+    )
 
 
 def unlabelled_rows(spark: SparkSession, data_dir: str) -> Dataset:

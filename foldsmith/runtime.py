@@ -40,13 +40,12 @@ def build_session(app_name: str = "foldsmith") -> SparkSession:
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not context.master.startswith("local"):
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not named and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="foldsmith-"))
-        path = context.getCheckpointDir()
-    return Location(spark, path)
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="foldsmith-"))
+    return Location(spark, named or context.getCheckpointDir())
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
@@ -73,10 +72,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
-    """A few rows as a local relation, which needs no Python worker to be read."""
+    """A few rows, such as settings or coefficients, as a frame that needs no Python worker or shuffle."""
     schema = StructType.fromDDL(ddl)
     columns = {name: [row[i] for row in rows] for i, name in enumerate(schema.names)}
-    return spark.createDataFrame(pa.table(columns), schema)
+    return spark.createDataFrame(pa.table(columns), schema).coalesce(1)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

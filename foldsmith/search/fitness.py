@@ -60,7 +60,8 @@ def measure(
 def _weighted_areas(scores: DataFrame, classes: Sequence[int], areas: Mapping[str, str]) -> DataFrame:
     if len(classes) == 2:
         scored = scores.selectExpr("model_no", "probs[1] AS score", f"true_class = {classes[1]} AS positive")
-        return curve_areas(scored, ["model_no"]).selectExpr("model_no", *(f"{area} AS {name}" for name, area in areas.items()))
+        renamed = (f"{area} AS {name}" for name, area in areas.items())
+        return curve_areas(scored, ["model_no"]).selectExpr("model_no", *renamed)
     per_class = curve_areas(one_against_rest(scores, ["model_no"], classes), ["model_no", "class_no"])
     weighted = (f"try_divide(sum(n_positive * {area}), sum(n_positive)) AS {name}" for name, area in areas.items())
     return aggregate(per_class, ["model_no"], *weighted)

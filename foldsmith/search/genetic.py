@@ -80,7 +80,8 @@ class SearchState:
         return sum(name.startswith("generation=") for name in self.location.names())
 
     def stored(self) -> DataFrame:
-        return self.location.spark.read.schema(_STORED_SCHEMA).parquet(self.location.path)
+        """Three rows per slot and generation, whatever the size of the data, so too few to shuffle."""
+        return self.location.spark.read.schema(_STORED_SCHEMA).parquet(self.location.path).coalesce(1)
 
     def trace(self) -> DataFrame:
         """Every restart's population after each selection, with the ``best_fitness`` so far."""
@@ -107,8 +108,8 @@ class SearchState:
     def _leaders(self, keys: Sequence[str]) -> DataFrame:
         """The earliest of the fittest candidates; one without features never leads."""
         entry = "struct(-fitness AS rank, generation, genome_id, features, map_entries(params) AS params, fitness)"
-        members = self.stored().where("slot IS NULL")
-        return aggregate(members, keys, "max(n_rows) AS n_rows", f"min(IF(size(features) > 0 AND fitness IS NOT NULL, {entry}, NULL)) AS leader")
+        leader = f"min(IF(size(features) > 0 AND fitness IS NOT NULL, {entry}, NULL)) AS leader"
+        return aggregate(self.stored().where("slot IS NULL"), keys, "max(n_rows) AS n_rows", leader)
 
 
 def run_search(
@@ -123,7 +124,7 @@ def run_search(
     tag = f"{learner.name}_{data.name}"
     space = tuple(learner.space if settings.space is None else settings.space)
     metric = settings.metric if isinstance(settings.metric, str) else "scoring rule"
-    out.begin(f"search_{tag}", {**vars(settings), "metric": metric, "space": space, "features": data.feature_names})
+    out.begin(f"search_{tag}", {**vars(settings), "metric": metric, "space": space, "data": data.describe()})
 
     state = SearchState(out / f"00_trace_{tag}")
     end = settings.generations if stop_after is None else min(settings.generations, stop_after + 1)
@@ -157,7 +158,12 @@ class _Evolution:
     """One start of a search. The frames it collects hold two genomes per slot, whatever the data."""
 
     def __init__(
-        self, training: TrainingSet, learner: Learner, space: Sequence[Range], settings: SearchSettings, state: SearchState
+        self,
+        training: TrainingSet,
+        learner: Learner,
+        space: Sequence[Range],
+        settings: SearchSettings,
+        state: SearchState,
     ):
         self.training = training
         self.learner = learner

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from foldsmith.errors import UnusableData
 from foldsmith.functions.csv_text import join_cells
 from foldsmith.functions.names import folder_label
-from foldsmith.operators.ordering import SLICE, with_slices
+from foldsmith.operators.ordering import SLICE, Slices
 from foldsmith.runtime import flag_enabled, shuffle_partitions
 
 UTF_8 = "UTF-8"
@@ -72,13 +72,14 @@ def write_ragged_reports(
     A large group is written by several tasks. Each of its files starts with the header, and the
     files follow ``order`` by name.
     """
-    sliced, n_slices = with_slices(lines, keys, order)
+    slices = Slices.sample(lines, keys, order)
+    sliced = slices.number(lines)
     files = sliced.select(*keys, SLICE).distinct().join(headers, list(keys))
     header_lines = files.select(*keys, SLICE, F.lit(False).alias("_is_row"), join_cells("names").alias("line"))
     row_lines = sliced.select(*keys, SLICE, F.lit(True).alias("_is_row"), "line", *order)
     (
         row_lines.unionByName(header_lines, allowMissingColumns=True)
-        .repartitionById(n_slices, SLICE)
+        .repartitionById(len(slices.cuts) + 1, SLICE)
         .withColumn(REPORT, folder_label(*keys))
         .sortWithinPartitions(REPORT, "_is_row", *order)
         .select(REPORT, "line")

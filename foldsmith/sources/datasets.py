@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from foldsmith.errors import UnusableData
 from foldsmith.functions.names import dataset_name
@@ -15,6 +16,7 @@ from foldsmith.functions.numbers import DECIMAL
 from foldsmith.operators.grouping import aggregate, join_lookup
 from foldsmith.runtime import materialize
 from foldsmith.sources.csv_files import MALFORMED_LINE, UTF_8, allow_encoding, read_csv
+from foldsmith.sources.files import Location
 
 TABLE_PREFIX = "table:"
 
@@ -42,6 +44,7 @@ class Dataset:
     target_col: str | None
     classes: Sequence[int] | None = None
     extras: Sequence[str] = ()
+    origin: str = ""
 
     @classmethod
     def from_frame(
@@ -71,7 +74,7 @@ class Dataset:
         if not features:
             raise UnusableData(f"{name} has no feature column")
 
-        types = dict(frame.dtypes)
+        types = {field.name: field.dataType for field in frame.schema}
         slots = {feature: slot for slot, feature in enumerate(features)}
         columns = [
             f"string({_quoted(id_col) if id_col else 'NULL'}) AS sample_id",
@@ -96,6 +99,10 @@ class Dataset:
         """The selected features in code point order, which is the order of the ``features`` array."""
         return sorted(self.selected)
 
+    def describe(self) -> dict:
+        """What a job records of its input, to notice if it is resumed with other data."""
+        return {"name": self.name, "origin": self.origin, "features": self.feature_names, "target": self.target_col}
+
     def narrowed(self, features: Iterable[str], suffix: str = "") -> Dataset:
         """The same rows with only these features selected, in this order, under a longer name."""
         features = tuple(dict.fromkeys(features))
@@ -171,7 +178,8 @@ class Dataset:
     def _project(self, cells: DataFrame) -> DataFrame:
         label = ["try_cast(value_target AS int) AS true_class"] if self.target_col else []
         values = ", ".join(f"value_{self.slots[name]}" for name in self.feature_names)
-        return cells.selectExpr("row_id", "sample_id", *map(_quoted, self.extras), *label, f"array({values}) AS features")
+        carried = ["row_id", "sample_id", *map(_quoted, self.extras)]
+        return cells.selectExpr(*carried, *label, f"array({values}) AS features")
 
 
 def read_frame(spark: SparkSession, source: str, encoding: str = UTF_8) -> DataFrame:
@@ -197,8 +205,10 @@ def read_dataset(
     with allow_encoding(spark, encoding):
         frame = read_frame(spark, source, encoding)
         data = Dataset.from_frame(frame, name, id_col, target_col, **layout)
-        still_text = MALFORMED_LINE in frame.columns and layout.get("key_col")
-        return replace(data, cells=materialize(data.cells)) if still_text else data
+        if MALFORMED_LINE in frame.columns and layout.get("key_col"):
+            data = replace(data, cells=materialize(data.cells))
+    is_path = not source.startswith(TABLE_PREFIX) and Location(spark, source).exists()
+    return replace(data, origin=f"{source} ({Location(spark, source).size()} bytes)" if is_path else source)
 
 
 def matching_columns(frame: DataFrame, starts: str = "", ends: str = "", contains: str = "") -> list[str]:
@@ -222,11 +232,10 @@ def _numbered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return shifted.selectExpr("_place + _shift AS row_id", "* EXCEPT (_split, _place, _shift)")
 
 
-def _as_number(column: str, column_type: str) -> str:
-    if column_type == "string":
+def _as_number(column: str, column_type: DataType) -> str:
+    if isinstance(column_type, StringType):
         return rf"IF(trim({_quoted(column)}) RLIKE r'\A{DECIMAL}\z', double({_quoted(column)}), NULL)"
-    is_number = column_type in ("boolean", "float", "double") or column_type.endswith("int") or column_type.startswith("decimal")
-    return f"double({_quoted(column) if is_number else 'NULL'})"
+    return f"double({_quoted(column) if isinstance(column_type, (NumericType, BooleanType)) else 'NULL'})"
 
 
 def _is_finite(slot: int) -> str:

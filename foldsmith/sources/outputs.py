@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.errors import OutputExists
-from foldsmith.sources.csv_files import UTF_8, write_csv
+from foldsmith.sources.csv_files import UTF_8, write_csv, write_ragged_reports
 from foldsmith.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -66,5 +66,11 @@ class OutputFolder:
     def csv(self, name: str, build: Callable[[], DataFrame], encoding: str = UTF_8) -> None:
         (self / name).publish(lambda draft: write_csv(build(), draft.path, encoding))
 
+    def ragged_csv(
+        self, name: str, lines: DataFrame, headers: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> None:
+        """One CSV report per group, each with its own header; see :func:`write_ragged_reports`."""
+        (self / name).publish(lambda draft: write_ragged_reports(lines, headers, draft.path, keys, order))
+
     def text(self, name: str, content: str) -> None:
         (self / name).publish(lambda draft: draft.write_text(content))

@@ -44,6 +44,7 @@ def read_score_files(spark: SparkSession, sources: Sequence[str], encoding: str
 def write_legacy_scores(scores: DataFrame, out: OutputFolder) -> None:
     """Write each score file in code page 932, and quarantine rows whose id it cannot hold."""
     spark = scores.sparkSession
+    out.begin("legacy_scores", {"encoding": CODE_PAGE_932})
     # Without this, a character outside the code page fails the job instead of changing the id.
     lenient = flag_enabled(spark, "spark.sql.legacy.codingErrorAction")
     with allow_encoding(spark, CODE_PAGE_932), lenient:
@@ -69,7 +70,8 @@ def read_legacy_scores(out: OutputFolder) -> DataFrame:
     with allow_encoding(spark, CODE_PAGE_932):
         reader = spark.read.options(**CSV_OPTIONS, encoding=CODE_PAGE_932, multiLine=True, lineSep="\n")
         rows = materialize(reader.csv((out / "scores").path, schema=f"{LEGACY_SCHEMA}, {REPORT} string"))
-    named = join_lookup(rows, spark.read.parquet((out / "file_index").path), [REPORT], spread_by=["sample_id", "prob_1"])
+    index = spark.read.parquet((out / "file_index").path)
+    named = join_lookup(rows, index, [REPORT], spread_by=["sample_id", "prob_1"])
     return named.select(*SCORE_FILE, "sample_id", "true_class", "prob_1")
 
 

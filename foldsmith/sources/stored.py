@@ -83,7 +83,8 @@ class UpsertTable(_BatchTable):
         """Store ``rows`` as the next batch, or as batch number ``batch`` unless that is there."""
         batch = len(self.batches()) if batch is None else batch
         if batch > 0 and batch % SNAPSHOT_INTERVAL == 0:
-            rows = self._latest(rows.withColumn("batch", F.lit(1)).unionByName(self.read().withColumn("batch", F.lit(0))))
+            earlier = self.read().withColumn("batch", F.lit(0))
+            rows = self._latest(rows.withColumn("batch", F.lit(batch)).unionByName(earlier))
         return self._write(rows, batch)
 
     def _latest(self, versions: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def ingest_stream(files: DataFrame, out: OutputFolder, interval: str | None = No
     UTC day. The stream has no state; each batch adds its counts to those of the days it touches.
     """
     line = "data_path string, file_id bigint, line_no int"
-    records = AppendTable(out / "records", StructType.fromDDL(f"{line}, cells array<string>, data_set string"), ["data_set"])
+    record = f"{line}, cells array<string>, data_set string"
+    records = AppendTable(out / "records", StructType.fromDDL(record), ["data_set"])
     quarantine = AppendTable(out / "quarantine", StructType.fromDDL(f"{line}, line_text string"))
     headers = AppendTable(out / "headers", StructType.fromDDL("file_id bigint, header array<string>"))
     counts = ", ".join(f"{name} bigint" for name in _COUNTS)

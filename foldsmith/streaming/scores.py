@@ -46,5 +46,6 @@ def follow_threshold_sweeps(holdout_scores: DataFrame, out: OutputFolder, interv
 def follow_mean_scores(fold_scores: DataFrame, out: OutputFolder, interval: str | None = None) -> LiveTable:
     """Keep each sample's mean two-class score current while its run's folds finish."""
     keys = [*RUN, *SAMPLE]
-    means = aggregate(two_class_scores(fold_scores), keys, "count(*) AS n_scores", "avg(prob_1) AS prob_mean", _LAST_WRITTEN)
+    counted = two_class_scores(fold_scores)
+    means = aggregate(counted, keys, "count(*) AS n_scores", "avg(prob_1) AS prob_mean", _LAST_WRITTEN)
     return keep_current(means, out, "mean_scores", keys, interval)

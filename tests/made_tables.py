@@ -170,7 +170,8 @@ def _run_manifest() -> list[dict]:
 
 
 def _fold_scores(rng: random.Random) -> list[dict]:
-    runs = [("a", "rf", 2), ("a", "svm", 2), ("a_ga_rf", "rf", 2), ("a_ga_rf", "svm", 2), ("多値/b", "rf", 4), ("", "x", 3)]
+    runs = [("a", "rf", 2), ("a", "svm", 2), ("a_ga_rf", "rf", 2), ("a_ga_rf", "svm", 2)]
+    runs += [("多値/b", "rf", 4), ("", "x", 3)]
     rows = []
     for number, (dataset, learner, k) in enumerate(runs):
         for repeat_no in range(3):
@@ -244,7 +245,8 @@ def _holdout_scores(rng: random.Random) -> list[dict]:
 
 
 def _search_log(rng: random.Random) -> list[dict]:
-    foreign = ["", "worker restarted", "self.fit : 0.9 ", "self.fit : 0.9\n", "Score : 1", "=== generation", "score : 2"]
+    foreign = ["", "worker restarted", "self.fit : 0.9 ", "self.fit : 0.9\n", "Score : 1"]
+    foreign += ["=== generation", "score : 2"]
     rows = []
     for search_id in range(4):
         lines = []
@@ -268,8 +270,8 @@ def _search_log(rng: random.Random) -> list[dict]:
 
 
 def _genomes(rng: random.Random) -> list[dict]:
-    populations = [("logistic", 301, 12, 1, False), ("rf", 40, 2, 3, True), ("svm", 1, 4, 0, False), ("svm", 30, 2, 0, True)]
-    populations += [("xgb", 60, 9, 8, False), ("other", 2, 3, 1, False)]
+    populations = [("logistic", 301, 12, 1, False), ("rf", 40, 2, 3, True), ("svm", 1, 4, 0, False)]
+    populations += [("svm", 30, 2, 0, True), ("xgb", 60, 9, 8, False), ("other", 2, 3, 1, False)]
     rows = []
     for population_id, (learner, size, n_bits, n_reals, bred) in enumerate(populations):
         for place in range(size):

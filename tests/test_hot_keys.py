@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from foldsmith.operators.grouping import join_lookup
-from foldsmith.operators.ordering import SLICE, running, with_slices
+from foldsmith.operators.ordering import SLICE, Slices, running
 from tests.support import assert_same_table
 
 
@@ -27,10 +27,10 @@ def test_running_aggregates_equal_a_plain_window(skewed):
 
 
 def test_no_slice_holds_much_of_a_hot_group(skewed):
-    sliced, n_slices = with_slices(skewed, ["key"], ["place"])
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    assert set(sizes) <= set(range(n_slices))
-    assert max(sizes.values()) < 120_000 / 8
+    slices = Slices.sample(skewed, ["key"], ["place"]).of_large_groups()
+    sizes = slices.number(skewed).groupBy("key", SLICE).count().collect()
+    assert max(size for *_, size in sizes) < 120_000 / 8
+    assert {row.key for row in slices.cut_groups(skewed).select("key").distinct().collect()} == {"hot", None}
 
 
 def test_running_aggregates_of_no_rows(skewed):

@@ -2,7 +2,8 @@ import logging
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import LinearSVC, OneVsRest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -21,14 +22,16 @@ from tests.support import to_pandas
 
 
 def test_batched_fits_equal_separate_fits_on_each_folds_own_scaling(spark, made_dir, monkeypatch):
-    """Small limits force several partitions, several groups of models and summing within the cluster."""
+    """Small limits force several partitions, warm starts, groups of models and summing within the cluster."""
     monkeypatch.setattr(training_module, "MIN_ROWS_PER_TASK", 100)
     monkeypatch.setattr(newton, "BYTES_PER_PASS", 1200)
     monkeypatch.setattr(newton, "MAX_FETCH_BYTES", 0)
     monkeypatch.setattr(newton, "FAN_IN", 3)
+    monkeypatch.setattr(newton, "WARM_START_WORK", 0)
     learner, rows = get_learner("logistic"), brute_force.usable(made_dir, "binary_train", 2)
     with TrainingSet(tables.binary_train(spark, made_dir), StratifiedFolds(3, 2)) as training:
-        tasks = [Task((1, 3, 4, 5)[: 2 + fold], {"C": 0.02}, (repeat, fold)) for repeat, fold in training.splitter.holdouts]
+        holdouts = training.splitter.holdouts
+        tasks = [Task((1, 3, 4, 5)[: 2 + fold], {"C": 0.02}, (repeat, fold)) for repeat, fold in holdouts]
         scores = to_pandas(learner.score(training.rows, learner.fit(training, tasks)))
     assert (scores.groupby("row_id").size() == 2).all()
     for model_no, task in enumerate(tasks):
@@ -53,26 +56,39 @@ def five_classes(spark, made_dir):
         yield training
 
 
+def score_live_and_saved(training, learner, params, out):
+    """Score the training rows, and check that a saved and loaded copy of the model agrees."""
+    (model,) = learner.fit(training, [Task(training.all_columns, learner.settle(params))])
+    SavedModel(learner, model, training.feature_names, training.n_rows).save(out / "model")
+    loaded = SavedModel.load(out / "model", learner)
+    live, again = (to_pandas(learner.score(training.rows, [each])) for each in (model, loaded.model))
+    np.testing.assert_array_equal(np.stack(live.probs), np.stack(again.probs))
+    return live
+
+
 @pytest.mark.parametrize(
     ("name", "params"),
     [
         ("svm", {"C": 1}),
         ("rf", {"n_estimators": 5, "max_depth": 4, "min_samples_split": 10, "max_features": 0.99}),
         ("xgb", {"n_estimators": 2}),
-        ("custom", {"maxIter": 3.0}),
     ],
 )
 def test_a_saved_model_scores_like_the_live_one(spark, five_classes, out, name, params):
     # Once a session has observed a metric, it can no longer be sent to tasks along with a model.
     spark.range(1).observe(Observation(), F.count("*")).collect()
-    custom = CustomLearner("custom", LinearSVC(), [Range("maxIter", "int", 1, 9)], binary_only=True)
-    learner = custom if name == custom.name else get_learner(name)
-    (model,) = learner.fit(five_classes, [Task(five_classes.all_columns, learner.settle(params))])
-    SavedModel(learner, model, five_classes.feature_names, five_classes.n_rows).save(out / "model")
-    loaded = SavedModel.load(out / "model", learner)
-    live, again = (to_pandas(learner.score(five_classes.rows, [each])) for each in (model, loaded.model))
-    np.testing.assert_array_equal(np.stack(live.probs), np.stack(again.probs))
-    assert (live.pred_class == live.true_class).mean() > 0.8
+    scores = score_live_and_saved(five_classes, get_learner(name), params, out)
+    assert (scores.pred_class == scores.true_class).mean() > 0.8
+
+
+def test_a_custom_two_class_learner_decides_like_one_versus_rest(five_classes, out):
+    learner = CustomLearner("svc", LinearSVC(), [Range("maxIter", "int", 1, 9)], binary_only=True)
+    scores = score_live_and_saved(five_classes, learner, {"maxIter": 3.0}, out)
+    rows = five_classes.rows.withColumn("features", array_to_vector(five_classes.overall_scaler.standardised()))
+    members = OneVsRest(classifier=LinearSVC(maxIter=3), labelCol="true_class", parallelism=5).fit(rows).models
+    x = np.array([row.features for row in sorted(rows.select("row_id", "features").collect())])
+    margins = [x @ member.coefficients.toArray() + member.intercept for member in members]
+    assert list(scores.pred_class) == list(np.argmax(margins, axis=0))
 
 
 def test_training_needs_two_classes(spark, made_dir):
@@ -94,7 +110,9 @@ def test_parameter_texts():
     assert learner.settle(format_params({"C": 1 / 3, "random_state": 1.0}))["C"] == 1 / 3
 
 
-@pytest.mark.parametrize("text", ["c=1,random_state=1", "C=1,C=,random_state=1", "C=1, random_state=1", "C=-1,random_state=1"])
+@pytest.mark.parametrize(
+    "text", ["c=1,random_state=1", "C=1,C=,random_state=1", "C=1, random_state=1", "C=-1,random_state=1"]
+)
 def test_bad_parameter_texts(text):
     with pytest.raises(BadParameters):
         get_learner("logistic").settle(text)

@@ -103,7 +103,8 @@ def test_the_winner_is_tested(results, train, held_out):
 
 def test_the_best_result_is_valid_input_for_later_jobs(spark, results, folder, made_dir):
     row, out = results["search_holdout_evaluate_binary"].iloc[0], folder / "search_holdout_evaluate_binary"
-    together, score, cols, params = ((out / f"{name}_logistic_binary_train.csv").read_text() for name in genetic.BEST_FILES)
+    files = (out / f"{name}_logistic_binary_train.csv" for name in genetic.BEST_FILES)
+    together, score, cols, params = (file.read_text() for file in files)
     selected = features_at(tables.binary_train(spark, made_dir), cols)
     assert together == score + cols + params and float(score) == row.fitness
     assert sorted(selected) == list(row.features) and get_learner("logistic").settle(params)["C"] == row.c
@@ -161,7 +162,8 @@ def test_unlabelled_rows_are_scored_without_scaling(results, train, made_dir):
 
 def test_stages_narrow_the_features(results, train, held_out):
     stages = results["prefilter_search_evaluate"].set_index("stage")
-    assert set(stages.features["searched"]) <= set(stages.features["pruned"]) == set(stages.features["all"]) - {"f_flat"}
+    features = stages.features.map(set)
+    assert features["searched"] <= features["pruned"] == features["all"] - {"f_flat"}
     for stage in stages.itertuples():
         probs = holdout_probs(train, held_out, features=stage.features, c=stage.c)[:, 1]
         assert stage.n_test == len(held_out)

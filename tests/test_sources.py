@@ -18,7 +18,8 @@ from foldsmith.sources.stored import AppendTable, UpsertTable
 from tests.support import to_pandas
 
 # Made up for the tests: each line from the fourth on is damaged in another way.
-CSV_TEXT = '番号,"b, wide",a.1,y\r\n007,1.5,2,1\r\n"x, ""y""", -3 ,1e2,0.0\r\n3,NA,1,1\r\n4,1,1,0.5\r\n5,1\r\n6,1,1,1,1\r\n'
+CSV_TEXT = '番号,"b, wide",a.1,y\r\n007,1.5,2,1\r\n"x, ""y""", -3 ,1e2,0.0\r\n'
+CSV_TEXT += "3,NA,1,1\r\n4,1,1,0.5\r\n5,1\r\n6,1,1,1,1\r\n"
 
 
 @pytest.mark.parametrize(("codec", "encoding"), [("utf-8-sig", "UTF-8"), ("cp932", CODE_PAGE_932)])
