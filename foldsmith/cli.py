@@ -7,6 +7,7 @@ take a comma list pair their entries by position and run them side by side.
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -14,6 +15,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith import queries
 from foldsmith.errors import BadParameters, Refusal
 from foldsmith.functions.names import SEARCHED_SUFFIX, dataset_name
 from foldsmith.functions.numbers import position_of_highest
@@ -75,6 +77,8 @@ _OPTIONS = {
     "own-scaling": dict(action="store_true", help="standardise each file by itself, not by the training data"),
     "scores": dict(required=True, help="comma list of score files"),
     "logs": dict(required=True, help="comma list of text logs of searches"),
+    "name": dict(required=True, choices=sorted(queries.jobs()), metavar="NAME", help="one of %(choices)s"),
+    "tables": dict(required=True, help="folder that holds the standard tables"),
     "to": dict(required=True, help="new folder for the CSV file"),
     "out": dict(required=True, help="output folder"),
     "resume": dict(action="store_true", help="continue a job that the output folder already holds"),
@@ -247,6 +251,15 @@ def _summary(args: Args, out: OutputFolder) -> None:
     write_csv(read_summary(out).orderBy("dataset", "learner", "job"), args.to, out.encoding)
 
 
+@_command("job", "name tables")
+def _job(args: Args, out: OutputFolder) -> None:
+    """Run a ready-made job on a folder of the standard tables and store its result as Parquet."""
+    job = queries.jobs()[args.name]
+    options = {"out": out} if "out" in inspect.signature(job).parameters else {}
+    out.begin(args.name, {"tables": args.tables})
+    out.table(args.name, partial(job, out.spark, args.tables, **options))
+
+
 def _run_lists(job: Callable, out: OutputFolder, *comma_lists: str) -> None:
     """Run a job per position of the lists; a single entry serves all. The first list names outputs."""
     lists = [text.split(",") for text in comma_lists]

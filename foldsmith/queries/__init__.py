@@ -4,8 +4,31 @@ Each is a function ``(spark, data_dir) -> DataFrame``. Those that also write rep
 optional ``out`` folder and otherwise write to a new folder under ``spark.checkpoint.dir``.
 """
 
+import inspect
 import re
-from importlib import resources
+from collections.abc import Callable
+from importlib import import_module, resources
+
+_JOB_MODULES = (
+    "data_checks",
+    "preparation",
+    "evaluations",
+    "searches",
+    "fold_reports",
+    "holdout_reports",
+    "search_history",
+    "streams",
+)
+
+
+def jobs(*modules: str) -> dict[str, Callable]:
+    """The jobs of the named modules of this package, or of all, by name."""
+    found = {}
+    for module in (import_module(f"{__name__}.{name}") for name in modules or _JOB_MODULES):
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
+    return found
 
 
 def result_sql(name: str) -> str:

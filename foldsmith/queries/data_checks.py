@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.numbers import parse_decimal
 from foldsmith.operators import raw_files, validation
+from foldsmith.operators.grouping import aggregate
 from foldsmith.operators.parameters import resolve_parameters
 from foldsmith.plans.ingest import IngestedFiles, extract_columns
 from foldsmith.queries import tables
@@ -54,6 +55,14 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(report, _FEATURE_TABLES))
 
 
+def unusable_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many labelled rows the jobs would set aside, by reason and by the features at fault."""
+    datasets = [*tables.binary_pair(spark, data_dir), tables.multiclass_rows(spark, data_dir)]
+    rejected = reduce(DataFrame.unionByName, (data.rejected() for data in datasets))
+    causes = rejected.selectExpr("dataset", "reason", "array_join(sort_array(bad_features), ',') AS bad_features")
+    return aggregate(causes, causes.columns, "count(*) AS n_rows")
+
+
 def repeated_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample ids that occur more than once, which would multiply rows in a merge by id."""
     train, test = tables.read(spark, data_dir, "binary_train"), tables.read(spark, data_dir, "binary_test")

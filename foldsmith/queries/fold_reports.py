@@ -63,6 +63,12 @@ def threshold_sweep_cv(spark: SparkSession, data_dir: str, out: Out = None) -> D
     return score_reports.sweep_each(means, RUN, tables.output(spark, out))
 
 
+def cv_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold with the highest F-measure for each two-class run, chosen without test data."""
+    means = scores.mean_two_class_scores(_fold_scores(spark, data_dir))
+    return thresholds.best_threshold(thresholds.threshold_sweep(thresholds.bin_counts(means, RUN)), RUN)
+
+
 def score_histogram_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of each two-class run by class and mean score, in twenty bins."""
     means = scores.mean_two_class_scores(_fold_scores(spark, data_dir))

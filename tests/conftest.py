@@ -12,6 +12,16 @@ from tests.made_tables import write_tables
 pytest.register_assert_rewrite("tests.support")
 
 
+def pytest_addoption(parser):
+    parser.addoption("--slow", action="store_true", help="also run the tests that grow thousands of trees")
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_runtest_setup(item):
+    if item.get_closest_marker("slow") and not item.config.getoption("--slow"):
+        pytest.skip("takes minutes; run with --slow")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (

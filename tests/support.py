@@ -11,8 +11,9 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 
-from foldsmith.queries import result_sql
+from foldsmith.queries import jobs, result_sql
 from foldsmith.runtime import run_concurrently
 
 
@@ -56,19 +57,26 @@ def _close(left, right) -> bool:
     return left == right
 
 
-def run_jobs(spark, jobs, data_dir: str, folder: Path) -> dict[str, pd.DataFrame]:
-    """Run ready-made jobs side by side. Each writes to its own subfolder; results are in ``row_id`` order."""
+class JobResults(dict):
+    """Results of ready-made jobs by name, in ``row_id`` order. Each job writes to its own subfolder.
 
-    def run(job) -> pd.DataFrame:
-        options = {"out": str(folder / job.__name__)} if "out" in inspect.signature(job).parameters else {}
-        return to_pandas(job(spark, data_dir, **options))
+    The ``ahead`` jobs run side by side at once; any other runs when its result is asked for.
+    """
 
-    return dict(zip((job.__name__ for job in jobs), run_concurrently(spark, (partial(run, job) for job in jobs))))
+    def __init__(self, spark, data_dir: str, folder: Path, ahead):
+        self.spark, self.data_dir, self.folder = spark, data_dir, folder
+        run_concurrently(spark, (partial(self.__missing__, name) for name in sorted(ahead)))
 
+    def __missing__(self, name: str) -> pd.DataFrame:
+        job = jobs()[name]
+        options = {"out": str(self.folder / name)} if "out" in inspect.signature(job).parameters else {}
+        self[name] = to_pandas(job(self.spark, self.data_dir, **options))
+        return self[name]
 
-def public_jobs(module) -> list:
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return [job for name, job in functions if job.__module__ == module.__name__ and not name.startswith("_")]
+
+def slow(*values):
+    """A test case that takes minutes and runs with ``--slow``."""
+    return pytest.param(*values, marks=pytest.mark.slow)
 
 
 def to_pandas(frame) -> pd.DataFrame:

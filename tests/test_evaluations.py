@@ -9,10 +9,10 @@ from foldsmith.operators.metrics import metric_names
 from foldsmith.plans.evaluation import evaluate_holdout
 from foldsmith.plans.selection import rank_features
 from foldsmith.plans.summary import summary_table
-from foldsmith.queries import evaluations, tables
+from foldsmith.queries import evaluations, jobs, tables
 from foldsmith.sources.outputs import OutputFolder
 from tests.brute_force import feature_names, fit_linear, holdout_probs, linear_probs, roc_area, standardised, usable
-from tests.support import file_times, public_jobs, read_report, run_jobs, to_pandas
+from tests.support import JobResults, file_times, read_report, slow, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,8 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, made_dir, folder):
-    return run_jobs(spark, public_jobs(evaluations), made_dir, folder)
+    quick = set(jobs("evaluations")) - {"compare_learners_cv", "boosting_holdout_multiclass"}
+    return JobResults(spark, made_dir, folder, ahead=quick)
 
 
 @pytest.fixture(scope="module")
@@ -116,7 +117,7 @@ def test_two_class_learners_generalise(results, held_out, job):
     assert (scores.prob_1.groupby(held_out.f_noise).nunique() == 1).all()
 
 
-@pytest.mark.parametrize("job", ["holdout_evaluate", "boosting_holdout", "kernel_svm_holdout"])
+@pytest.mark.parametrize("job", ["holdout_evaluate", slow("boosting_holdout"), "kernel_svm_holdout"])
 def test_five_class_learners_generalise(results, made_dir, job):
     scores = results[f"{job}_multiclass"]
     probs = np.stack(scores.probs)
@@ -134,6 +135,7 @@ def test_unlabelled_rows_are_ranked_by_their_true_odds(results, folder, made_dir
     assert not (folder / "score_unlabelled_test/evamean_summary").exists()
 
 
+@pytest.mark.slow
 def test_learners_are_compared_on_the_same_folds(results, folder, train):
     compared = results["compare_learners_cv"].set_index("learner")
     assert set(compared.index) == {"logistic", "rf", "xgb", "svm"} and compared.auc_roc.between(0.75, 0.97).all()

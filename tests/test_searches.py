@@ -10,11 +10,11 @@ from foldsmith.errors import OutputExists
 from foldsmith.learners import get_learner
 from foldsmith.operators.grouping import aggregate
 from foldsmith.plans.selection import features_at
-from foldsmith.queries import searches, tables
+from foldsmith.queries import jobs, searches, tables
 from foldsmith.search import genetic
 from foldsmith.search.genetic import SearchSettings, run_search
 from tests.brute_force import feature_names, fold_means, holdout_probs, linear_probs, two_class_metrics, usable
-from tests.support import file_times, public_jobs, read_report, run_jobs, to_pandas
+from tests.support import JobResults, file_times, read_report, slow, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +24,7 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, made_dir, folder):
-    return run_jobs(spark, public_jobs(searches), made_dir, folder)
+    return JobResults(spark, made_dir, folder, ahead=set(jobs("searches")) - {"forest_search", "boosting_search"})
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +79,9 @@ def test_linear_svm_fitness_is_that_of_the_converged_model(results, train):
         assert row.fitness == pytest.approx(fold_means(train, row.features, c=row.c, hinge=True).f1, abs=0.03)
 
 
-@pytest.mark.parametrize("job", ["forest_search", "boosting_search", "kernel_svm_search", "search_with_custom_learner"])
+@pytest.mark.parametrize(
+    "job", [slow("forest_search"), slow("boosting_search"), "kernel_svm_search", "search_with_custom_learner"]
+)
 def test_searches_over_other_learners_find_the_signal(results, train, job):
     progress = results[job].sort_values("generation")
     assert list(progress.generation) == list(range(len(progress))) and (progress.n_rows == len(train)).all()
@@ -87,7 +89,7 @@ def test_searches_over_other_learners_find_the_signal(results, train, job):
     assert {"f_x2", "f_twice"} & set(progress.features.iloc[-1])
 
 
-@pytest.mark.parametrize(("job", "learner"), [("forest_search", "rf"), ("boosting_search", "xgb")])
+@pytest.mark.parametrize(("job", "learner"), [slow("forest_search", "rf"), slow("boosting_search", "xgb")])
 def test_every_ranged_parameter_is_searched(results, job, learner):
     for name, kind, low, high in get_learner(learner).space:
         assert kind == "fixed" or results[job][name].between(low, high).all()
