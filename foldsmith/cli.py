@@ -39,7 +39,7 @@ from foldsmith.sources.datasets import ID_IS_FIRST_COLUMN, NO_ID, TABLE_PREFIX,
 from foldsmith.sources.files import Location
 from foldsmith.sources.logs import read_logs
 from foldsmith.sources.outputs import OutputFolder
-from foldsmith.sources.score_files import read_score_files
+from foldsmith.sources.score_files import read_score_files, score_file_stem
 
 log = logging.getLogger(__name__)
 
@@ -230,7 +230,7 @@ def _rescore(args: Args, out: OutputFolder) -> None:
     sources = args.scores.split(",")
     out.begin("rescore_input", {"scores": sources})
     scores, classes = read_score_files(out.spark, sources, args.input_encoding)
-    name = "_".join(map(dataset_name, sources))
+    name = "_".join(map(score_file_stem, sources))
     decided = {"pooled": F.lit(name), "pred_class": F.lit(classes)[position_of_highest("probs")]}
     score_reports.rescore(valid_scores(scores.fillna({"sample_id": ""}), 2).withColumns(decided), ["pooled"], out)
 

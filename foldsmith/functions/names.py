@@ -14,8 +14,8 @@ PRUNED_SUFFIX = "_imp"
 # Names one fold of one repeat, in that order, in column and row names.
 FOLD_SUFFIX = "_cv%d_seed%d"
 
-# Four bytes per character, a hash and a prefix still fit a 255-byte folder name.
-_MAX_LABEL_CHARACTERS = 56
+# With a hash and a partition column's name, this still fits a 255-byte folder name.
+_MAX_LABEL_LENGTH = 200
 
 
 def dataset_name(path: str) -> str:
@@ -32,9 +32,13 @@ def fold_suffix(fold: Column | str = "fold", repeat_no: Column | str = "repeat_n
     return F.format_string(FOLD_SUFFIX, fold, repeat_no)
 
 
-def folder_label(*parts: Column | str) -> Column:
-    """A readable folder name for any text. A hash keeps names apart that had to be changed."""
-    text = F.concat_ws("/", *parts)
-    safe = F.regexp_replace(F.substring(text, 1, _MAX_LABEL_CHARACTERS), r"[^\p{L}\p{N}._-]", "_")
-    unchanged = (safe == text) & text.rlike(r"\A[^_]")
-    return F.when(unchanged, text).otherwise(F.concat_ws("-", safe, F.hex(F.xxhash64(*parts))))
+def folder_label(*parts: str) -> Column:
+    """A folder name for the values of some columns, in ASCII so that any executor's locale can create it.
+
+    The values are URL-encoded, with ``~`` for ``%``, and joined by ``@``. A label that is too long, or
+    that Spark would read as a missing value, ends in a hash.
+    """
+    encoded = F.concat_ws("@", *(F.expr(f"translate(url_encode(string({part})), '%', '~')") for part in parts))
+    fits = encoded.rlike(rf"\A(?!__).{{1,{_MAX_LABEL_LENGTH}}}\z")
+    hashed = F.concat_ws("~~", F.substring(encoded, 1, _MAX_LABEL_LENGTH), F.hex(F.xxhash64(*parts)))
+    return F.when(fits, encoded).otherwise(hashed)

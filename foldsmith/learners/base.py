@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from foldsmith.errors import BadLearner, BadParameters
+from foldsmith.errors import BadParameters
 from foldsmith.functions.numbers import DECIMAL
 from foldsmith.learners.training import Holdout, TrainingSet
 from foldsmith.operators.parameters import USE_DEFAULTS
@@ -65,7 +65,7 @@ class Learner(ABC):
     has_importances = False
     gives_probabilities = True
 
-    # The most models that a search should hold at a time.
+    # The most models that a search asks for in one batch.
     max_models = 1000
 
     @abstractmethod
@@ -79,6 +79,13 @@ class Learner(ABC):
         ``features`` and ``folds`` are replaced by ``model_no``, ``probs`` in class order and ``pred_class``.
         """
 
+    def evaluate(
+        self, training: TrainingSet, tasks: Sequence[Task], rows: DataFrame
+    ) -> tuple[DataFrame, list[list[Importance]]]:
+        """Train and score, for jobs that need no model afterwards. Also returns each task's importances."""
+        models = self.fit(training, tasks)
+        return self.score(rows, models), [self.importances(model) for model in models]
+
     @abstractmethod
     def save(self, fitted: Any, folder: Location) -> None:
         """Write a model's ``fitted`` part into a folder, for :meth:`load`."""
@@ -88,7 +95,8 @@ class Learner(ABC):
         """Read what :meth:`save` wrote."""
 
     def importances(self, model: Model) -> list[Importance]:
-        raise BadLearner(f"{self.name} has no feature importances")
+        """None at all, unless the learner ``has_importances``."""
+        return []
 
     def for_search(self) -> Learner:
         """The learner without work that cannot change how candidates rank."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from functools import cached_property
 
 from foldsmith.errors import BadParameters, UnusableData
@@ -38,6 +39,7 @@ class TrainingSet:
         if not 2 <= len(self.class_counts) <= MAX_CLASSES:
             raise UnusableData(f"training needs 2 to {MAX_CLASSES} classes among the usable rows of {data.name}")
 
+        self._lock = threading.Lock()
         self.spark = data.spark
         self.scaling = scaling
         self.splitter = splitter
@@ -74,11 +76,14 @@ class TrainingSet:
         """How features are standardised for a model that leaves out this (repeat, fold)."""
         if self.scaling == "none":
             return Scaler.identity(len(self.feature_names))
-        if self.scaling == "all" or holdout is None:
-            return self.overall_scaler
-        return self._fold_scalers.get(holdout) or self.overall_scaler
+        with self._lock:
+            own_rows = self.scaling == "train" and holdout is not None
+            return self._fold_scalers[holdout] if own_rows else self.overall_scaler
 
     @cached_property
     def _fold_scalers(self) -> dict[Holdout, Scaler]:
         per_fold = as_arrays(training_statistics(self.rows, self.splitter.n_folds), ["repeat_no", "fold"])
-        return {(row.repeat_no, row.fold): Scaler(row.means, row.scales) for row in per_fold.collect()}
+        scalers = {(row.repeat_no, row.fold): Scaler(row.means, row.scales) for row in per_fold.collect()}
+        if len(scalers) < len(self.splitter.holdouts):
+            raise UnusableData("there are so few rows that some fold leaves none to train on")
+        return scalers

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -41,16 +41,15 @@ def count_bounds_below(frame: DataFrame, value: str, bounds: str, max_bounds: in
 
 
 class Cut(NamedTuple):
-    """Where a slice starts: a sampled point as JSON, its group's hash, and whether that group is large."""
+    """Where a slice starts: a sampled point as JSON, and the hash of its group."""
 
     point: str
     group: int
-    in_large_group: bool
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Cuts through rows that lie end to end, group by group and in order within each group.
+    """Cuts through the groups that are too large for one task, along the order within each.
 
     There are a few cuts per shuffle partition at most, however many rows and groups there are.
     """
@@ -67,14 +66,11 @@ class Slices:
             return uncut
         size = OVERSAMPLING * wanted
         drawn = frame.sample(min(1.0, size / n_rows), seed=0).selectExpr(uncut._point)
-        points = drawn.orderBy("_point").limit(2 * size).selectExpr("to_json(_point)", "_point._group").collect()
-        hits = Counter(group for _, group in points)
-        cuts = [Cut(point, group, hits[group] >= OVERSAMPLING) for point, group in points[OVERSAMPLING::OVERSAMPLING]]
-        return replace(uncut, cuts=cuts)
-
-    def of_large_groups(self) -> Slices:
-        """Without the cuts through groups that fit in one slice."""
-        return replace(self, cuts=[cut for cut in self.cuts if cut.in_large_group])
+        # The limit is far above the sample's size; it only lets Spark sort without a shuffle.
+        in_order = drawn.orderBy("_point").limit(2 * size + 100)
+        points = [Cut(*row) for row in in_order.selectExpr("to_json(_point)", "_point._group").collect()]
+        hits = Counter(point.group for point in points)
+        return cls(keys, order, [cut for cut in points[OVERSAMPLING::OVERSAMPLING] if hits[cut.group] >= OVERSAMPLING])
 
     def number(self, frame: DataFrame) -> DataFrame:
         """Add the slice number, from 0 to the number of cuts. It never falls along a group's order."""
@@ -115,29 +111,28 @@ def running(
     spread of keys and order values.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-    slices = Slices.sample(frame if sample_from is None else sample_from, keys, order).of_large_groups()
+    slices = Slices.sample(frame if sample_from is None else sample_from, keys, order)
     slice_keys = ", ".join([*keys, SLICE])
-    own = {name: f"sum({value})" for name, value in {**sums, **totals}.items()}
-    own |= {name: f"max({value})" for name, value in maxima.items()}
+    per_slice = {name: f"sum({value})" for name, value in {**sums, **totals}.items()}
+    per_slice |= {name: f"max({value})" for name, value in maxima.items()}
 
-    def over(partition: str, name: str, up_to: str) -> str:
-        return f"OVER ({partition} {'' if name in totals else up_to})"
+    def windowed(calls: Mapping[str, str], partition: str, up_to: str) -> list[str]:
+        frames = {name: "" if name in totals else up_to for name in calls}
+        return [f"{call} OVER (PARTITION BY {partition} {frames[name]}) AS {name}" for name, call in calls.items()]
 
-    so_far = f"ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    in_slice = (f"{value} {over(f'PARTITION BY {slice_keys}', name, so_far)} AS {name}" for name, value in own.items())
-    result = slices.number(frame).selectExpr("*", *in_slice)
+    this_row = f"ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    result = slices.number(frame).selectExpr("*", *windowed(per_slice, slice_keys, this_row))
     if not slices.cuts:
         return result.drop(SLICE)
 
-    group = f"PARTITION BY {', '.join(keys)}"
-    earlier = f"ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = (f"{'max' if name in maxima else 'sum'}({name}) {over(group, name, earlier)} AS {name}" for name in own)
+    across_slices = {name: f"max({name})" if name in maxima else f"sum({name})" for name in per_slice}
+    previous_slice = f"ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     # Only groups that were cut need a carry, so there are at most two rows for each cut.
     large = slices.number(slices.cut_groups(frame))
     carries = (
-        aggregate(large, [*keys, SLICE], *(f"{value} AS {name}" for name, value in own.items()))
-        .selectExpr(f"struct({slice_keys}) AS _part", *carried)
-        .selectExpr("_part", f"struct({', '.join(own)}) AS _carry")
+        aggregate(large, [*keys, SLICE], *(f"{call} AS {name}" for name, call in per_slice.items()))
+        .selectExpr(f"struct({slice_keys}) AS _part", *windowed(across_slices, ", ".join(keys), previous_slice))
+        .selectExpr("_part", f"struct({', '.join(per_slice)}) AS _carry")
     )
     return (
         result.selectExpr("*", f"struct({slice_keys}) AS _part")

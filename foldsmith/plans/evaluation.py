@@ -13,7 +13,7 @@ twice. Report names are the data set's name, the learner in upper case and one o
 ``eva_rescored``     metrics of the decisions by mean score, for more classes
 ==================== ================================================================
 
-After a cross-validation, the first three end in ``_mean``.
+After a cross-validation, all but the last end in ``_mean``.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.names import FOLD_SUFFIX
 from foldsmith.learners import probability_learner
-from foldsmith.learners.base import Learner, Model, Params, Task
+from foldsmith.learners.base import Importance, Learner, Params, Task
 from foldsmith.learners.training import Holdout, TrainingSet
 from foldsmith.operators.confusion import group_report
 from foldsmith.operators.grouping import aggregate
@@ -92,7 +92,7 @@ def cross_validate(
         [
             partial(job.measure, scores, classes),
             report_means,
-            partial(job.report_importances, importances),
+            partial(job.report_importances, importances, classes),
             partial(job.report_scores, lambda: _wide_scores(scores, classes, splitter.holdouts)),
         ],
     )
@@ -116,7 +116,7 @@ def evaluate_holdout(
     labels = ["true_class"] if test.target_col else []
     probs = [f"probs[{position}] AS `prob_{label}`" for position, label in reported_classes(classes)]
     steps = [
-        partial(job.report_importances, importances),
+        partial(job.report_importances, importances, classes),
         partial(job.report_scores, lambda: scores.selectExpr("sample_id", *labels, *probs)),
     ]
     if not test.target_col:
@@ -139,13 +139,13 @@ def compare_learners(
     return reduce(DataFrame.unionByName, named)
 
 
-def importance_table(training: TrainingSet, learner: Learner, models: Sequence[Model]) -> DataFrame:
-    """The importances or coefficients of trained models, by fold, class and feature name."""
+def importance_table(training: TrainingSet, tasks: Sequence[Task], found: Sequence[Sequence[Importance]]) -> DataFrame:
+    """The importances or coefficients ``found`` for each task, by fold, class and feature name."""
     names = {None: INTERCEPT, **dict(enumerate(training.feature_names))}
     rows = [
-        (*(model.task.holdout or (0, 0)), class_no, names[column], value)
-        for model in models
-        for class_no, column, value in learner.importances(model)
+        (*(task.holdout or (0, 0)), class_no, names[column], value)
+        for task, importances in zip(tasks, found)
+        for class_no, column, value in importances
     ]
     return local_frame(training.spark, rows, "repeat_no int, fold int, class_no int, feature string, importance double")
 
@@ -201,13 +201,13 @@ class _Job:
     def _new_results(self) -> tuple[list[int], DataFrame, DataFrame | None]:
         with TrainingSet(self.train, self.splitter, self.scaling) as training:
             tasks = [Task(training.all_columns, self.params, holdout) for holdout in self.holdouts]
-            models = self.learner.fit(training, tasks)
+            scores, found = self.learner.evaluate(training, tasks, self.test.usable() if self.test else training.rows)
             self.tables.text("classes.txt", ",".join(map(str, training.classes)))
             importances = None
             if self.learner.has_importances:
-                importances = self.table("importances", partial(importance_table, training, self.learner, models))
+                importances = self.table("importances", partial(importance_table, training, tasks, found))
             n_folds = self.splitter.n_folds if self.splitter else 1
-            scores = self.learner.score(self.test.usable() if self.test else training.rows, models).selectExpr(
+            scores = scores.selectExpr(
                 "* EXCEPT (model_no)", f"int(model_no div {n_folds}) AS repeat_no", f"model_no % {n_folds} AS fold"
             )
             return list(training.classes), self.table("scores", lambda: scores), importances
@@ -240,10 +240,11 @@ class _Job:
         named = row.withColumn("index", F.lit(self.row_name))
         self.out.csv(f"{self.label}{name}.csv", lambda: named.selectExpr("index", *columns), self.out.encoding)
 
-    def report_importances(self, importances: DataFrame | None) -> None:
+    def report_importances(self, importances: DataFrame | None, classes: Sequence[int]) -> None:
         def report() -> DataFrame:
             rows = importances.selectExpr("feature AS variable", "class_no", "importance", *_FOLD)
-            return _wide_importances(rows, self.holdouts) if self.splitter else rows.drop(*_FOLD)
+            rows = _wide_importances(rows, self.holdouts) if self.splitter else rows.drop(*_FOLD)
+            return rows if len(classes) > 2 else rows.drop("class_no")
 
         if importances is not None:
             self.out.csv(f"{self.label}imp{self.ending}.csv", report, self.out.encoding)
@@ -261,12 +262,12 @@ class _Job:
         known = scores.where(F.col("true_class").isin(*classes))
         scored = known.selectExpr("probs[1] AS score", f"true_class = {classes[1]} AS positive")
         counts = materialize(bin_counts(scored, []))
-        sweep = sweep_report(threshold_sweep(counts), F.lit(self.label))
+        sweep, histogram = sweep_report(threshold_sweep(counts), F.lit(self.label)), score_histogram(counts)
         run_concurrently(
             self.train.spark,
             [
-                partial(self.out.csv, f"{self.label}confusion_matrix.csv", lambda: sweep),
-                partial(self.out.csv, f"{self.label}score_histogram.csv", partial(score_histogram, counts)),
+                partial(self.out.csv, f"{self.label}confusion_matrix{self.ending}.csv", lambda: sweep),
+                partial(self.out.csv, f"{self.label}score_histogram{self.ending}.csv", lambda: histogram),
             ],
         )
 

@@ -147,8 +147,8 @@ def logistic_coefficients_multiclass(spark: SparkSession, data_dir: str) -> Data
     """The standardised coefficients and intercept of each class against the rest."""
     learner = get_learner("logistic")
     with TrainingSet(tables.multiclass_pair(spark, data_dir)[0]) as training:
-        models = learner.fit(training, [Task(training.all_columns, learner.defaults)])
-    weights = importance_table(training, learner, models)
+        (model,) = learner.fit(training, [Task(training.all_columns, learner.defaults)])
+    weights = importance_table(training, [model.task], [learner.importances(model)])
     held = weights.where(weights["class_no"].isin(list(training.class_counts)))
     return held.selectExpr("class_no", "feature", "importance AS coefficient")
 

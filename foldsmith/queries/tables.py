@@ -16,6 +16,9 @@ FEATURE_PREFIX = "f_"
 TWO_CLASSES = (0, 1)
 FIVE_CLASSES = (0, 1, 2, 3, 4)
 
+# A stream works through a large backlog in batches of this size, so a stop loses little work.
+BYTES_PER_BATCH = 2**40
+
 # Tables with features are not listed, since their columns are whatever the files hold.
 SCHEMAS = {
     "csv_files": "file_id bigint, data_path string, csv_text string, sent_at timestamp",
@@ -40,7 +43,8 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """The table as a stream. Naming it by a pattern lets it be a single file as well as a folder."""
-    return spark.readStream.schema(schema or SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    reader = spark.readStream.schema(schema or SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def output(spark: SparkSession, out: Out, resume: bool = False) -> OutputFolder:

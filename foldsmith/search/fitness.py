@@ -40,7 +40,7 @@ def measure(
         for candidate in candidates
         for holdout in holdouts
     ]
-    scores = learner.score(training.rows.drop("row_id", "sample_id"), learner.fit(training, tasks))
+    scores, _ = learner.evaluate(training, tasks, training.rows.drop("row_id", "sample_id"))
 
     from_counts = [f"{metric} AS {name}" for name, metric in metrics.items() if metric in COUNT_METRICS]
     from_curves = {name: CURVE_METRICS[metric] for name, metric in metrics.items() if metric in CURVE_METRICS}

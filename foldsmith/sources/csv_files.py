@@ -72,14 +72,16 @@ def write_ragged_reports(
     A large group is written by several tasks. Each of its files starts with the header, and the
     files follow ``order`` by name.
     """
-    slices = Slices.sample(lines, keys, order)
+    slices, spread = Slices.sample(lines, keys, order), shuffle_partitions(lines.sparkSession)
     sliced = slices.number(lines)
     files = sliced.select(*keys, SLICE).distinct().join(headers, list(keys))
     header_lines = files.select(*keys, SLICE, F.lit(False).alias("_is_row"), join_cells("names").alias("line"))
     row_lines = sliced.select(*keys, SLICE, F.lit(True).alias("_is_row"), "line", *order)
+    # Files are named by their task's number, which therefore rises with the slice within a group.
+    task = F.col(SLICE) + F.pmod(F.hash(*keys), spread)
     (
         row_lines.unionByName(header_lines, allowMissingColumns=True)
-        .repartitionById(len(slices.cuts) + 1, SLICE)
+        .repartitionById(len(slices.cuts) + spread, task)
         .withColumn(REPORT, folder_label(*keys))
         .sortWithinPartitions(REPORT, "_is_row", *order)
         .select(REPORT, "line")

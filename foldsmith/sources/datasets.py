@@ -207,6 +207,10 @@ def read_dataset(
         data = Dataset.from_frame(frame, name, id_col, target_col, **layout)
         if MALFORMED_LINE in frame.columns and layout.get("key_col"):
             data = replace(data, cells=materialize(data.cells))
+    if layout.get("key_col"):
+        keys = aggregate(data.cells, ["row_id"], "count(*) AS n")
+        if not keys.where("n > 1 OR row_id IS NULL").isEmpty():
+            raise UnusableData(f"{layout['key_col']} is not a unique integer in every row of {name}")
     is_path = not source.startswith(TABLE_PREFIX) and Location(spark, source).exists()
     return replace(data, origin=f"{source} ({Location(spark, source).size()} bytes)" if is_path else source)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.errors import UnusableData
-from foldsmith.functions.names import folder_label
+from foldsmith.functions.names import dataset_name, folder_label
 from foldsmith.operators.grouping import join_lookup
 from foldsmith.operators.scores import SCORE_FILE
 from foldsmith.runtime import flag_enabled, materialize, run_concurrently
@@ -28,6 +28,11 @@ LEGACY_SCHEMA = "sample_id string, true_class int, prob_1 double"
 LEGACY_ROWS_PER_FILE = 2_000_000
 
 
+def score_file_stem(source: str) -> str:
+    """The data set and learner that a score file is named after."""
+    return re.sub(r"prob(_mean)?$", "", dataset_name(source))
+
+
 def read_score_files(spark: SparkSession, sources: Sequence[str], encoding: str = UTF_8) -> tuple[DataFrame, list[int]]:
     """Pool wide score files as ``file_name``, ``sample_id``, ``true_class`` and ``probs``.
 
@@ -92,4 +97,4 @@ def _read_score_file(spark: SparkSession, source: str, encoding: str) -> tuple[D
         f"IF({label} = rint({label}), try_cast({label} AS int), NULL) AS true_class",
         f"array({', '.join(probs[number] for number in classes)}) AS probs",
     )
-    return scores.withColumn("file_name", F.lit(source.rstrip("/").rsplit("/", 1)[-1])), classes
+    return scores.withColumn("file_name", F.lit(score_file_stem(source))), classes

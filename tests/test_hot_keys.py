@@ -27,7 +27,7 @@ def test_running_aggregates_equal_a_plain_window(skewed):
 
 
 def test_no_slice_holds_much_of_a_hot_group(skewed):
-    slices = Slices.sample(skewed, ["key"], ["place"]).of_large_groups()
+    slices = Slices.sample(skewed, ["key"], ["place"])
     sizes = slices.number(skewed).groupBy("key", SLICE).count().collect()
     assert max(size for *_, size in sizes) < 120_000 / 8
     assert {row.key for row in slices.cut_groups(skewed).select("key").distinct().collect()} == {"hot", None}

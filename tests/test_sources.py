@@ -1,6 +1,7 @@
 """Readers, writers and stored tables."""
 
 from collections import Counter
+from urllib.parse import unquote_plus
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -56,6 +57,12 @@ def test_absent_input_is_named(spark, tmp_path, made_dir):
         read_dataset(spark, f"{made_dir}/binary_train.parquet", "sample_id", "outcome")
 
 
+def test_a_key_must_be_unique(spark, made_dir):
+    assert read_dataset(spark, f"{made_dir}/binary_train.parquet", "sample_id", "true_class", key_col="row_id")
+    with pytest.raises(UnusableData, match="unique"):
+        read_dataset(spark, f"{made_dir}/unlabelled_rows.parquet", "sample_id", key_col="row_id")
+
+
 def test_cells_survive_joining_and_splitting(spark):
     lists = [["a", "", "b"], ['"', '""', ","], ['a"b,c', " x ", ""], [""], ['"' * 30_000 + ",", "é"]]
     frame = local_frame(spark, [(cells,) for cells in lists], "cells array<string>")
@@ -63,11 +70,12 @@ def test_cells_survive_joining_and_splitting(spark):
 
 
 def test_folder_labels_are_safe_and_distinct(spark):
-    names = ["plain.csv", "解約", "a/b", "a_b", "a b", "", "_x", "😀" * 300, "😀" * 301]
+    names = ["plain.csv", "解約", "a/b", "a~2Fb", "a b", "a+b", "", "__HIVE_DEFAULT_PARTITION__", "😀" * 300, "😀" * 301]
     frame = local_frame(spark, [(name,) for name in names], "name string")
     labels = [row[0] for row in frame.select(folder_label("name")).collect()]
-    assert labels[:2] == names[:2] and len(set(labels)) == len(names)
-    assert all(0 < len(label.encode()) < 250 and "/" not in label for label in labels)
+    assert [unquote_plus(label.replace("~", "%")) for label in labels[:6]] == names[:6]
+    assert labels[0] == "plain.csv" and len(set(labels) | {names[7]}) == len(names) + 1
+    assert all(label.isascii() and 0 < len(label) < 240 and "/" not in label for label in labels)
 
 
 def test_scores_survive_code_page_932(spark, made_dir, out):

@@ -15,16 +15,11 @@ from foldsmith.queries import data_checks, fold_reports, holdout_reports, search
 from tests.support import assert_matches_sql, read_report, to_pandas
 
 
-def only(out, pattern) -> Path:
-    (match,) = Path(out.path).glob(pattern)
-    return match
-
-
 def test_a_large_run_is_exported_in_order_by_several_tasks(spark, made_dir, out, monkeypatch):
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 10)
     wide = to_pandas(fold_reports.cv_scores_wide_export(spark, made_dir, out.path))
     expected = wide.query("dataset == 'a' and learner == 'rf'").sort_values("row_no")
-    folder = only(out, "prob_mean/name=a_rf-*")
+    folder = Path(out.path) / "prob_mean/name=a@rf"
     written = read_report(folder, converters={"sample_id": str})
     assert len(list(folder.glob("part-*"))) > 1 and list(written.sample_id) == list(expected.sample_id)
     assert list(written)[:4] == ["sample_id", "true_class", "prob_1_cv0_seed0", "prob_1_cv1_seed0"]
@@ -33,7 +28,7 @@ def test_a_large_run_is_exported_in_order_by_several_tasks(spark, made_dir, out,
 
 def test_importance_tables_have_their_runs_own_columns(spark, made_dir, out):
     fold_reports.importance_means(spark, made_dir, out.path)
-    long_run, short_run = (read_report(only(out, f"imp_mean/name={run}_logistic-*")) for run in ("a", "b_c"))
+    long_run, short_run = (read_report(out / f"imp_mean/name={run}@logistic") for run in ("a", "b~2Fc"))
     assert list(short_run) == ["variable", "importance_cv0_seed0", "importance_cv1_seed0", "importance_mean"]
     assert list(long_run)[-2] == "importance_cv1_seed10" and "面積, 大" in set(long_run.variable)
     np.testing.assert_allclose(long_run.iloc[:, 1:-1].mean(axis=1), long_run.importance_mean, atol=1e-11)
@@ -41,7 +36,7 @@ def test_importance_tables_have_their_runs_own_columns(spark, made_dir, out):
 
 def test_a_rescored_run_has_its_whole_confusion_matrix(spark, made_dir, out):
     classes = to_pandas(fold_reports.rescore_multiclass_summary(spark, made_dir, out.path)).query("dataset == '多値/b'")
-    summary = read_report(only(out, "eva_rescored/name=多値_b_rf-*"))
+    summary = read_report(out / "eva_rescored/name=~E5~A4~9A~E5~80~A4~2Fb@rf")
     cells = summary.filter(like="CM_true").iloc[0]
     assert len(cells) == len(classes) ** 2 and cells.sum() == classes.support.sum()
     assert summary.precision_weighted[0] == pytest.approx(np.average(classes.precision, weights=classes.support))
@@ -49,7 +44,7 @@ def test_a_rescored_run_has_its_whole_confusion_matrix(spark, made_dir, out):
 
 def test_each_score_file_gets_its_own_sweep(spark, made_dir, out):
     holdout_reports.threshold_sweep_holdout(spark, made_dir, out.path)
-    sweep = read_report(only(out, "confusion_matrix/name=out_1_a_RFprob.csv-*"))
+    sweep = read_report(out / "confusion_matrix/name=out~2F1@a_RFprob.csv")
     assert list(sweep.threshold) == [step / 20 for step in range(1, 20)]
     assert len(list(Path(out.path).glob("confusion_matrix/name=*"))) == 5
 
@@ -93,9 +88,9 @@ def test_loading_files_again_adds_no_line_twice(spark, made_dir, out):
 
 def test_reduced_files_have_the_id_first_and_any_target_last(spark, made_dir, out):
     rows = to_pandas(data_checks.extract_selected_columns(spark, made_dir, out.path))
-    train = read_report(only(out, "reduced/name=a_train_ga_svm_train_8-*"))
+    train = read_report(out / "reduced/name=a_train_ga_svm@train@8")
     assert list(train) == ["番号", "rate", "pull, peak", "y"]
     assert len(train) == len(rows.query("run_id == 8 and file_role == 'train'"))
-    assert list(read_report(only(out, "reduced/name=b.v2_test_ga_svm_test_8-*"))) == ["番号", "rate", "pull, peak"]
+    assert list(read_report(out / "reduced/name=b.v2_test_ga_svm@test@8")) == ["番号", "rate", "pull, peak"]
     problems = pd.read_parquet((out / "problems").path).set_index("run_id")
     assert problems.problem[3] == "unusable_positions" and list(problems.absent_columns[8]) == ["y"]
