@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith import queries
-from foldsmith.errors import BadParameters, Refusal
+from foldsmith.errors import BadParameters, Refusal, UnusableData
 from foldsmith.functions.names import SEARCHED_SUFFIX, dataset_name
 from foldsmith.functions.numbers import position_of_highest
 from foldsmith.learners import LEARNERS
@@ -33,7 +33,7 @@ from foldsmith.plans.checks import check_dataset
 from foldsmith.plans.summary import read_summary
 from foldsmith.runtime import build_session
 from foldsmith.search.fitness import METRICS
-from foldsmith.search.genetic import BEST_FILES, SearchSettings, run_search
+from foldsmith.search.genetic import BEST_FILES, SearchSettings, SearchState, format_params, run_search
 from foldsmith.sources.csv_files import CODE_PAGE_932, UTF_8, write_csv
 from foldsmith.sources.datasets import ID_IS_FIRST_COLUMN, NO_ID, TABLE_PREFIX, Dataset, read_dataset
 from foldsmith.sources.files import Location
@@ -68,6 +68,7 @@ _OPTIONS = {
     "restarts": dict(type=int, default=1, help="independent random starts"),
     "metric": dict(choices=METRICS, default="f1", help="what the search maximises"),
     "stop-after": dict(type=int, help="pause after this generation, counted from 0"),
+    "trace": dict(required=True, help="name of a search's trace in the output folder"),
     "prune-first": dict(action="store_true", help="drop features without forest importance before searching"),
     "threshold": dict(type=float, help=f"default {KEEP_THRESHOLD}, or {STRICT_KEEP_THRESHOLD} with --unlabelled"),
     "signed": dict(action="store_true", help="also drop features with a negative mean coefficient"),
@@ -168,6 +169,16 @@ def _search(args: Args, out: OutputFolder) -> None:
     run_search(_labelled(args, out, args.data), args.learner, out, _settings(args, args.scaling), args.stop_after)
 
 
+@_command("search-status", "trace")
+def _search_status(args: Args, out: OutputFolder) -> None:
+    """Print the best candidate so far after each generation of a search, even while it runs."""
+    state = SearchState(out / args.trace)
+    if not state.n_generations():
+        raise UnusableData(f"{state.location} holds no finished generation")
+    for best in state.best_so_far().orderBy("generation").collect():
+        print(best.generation, best.fitness, ",".join(best.features or []), format_params(best.params or {}), sep="\t")
+
+
 @_command("search-evaluate", f"train test unlabelled {_COLUMNS} learner {_SEARCH} prune-first scaling {_FOLDS}")
 def _search_evaluate(args: Args, out: OutputFolder) -> None:
     """Search, cut the data down, and evaluate the winner on --test or else by cross-validation."""

@@ -19,6 +19,7 @@ from foldsmith.sources.files import Location
 _PREFIX = "batch="
 
 # Every so many batches an upsert stores the whole table, which bounds what a reader must merge.
+# Earlier batches are no longer read, and a retention policy may remove them.
 SNAPSHOT_INTERVAL = 64
 
 
@@ -81,7 +82,8 @@ class UpsertTable(_BatchTable):
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Store ``rows`` as the next batch, or as batch number ``batch`` unless that is there."""
-        batch = len(self.batches()) if batch is None else batch
+        if batch is None:
+            batch = 1 + max(map(int, self.batches()), default=-1)
         if batch > 0 and batch % SNAPSHOT_INTERVAL == 0:
             earlier = self.read().withColumn("batch", F.lit(0))
             rows = self._latest(rows.withColumn("batch", F.lit(batch)).unionByName(earlier))

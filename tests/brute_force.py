@@ -92,3 +92,31 @@ def roc_area(positive, scores) -> float:
     positive, scores = np.asarray(positive, bool), np.asarray(scores)
     highs, lows = scores[positive][:, None], scores[~positive]
     return (highs > lows).mean() + (highs == lows).mean() / 2
+
+
+def forest_probs(x: np.ndarray, labels: np.ndarray, new: np.ndarray, n_trees: int = 200) -> np.ndarray:
+    """The probability of class 1 by an exact forest: nodes under 50 rows stay whole, leaves hold at least 10."""
+    rng, total = np.random.default_rng(0), np.zeros(len(new))
+
+    def grow(rows: np.ndarray, arrivals: np.ndarray) -> None:
+        tried = rng.permutation(x.shape[1])[: int(np.sqrt(x.shape[1]))] if len(rows) >= 50 else []
+        splits = [(*split, feature) for feature in tried for split in _splits(x[rows, feature], labels[rows])]
+        if not splits:
+            total[arrivals] += labels[rows].mean()
+            return
+        _, cut, feature = max(splits)
+        grow(rows[x[rows, feature] <= cut], arrivals[new[arrivals, feature] <= cut])
+        grow(rows[x[rows, feature] > cut], arrivals[new[arrivals, feature] > cut])
+
+    for _ in range(n_trees):
+        grow(rng.integers(len(x), size=len(x)), np.arange(len(new)))
+    return total / n_trees
+
+
+def _splits(values: np.ndarray, labels: np.ndarray):
+    """The purity and the cut value of every allowed split."""
+    order = values.argsort()
+    values, ones, left = values[order], labels[order].cumsum()[:-1], np.arange(1, len(values))
+    purity = ones**2 / left + (labels.sum() - ones) ** 2 / left[::-1]
+    allowed = (values[1:] > values[:-1]) & (np.minimum(left, left[::-1]) >= 10)
+    return zip(purity[allowed], (values[1:] + values[:-1])[allowed] / 2)

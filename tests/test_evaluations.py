@@ -11,7 +11,16 @@ from foldsmith.plans.selection import rank_features
 from foldsmith.plans.summary import summary_table
 from foldsmith.queries import evaluations, jobs, tables
 from foldsmith.sources.outputs import OutputFolder
-from tests.brute_force import feature_names, fit_linear, holdout_probs, linear_probs, roc_area, standardised, usable
+from tests.brute_force import (
+    feature_names,
+    fit_linear,
+    forest_probs,
+    holdout_probs,
+    linear_probs,
+    roc_area,
+    standardised,
+    usable,
+)
 from tests.support import JobResults, file_times, read_report, slow, to_pandas
 
 
@@ -126,6 +135,12 @@ def test_five_class_learners_generalise(results, made_dir, job):
     assert (scores.pred_class == scores.true_class).mean() > 0.75
 
 
+def test_the_forest_agrees_with_an_exact_one(results, made_dir, train):
+    x, new = (rows[feature_names(train)].to_numpy(float) for rows in (train, usable(made_dir, "unlabelled_rows")))
+    exact = forest_probs(x, train.true_class.to_numpy(), new)
+    assert np.corrcoef(results["score_unlabelled_test"].prob_1, exact)[0, 1] > 0.98
+
+
 def test_unlabelled_rows_are_ranked_by_their_true_odds(results, folder, made_dir):
     rows, scores = usable(made_dir, "unlabelled_rows"), results["score_unlabelled_test"]
     assert list(scores.row_id) == list(rows.row_id) and list(scores.file_name) == list(rows.file_name)
