@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from foldsmith.errors import BadLearner
 from foldsmith.learners.base import Learner
-from foldsmith.learners.estimators import BoostedTrees, RandomForest
 from foldsmith.learners.margins import KernelSvm, LinearSvm, Logistic
+from foldsmith.learners.trees import BoostedTrees, RandomForest
 
 LEARNERS = {learner.name: learner for learner in (Logistic(), RandomForest(), BoostedTrees(), KernelSvm(), LinearSvm())}
 

@@ -59,6 +59,8 @@ class Model:
 
 
 class Learner(ABC):
+    """``defaults`` are the settings without a search, and ``space`` the ranges that a search draws from."""
+
     name: str
     space: Sequence[Range] = ()
     defaults: Params = {}

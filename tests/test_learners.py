@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC, OneVsRest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -81,6 +82,17 @@ def test_a_saved_model_scores_like_the_live_one(spark, five_classes, out, name,
     assert (scores.pred_class == scores.true_class).mean() > 0.8
 
 
+def test_a_forest_grown_in_parts_is_the_mean_of_all_its_trees(spark, made_dir, out, monkeypatch):
+    monkeypatch.setattr(training_module, "MIN_ROWS_PER_TASK", 250)
+    learner = get_learner("rf")
+    with TrainingSet(tables.binary_train(spark, made_dir), scaling="none") as training:
+        scores = score_live_and_saved(training, learner, {"n_estimators": 3, "max_depth": 3}, out)
+        first = Vectors.dense(training.rows.orderBy("row_id").first().features)
+    parts = SavedModel.load(out / "model").model.fitted
+    assert [part.getNumTrees for part in parts] == [2, 1]
+    assert scores.probs[0][1] == pytest.approx(np.mean([tree.predict(first) for part in parts for tree in part.trees]))
+
+
 def test_a_custom_two_class_learner_decides_like_one_versus_rest(five_classes, out):
     learner = CustomLearner("svc", LinearSVC(), [Range("maxIter", "int", 1, 9)], binary_only=True)
     scores = score_live_and_saved(five_classes, learner, {"maxIter": 3.0}, out)
