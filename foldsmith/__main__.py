@@ -1,5 +1,8 @@
+"""Runs the command line, by ``python -m foldsmith`` or as the script for spark-submit."""
+
 import sys
 
 from foldsmith.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

@@ -191,7 +191,14 @@ def _targets(classes: Sequence[int]) -> Sequence[int]:
 def _one_against_rest(training: TrainingSet, problems: Sequence[Problem]) -> list[np.ndarray]:
     """Solve each problem for every target class; returns a matrix with a row per target for each."""
     targets = _targets(training.classes)
-    solutions = iter(solve(training, [replace(problem, target=target) for problem in problems for target in targets]))
+
+    def aimed(problem: Problem, target: int) -> Problem:
+        """A lopsided problem needs a tighter tolerance, since its first step mostly moves the intercept."""
+        count = training.class_counts.get(target, 0)
+        minority = max(1, min(count, training.n_rows - count)) / training.n_rows
+        return replace(problem, target=target, tolerance=problem.tolerance * math.sqrt(min(1, 5 * minority)))
+
+    solutions = iter(solve(training, [aimed(problem, target) for problem in problems for target in targets]))
     return [np.array([next(solutions) for _ in targets]) for _ in problems]
 
 

@@ -15,6 +15,8 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,9 @@ WARM_START_WORK = 10_000_000
 # Models are grouped so that one task's sums take about this many bytes.
 BYTES_PER_PASS = 8 * 2**20
 
+# Rows are expanded to terms in chunks that stay in the processor's cache.
+TERMS_PER_CHUNK = 2**17
+
 # Sums are added up in the cluster, this many at a time, until they are small enough to fetch.
 FAN_IN = 32
 MAX_FETCH_BYTES = 64 * 2**20
@@ -95,20 +100,21 @@ def solve(training: TrainingSet, problems: Sequence[Problem]) -> list[np.ndarray
     unfinished = sum(not descent.done for descent in descents)
     if unfinished:
         log.warning("%d of %d models did not converge in %d passes", unfinished, len(descents), MAX_PASSES)
-    return [descent.weights if descent.done else descent.accepted for descent in descents]
+    return [descent.solution for descent in descents]
 
 
 class _Descent:
-    """Newton's method for one problem. A step that raises the objective is halved.
+    """Newton's method for one problem. A step that raises the objective is shortened and tried again.
 
-    It ends with the step whose Newton decrement is within ``tolerance`` of the first one's.
+    It ends when a step promises or brings less than ``tolerance`` squared times what the first promised.
     """
 
     def __init__(self, problem: Problem):
         self.problem = problem
-        self.weights = self.accepted = np.zeros(len(problem.penalty))
+        self.weights = self.solution = np.zeros(len(problem.penalty))
         self.objective = math.inf
-        self.first_decrement = None
+        self.first_promise = None
+        self.overshot = False
         self.done = False
 
     @property
@@ -117,28 +123,33 @@ class _Descent:
 
     def start_from(self, pilot: _Descent) -> None:
         if pilot is not self and pilot.done:
-            self.weights = self.accepted = pilot.weights
-            self.first_decrement = pilot.first_decrement
+            self.weights, self.first_promise = pilot.solution, pilot.first_promise
 
     def update(self, sums: np.ndarray) -> None:
+        """Take in the summed loss, gradient and Hessian at ``weights``, and choose the next weights."""
         problem, size = self.problem, len(self.weights)
-        sums = problem.c * sums
+        loss, gradient, hessian = np.split(problem.c * sums, [1, 1 + size])
         pull = problem.penalty @ self.weights
-        objective = sums[0] + self.weights @ pull / 2
+        objective = loss[0] + self.weights @ pull / 2
         if not objective <= self.objective * (1 + 1e-12):
-            self.weights = (self.weights + self.accepted) / 2
+            self.weights, self.overshot = self.solution + (self.weights - self.solution) / 4, True
             return
-        gradient = sums[1 : 1 + size] + pull
-        hessian = sums[1 + size :].reshape(size, size) + problem.penalty
-        # Scaling to a unit diagonal and a trace of damping keep collinear terms solvable.
-        units = np.sqrt(np.where(hessian.diagonal() > 0, hessian.diagonal(), 1.0))
-        step = np.linalg.solve(hessian / np.outer(units, units) + 1e-12 * np.eye(size), -gradient / units) / units
-        decrement = math.sqrt(max(-gradient @ step, 0.0))
-        if self.first_decrement is None:
-            self.first_decrement = decrement
-        self.accepted, self.objective = self.weights, objective
-        self.weights = self.weights + step
-        self.done = decrement <= problem.tolerance * self.first_decrement
+
+        step = _newton_step(gradient + pull, hessian.reshape(size, size) + problem.penalty)
+        promise, gain = max(-(gradient + pull) @ step / 2, 0.0), self.objective - objective
+        if self.first_promise is None:
+            self.first_promise = promise
+        self.solution, self.objective, self.weights = self.weights, objective, self.weights + step
+        self.done = min(promise, gain) <= problem.tolerance**2 * self.first_promise
+        # The last step is free accuracy, but no pass checks it. With separable classes it can be far off.
+        if self.done and not self.overshot and promise < objective / 10:
+            self.solution = self.weights
+
+
+def _newton_step(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    """Scaling to a unit diagonal and a trace of damping keep collinear terms solvable."""
+    units = np.sqrt(np.where(hessian.diagonal() > 0, hessian.diagonal(), 1.0))
+    return np.linalg.solve(hessian / np.outer(units, units) + 1e-12 * np.eye(len(units)), -gradient / units) / units
 
 
 def _descend(training: TrainingSet, descents: Sequence[_Descent]) -> None:
@@ -168,19 +179,24 @@ def _sum_partition(points: Sequence[tuple], batches: Iterator[pa.RecordBatch]) -
 
 
 def _sum_batch(points: Sequence[tuple], batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """For each point, the summed loss, gradient and Hessian of its training rows, in one vector."""
     features, labels = as_matrix(batch["features"]), batch["true_class"].to_numpy()
     folds = as_matrix(batch["folds"]) if "folds" in batch.schema.names else None
-    expanded_by = terms = None
-    for basis, loss, target, holdout, weights in points:
-        if basis is not expanded_by:
-            expanded_by, terms = basis, basis(features)
-        trains = np.ones(len(labels)) if holdout is None else (folds[holdout[0]] != holdout[1]).astype(float)
-        signs = np.where(labels == target, 1.0, -1.0)
-        value, slope, curvature = loss(signs * (weights @ terms))
-        weighted = terms * np.sqrt(curvature * trains)
-        yield np.atleast_1d(value @ trains)
-        yield terms @ (slope * signs * trains)
-        yield (weighted @ weighted.T).ravel()
+    for basis, group in groupby(points, key=itemgetter(0)):
+        _, losses, targets, holdouts, weights = zip(*group)
+        trains = np.array([folds[held[0]] != held[1] if held else np.ones(len(labels), bool) for held in holdouts])
+        size, needed = len(weights[0]), np.flatnonzero(trains.any(axis=0))
+        sums = np.zeros((len(weights), 1 + size + size**2))
+        for chunk in np.array_split(needed, 1 + len(needed) * size // TERMS_PER_CHUNK):
+            terms = basis(features.take(chunk, axis=1))
+            signs = {target: np.where(labels[chunk] == target, 1.0, -1.0) for target in set(targets)}
+            for at, counts in enumerate(trains.take(chunk, axis=1)):
+                value, slope, curvature = losses[at](signs[targets[at]] * (weights[at] @ terms))
+                weighted = terms * np.sqrt(curvature * counts)
+                sums[at, 0] += value @ counts
+                sums[at, 1 : 1 + size] += terms @ (slope * signs[targets[at]] * counts)
+                sums[at, 1 + size :] += (weighted @ weighted.T).ravel()
+        yield from sums
 
 
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import threading
+from contextlib import nullcontext
 from functools import cached_property
 
 from foldsmith.errors import BadParameters, UnusableData
 from foldsmith.operators.scaling import Scaler, as_arrays, training_statistics
 from foldsmith.operators.splits import Splitter
-from foldsmith.runtime import materialize
+from foldsmith.runtime import cached, materialize
 from foldsmith.sources.datasets import Dataset
 
 Holdout = tuple[int, int]
@@ -34,24 +35,26 @@ class TrainingSet:
             raise BadParameters(f"scaling must be one of {SCALINGS}, not {scaling!r}")
         if not data.target_col:
             raise UnusableData(f"{data.name} has no target to train on")
-        rows = data.usable().select("row_id", "sample_id", "true_class", "features")
-        self.class_counts = dict(rows.groupBy("true_class").count().take(MAX_CLASSES + 1))
-        if not 2 <= len(self.class_counts) <= MAX_CLASSES:
-            raise UnusableData(f"training needs 2 to {MAX_CLASSES} classes among the usable rows of {data.name}")
-
-        self._lock = threading.Lock()
         self.spark = data.spark
         self.scaling = scaling
         self.splitter = splitter
         self.feature_names = data.feature_names
-        self.classes = tuple(data.classes or sorted(self.class_counts))
-        self.n_rows = sum(self.class_counts.values())
-        self.min_partitions = math.ceil(8 * self.n_rows * len(self.feature_names) / BYTES_PER_TASK)
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, math.ceil(self.n_rows / MIN_ROWS_PER_TASK))
-        self.n_partitions = max(self.min_partitions, busy_cores)
-
-        rows = splitter.assign(rows) if splitter else rows
-        self.rows = materialize(rows.repartition(self.n_partitions, "row_id").sortWithinPartitions("row_id"))
+        self._lock = threading.Lock()
+
+        usable = data.usable().select("row_id", "sample_id", "true_class", "features")
+        # Dealing folds reads keys and classes several times; finding the usable rows reads every feature.
+        with cached(usable) if splitter else nullcontext():
+            self.class_counts = dict(usable.groupBy("true_class").count().take(MAX_CLASSES + 1))
+            if not 2 <= len(self.class_counts) <= MAX_CLASSES:
+                raise UnusableData(f"training needs 2 to {MAX_CLASSES} classes among the usable rows of {data.name}")
+            self.classes = tuple(data.classes or sorted(self.class_counts))
+            self.n_rows = sum(self.class_counts.values())
+            self.min_partitions = math.ceil(8 * self.n_rows * len(self.feature_names) / BYTES_PER_TASK)
+            busy_cores = min(self.spark.sparkContext.defaultParallelism, math.ceil(self.n_rows / MIN_ROWS_PER_TASK))
+            self.n_partitions = max(self.min_partitions, busy_cores)
+
+            rows = splitter.assign(usable) if splitter else usable
+            self.rows = materialize(rows.repartition(self.n_partitions, "row_id").sortWithinPartitions("row_id"))
 
     def __enter__(self) -> TrainingSet:
         self.rows.persist()

@@ -67,6 +67,15 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return frame.sparkSession.read.schema(frame.schema).parquet(write_scratch(frame, partition_by).path)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` cached for the length of a block."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -29,8 +29,8 @@ ID_IS_FIRST_COLUMN = "1"
 class Dataset:
     """Rows under standard column names, with the user's own names kept as metadata.
 
-    ``cells`` has ``row_id``, ``sample_id``, ``malformed``, the ``extras``, and for the target and each
-    feature both the cell as delivered (``raw_…``) and its number (``value_…``). ``slots`` maps feature
+    ``cells`` has ``row_id``, ``sample_id``, any ``malformed_line``, the ``extras``, and for the target and
+    each feature the cell as delivered (``raw_…``) and its number (``value_…``). ``slots`` maps feature
     names, in file order, to those columns. A row is usable if every feature in ``slots`` is finite,
     even if models see only the ``selected`` ones; results on different selections thus cover the
     same rows and can be compared.
@@ -78,7 +78,7 @@ class Dataset:
         slots = {feature: slot for slot, feature in enumerate(features)}
         columns = [
             f"string({_quoted(id_col) if id_col else 'NULL'}) AS sample_id",
-            f"{MALFORMED_LINE if MALFORMED_LINE in types else 'NULL'} IS NOT NULL AS malformed",
+            f"string({MALFORMED_LINE if MALFORMED_LINE in types else 'NULL'}) AS malformed_line",
             *map(_quoted, extras),
         ]
         for column, slot in (slots | ({target_col: "target"} if target_col else {})).items():
@@ -147,11 +147,12 @@ class Dataset:
                 "dataset",
                 "row_id",
                 "sample_id",
-                f"""CASE WHEN malformed THEN 'bad_shape'
+                f"""CASE WHEN malformed_line IS NOT NULL THEN 'bad_shape'
                          WHEN {self._has_valid_label} THEN 'bad_feature' ELSE 'bad_target' END AS reason""",
                 f"array_compact(zip_with(_names, array({finite}), (name, ok) -> IF(ok, NULL, name))) AS bad_features",
                 f"string({'raw_target' if self.target_col else 'NULL'}) AS target_text",
                 f"map_from_arrays(_names, array({raw})) AS cells",
+                "malformed_line",
             )
         )
 
@@ -173,7 +174,7 @@ class Dataset:
     def _is_usable(self) -> str:
         # NaN is greater than every number, and a flat call stays shallow however wide the data is.
         sizes = ", ".join(f"coalesce(abs(value_{slot}), double('NaN'))" for slot in self.slots.values())
-        return f"NOT malformed AND {self._has_valid_label} AND greatest(0D, {sizes}) < double('inf')"
+        return f"malformed_line IS NULL AND {self._has_valid_label} AND greatest(0D, {sizes}) < double('inf')"
 
     def _project(self, cells: DataFrame) -> DataFrame:
         label = ["try_cast(value_target AS int) AS true_class"] if self.target_col else []

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from foldsmith.runtime import cached
 from foldsmith.sources.outputs import OutputFolder
 from foldsmith.sources.stored import UpsertTable
 
@@ -45,11 +46,9 @@ def start(
 @contextmanager
 def computed(batch: DataFrame) -> Iterator[DataFrame]:
     """Compute a batch once for several writes. This also advances the stream's state on a replay."""
-    try:
-        batch.persist().count()
+    with cached(batch):
+        batch.count()
         yield batch
-    finally:
-        batch.unpersist()
 
 
 def keep_current(updates: DataFrame, out: OutputFolder, name: str, keys: list[str], interval: str | None) -> LiveTable:

@@ -13,6 +13,7 @@ from foldsmith.learners import get_learner, newton, probability_learner
 from foldsmith.learners import training as training_module
 from foldsmith.learners.base import Range, Task
 from foldsmith.learners.estimators import CustomLearner
+from foldsmith.learners.margins import KernelSvm
 from foldsmith.learners.store import SavedModel
 from foldsmith.learners.training import TrainingSet
 from foldsmith.operators.splits import StratifiedFolds
@@ -51,6 +52,27 @@ def test_a_class_without_rows_gets_no_probability(spark, made_dir):
     assert probs[:, 3].max() < 1e-6 and np.allclose(probs.sum(axis=1), 1)
 
 
+def test_a_rare_class_is_fitted_well_at_the_searchs_tolerance(spark):
+    rows = spark.range(30_000).selectExpr("id AS row_id", "'' AS sample_id", "int(id % 5000 = 7) AS true_class")
+    rows = rows.selectExpr("*", "sin(row_id) + 3 * true_class AS f_signal")
+    learner = get_learner("logistic").for_search()
+    with TrainingSet(tables.as_dataset(rows, "rows", tables.TWO_CLASSES)) as training:
+        (model,) = learner.fit(training, [Task((0,), learner.defaults)])
+    table = to_pandas(rows)
+    exact = brute_force.fit_linear(brute_force.standardised(table, table), table.true_class)
+    np.testing.assert_allclose(model.fitted.values[0], exact, rtol=1e-3)
+
+
+def test_the_kernel_machine_separates_tiny_classes(spark, made_dir):
+    """Classes of one row can be fitted exactly, which is where an unchecked last step goes astray."""
+    label = F.expr("IF(row_id IN (100, 200, 300, 400), row_id div 100, 0)")
+    rows = tables.read(spark, made_dir, "multi_rows").withColumn("true_class", label)
+    learner = KernelSvm(calibrate=False)
+    with TrainingSet(tables.as_dataset(rows, "rows", tables.FIVE_CLASSES)) as training:
+        models = learner.fit(training, [Task(training.all_columns, {**learner.defaults, "C": 1e9})])
+        assert learner.score(training.rows, models).where("pred_class != true_class").isEmpty()
+
+
 @pytest.fixture(scope="module")
 def five_classes(spark, made_dir):
     with TrainingSet(tables.multiclass_rows(spark, made_dir)) as training:

@@ -29,7 +29,9 @@ def test_csv_ids_stay_text_and_bad_lines_get_a_reason(spark, tmp_path, codec, en
     data = read_dataset(spark, str(tmp_path / "shops.v2.csv"), "番号", "y", encoding)
     assert (data.name, data.selected, data.feature_names) == ("shops.v2", ("b, wide", "a.1"), ["a.1", "b, wide"])
     assert sorted(map(tuple, data.usable().collect())) == [(0, "007", 1, [2, 1.5]), (1, 'x, "y"', 0, [100, -3])]
-    assert list(to_pandas(data.rejected()).reason) == ["bad_feature", "bad_target", "bad_shape", "bad_shape"]
+    rejected = to_pandas(data.rejected())
+    assert list(rejected.reason) == ["bad_feature", "bad_target", "bad_shape", "bad_shape"]
+    assert list(rejected.malformed_line) == [None, None, "5,1", "6,1,1,1,1"]
     assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
 
 
