@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from foldsmith import queries
 from foldsmith.errors import BadParameters, Refusal, UnusableData
 from foldsmith.functions.names import SEARCHED_SUFFIX, dataset_name
-from foldsmith.functions.numbers import position_of_highest
-from foldsmith.learners import LEARNERS
+from foldsmith.functions.numbers import DECIMAL, position_of_highest
+from foldsmith.learners import LEARNERS, get_learner
+from foldsmith.learners.base import Range
 from foldsmith.learners.store import SavedModel
 from foldsmith.learners.training import SCALINGS
 from foldsmith.operators import curves, search_logs, thresholds
@@ -67,6 +69,7 @@ _OPTIONS = {
     "generations": dict(type=int, default=5, help="generations per restart"),
     "restarts": dict(type=int, default=1, help="independent random starts"),
     "metric": dict(choices=METRICS, default="f1", help="what the search maximises"),
+    "ranges": dict(default="", help="other ranges for some parameters, such as max_depth=2:6,n_estimators=10:50"),
     "stop-after": dict(type=int, help="pause after this generation, counted from 0"),
     "trace": dict(required=True, help="name of a search's trace in the output folder"),
     "prune-first": dict(action="store_true", help="drop features without forest importance before searching"),
@@ -88,7 +91,7 @@ _OPTIONS = {
 }
 _COLUMNS = "id target key classes"
 _FOLDS = "folds repeats splitter ratio seed"
-_SEARCH = "population generations restarts metric"
+_SEARCH = "population generations restarts metric ranges"
 _COMMANDS: dict[str, tuple[Callable[[Args, OutputFolder], object], list[str]]] = {}
 
 
@@ -315,4 +318,15 @@ def _splitter(args: Args) -> Splitter:
 
 def _settings(args: Args, scaling: str) -> SearchSettings:
     size = args.population, args.generations, args.restarts
-    return SearchSettings(*size, metric=args.metric, scaling=scaling, seed=args.seed)
+    return SearchSettings(*size, metric=args.metric, space=_ranges(args), scaling=scaling, seed=args.seed)
+
+
+def _ranges(args: Args) -> list[Range]:
+    kinds = {entry.name: entry.kind for entry in get_learner(args.learner).space}
+    ranges = []
+    for cell in filter(None, args.ranges.split(",")):
+        match = re.fullmatch(rf"(\w+)=({DECIMAL}):({DECIMAL})", cell)
+        if not match or match[1] not in kinds or float(match[2]) > float(match[3]):
+            raise BadParameters(f"{cell!r} is not name=low:high for one of {list(kinds)}")
+        ranges.append(Range(match[1], "int" if kinds[match[1]] == "int" else "float", float(match[2]), float(match[3])))
+    return ranges

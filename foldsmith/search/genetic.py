@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldsmith.errors import BadParameters, UnusableData
@@ -42,14 +43,14 @@ BEST_FILES = ("01_score_cols_params", "02_score", "03_cols", "04_params")
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``space`` replaces the learner's own ranges; ``scaling`` is as for a training set."""
+    """``space`` replaces those of the learner's ranges that it names; ``scaling`` is as for a training set."""
 
     population: int = 10
     generations: int = 5
     restarts: int = 1
     n_folds: int = 5
     metric: str | ScoringRule = "f1"
-    space: Sequence[Range] | None = None
+    space: Sequence[Range] = ()
     scaling: str = "train"
     seed: int = 0
     genome_mutation_rate: float = genomes.GENOME_MUTATION_RATE
@@ -122,7 +123,7 @@ def run_search(
     """Run or continue a search, up to generation ``stop_after`` if given, and write its results."""
     learner = get_learner(learner)
     tag = f"{learner.name}_{data.name}"
-    space = tuple(learner.space if settings.space is None else settings.space)
+    space = tuple({entry.name: entry for entry in (*learner.space, *settings.space)}.values())
     metric = settings.metric if isinstance(settings.metric, str) else "scoring rule"
     out.begin(f"search_{tag}", {**vars(settings), "metric": metric, "space": space, "data": data.describe()})
 
@@ -154,6 +155,17 @@ def _write_best(winner: Winner, data: Dataset, out: OutputFolder, tag: str) -> N
         out.text(f"{name}_{tag}.csv", text)
 
 
+class _Choice(NamedTuple):
+    """What a genome decodes to. Different genomes can make the same choice, which is measured once."""
+
+    columns: tuple[int, ...]
+    settings: tuple[float, ...]
+
+    @classmethod
+    def of(cls, member: Row) -> _Choice:
+        return cls(tuple(member["columns"]), tuple(member["settings"]))
+
+
 class _Evolution:
     """One start of a search. The frames it collects hold two genomes per slot, whatever the data."""
 
@@ -170,11 +182,11 @@ class _Evolution:
         self.space = space
         self.settings = settings
         self.state = state
-        self.memo: dict[tuple, float | None] = {}
+        self.memo: dict[_Choice, float | None] = {}
         self.start_no = 1
         if state.n_generations():
             known = state.stored().where("slot IS NULL").select("columns", "settings", "fitness", "start_no").collect()
-            self.memo = {self._memo_key(row): row.fitness for row in known}
+            self.memo = {_Choice.of(row): row.fitness for row in known}
             self.start_no = 1 + max(row.start_no for row in known)
 
     def run_until(self, end: int) -> None:
@@ -230,20 +242,24 @@ class _Evolution:
     def _measured(self, families: DataFrame) -> DataFrame:
         """Add the fitness, training only candidates that no restart has met before."""
         members = families.collect()
-        unknown = sorted({self._memo_key(member) for member in members} - set(self.memo))
-        self.memo.update({key: None if key[0] else 0.0 for key in unknown})
-        to_train = [key for key in unknown if key[0]]
-        names = [entry.name for entry in self.space]
+        unknown = sorted(set(map(_Choice.of, members)) - set(self.memo))
+        # Without features, a candidate gets the built-in metrics' lowest value; a caller's rule has no known one.
+        lowest = None if callable(self.settings.metric) else 0.0
+        self.memo.update({choice: None if choice.columns else lowest for choice in unknown})
+        to_train = [choice for choice in unknown if choice.columns]
         batch_size = max(1, self.learner.max_models // self.settings.n_folds)
         for start in range(0, len(to_train), batch_size):
-            batch = to_train[start : start + batch_size]
-            candidates = [Candidate(columns, dict(zip(names, values))) for columns, values in batch]
-            fitness = measure(self.training, self.learner, candidates, {"fitness": self.settings.metric})
-            results = fitness.selectExpr("candidate_no", f"round(fitness, {TIE_DECIMALS})").collect()
-            self.memo.update({batch[number]: value for number, value in results})
-        rows = [(*member, self.memo[self._memo_key(member)]) for member in members]
+            self.memo.update(self._fitness(to_train[start : start + batch_size]))
+        rows = [(*member, self.memo[_Choice.of(member)]) for member in members]
         return local_frame(self.training.spark, rows, _MEMBER_SCHEMA)
 
+    def _fitness(self, choices: Sequence[_Choice]) -> dict[_Choice, float | None]:
+        names = [entry.name for entry in self.space]
+        candidates = [Candidate(choice.columns, dict(zip(names, choice.settings))) for choice in choices]
+        measured = measure(self.training, self.learner, candidates, {"fitness": self.settings.metric})
+        values = measured.selectExpr("candidate_no", f"round(fitness, {TIE_DECIMALS})").collect()
+        return {choices[number]: value for number, value in values}
+
     def _selected(self, families: DataFrame) -> DataFrame:
         """The survivors in their slots, the fittest in slot 0, followed by all family members."""
         slot = "row_number() OVER (PARTITION BY population_id ORDER BY fitness DESC, genome_id) - 1 AS slot"
@@ -264,7 +280,3 @@ class _Evolution:
             F.expr(f"{self.training.n_rows}L AS n_rows"),
             F.expr(f"{self.start_no} AS start_no"),
         )
-
-    @staticmethod
-    def _memo_key(member) -> tuple:
-        return tuple(member["columns"]), tuple(member["settings"])

@@ -196,3 +196,14 @@ def test_own_scoring_rule_and_no_candidate_measured_twice(spark, made_dir, out,
     finished = run_search(data, "logistic", replace(out, resume=True), settings)
     assert finished.trace().count() == 10 and -0.25 < finished.winner().fitness < 0
     assert len(measured) == len(set(measured))
+
+
+def test_having_no_features_does_not_beat_a_negative_score(spark, made_dir, out):
+    def below_zero(scores):
+        return aggregate(scores, ["model_no"], "-1D * count(*)")
+
+    one_feature = tables.binary_train(spark, made_dir).narrowed(["f_x2"])
+    settings = SearchSettings(population=8, generations=1, n_folds=2, metric=below_zero)
+    members = to_pandas(run_search(one_feature, "logistic", out, settings).stored())
+    assert (members.features.map(len) == 0).any()
+    assert list(members.features[members.slot == 0].item()) == ["f_x2"]
