@@ -16,7 +16,8 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,7 @@ def solve(training: TrainingSet, problems: Sequence[Problem]) -> list[np.ndarray
 
     Problems that differ only in the fold they hold out have almost the same solution. On large data
     one of them is therefore solved first, and the others start from there and need a pass or two.
+    The problems are convex, so the start does not change what each one converges to.
     """
     descents = [_Descent(problem) for problem in problems]
     if len(problems) * training.n_rows >= WARM_START_WORK:
@@ -103,6 +105,16 @@ def solve(training: TrainingSet, problems: Sequence[Problem]) -> list[np.ndarray
     return [descent.solution for descent in descents]
 
 
+class _Trial(NamedTuple):
+    """What a task needs in order to evaluate one problem at some weights."""
+
+    basis: Callable[[np.ndarray], np.ndarray]
+    loss: Loss
+    target: int
+    holdout: Holdout | None
+    weights: np.ndarray
+
+
 class _Descent:
     """Newton's method for one problem. A step that raises the objective is shortened and tried again.
 
@@ -121,6 +133,10 @@ class _Descent:
     def family(self) -> tuple:
         return self.problem.basis, self.problem.c, self.problem.target
 
+    @property
+    def trial(self) -> _Trial:
+        return _Trial(self.problem.basis, self.problem.loss, self.problem.target, self.problem.holdout, self.weights)
+
     def start_from(self, pilot: _Descent) -> None:
         if pilot is not self and pilot.done:
             self.weights, self.first_promise = pilot.solution, pilot.first_promise
@@ -162,9 +178,9 @@ def _descend(training: TrainingSet, descents: Sequence[_Descent]) -> None:
 
 def _advance(training: TrainingSet, descents: Sequence[_Descent]) -> None:
     """One pass over the data and one step for each problem."""
-    points = [(d.problem.basis, d.problem.loss, d.problem.target, d.problem.holdout, d.weights) for d in descents]
+    trials = [descent.trial for descent in descents]
     ends = np.cumsum([1 + len(descent.weights) + len(descent.weights) ** 2 for descent in descents])
-    parts = training.rows.drop("row_id", "sample_id").mapInArrow(partial(_sum_partition, points), "sums binary")
+    parts = training.rows.drop("row_id", "sample_id").mapInArrow(partial(_sum_partition, trials), "sums binary")
     n_parts = training.n_partitions
     while n_parts > 1 and n_parts * 8 * ends[-1] > MAX_FETCH_BYTES:
         n_parts = math.ceil(n_parts / FAN_IN)
@@ -174,29 +190,33 @@ def _advance(training: TrainingSet, descents: Sequence[_Descent]) -> None:
         descent.update(sums)
 
 
-def _sum_partition(points: Sequence[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _packed_sum(np.concatenate(list(_sum_batch(points, batch))) for batch in batches)
+def _sum_partition(trials: Sequence[_Trial], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _packed_sum(np.concatenate(list(_sum_batch(trials, batch))) for batch in batches)
 
 
-def _sum_batch(points: Sequence[tuple], batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """For each point, the summed loss, gradient and Hessian of its training rows, in one vector."""
+def _sum_batch(trials: Sequence[_Trial], batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """For each trial, the summed loss, gradient and Hessian of its training rows, in one vector."""
     features, labels = as_matrix(batch["features"]), batch["true_class"].to_numpy()
     folds = as_matrix(batch["folds"]) if "folds" in batch.schema.names else None
-    for basis, group in groupby(points, key=itemgetter(0)):
-        _, losses, targets, holdouts, weights = zip(*group)
-        trains = np.array([folds[held[0]] != held[1] if held else np.ones(len(labels), bool) for held in holdouts])
-        size, needed = len(weights[0]), np.flatnonzero(trains.any(axis=0))
-        sums = np.zeros((len(weights), 1 + size + size**2))
+
+    def in_training(holdout: Holdout | None) -> np.ndarray:
+        return folds[holdout[0]] != holdout[1] if holdout else np.ones(len(labels), bool)
+
+    for basis, same_basis in groupby(trials, key=attrgetter("basis")):
+        group = list(same_basis)
+        masks = np.array([in_training(trial.holdout) for trial in group])
+        size, needed = len(group[0].weights), np.flatnonzero(masks.any(axis=0))
+        totals = np.zeros((len(group), 1 + size + size**2))
         for chunk in np.array_split(needed, 1 + len(needed) * size // TERMS_PER_CHUNK):
-            terms = basis(features.take(chunk, axis=1))
-            signs = {target: np.where(labels[chunk] == target, 1.0, -1.0) for target in set(targets)}
-            for at, counts in enumerate(trains.take(chunk, axis=1)):
-                value, slope, curvature = losses[at](signs[targets[at]] * (weights[at] @ terms))
-                weighted = terms * np.sqrt(curvature * counts)
-                sums[at, 0] += value @ counts
-                sums[at, 1 : 1 + size] += terms @ (slope * signs[targets[at]] * counts)
-                sums[at, 1 + size :] += (weighted @ weighted.T).ravel()
-        yield from sums
+            terms, chunk_labels = basis(features.take(chunk, axis=1)), labels[chunk]
+            for trial, mask, sums in zip(group, masks.take(chunk, axis=1), totals):
+                signs = 2.0 * (chunk_labels == trial.target) - 1
+                value, slope, curvature = trial.loss(signs * (trial.weights @ terms))
+                weighted = terms * np.sqrt(curvature * mask)
+                sums[0] += value @ mask
+                sums[1 : 1 + size] += terms @ (slope * signs * mask)
+                sums[1 + size :] += (weighted @ weighted.T).ravel()
+        yield from totals
 
 
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
