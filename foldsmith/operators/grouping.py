@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,25 +19,49 @@ def aggregate(frame: DataFrame, keys: Sequence[str], *expressions: str) -> DataF
     return frame.groupBy(*keys).agg(*map(F.expr, expressions))
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one or a few rows per key, computed once so that its size is known."""
+
+    frame: DataFrame
+    is_small: bool
+
+    @classmethod
+    def store(cls, frame: DataFrame, broadcast_bytes: int | None = None) -> Lookup:
+        stored = write_scratch(frame)
+        limit = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
+        return cls(frame.sparkSession.read.schema(frame.schema).parquet(stored.path), stored.size() <= limit)
+
+    def select(self, *expressions: str) -> Lookup:
+        """Some of the columns, perhaps renamed."""
+        return Lookup(self.frame.selectExpr(*expressions), self.is_small)
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
+    ) -> DataFrame:
+        """Join many ``rows`` to this table (inner, left, semi or anti).
+
+        A small table is broadcast and ``rows`` stay where they are. A large one is joined by a shuffle
+        in which the rows of each hot key are spread over several tasks by their ``spread_by`` columns.
+        Leave those out if the keys identify the rows.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.frame), list(keys), how)
+        if not spread_by:
+            return rows.join(self.frame, list(keys), how)
+        return _salted_join(rows, self.frame, list(keys), spread_by, how)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
-    """Join many ``rows`` to a ``lookup`` with one or a few rows per key (inner, left or anti).
-
-    The lookup is computed first, so its size is known. A small one is broadcast and ``rows``
-    stay where they are. A large one is joined by a shuffle in which the rows of each hot key
-    are spread over several tasks by their ``spread_by`` columns.
-    """
-    stored = write_scratch(lookup)
-    lookup = rows.sparkSession.read.schema(lookup.schema).parquet(stored.path)
-    if stored.size() <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), spread_by, how)
+    """Join ``rows`` to a :class:`Lookup` that is needed only once."""
+    return Lookup.store(lookup, broadcast_bytes).join(rows, keys, spread_by, how)
 
 
 def _salted_join(

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +24,9 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_shipping_lock = threading.Lock()
+_shipped_to: set[str] = set()
+
 _flag_lock = threading.Lock()
 _flag_users: dict[tuple[int, str], tuple[int, str | None]] = {}
 
@@ -54,6 +60,38 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"foldsmith-{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package even where it is not installed. Only an application's first call acts."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping_lock:
+        # A package that is no folder came in an archive, which spark-submit has shipped already.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = new_folder(spark, "code")
+        (folder / "foldsmith.zip").write_bytes(content.getvalue())
+        folder.discard_on_exit()
+        context.addPyFile((folder / "foldsmith.zip").path)
+        _shipped_to.add(context.applicationId)
+
+
+def map_batches(
+    frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], ddl: str
+) -> DataFrame:
+    """``mapInArrow`` with a function that may use this package."""
+    ship_package(frame.sparkSession)
+    return frame.mapInArrow(function, ddl)
+
+
+def map_groups(frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], ddl: str) -> DataFrame:
+    """``applyInArrow`` with a function that may use this package. The caller bounds the size of the groups."""
+    ship_package(frame.sparkSession)
+    return frame.groupBy(*keys).applyInArrow(lambda group: function(group), ddl)
+
+
 def write_scratch(frame: DataFrame, partition_by: Sequence[str] = ()) -> Location:
     """Write an intermediate table to a new folder, which goes away when the application ends."""
     folder = new_folder(frame.sparkSession, "scratch")

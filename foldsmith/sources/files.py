@@ -58,9 +58,12 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small text file; an existing one is an error."""
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
