@@ -18,6 +18,7 @@ from foldsmith.learners.base import Importance, Learner, Model, Params, Range, T
 from foldsmith.learners.newton import Loss, Problem, as_matrix, log_loss, solve, squared_hinge
 from foldsmith.learners.training import TrainingSet
 from foldsmith.operators.scaling import Scaler
+from foldsmith.runtime import map_batches
 from foldsmith.sources.files import Location
 
 # A search may draw C = 0, at which the intercept would be undetermined.
@@ -41,7 +42,7 @@ class MarginLearner(Learner):
         added = StructType.fromDDL("model_no int, probs array<double>, pred_class int")
         schema = StructType([*(rows.schema[column] for column in carried), *added])
         predictors = [(model.task.holdout, _predictor(model)) for model in models]
-        return rows.mapInArrow(partial(_score_partition, predictors, carried), schema)
+        return map_batches(rows, partial(_score_partition, predictors, carried), schema)
 
     def save(self, fitted: Weights, folder: Location) -> None:
         parts = {name: part.tolist() for name, part in vars(fitted).items() if part is not None}

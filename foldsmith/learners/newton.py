@@ -21,14 +21,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
-import foldsmith
 from foldsmith.learners.training import Holdout, TrainingSet
-from foldsmith.runtime import run_concurrently
-
-# Tasks get this package's code with their closure, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(foldsmith)
+from foldsmith.runtime import map_batches, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -180,11 +175,11 @@ def _advance(training: TrainingSet, descents: Sequence[_Descent]) -> None:
     """One pass over the data and one step for each problem."""
     trials = [descent.trial for descent in descents]
     ends = np.cumsum([1 + len(descent.weights) + len(descent.weights) ** 2 for descent in descents])
-    parts = training.rows.drop("row_id", "sample_id").mapInArrow(partial(_sum_partition, trials), "sums binary")
+    parts = map_batches(training.rows.drop("row_id", "sample_id"), partial(_sum_partition, trials), "sums binary")
     n_parts = training.n_partitions
     while n_parts > 1 and n_parts * 8 * ends[-1] > MAX_FETCH_BYTES:
         n_parts = math.ceil(n_parts / FAN_IN)
-        parts = parts.repartition(n_parts).mapInArrow(_add_parts, "sums binary")
+        parts = map_batches(parts.repartition(n_parts), _add_parts, "sums binary")
     total = sum(np.frombuffer(row.sums) for row in parts.collect())
     for descent, sums in zip(descents, np.split(total, ends[:-1])):
         descent.update(sums)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from foldsmith.sources.files import Location
 
 T = TypeVar("T")
+Batches = Iterator[pa.RecordBatch]
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -78,12 +79,10 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def map_batches(
-    frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], ddl: str
-) -> DataFrame:
+def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with a function that may use this package."""
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(function, ddl)
+    return frame.mapInArrow(function, schema)
 
 
 def map_groups(frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], ddl: str) -> DataFrame:
