@@ -23,6 +23,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -np.asarray(log_odds, np.float64)))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
@@ -39,6 +43,13 @@ def enumerate_runs(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets_of(sizes)[run]
 
 
+def sum_runs(values: np.ndarray, offsets: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+    """The sum of each run of ``values``; 0 for an empty one."""
+    sums, filled = np.zeros(len(offsets) - 1, dtype), offsets[:-1] < offsets[1:]
+    sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=dtype)
+    return sums
+
+
 def equal_runs(values: np.ndarray) -> Iterator[slice]:
     """The stretches over which ``values`` stay the same."""
     bounds = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
@@ -91,3 +102,9 @@ class Words(NamedTuple):
     def owners(self) -> np.ndarray:
         """The text that each word is in."""
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
+
+    def spelling(self) -> tuple[np.ndarray, np.ndarray]:
+        """The code points of the whole vocabulary in a row, and the offsets of each word's."""
+        data, _ = flat_bytes(self.vocabulary)
+        code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+        return code_points, offsets_of(pc.utf8_length(self.vocabulary).to_numpy())

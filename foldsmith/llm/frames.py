@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldsmith.llm.arrays import text_steps
 from foldsmith.operators.grouping import Lookup, aggregate, join_lookup
-from foldsmith.runtime import materialize
+from foldsmith.runtime import materialize, ship_package
 
 
 def doc_id() -> Column:
@@ -24,6 +28,17 @@ def doc_key(*more: Column) -> Column:
     return F.struct(doc_id(), F.xxhash64(F.col("text").cast("string"), *more).alias("content")).alias("doc_key")
 
 
+def text_score(docs: DataFrame, score_texts: Callable[[pa.Array], np.ndarray]) -> Column:
+    """A column of ``docs`` that applies a model to each text, a bounded amount of text at a time."""
+    ship_package(docs.sparkSession)
+
+    def score(texts: pa.Array) -> pa.Array:
+        steps = text_steps([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([np.empty(0), *(score_texts(step["text"]) for step in steps)]))
+
+    return F.arrow_udf(score, "double")(text())
+
+
 def numbered(rows: DataFrame, name: str) -> DataFrame:
     """Store rows with a unique number each. It is stable because it is stored, but differs between runs."""
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))

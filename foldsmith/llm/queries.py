@@ -12,12 +12,19 @@ from itertools import cycle, islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith.llm.embedding_dedup import Closeness, embedding_duplicates
+from foldsmith.llm.licence_templates import COMMON_LICENCES, Template
+from foldsmith.llm.licences import scan_licences
 from foldsmith.llm.minhash import near_duplicates
 from foldsmith.llm.mixing import MixSettings, mix_sources
+from foldsmith.llm.neighbours import VectorIndex
 from foldsmith.llm.packing import cut_pieces, place_pieces
+from foldsmith.llm.quality import score_quality
+from foldsmith.llm.secret_scan import BASE_RULES, scan_secrets
 from foldsmith.llm.shingles import Similarity
 from foldsmith.llm.token_counts import count_tokens
 from foldsmith.llm.tokenizing import Tokenizer
+from foldsmith.llm.toxicity import score_toxicity
 from foldsmith.runtime import new_folder
 
 SEQUENCE_TOKENS = 2048
@@ -27,6 +34,16 @@ COUNTING_TOKENIZER = "word_bpe_49k.json"
 
 MIX = MixSettings(total_share=1.5, max_epochs=2)
 
+# Phrases that always give their label, wherever their words stand in a row.
+BASE_PHRASES = (
+    Template("mit", "[under the mit license]"),
+    Template("apache-2", "[apache license version 2]"),
+    Template("cc-by-nc", "[cc by nc]"),
+)
+
+IS_HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
+TOXIC_SCORE = 0.7
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -49,6 +66,61 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read(spark, data_dir, "documents"), repeating_weights, MIX).usage()
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels, and the number, first and last place and labels of its base phrases."""
+    scanned = scan_licences(read(spark, data_dir, "documents"), (*BASE_PHRASES, *COMMON_LICENCES))
+    base = F.filter("matches", lambda match: match["template_no"] < len(BASE_PHRASES))
+    return scanned.withColumn("base", base).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product found for every vector whose id is divisible by 20."""
+    vectors = read(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equally labelled vectors linked by a cosine of 0.93 or more, and the one to keep of each."""
+    return embedding_duplicates(read(spark, data_dir, "embeddings"), Closeness(threshold=0.93))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good prose, learnt without labels, and whether it is kept."""
+    return score_quality(read(spark, data_dir, "documents"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    ``n_live`` and ``n_examples`` count the spans whose secret is specific to a few owners or widely copied.
+    """
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    def counted(condition: str) -> str:
+        return f"bigint(size(filter(spans, span -> span.{condition})))"
+
+    base = f"filter(spans, span -> span.rule_no < {len(BASE_RULES)})"
+    columns = {f"n_{rule.kind}": counted(f"kind = '{rule.kind}'") for rule in BASE_RULES} | {
+        "base_sha256": f"sha2({listed(base)}, 256)",
+        "spans": listed("spans"),
+        "n_live": counted("verdict = 'live'"),
+        "n_examples": counted("verdict = 'example'"),
+    }
+    found = scan_secrets(read(spark, data_dir, "documents")).spans()
+    return found.select("doc_id", *(F.expr(value).alias(name) for name, value in columns.items()))
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, cache_dir: str | None = None
 ) -> DataFrame:
@@ -63,3 +135,19 @@ def token_counts(
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by sharing 85% of their three-word shingles, and the one to keep of each."""
     return near_duplicates(read(spark, data_dir, "documents"), Similarity(shingle_words=3, threshold=0.85))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the documents, chosen by id, is held out: their labels are never read.
+
+    ``predicted`` applies one fixed threshold, ``flagged`` the one calibrated for the document's language.
+    """
+    labels = read(spark, data_dir, "labels").where(f"NOT {IS_HELD_OUT}")
+    return score_toxicity(read(spark, data_dir, "documents"), labels).selectExpr(
+        "doc_id",
+        f"{IS_HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {TOXIC_SCORE}D) AS predicted",
+        "threshold",
+        "flagged",
+    )
