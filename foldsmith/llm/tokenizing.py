@@ -5,15 +5,17 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from importlib import metadata
-from itertools import chain
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -23,21 +25,21 @@ from foldsmith.llm.arrays import cut_bytes, flat_bytes, offsets_of
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 ID_TYPE = np.dtype("<u4")
 
-# A Python worker remembers so many words, each of so many ids at most.
+# A Python worker remembers so many words, each of so many bytes at most.
 MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_IDS = 16
-STRINGS_PER_CALL = 4096
+MAX_REMEMBERED_BYTES = 32
+WORDS_PER_CALL = 128
 
 # The first UTF-8 bytes of all white space characters.
 WHITE_SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+CLAUSE_MARKS = b",.;:!?"
 
-# Steps of a tokenizer definition that never look across the space before a word.
+# Steps of a tokenizer definition that never look across the start of a word, or from a word to a mark.
 COLLAPSE_WHITE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Lowercase"}, COLLAPSE_WHITE_SPACE]
 WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -89,7 +91,7 @@ def _steps(stage: dict | None, listed_under: str) -> list[dict]:
 
 
 def _encodes_by_word(definition: dict) -> bool:
-    """Whether the definition shows that cutting a text at the spaces before words changes no id."""
+    """Whether the definition shows that cutting a text into words and marks changes no id."""
     splitter = next(iter(_steps(definition["pre_tokenizer"], "pretokenizers")), {})
     return (
         any(known.items() <= splitter.items() for known in WORD_SPLITTERS)
@@ -102,51 +104,71 @@ def _encodes_by_word(definition: dict) -> bool:
     )
 
 
+@dataclass(frozen=True)
 class _TextEncoder:
-    """Hands whole strings to the library."""
+    """Hands whole texts to the library."""
 
-    def __init__(self, encode_strings: Callable[[list[str]], list[list[int]]]):
-        self._encode_strings = encode_strings
+    encode_strings: Callable[[list[str]], list[list[int]]]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        calls = (texts[start : start + STRINGS_PER_CALL] for start in range(0, len(texts), STRINGS_PER_CALL))
-        ids = [each for strings in calls for each in self._encode_strings(strings.to_pylist())]
+        ids = self.encode_strings(texts.to_pylist())
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(np.fromiter(map(len, ids), np.int64))
 
 
 class _WordEncoder:
     """Hands each word to the library once. Most words of a corpus recur, so this is many times faster."""
 
-    def __init__(self, plain: _TextEncoder, special_tokens: list[str]):
-        self._plain = plain
+    def __init__(self, encode_strings: Callable[[list[str]], list[list[int]]], special_tokens: dict[str, int]):
+        self._encode_strings = encode_strings
+        self._special_tokens = special_tokens
         self._known: dict[bytes, bytes] = {}
-        self._opens_word = np.ones(256, bool)
-        self._opens_word[[*WHITE_SPACE_LEADS, *(token.encode()[0] for token in special_tokens)]] = False
+        leads, every_byte = [token.encode()[0] for token in special_tokens], np.arange(256)
+        self._opens_word = ~np.isin(every_byte, [*WHITE_SPACE_LEADS, *leads])
+        self._ends_word = np.isin(every_byte, list((string.ascii_letters + string.digits).encode()))
+        self._is_mark = np.isin(every_byte, list(set(CLAUSE_MARKS) - set("".join(special_tokens).encode())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
-        # A text's last space does not open the next text's first word.
-        is_cut[text_offsets - 1] = False
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, text_offsets)
         words = cut_bytes(data, cuts).dictionary_encode()
         ids, word_offsets = flat_bytes(self._encode_distinct(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
+    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """Between texts, before a space or around a line break that a word follows, and before a word's mark."""
+        opens_word, is_cut = np.append(self._opens_word.take(data), False), np.zeros(len(data) + 1, bool)
+        opens_word[text_offsets] = False
+        breaks_line = (data == ord("\n")) & opens_word[1:]
+        is_cut[:-1] = (data == ord(" ")) & opens_word[1:] | breaks_line
+        is_cut[1:] |= breaks_line
+        is_cut[1:-1] |= self._ends_word.take(data[:-1]) & self._is_mark.take(data[1:])
+        is_cut[text_offsets] = True
+        return np.flatnonzero(is_cut)
+
     def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
         if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
+            # Common words are met early, so those learnt last are forgotten first.
+            self._known = dict(islice(self._known.items(), 2 * MAX_REMEMBERED_WORDS // 3))
         words = distinct.to_numpy(zero_copy_only=False)
         packed = np.fromiter(map(self._known.get, words), object, len(words))
         new = np.flatnonzero(np.equal(packed, None))
-        ids, offsets = self._plain.encode(distinct.take(new).cast(pa.large_string()))
-        packed[new] = cut_bytes(ids, offsets * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
-        short = new[np.diff(offsets) <= MAX_REMEMBERED_IDS]
+        for some in np.split(new, range(WORDS_PER_CALL, len(new), WORDS_PER_CALL)):
+            packed[some] = np.fromiter(self._encode_new(words[some].tolist()), object, len(some))
+        short = new[pc.binary_length(distinct).to_numpy()[new] <= MAX_REMEMBERED_BYTES]
         self._known.update(zip(words[short], packed[short]))
         return pa.array(packed, pa.large_binary())
 
+    def _encode_new(self, words: list[bytes]) -> list[bytes]:
+        """A string costs the library more than a word does, so words go as one, parted by a special token."""
+        letters = b"".join(words).decode()
+        if not self._special_tokens or any(token[0] in letters for token in self._special_tokens):
+            return [np.array(ids, ID_TYPE).tobytes() for ids in self._encode_strings(list(map(bytes.decode, words)))]
+        separator, separator_id = next(iter(self._special_tokens.items()))
+        ids = np.array(self._encode_strings([separator.encode().join(words).decode()])[0], ID_TYPE)
+        packed, size = ids.tobytes(), ID_TYPE.itemsize
+        gaps = (size * np.flatnonzero(ids == separator_id)).tolist()
+        return [packed[gap + size : end] for gap, end in pairwise([-size, *gaps, len(packed)])]
+
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: Tokenizer) -> _TextEncoder | _WordEncoder:
@@ -160,8 +182,11 @@ def _encoder(tokenizer: Tokenizer) -> _TextEncoder | _WordEncoder:
     loaded = tokenizers.Tokenizer.from_buffer(tokenizer.content)
     loaded.no_truncation()
     loaded.no_padding()
-    plain = _TextEncoder(lambda texts: [one.ids for one in loaded.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def encode_strings(strings: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in loaded.encode_batch_fast(strings, add_special_tokens=False)]
+
     definition = json.loads(tokenizer.content)
     if not _encodes_by_word(definition):
-        return plain
-    return _WordEncoder(plain, [token["content"] for token in definition["added_tokens"]])
+        return _TextEncoder(encode_strings)
+    return _WordEncoder(encode_strings, {token["content"]: token["id"] for token in definition["added_tokens"]})
