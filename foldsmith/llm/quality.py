@@ -62,8 +62,7 @@ class LabelModel:
     """The ``shares`` of hidden classes, and in each the accuracy of every labeller when it votes.
 
     Class 0 is the good documents. Junk comes in kinds that different heuristics catch, and with a single
-    bad class the rarer kinds would be explained as errors of theirs. So each labeller seeds a kind, from
-    the documents that it rejects together with another labeller.
+    bad class the rarer kinds would be explained as errors of theirs, so there may be several.
     """
 
     shares: np.ndarray
@@ -71,30 +70,46 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-        """``votes`` has a row per pattern and a column per labeller, and ``counts`` the documents per pattern."""
+        """``votes`` has a row per pattern and a column per labeller, and ``counts`` the documents per pattern.
+
+        Each labeller proposes a bad class: the documents that it rejects together with another. The class
+        stays if it explains the votes better than chance agreement does, by the Hannan-Quinn criterion.
+        """
+        model = cls._maximised(votes, counts, np.ones((len(votes), 1)))
+        price = (votes.shape[1] + 1) * np.log(np.log(counts.sum() + 3))
         rejects = votes == BAD
-        is_agreed = rejects.sum(axis=1, keepdims=True) > 1
-        memberships = np.hstack([~is_agreed, rejects & is_agreed])
-        memberships = memberships / memberships.sum(axis=1, keepdims=True)
-        priors = np.array([PRIOR_ON_GOOD, *[PRIOR_ON_BAD] * votes.shape[1]])
+        for proposed in (rejects & (rejects.sum(axis=1, keepdims=True) > 1)).T[:, :, None]:
+            larger = cls._maximised(votes, counts, np.hstack([model._memberships(votes) * ~proposed, proposed]))
+            if counts @ np.log(larger._joint(votes).sum(axis=1) / model._joint(votes).sum(axis=1)) > price:
+                model = larger
+        return model
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The probability that a document with each row of votes is good."""
+        return self._memberships(votes)[:, 0]
+
+    @classmethod
+    def _maximised(cls, votes: np.ndarray, counts: np.ndarray, memberships: np.ndarray) -> LabelModel:
+        """Expectation-maximisation, starting from each pattern's ``memberships`` of the classes."""
+        priors = np.array([PRIOR_ON_GOOD, *[PRIOR_ON_BAD] * (memberships.shape[1] - 1)])
         for _ in range(EM_STEPS):
             sizes = memberships.T * counts
-            right = np.vstack([sizes[:1] @ (votes == GOOD), sizes[1:] @ rejects]) + priors[:, :1]
+            right = np.vstack([sizes[:1] @ (votes == GOOD), sizes[1:] @ (votes == BAD)]) + priors[:, :1]
             cast = sizes @ (votes != ABSTAIN) + priors.sum(axis=1, keepdims=True)
-            model = cls((sizes.sum(axis=1) + priors[:, 0] / priors[:, 0].sum()) / (counts.sum() + 1), right / cast)
+            model = cls((sizes.sum(axis=1) + 1 / len(sizes)) / (counts.sum() + 1), right / cast)
             before, memberships = memberships, model._memberships(votes)
             if np.allclose(memberships, before, rtol=0, atol=EM_TOLERANCE):
                 break
         return model
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability that a document with each row of votes is good."""
-        return self._memberships(votes)[:, 0]
-
-    def _memberships(self, votes: np.ndarray) -> np.ndarray:
+    def _joint(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of each class together with each row of votes."""
         rejection_rates = np.vstack([1 - self.accuracies[:1], self.accuracies[1:]]).T
         evidence = (votes == BAD) @ np.log(rejection_rates) + (votes == GOOD) @ np.log1p(-rejection_rates)
-        joint = self.shares * np.exp(evidence - evidence.max(axis=1, keepdims=True))
+        return self.shares * np.exp(evidence)
+
+    def _memberships(self, votes: np.ndarray) -> np.ndarray:
+        joint = self._joint(votes)
         return joint / joint.sum(axis=1, keepdims=True)
 
 
@@ -127,7 +142,9 @@ class QualityModel:
         drawn = docs.select(draw, frames.text()).where(F.col("draw") / 2.0**63 <= max_fit_rows / max(1, counts.sum()))
         sample = frames.collect_sample(_describe(drawn, labellers), 8 * F.size("features"), max_fit_rows, max_fit_bytes)
         labels = label_model.posterior(_vote_matrix(sample["votes"], labellers))
-        return cls(label_model, *_train_scorer(sample.combine_chunks(), labels, seed))
+        # The bias is not learnt, so a text too short to prove anything keeps the odds of the corpus.
+        bias = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
+        return cls(label_model, _train_scorer(sample.combine_chunks(), labels, bias, seed), bias)
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         view = TextView(texts)
@@ -197,18 +214,16 @@ def _describe(drawn: DataFrame, labellers: Sequence[Labeller]) -> DataFrame:
     return map_batches(drawn, describe, "draw long, votes binary, features array<int>, shares array<float>")
 
 
-def _train_scorer(sample: pa.Table, labels: np.ndarray, seed: int) -> tuple[np.ndarray, float]:
+def _train_scorer(sample: pa.Table, labels: np.ndarray, bias: float, seed: int) -> np.ndarray:
     """Logistic regression on soft labels, by stochastic gradient descent with momentum and a falling step."""
     random = np.random.default_rng(seed)
-    weights, velocity = np.zeros(N_FEATURES + 1, np.float32), np.zeros(N_FEATURES + 1, np.float32)
+    weights, velocity = np.zeros((2, N_FEATURES), np.float32)
     for step in range(SGD_STEPS if len(labels) else 0):
         rows = random.integers(len(labels), size=BATCH_ROWS)
         features, shares = (sample[name].chunk(0).take(rows) for name in ("features", "shares"))
         offsets, features, shares = features.offsets.to_numpy(), features.values.to_numpy(), shares.values.to_numpy()
-        errors = (sigmoid(weights[-1] + sum_runs(weights[features] * shares, offsets)) - labels[rows]) / BATCH_ROWS
-        velocity *= MOMENTUM
-        velocity[:-1] += PENALTY * weights[:-1]
-        velocity[-1] += errors.sum()
+        errors = (sigmoid(bias + sum_runs(weights[features] * shares, offsets)) - labels[rows]) / BATCH_ROWS
+        velocity = MOMENTUM * velocity + PENALTY * weights
         np.add.at(velocity, features, np.repeat(errors.astype(np.float32), np.diff(offsets)) * shares)
         weights -= STEP_SIZE * (1 - step / SGD_STEPS) * velocity
-    return weights[:-1], float(weights[-1])
+    return weights
