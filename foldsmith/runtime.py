@@ -10,6 +10,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import TypeVar
 
@@ -25,11 +26,13 @@ Batches = Iterator[pa.RecordBatch]
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_scoped_scratch: ContextVar[list[Location] | None] = ContextVar("scoped_scratch", default=None)
+
 _shipping_lock = threading.Lock()
 _shipped_to: set[str] = set()
 
-_flag_lock = threading.Lock()
-_flag_users: dict[tuple[int, str], tuple[int, str | None]] = {}
+_setting_lock = threading.Lock()
+_setting_users: dict[tuple[int, str], tuple[int, str | None]] = {}
 
 
 def build_session(app_name: str = "foldsmith") -> SparkSession:
@@ -52,10 +55,17 @@ def shared_folder(spark: SparkSession) -> Location:
     if not context.getCheckpointDir():
         if not named and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="foldsmith-"))
+        context.setCheckpointDir(named or _own_folder(spark))
     return Location(spark, named or context.getCheckpointDir())
 
 
+def _own_folder(spark: SparkSession) -> str:
+    """For a session on one machine that names no shared folder. It goes away with the application."""
+    folder = tempfile.mkdtemp(prefix="foldsmith-")
+    Location(spark, folder).discard_on_exit()
+    return folder
+
+
 def new_folder(spark: SparkSession, purpose: str) -> Location:
     """A path in the shared folder that nothing has used before."""
     return shared_folder(spark) / f"foldsmith-{purpose}-{uuid.uuid4().hex}"
@@ -92,18 +102,41 @@ def map_groups(frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Tab
 
 
 def write_scratch(frame: DataFrame, partition_by: Sequence[str] = ()) -> Location:
-    """Write an intermediate table to a new folder, which goes away when the application ends."""
+    """Write an intermediate table to a new folder, which goes with its :func:`scratch_scope` or the application."""
     folder = new_folder(frame.sparkSession, "scratch")
     frame.write.parquet(folder.path, partitionBy=list(partition_by))
-    folder.discard_on_exit()
+    if (scope := _scoped_scratch.get()) is None:
+        folder.discard_on_exit()
+    else:
+        scope.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables that a block writes when it ends. No frame that reads them may outlive it."""
+    written: list[Location] = []
+    token = _scoped_scratch.set(written)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for folder in written:
+            folder.discard()
+
+
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once and cut its lineage in a way that survives lost executors."""
     return frame.sparkSession.read.schema(frame.schema).parquet(write_scratch(frame, partition_by).path)
 
 
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the intermediate tables that it took."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build())
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the length of a block."""
@@ -132,27 +165,27 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
         return [action() for action in actions]
     pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
 
 
 @contextmanager
-def flag_enabled(spark: SparkSession, flag: str) -> Iterator[None]:
-    """Turn a SQL setting on for a block. It is restored once no thread is inside such a block."""
-    with _flag_lock:
-        users, before = _flag_users.get((id(spark), flag), (0, spark.conf.get(flag, None)))
-        _flag_users[id(spark), flag] = (users + 1, before)
-        spark.conf.set(flag, "true")
+def setting_applied(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a SQL setting this value for a block. It is restored once no thread is inside such a block."""
+    with _setting_lock:
+        users, before = _setting_users.get((id(spark), key), (0, spark.conf.get(key, None)))
+        _setting_users[id(spark), key] = (users + 1, before)
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        with _flag_lock:
-            users, before = _flag_users.pop((id(spark), flag))
+        with _setting_lock:
+            users, before = _setting_users.pop((id(spark), key))
             if users > 1:
-                _flag_users[id(spark), flag] = (users - 1, before)
+                _setting_users[id(spark), key] = (users - 1, before)
             elif before is None:
-                spark.conf.unset(flag)
+                spark.conf.unset(key)
             else:
-                spark.conf.set(flag, before)
+                spark.conf.set(key, before)

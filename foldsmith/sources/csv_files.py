@@ -13,7 +13,7 @@ from foldsmith.errors import UnusableData
 from foldsmith.functions.csv_text import join_cells
 from foldsmith.functions.names import folder_label
 from foldsmith.operators.ordering import SLICE, Slices
-from foldsmith.runtime import flag_enabled, shuffle_partitions
+from foldsmith.runtime import setting_applied, shuffle_partitions
 
 UTF_8 = "UTF-8"
 CODE_PAGE_932 = "windows-31j"
@@ -32,7 +32,7 @@ def allow_encoding(spark: SparkSession, encoding: str) -> AbstractContextManager
     """Within this block Spark accepts ``encoding``; by default it knows only a few."""
     if encoding == UTF_8:
         return nullcontext()
-    return flag_enabled(spark, "spark.sql.legacy.javaCharsets")
+    return setting_applied(spark, "spark.sql.legacy.javaCharsets", "true")
 
 
 def read_csv(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:

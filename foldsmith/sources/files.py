@@ -67,6 +67,10 @@ class Location:
         finally:
             stream.close()
 
+    def discard(self) -> None:
+        """Remove a scratch folder that this application made."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def discard_on_exit(self) -> None:
         """Remove a scratch folder that this application made when the application ends."""
         self._file_system.deleteOnExit(self._hadoop_path)

@@ -13,7 +13,7 @@ from foldsmith.errors import UnusableData
 from foldsmith.functions.names import dataset_name, folder_label
 from foldsmith.operators.grouping import join_lookup
 from foldsmith.operators.scores import SCORE_FILE
-from foldsmith.runtime import flag_enabled, materialize, run_concurrently
+from foldsmith.runtime import materialize, run_concurrently, setting_applied
 from foldsmith.sources.csv_files import CODE_PAGE_932, CSV_OPTIONS, REPORT, UTF_8, allow_encoding
 from foldsmith.sources.datasets import read_frame
 from foldsmith.sources.outputs import OutputFolder
@@ -51,7 +51,7 @@ def write_legacy_scores(scores: DataFrame, out: OutputFolder) -> None:
     spark = scores.sparkSession
     out.begin("legacy_scores", {"encoding": CODE_PAGE_932})
     # Without this, a character outside the code page fails the job instead of changing the id.
-    lenient = flag_enabled(spark, "spark.sql.legacy.codingErrorAction")
+    lenient = setting_applied(spark, "spark.sql.legacy.codingErrorAction", "true")
     with allow_encoding(spark, CODE_PAGE_932), lenient:
         survives = f"decode(encode(sample_id, '{CODE_PAGE_932}'), '{CODE_PAGE_932}') <=> sample_id"
         named = scores.withColumn(REPORT, folder_label(*SCORE_FILE))
