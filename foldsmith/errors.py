@@ -25,6 +25,10 @@ class UnusableData(Refusal):
     status = "no_data"
 
 
+class NoConvergence(UnusableData):
+    """A solver did not reach its tolerance on this data."""
+
+
 class OutputExists(Refusal):
     """The output folder already holds this job, and continuing it was not asked for or is unsafe."""
 

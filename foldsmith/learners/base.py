@@ -72,7 +72,7 @@ class Learner(ABC):
 
     @abstractmethod
     def fit(self, training: TrainingSet, tasks: Sequence[Task]) -> list[Model]:
-        """Train one model per task, each on all of its rows."""
+        """Train one model per task."""
 
     @abstractmethod
     def score(self, rows: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -117,8 +117,12 @@ class Learner(ABC):
             raise BadParameters(f"{self.name} takes no negative value for {negative}")
         for name, reason in self.unhonoured(given).items():
             log.warning("%s does not honour %s=%s: %s", self.name, name, given[name], reason)
+        self.check({**self.defaults, **given})
         return {**self.defaults, **given}
 
+    def check(self, params: Params) -> None:
+        """Refuse settings with which no model can be trained."""
+
     def _parse(self, text: str) -> dict[str, float]:
         text = text.rstrip("\r\n")
         if text == USE_DEFAULTS:

@@ -4,26 +4,27 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import StructType
+from pyspark.sql import Row
 
 from foldsmith.functions.draws import row_draw
-from foldsmith.learners.base import Importance, Learner, Model, Params, Range, Task, carried_columns
-from foldsmith.learners.newton import Loss, Problem, as_matrix, log_loss, solve, squared_hinge
+from foldsmith.learners.base import Importance, Learner, Model, Params, Range, Task
+from foldsmith.learners.newton import Loss, Problem, log_loss, solve, squared_hinge
+from foldsmith.learners.scoring import ArrayLearner, Predictor, class_shares, standardised, target_classes
 from foldsmith.learners.training import TrainingSet
 from foldsmith.operators.scaling import Scaler
-from foldsmith.runtime import map_batches
 from foldsmith.sources.files import Location
 
 # A search may draw C = 0, at which the intercept would be undetermined.
 MIN_C = 1e-12
 
+# Eigenvalues of the landmarks' kernel matrix, as shares of its largest.
+WELL_CONDITIONED, ROUNDING_ERROR = 1e-5, 1e-13
+
 
 @dataclass(frozen=True)
 class Weights:
@@ -34,15 +35,22 @@ class Weights:
     calibration: np.ndarray | None = None
 
 
-class MarginLearner(Learner):
+class MarginLearner(ArrayLearner):
     """Scoring and storage for models whose ``fitted`` part is :class:`Weights`."""
 
-    def score(self, rows: DataFrame, models: Sequence[Model]) -> DataFrame:
-        carried = carried_columns(rows)
-        added = StructType.fromDDL("model_no int, probs array<double>, pred_class int")
-        schema = StructType([*(rows.schema[column] for column in carried), *added])
-        predictors = [(model.task.holdout, _predictor(model)) for model in models]
-        return map_batches(rows, partial(_score_partition, predictors, carried), schema)
+    def predictor(self, model: Model) -> Predictor:
+        basis = _basis(model.task.columns, model.scaler, model.fitted.landmarks, _ordered_product)
+        weights, calibration, classes = model.fitted.values, model.fitted.calibration, np.array(model.classes, np.int32)
+
+        def predict(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            margins = _ordered_product(weights, basis(features))
+            if calibration is None:
+                probs = class_shares(margins)
+                return probs, classes[probs.argmax(axis=0)]
+            sides = margins if len(classes) > 2 else np.vstack([-margins, margins])
+            return class_shares(_ordered_product(calibration, _with_ones(margins))), classes[sides.argmax(axis=0)]
+
+        return predict
 
     def save(self, fitted: Weights, folder: Location) -> None:
         parts = {name: part.tolist() for name, part in vars(fitted).items() if part is not None}
@@ -105,6 +113,7 @@ class Logistic(LinearLearner):
     space = (Range("C", "float", 0.1, 10.0), Range("random_state", "fixed", 1, 1))
 
     def for_search(self) -> Learner:
+        """Convergence is quadratic, so the step that follows the last pass leaves an error of about 1e-4."""
         return Logistic(tolerance=1e-2)
 
 
@@ -122,6 +131,39 @@ class LinearSvm(LinearLearner):
         return max(self.tolerance, params["tol"] * min(training.class_counts.values()) / training.n_rows)
 
 
+@dataclass(frozen=True, eq=False)
+class _Span:
+    """The terms that a kernel machine is solved in: the kernels around its landmarks, mixed by ``whitening``.
+
+    With few features those kernels are nearly dependent, and Newton's method would creep along for
+    hundreds of passes. They are then replaced by an orthonormal basis of the same functions.
+    """
+
+    landmarks: np.ndarray
+    whitening: np.ndarray | None
+
+    @classmethod
+    def of(cls, landmarks: np.ndarray) -> _Span:
+        spectrum, axes = np.linalg.eigh(_kernel(landmarks, landmarks))
+        if spectrum[0] > WELL_CONDITIONED * spectrum[-1]:
+            return cls(landmarks, None)
+        kept = spectrum > ROUNDING_ERROR * spectrum[-1]
+        whitening = np.pad((axes[:, kept] / np.sqrt(spectrum[kept])).T, (0, 1))
+        whitening[-1, -1] = 1
+        return cls(landmarks, whitening)
+
+    @property
+    def penalty(self) -> np.ndarray:
+        plain = self.whitening is None
+        return np.pad(_kernel(self.landmarks, self.landmarks) if plain else np.eye(len(self.whitening) - 1), (0, 1))
+
+    def terms(self, kernel_terms: Callable, features: np.ndarray) -> np.ndarray:
+        return kernel_terms(features) if self.whitening is None else self.whitening @ kernel_terms(features)
+
+    def weights(self, solved: np.ndarray) -> Weights:
+        return Weights(solved if self.whitening is None else solved @ self.whitening, self.landmarks)
+
+
 class KernelSvm(MarginLearner):
     """A support vector machine with the kernel exp(-squared distance / number of features).
 
@@ -142,21 +184,20 @@ class KernelSvm(MarginLearner):
         self.gives_probabilities = calibrate
 
     def for_search(self) -> Learner:
-        return KernelSvm(self.max_landmarks, tolerance=3e-2, calibrate=False)
+        return KernelSvm(self.max_landmarks, self.tolerance, calibrate=False)
 
     def fit(self, training: TrainingSet, tasks: Sequence[Task]) -> list[Model]:
         pool = cache(partial(self._landmark_pool, training))
-        problems, landmarks = [], []
+        problems, spans = [], []
         for task in tasks:
-            scaler = training.scaler(task.holdout)
-            points = self._landmarks(training, task, pool(int(task.params["random_state"])))
-            basis, penalty = _basis(task.columns, scaler, points), np.pad(_kernel(points, points), (0, 1))
+            span = _Span.of(self._landmarks(training, task, pool(int(task.params["random_state"]))))
+            basis = partial(span.terms, _basis(task.columns, training.scaler(task.holdout), span.landmarks))
             c = max(task.params["C"], MIN_C)
-            problems.append(Problem(basis, penalty, squared_hinge, c, task.holdout, self.tolerance))
-            landmarks.append(points)
+            problems.append(Problem(basis, span.penalty, squared_hinge, c, task.holdout, self.tolerance))
+            spans.append(span)
         models = [
-            Model(task, training.classes, training.scaler(task.holdout), Weights(values, points))
-            for task, values, points in zip(tasks, _one_against_rest(training, problems), landmarks)
+            Model(task, training.classes, training.scaler(task.holdout), span.weights(values))
+            for task, values, span in zip(tasks, _one_against_rest(training, problems), spans)
         ]
         return self._calibrated(training, models) if self.gives_probabilities else models
 
@@ -173,7 +214,7 @@ class KernelSvm(MarginLearner):
         return np.unique(_basis(task.columns, training.scaler(task.holdout))(features)[:-1], axis=1)
 
     def _calibrated(self, training: TrainingSet, models: Sequence[Model]) -> list[Model]:
-        penalty = np.diag([1.0] * len(_targets(training.classes)) + [0.0])
+        penalty = np.diag([1.0] * len(target_classes(training.classes)) + [0.0])
         problems = []
         for model in models:
             kernel_terms = _basis(model.task.columns, model.scaler, model.fitted.landmarks)
@@ -185,13 +226,9 @@ class KernelSvm(MarginLearner):
         ]
 
 
-def _targets(classes: Sequence[int]) -> Sequence[int]:
-    return classes if len(classes) > 2 else classes[1:]
-
-
 def _one_against_rest(training: TrainingSet, problems: Sequence[Problem]) -> list[np.ndarray]:
     """Solve each problem for every target class; returns a matrix with a row per target for each."""
-    targets = _targets(training.classes)
+    targets = target_classes(training.classes)
 
     def aimed(problem: Problem, target: int) -> Problem:
         """A lopsided problem needs a tighter tolerance, since its first step mostly moves the intercept."""
@@ -209,11 +246,10 @@ def _statistics(scaler: Scaler, columns: Sequence[int]) -> tuple[np.ndarray, np.
 
 def _basis(columns: Sequence[int], scaler: Scaler, landmarks: np.ndarray | None = None, product=np.matmul) -> Callable:
     """The function from features to a model's terms: standardised values or kernel values, and 1."""
-    means, scales = _statistics(scaler, columns)
 
     def terms(features: np.ndarray) -> np.ndarray:
-        standardised = (features[list(columns)] - means[:, None]) / scales[:, None]
-        return _with_ones(standardised if landmarks is None else _kernel(landmarks, standardised, product))
+        points = standardised(features, scaler, columns)
+        return _with_ones(points if landmarks is None else _kernel(landmarks, points, product))
 
     return terms
 
@@ -240,43 +276,3 @@ def _ordered_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     for factors, values in zip(left.T, right):
         result += factors[:, None] * values
     return result
-
-
-def _predictor(model: Model) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
-    """The function from features to class probabilities and the model's decision."""
-    basis = _basis(model.task.columns, model.scaler, model.fitted.landmarks, _ordered_product)
-    weights, calibration, classes = model.fitted.values, model.fitted.calibration, np.array(model.classes, np.int32)
-
-    def predict(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        margins = _ordered_product(weights, basis(features))
-        logits = margins if calibration is None else _ordered_product(calibration, _with_ones(margins))
-        log_probs = -np.logaddexp(0, -logits)
-        if len(classes) == 2:
-            positive = np.exp(log_probs)
-            probs, margins = np.vstack([1 - positive, positive]), np.vstack([-margins, margins])
-        else:
-            shares = np.exp(log_probs - log_probs.max(axis=0))
-            probs = shares / sum(shares)
-        return probs, classes[(probs if calibration is None else margins).argmax(axis=0)]
-
-    return predict
-
-
-def _score_partition(
-    predictors: Sequence[tuple], carried: Sequence[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        features = as_matrix(batch["features"])
-        folds = as_matrix(batch["folds"]) if "folds" in batch.schema.names else None
-        for model_no, (holdout, predict) in enumerate(predictors):
-            picked = np.arange(len(batch)) if holdout is None else np.flatnonzero(folds[holdout[0]] == holdout[1])
-            probs, decisions = predict(features.take(picked, axis=1))
-            offsets = np.arange(len(picked) + 1, dtype=np.int32) * len(probs)
-            yield pa.record_batch(
-                {
-                    **{column: batch[column].take(picked) for column in carried},
-                    "model_no": np.full(len(picked), model_no, np.int32),
-                    "probs": pa.ListArray.from_arrays(offsets, probs.T.ravel()),
-                    "pred_class": decisions,
-                }
-            )

@@ -10,7 +10,6 @@ Matrices have one row per feature and one column per data row.
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -22,12 +21,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from foldsmith.learners.training import Holdout, TrainingSet
+from foldsmith.errors import NoConvergence
+from foldsmith.learners.training import Holdout, TrainingSet, as_matrix
 from foldsmith.runtime import map_batches, run_concurrently
 
-log = logging.getLogger(__name__)
-
-MAX_PASSES = 60
+# A model that needs more passes is refused, never returned half fitted.
+MAX_PASSES = 300
 
 # From this many rows times models on, the arithmetic of a pass outweighs the cost of starting one.
 WARM_START_WORK = 10_000_000
@@ -75,11 +74,6 @@ class Problem:
     target: int = 1
 
 
-def as_matrix(lists: pa.ListArray) -> np.ndarray:
-    """A column of equally long lists, with one matrix row per list position."""
-    return np.ascontiguousarray(lists.flatten().to_numpy().reshape(len(lists), -1).T)
-
-
 def solve(training: TrainingSet, problems: Sequence[Problem]) -> list[np.ndarray]:
     """The weights that minimise each problem.
 
@@ -96,7 +90,7 @@ def solve(training: TrainingSet, problems: Sequence[Problem]) -> list[np.ndarray
     _descend(training, descents)
     unfinished = sum(not descent.done for descent in descents)
     if unfinished:
-        log.warning("%d of %d models did not converge in %d passes", unfinished, len(descents), MAX_PASSES)
+        raise NoConvergence(f"{unfinished} of {len(descents)} models did not converge in {MAX_PASSES} passes")
     return [descent.solution for descent in descents]
 
 
@@ -113,7 +107,7 @@ class _Trial(NamedTuple):
 class _Descent:
     """Newton's method for one problem. A step that raises the objective is shortened and tried again.
 
-    It ends when a step promises or brings less than ``tolerance`` squared times what the first promised.
+    It ends when a step promises, brings or can bring less than ``tolerance`` squared times the first's promise.
     """
 
     def __init__(self, problem: Problem):
@@ -121,6 +115,8 @@ class _Descent:
         self.weights = self.solution = np.zeros(len(problem.penalty))
         self.objective = math.inf
         self.first_promise = None
+        # The problem is convex, so the step under trial cannot gain more than this.
+        self.best_gain = math.inf
         self.overshot = False
         self.done = False
 
@@ -142,20 +138,29 @@ class _Descent:
         loss, gradient, hessian = np.split(problem.c * sums, [1, 1 + size])
         pull = problem.penalty @ self.weights
         objective = loss[0] + self.weights @ pull / 2
+        gradient, hessian = gradient + pull, hessian.reshape(size, size) + problem.penalty
         if not objective <= self.objective * (1 + 1e-12):
-            self.weights, self.overshot = self.solution + (self.weights - self.solution) / 4, True
+            self._shorten(gradient, hessian)
             return
 
-        step = _newton_step(gradient + pull, hessian.reshape(size, size) + problem.penalty)
-        promise, gain = max(-(gradient + pull) @ step / 2, 0.0), self.objective - objective
+        step = _newton_step(gradient, hessian)
+        promise, gain = max(-gradient @ step / 2, 0.0), self.objective - objective
         if self.first_promise is None:
             self.first_promise = promise
         self.solution, self.objective, self.weights = self.weights, objective, self.weights + step
+        self.best_gain = 2 * promise
         self.done = min(promise, gain) <= problem.tolerance**2 * self.first_promise
         # The last step is free accuracy, but no pass checks it. With separable classes it can be far off.
         if self.done and not self.overshot and promise < objective / 10:
             self.solution = self.weights
 
+    def _shorten(self, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        """Go back along a step that overshot, by a Newton step on that line and at least a tenth of the way."""
+        step = self.weights - self.solution
+        share = np.clip(np.nan_to_num(1 - (gradient @ step) / (step @ hessian @ step)), 0.01, 0.9)
+        self.weights, self.best_gain, self.overshot = self.solution + share * step, share * self.best_gain, True
+        self.done = self.best_gain <= self.problem.tolerance**2 * self.first_promise
+
 
 def _newton_step(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
     """Scaling to a unit diagonal and a trace of damping keep collinear terms solvable."""

@@ -6,11 +6,19 @@ import math
 import threading
 from contextlib import nullcontext
 from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from foldsmith.errors import BadParameters, UnusableData
+from foldsmith.functions.draws import row_draw
 from foldsmith.operators.scaling import Scaler, as_arrays, training_statistics
 from foldsmith.operators.splits import Splitter
-from foldsmith.runtime import cached, materialize
+from foldsmith.runtime import cached, local_frame, materialize
 from foldsmith.sources.datasets import Dataset
 
 Holdout = tuple[int, int]
@@ -23,6 +31,24 @@ BYTES_PER_TASK = 128 * 2**20
 MIN_ROWS_PER_TASK = 2000
 
 
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """A column of equally long lists, with one matrix row per list position."""
+    return np.ascontiguousarray(lists.flatten().to_numpy().reshape(len(lists), -1).T)
+
+
+class FitRows(NamedTuple):
+    """A bounded number of training rows, as matrices with a column for each."""
+
+    features: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray | None
+
+    def without(self, holdout: Holdout | None) -> tuple[np.ndarray, np.ndarray]:
+        """The features and labels outside this (repeat, fold)."""
+        kept = self.folds[holdout[0]] != holdout[1] if holdout else slice(None)
+        return self.features[:, kept], self.labels[kept]
+
+
 class TrainingSet:
     """Rows with their folds, stored in the shared folder and cached. Use it in a ``with`` block.
 
@@ -40,6 +66,7 @@ class TrainingSet:
         self.splitter = splitter
         self.feature_names = data.feature_names
         self._lock = threading.Lock()
+        self._fit_rows: dict[int, Broadcast] = {}
 
         usable = data.usable().select("row_id", "sample_id", "true_class", "features")
         # Dealing folds reads keys and classes several times; finding the usable rows reads every feature.
@@ -62,6 +89,8 @@ class TrainingSet:
 
     def __exit__(self, *_) -> None:
         self.rows.unpersist()
+        for shared in self._fit_rows.values():
+            shared.unpersist()
 
     @property
     def all_columns(self) -> tuple[int, ...]:
@@ -71,6 +100,29 @@ class TrainingSet:
         """About how many rows are left for training."""
         return self.n_rows * (1 - 1 / self.splitter.n_folds) if holdout else self.n_rows
 
+    def fit_rows(self, max_rows: int) -> Broadcast:
+        """:class:`FitRows` for tasks: all rows, or a seeded draw of ``max_rows`` in which each class has its share.
+
+        A class too rare for that keeps one row. The rows are drawn once, however many models use them.
+        """
+        with self._lock:
+            if max_rows not in self._fit_rows:
+                self._fit_rows[max_rows] = self.spark.sparkContext.broadcast(self._draw(max_rows))
+            return self._fit_rows[max_rows]
+
+    def _draw(self, max_rows: int) -> FitRows:
+        rows = self.rows.drop("sample_id")
+        if self.n_rows > max_rows:
+            shares = [(label, n, max(1, n * max_rows // self.n_rows)) for label, n in self.class_counts.items()]
+            quotas = F.broadcast(local_frame(self.spark, shares, "true_class int, n bigint, quota bigint"))
+            # The filter passes somewhat more than the quota, so the window sees a bounded number of rows.
+            drawn = rows.join(quotas, "true_class").withColumn("draw", row_draw("fit rows", 0))
+            place = F.row_number().over(Window.partitionBy("true_class").orderBy("draw", "row_id"))
+            rows = drawn.where("draw * n < 1.2 * quota + 200").withColumn("place", place).where("place <= quota")
+        (table,) = rows.toArrow().sort_by("row_id").combine_chunks().to_batches()
+        folds = as_matrix(table["folds"]) if self.splitter else None
+        return FitRows(as_matrix(table["features"]), table["true_class"].to_numpy(), folds)
+
     @cached_property
     def overall_scaler(self) -> Scaler:
         return Scaler.fit(self.rows)

@@ -1,65 +1,141 @@
-"""The random forest and boosted trees, as settings for Spark ML's own."""
+"""The random forest and boosted trees.
+
+A cross-validation or a generation of a search needs tens of thousands of trees, and growing each level
+of each by a pass over a large table is out of reach. Spark therefore draws the fit rows once, at most
+``max_fit_rows`` of them, and deals out the trees of all models as tasks of a single job. The result is
+a table of nodes, whose size does not grow beyond that bound. All rows are scored, however many.
+
+Every tree has a seed of its own, so no model depends on the cluster or on the other models.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from abc import abstractmethod
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
-from pyspark.ml import Estimator, classification, regression
-
-from foldsmith.learners.base import Importance, Model, Params, Range
-from foldsmith.learners.estimators import EstimatorLearner, Shape
-
-MAX_TREE_DEPTH = 30
-
-# A search may draw a subsample rate near 0, which would leave a tree without rows.
-MIN_SUBSAMPLE_ROWS = 50
-
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 
-def _without_tree_objects(estimator_class: type, model_class: type) -> type:
-    """PySpark wraps each tree of a new model in an object, at some 75 JVM calls a tree. None is needed here."""
+from foldsmith.errors import BadParameters
+from foldsmith.learners.base import Importance, Model, Params, Range, Task
+from foldsmith.learners.scoring import ArrayLearner, Predictor, class_shares, standardised, target_classes
+from foldsmith.learners.training import TrainingSet
+from foldsmith.learners.tree_growth import LEAF, Bins, Growth, Tree
+from foldsmith.runtime import map_batches, materialize
+from foldsmith.sources.files import Location
 
-    class Ensemble(model_class):
-        trees = None
+NODES = """tree_no int, node_no bigint, feature bigint, threshold double, left_no bigint, weight double, gain double,
+           value array<double>"""
 
-    class EnsembleEstimator(estimator_class):
-        def _create_model(self, java_model):
-            return Ensemble(java_model)
+# The most rows that a model is fitted on, and the most intervals that each feature is cut into.
+BOUNDS = {"max_fit_rows": 200_000, "max_bins": 256}
 
-    return EnsembleEstimator
+TREES_PER_PART = 5
+TASKS_PER_CORE = 3
 
+# Models are applied in batches of about this many nodes, or one by one if they are larger.
+NODES_PER_BATCH = 2_000_000
 
-_Forest = _without_tree_objects(classification.RandomForestClassifier, classification.RandomForestClassificationModel)
-_ShareForest = _without_tree_objects(regression.RandomForestRegressor, regression.RandomForestRegressionModel)
-_Boosting = _without_tree_objects(classification.GBTClassifier, classification.GBTClassificationModel)
 
+class TreeLearner(ArrayLearner):
+    """A model's ``fitted`` part is a list of trees. It is grown in parts that do not depend on each other."""
 
-class TreeLearner(EstimatorLearner):
     has_importances = True
 
+    @abstractmethod
+    def n_parts(self, model: Model) -> int:
+        """How many parts the model is grown in."""
+
+    @abstractmethod
+    def grow(self, model: Model, part: int, x: np.ndarray, bins: Bins, y: np.ndarray) -> Iterator[tuple[int, Tree]]:
+        """The numbered trees of one part."""
+
+    @abstractmethod
+    def probabilities(self, model: Model, x: np.ndarray) -> np.ndarray:
+        """A matrix with a row per class."""
+
+    def fit(self, training: TrainingSet, tasks: Sequence[Task]) -> list[Model]:
+        return _assembled(self._node_table(training, tasks), training, tasks)
+
+    def evaluate(
+        self, training: TrainingSet, tasks: Sequence[Task], rows: DataFrame
+    ) -> tuple[DataFrame, list[list[Importance]]]:
+        """The nodes stay in a table, and only one batch of models is in memory at a time."""
+        if len(tasks) == 1:
+            return super().evaluate(training, tasks, rows)
+        nodes = materialize(self._node_table(training, tasks))
+        sizes = [size for _, size in sorted(nodes.groupBy("model_no").count().collect())]
+        bounds = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // NODES_PER_BATCH)) + 1), len(tasks)]
+        parts, importances = [], []
+        for first, end in pairwise(bounds):
+            models = _assembled(nodes.where(f"model_no >= {first} AND model_no < {end}"), training, tasks)
+            scores = self.score(rows, models)
+            scores = scores.withColumn("model_no", scores["model_no"] + int(first))
+            parts.append(scores if end == len(tasks) else materialize(scores))
+            importances += map(self.importances, models)
+        return reduce(DataFrame.unionByName, parts), importances
+
+    def predictor(self, model: Model) -> Predictor:
+        def predict(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            probs = self.probabilities(model, standardised(features, model.scaler, model.task.columns))
+            return probs, np.array(model.classes, np.int32)[probs.argmax(axis=0)]
+
+        return predict
+
     def importances(self, model: Model) -> list[Importance]:
-        """Each feature's share of the impurity decrease."""
-        per_member = [member.featureImportances.toArray() for member in model.fitted]
-        shares = np.average(per_member, axis=0, weights=[member.getNumTrees for member in model.fitted])
+        """Each feature's share of the gain of all splits."""
+        gains = np.zeros(len(model.task.columns))
+        for tree in model.fitted:
+            np.add.at(gains, tree.feature[tree.feature != LEAF], tree.gain[tree.feature != LEAF])
+        shares = gains / (gains.sum() or 1)
         return [Importance(None, column, float(share)) for column, share in zip(model.task.columns, shares)]
 
-    def unhonoured(self, params: Params) -> dict[str, str]:
-        too_deep = params.get("max_depth", 0) > MAX_TREE_DEPTH
-        return super().unhonoured(params) | ({"max_depth": f"trees stop at depth {MAX_TREE_DEPTH}"} if too_deep else {})
+    def save(self, fitted: list[Tree], folder: Location) -> None:
+        nodes = pa.Table.from_batches(_as_rows(*numbered) for numbered in enumerate(fitted))
+        folder.spark.createDataFrame(nodes, NODES).write.parquet((folder / "nodes").path)
+
+    def load(self, folder: Location) -> list[Tree]:
+        return _as_trees(saved_nodes(folder).toArrow().sort_by([("tree_no", "ascending"), ("node_no", "ascending")]))
+
+    def check(self, params: Params) -> None:
+        if min(params["n_estimators"], params["max_fit_rows"], params["max_bins"] - 1) < 1:
+            raise BadParameters(f"{self.name} needs at least one tree, one fit row and two bins")
+
+    def _node_table(self, training: TrainingSet, tasks: Sequence[Task]) -> DataFrame:
+        models = [Model(task, training.classes, training.scaler(task.holdout), None) for task in tasks]
+        samples = [training.fit_rows(int(task.params["max_fit_rows"])) for task in tasks]
+        parts = [(number, part) for number, model in enumerate(models) for part in range(self.n_parts(model))]
+        n_tasks = min(len(parts), max(len(models), TASKS_PER_CORE * training.spark.sparkContext.defaultParallelism))
+        numbers = training.spark.range(len(parts), numPartitions=n_tasks)
+        return map_batches(numbers, partial(self._grow_parts, models, samples, parts), f"{NODES}, model_no int")
+
+    def _grow_parts(
+        self,
+        models: Sequence[Model],
+        samples: Sequence[Broadcast],
+        parts: Sequence[tuple[int, int]],
+        batches: Iterator[pa.RecordBatch],
+    ) -> Iterator[pa.RecordBatch]:
+        prepared_for = None
+        for number, part in (parts[part_no] for batch in batches for part_no in batch["id"].to_pylist()):
+            model = models[number]
+            if number != prepared_for:
+                features, y = samples[number].value.without(model.task.holdout)
+                x = standardised(features, model.scaler, model.task.columns)
+                bins, prepared_for = Bins.of(x, int(model.task.params["max_bins"])), number
+            rows = pa.concat_batches(_as_rows(*numbered) for numbered in self.grow(model, part, x, bins, y))
+            yield rows.append_column("model_no", pa.array(np.full(len(rows), number, np.int32)))
 
 
 class RandomForest(TreeLearner):
-    """Spark ML has no smallest node to split, so leaves must hold half of ``min_samples_split``.
-
-    No smaller node can then be split, and ``min_samples_leaf`` holds as well.
-
-    Spark ML's classifier also merges neighbouring leaves with the same majority, which blurs the
-    probabilities. Two classes are therefore fitted as a regression on 0 and 1: variance then chooses
-    the same splits as Gini impurity, and every leaf is kept.
+    """Gini trees on bootstrap draws, in which a row drawn twice counts twice. Scores are mean leaf shares.
 
-    Trees are independent. If the data alone cannot keep the cluster busy, a forest is grown as several
-    smaller ones side by side, each on all rows.
+    Each split tries the share ``max_features`` of the features, at least one, or else their square root.
     """
 
     name = "rf"
@@ -69,6 +145,7 @@ class RandomForest(TreeLearner):
         "min_samples_split": 50,
         "min_samples_leaf": 10,
         "random_state": 1,
+        **BOUNDS,
     }
     space = (
         Range("n_estimators", "int", 10, 300),
@@ -80,52 +157,51 @@ class RandomForest(TreeLearner):
         Range("random_state", "fixed", 1, 1),
     )
 
-    def estimators(self, params: Params, shape: Shape) -> list[Estimator]:
-        tried = params["max_features"] * shape.n_features if "max_features" in params else math.sqrt(shape.n_features)
-        n_trees = max(1, int(params["n_estimators"]))
-        n_parts = min(n_trees, shape.room)
-        forest = _ShareForest if shape.n_classes == 2 else _Forest
-        return [
-            forest(
-                numTrees=len(range(part, n_trees, n_parts)),
-                featureSubsetStrategy=str(min(shape.n_features, max(1, int(tried)))),
-                maxDepth=min(MAX_TREE_DEPTH, int(params["max_depth"])),
-                minInstancesPerNode=max(1, int(params["min_samples_leaf"]), math.ceil(params["min_samples_split"] / 2)),
-                seed=int(params["random_state"]) + (part << 32),
-                cacheNodeIds=True,
-                # The lineage is one step per level, which is cheaper to recompute than to store.
-                checkpointInterval=-1,
-            )
-            for part in range(n_parts)
-        ]
-
-    def combine(self, model: Model, member_probs: Sequence[str]) -> str:
-        """The mean over all trees."""
-        sizes = [member.getNumTrees for member in model.fitted]
-
-        def mean(position: int) -> str:
-            votes = " + ".join(f"{size} * {probs}[{position}]" for size, probs in zip(sizes, member_probs))
-            return f"({votes}) / {sum(sizes)}"
-
-        return f"array({', '.join(map(mean, range(len(model.classes))))})"
+    def n_parts(self, model: Model) -> int:
+        return math.ceil(int(model.task.params["n_estimators"]) / TREES_PER_PART)
+
+    def grow(self, model: Model, part: int, x: np.ndarray, bins: Bins, y: np.ndarray) -> Iterator[tuple[int, Tree]]:
+        params, indicators = model.task.params, [y == label for label in target_classes(model.classes)]
+        tried = params["max_features"] * len(x) if "max_features" in params else math.sqrt(len(x))
+        growth = Growth(
+            max_depth=int(params["max_depth"]),
+            n_tried=max(1, int(tried)),
+            min_split=params["min_samples_split"],
+            min_leaf=params["min_samples_leaf"],
+        )
+        per_draw = np.vstack([*indicators, np.ones(len(y))])
+        for tree_no in range(part * TREES_PER_PART, min((part + 1) * TREES_PER_PART, int(params["n_estimators"]))):
+            random = np.random.default_rng([int(params["random_state"]), tree_no])
+            draws = np.bincount(random.integers(len(y), size=len(y)))
+            rows = np.flatnonzero(draws)
+            yield tree_no, growth.grow(bins, rows, per_draw.take(rows, axis=1) * draws[rows], random)
+
+    def probabilities(self, model: Model, x: np.ndarray) -> np.ndarray:
+        shares = (sum(tree.predict(x) for tree in model.fitted) / len(model.fitted)).T
+        return shares if len(model.classes) > 2 else np.vstack([1 - shares, shares])
 
 
 class BoostedTrees(TreeLearner):
-    """Gradient boosting for log loss, under the parameter names of second-order boosting.
+    """Second-order gradient boosting for log loss, each class against the rest.
 
-    A row adds at most 1/4 to the loss's curvature. So ``min_child_weight`` becomes four times as many
-    rows, and ``gamma``, a total gain, becomes the gain per row that equals it at the root.
+    Scores start at ``base_score``. Each tree sees the share ``subsample`` of the rows, a split must gain
+    ``gamma`` and leave each child a curvature of ``min_child_weight``, and a ``max_delta_step`` other
+    than 0 limits a leaf's step before the learning rate is applied.
     """
 
     name = "xgb"
-    binary_only = True
     defaults = {
         "n_estimators": 100,
         "max_depth": 3,
         "learning_rate": 0.1,
         "gamma": 0.0,
         "min_child_weight": 1,
+        "max_delta_step": 0,
         "subsample": 1.0,
+        "base_score": 0.5,
+        "reg_lambda": 1.0,
+        "random_state": 1,
+        **BOUNDS,
     }
     space = (
         Range("gamma", "float", 0.0, 5.0),
@@ -137,21 +213,69 @@ class BoostedTrees(TreeLearner):
         Range("n_estimators", "int", 10, 300),
     )
 
-    # Parameters that Spark ML lacks, each with the value at which it has no effect.
-    WITHOUT_COUNTERPART = {"max_delta_step": 0, "base_score": 0.5}
-
-    def unhonoured(self, params: Params) -> dict[str, str]:
-        lacking = [name for name, neutral in self.WITHOUT_COUNTERPART.items() if params.get(name, neutral) != neutral]
-        return super().unhonoured(params) | dict.fromkeys(lacking, "Spark ML has no such setting")
-
-    def estimators(self, params: Params, shape: Shape) -> list[Estimator]:
-        boosting = _Boosting(
-            maxIter=max(1, int(params["n_estimators"])),
-            maxDepth=min(MAX_TREE_DEPTH, int(params["max_depth"])),
-            stepSize=params["learning_rate"],
-            minInfoGain=4 * params["gamma"] / shape.n_rows,
-            minInstancesPerNode=max(1, math.ceil(4 * params["min_child_weight"])),
-            subsamplingRate=min(1.0, max(params["subsample"], MIN_SUBSAMPLE_ROWS / shape.n_rows)),
-            seed=1,
+    def check(self, params: Params) -> None:
+        super().check(params)
+        if not (0 < params["subsample"] <= 1 and 0 < params["base_score"] < 1 and params["reg_lambda"] > 0):
+            raise BadParameters("xgb needs a subsample in (0, 1], a base_score in (0, 1) and a positive reg_lambda")
+
+    def n_parts(self, model: Model) -> int:
+        return len(target_classes(model.classes))
+
+    def grow(self, model: Model, part: int, x: np.ndarray, bins: Bins, y: np.ndarray) -> Iterator[tuple[int, Tree]]:
+        params, is_target = model.task.params, y == target_classes(model.classes)[part]
+        growth = Growth(
+            max_depth=int(params["max_depth"]),
+            n_tried=len(x),
+            min_leaf=params["min_child_weight"],
+            min_gain=params["gamma"],
+            ridge=params["reg_lambda"],
+            max_value=params["max_delta_step"] or np.inf,
         )
-        return [boosting]
+        random = np.random.default_rng([int(params["random_state"]), part])
+        margins = np.full(len(y), _log_odds(params["base_score"]))
+        for step in range(int(params["n_estimators"])):
+            rows = np.flatnonzero(random.random(len(y)) < params["subsample"])
+            probs = (1 + np.tanh(margins[rows] / 2)) / 2
+            tree = growth.grow(bins, rows, np.array([is_target[rows] - probs, probs * (1 - probs)]), random)
+            tree = tree._replace(value=params["learning_rate"] * tree.value)
+            margins += tree.predict(x)[:, 0]
+            yield step * self.n_parts(model) + part, tree
+
+    def probabilities(self, model: Model, x: np.ndarray) -> np.ndarray:
+        n_parts = self.n_parts(model)
+        steps = [sum(tree.predict(x)[:, 0] for tree in model.fitted[part::n_parts]) for part in range(n_parts)]
+        return class_shares(_log_odds(model.task.params["base_score"]) + np.array(steps))
+
+
+def saved_nodes(folder: Location) -> DataFrame:
+    """The node table of a saved tree model. Features are positions, and thresholds apply to scaled values."""
+    return folder.spark.read.schema(NODES).parquet((folder / "nodes").path)
+
+
+def _log_odds(probability: float) -> float:
+    return math.log(probability / (1 - probability))
+
+
+def _as_rows(tree_no: int, tree: Tree) -> pa.RecordBatch:
+    n_nodes, width = tree.value.shape
+    values = pa.ListArray.from_arrays(np.arange(n_nodes + 1, dtype=np.int32) * width, tree.value.ravel())
+    numbers = {"tree_no": np.full(n_nodes, tree_no, np.int32), "node_no": np.arange(n_nodes)}
+    return pa.record_batch(numbers | tree._replace(value=values)._asdict())
+
+
+def _as_trees(nodes: pa.Table) -> list[Tree]:
+    """The inverse of :func:`_as_rows`, for the ordered rows of several trees."""
+    values = nodes["value"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+    parts = [values if name == "value" else nodes[name].to_numpy() for name in Tree._fields]
+    roots = np.flatnonzero(nodes["node_no"].to_numpy() == 0)
+    return [Tree(*(part[start:end] for part in parts)) for start, end in pairwise([*roots, len(nodes)])]
+
+
+def _assembled(nodes: DataFrame, training: TrainingSet, tasks: Sequence[Task]) -> list[Model]:
+    """The models whose nodes these are, in the order of their tasks."""
+    table = nodes.toArrow().sort_by([(name, "ascending") for name in ("model_no", "tree_no", "node_no")])
+    numbers, starts = np.unique(table["model_no"].to_numpy(), return_index=True)
+    return [
+        Model(tasks[number], training.classes, training.scaler(tasks[number].holdout), _as_trees(table[start:end]))
+        for number, (start, end) in zip(numbers, pairwise([*starts, len(table)]))
+    ]
