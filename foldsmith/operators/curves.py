@@ -17,6 +17,7 @@ from foldsmith.operators.ordering import count_bounds_below, running
 SKETCH_ACCURACY = 10_000
 
 _CLASS_COUNTS = ("count_if(positive) AS positives", "count_if(NOT positive) AS negatives")
+_SO_FAR = {"tp": "positives", "fp": "negatives"}
 
 
 def one_against_rest(scores: DataFrame, keys: Sequence[str], classes: Sequence[int] | None = None) -> DataFrame:
@@ -35,7 +36,9 @@ def one_against_rest(scores: DataFrame, keys: Sequence[str], classes: Sequence[i
 
 def curve_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Both curves at every distinct score, from the highest down."""
-    return _cumulative_counts(scored, keys).selectExpr(
+    rows, points = _counts_by_score(scored, keys)
+    sums, totals = {"point_no": "1", **_SO_FAR}, {"all_positives": "positives", "all_negatives": "negatives"}
+    return running(points, keys, ["negated"], sums=sums, totals=totals, sample_from=rows).selectExpr(
         *keys,
         "point_no",
         "0 - negated AS score",
@@ -49,7 +52,8 @@ def curve_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def curve_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exact ``auc_roc`` and ``auc_pr``, null where a class they need is absent."""
-    return _areas(_cumulative_counts(scored, keys), keys)
+    rows, points = _counts_by_score(scored, keys)
+    return _areas(running(points, keys, ["negated"], sums=_SO_FAR, sample_from=rows, carry_from=rows), keys)
 
 
 def approximate_curve_areas(scored: DataFrame, keys: Sequence[str], n_cuts: int = 1000) -> DataFrame:
@@ -82,16 +86,11 @@ def score_quantiles(scored: DataFrame, keys: Sequence[str], percents: Sequence[i
     return summary.selectExpr("*", pairs).select(*keys, "pct", "n_rows", "score")
 
 
-def _cumulative_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    rows = scored.selectExpr(*keys, "positive", "0 - score AS negated")
-    return running(
-        aggregate(rows, [*keys, "negated"], *_CLASS_COUNTS),
-        keys,
-        ["negated"],
-        sums={"point_no": "1", "tp": "positives", "fp": "negatives"},
-        totals={"all_positives": "positives", "all_negatives": "negatives"},
-        sample_from=rows,
-    )
+def _counts_by_score(scored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``positives`` and ``negatives`` by ``negated`` score: of each row, and of each distinct score."""
+    counted = ("int(positive IS TRUE) AS positives", "int(positive IS FALSE) AS negatives")
+    rows = scored.selectExpr(*keys, "0 - score AS negated", *counted)
+    return rows, aggregate(rows, [*keys, "negated"], "sum(positives) AS positives", "sum(negatives) AS negatives")
 
 
 def _areas(points: DataFrame, keys: Sequence[str]) -> DataFrame:

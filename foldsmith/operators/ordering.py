@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,9 @@ MIN_ROWS_PER_SLICE = 2000
 # Sampled points per cut; more make the slices more even.
 OVERSAMPLING = 8
 
+# The n-th row of an input partition is drawn with a chance of this over n, and stands for the inverse.
+DRAWS_PER_PARTITION = 512
+
 
 def count_bounds_below(frame: DataFrame, value: str, bounds: str, max_bounds: int, name: str) -> DataFrame:
     """Add ``name``: how many entries of the sorted array ``bounds`` are at or below ``value``.
@@ -60,17 +64,27 @@ class Slices:
 
     @classmethod
     def sample(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-        uncut, n_rows = cls(keys, order), frame.count()
-        wanted = min(SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession), n_rows // MIN_ROWS_PER_SLICE)
-        if wanted < 2:
-            return uncut
-        size = OVERSAMPLING * wanted
-        drawn = frame.sample(min(1.0, size / n_rows), seed=0).selectExpr(uncut._point)
-        # The limit is far above the sample's size; it only lets Spark sort without a shuffle.
-        in_order = drawn.orderBy("_point").limit(2 * size + 100)
-        points = [Cut(*row) for row in in_order.selectExpr("to_json(_point)", "_point._group").collect()]
-        hits = Counter(point.group for point in points)
-        return cls(keys, order, [cut for cut in points[OVERSAMPLING::OVERSAMPLING] if hits[cut.group] >= OVERSAMPLING])
+        """Find the cuts in one pass, which needs no row count beforehand and brings back a bounded sample.
+
+        Drawn rows are dealt into lots, and each lot yields its total weight and one point chosen by weight.
+        """
+        uncut, most = cls(keys, order), SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+        place = f"monotonically_increasing_id() % {2**33} + 1"
+        weighted = frame.selectExpr(uncut._point, f"greatest(1D, ({place}) / {DRAWS_PER_PARTITION}) AS weight")
+        drawn = weighted.where("rand(1) * weight < 1").selectExpr(
+            "*", f"int(rand({2**32}) * {OVERSAMPLING * most}) AS lot", f"ln(1 - rand({2**33})) / weight AS draw"
+        )
+        lots = aggregate(drawn, ["lot"], "max_by(_point, draw) AS _point", "sum(weight) AS weight")
+        # The limit drops nothing; it only lets Spark sort without a shuffle.
+        in_order = lots.orderBy("_point").limit(OVERSAMPLING * most)
+        points = in_order.selectExpr("to_json(_point) AS point", "_point._group AS group", "weight").collect()
+        sizes: Counter[int] = Counter()
+        for point in points:
+            sizes[point.group] += point.weight
+        share = max(MIN_ROWS_PER_SLICE, sizes.total() / most)
+        passed = [rows // share for rows in accumulate((point.weight for point in points), initial=0)]
+        starts = (point for point, before, after in zip(points[1:], passed, passed[1:]) if before < after)
+        return cls(keys, order, [Cut(start.point, start.group) for start in starts if sizes[start.group] > share])
 
     def number(self, frame: DataFrame) -> DataFrame:
         """Add the slice number, from 0 to the number of cuts. It never falls along a group's order."""
@@ -102,13 +116,15 @@ def running(
     maxima: Mapping[str, str] | None = None,
     totals: Mapping[str, str] | None = None,
     sample_from: DataFrame | None = None,
+    carry_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add aggregates over each group, whose rows must differ in the ascending ``order`` columns.
 
     The three mappings go from a new column's name to a SQL expression. ``sums`` and ``maxima``
     cover the rows up to and including the current one; ``totals`` sum over the whole group.
     Summed values must not be null. ``sample_from`` is a cheaper frame to sample, with about the same
-    spread of keys and order values.
+    spread of keys and order values. ``carry_from`` is a cheaper frame with exactly the same aggregates
+    for each key and order value, such as the rows that ``frame`` sums up.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     slices = Slices.sample(frame if sample_from is None else sample_from, keys, order)
@@ -128,7 +144,7 @@ def running(
     across_slices = {name: f"max({name})" if name in maxima else f"sum({name})" for name in per_slice}
     previous_slice = f"ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     # Only groups that were cut need a carry, so there are at most two rows for each cut.
-    large = slices.number(slices.cut_groups(frame))
+    large = slices.number(slices.cut_groups(frame if carry_from is None else carry_from))
     carries = (
         aggregate(large, [*keys, SLICE], *(f"{call} AS {name}" for name, call in per_slice.items()))
         .selectExpr(f"struct({slice_keys}) AS _part", *windowed(across_slices, ", ".join(keys), previous_slice))

@@ -33,6 +33,18 @@ def test_no_slice_holds_much_of_a_hot_group(skewed):
     assert {row.key for row in slices.cut_groups(skewed).select("key").distinct().collect()} == {"hot", None}
 
 
+def test_the_cuts_are_found_in_one_pass(spark, skewed):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert Slices.sample(skewed.mapInArrow(count, skewed.schema), ["key"], ["place"]).cuts
+    assert rows_read.value == 120_000
+
+
 def test_running_aggregates_of_no_rows(skewed):
     assert running(skewed.where("id < 0"), ["key"], ["place"], sums={"rank": "1"}).collect() == []
 

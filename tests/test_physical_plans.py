@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from foldsmith.operators import ordering
 from foldsmith.queries import fold_reports, holdout_reports, preparation, search_history
 
 
@@ -53,3 +54,11 @@ def test_families_are_cut_to_their_best_before_the_shuffle(plan_of):
 
 def test_comparing_runs_reads_the_scores_once(plan_of):
     assert operators(plan_of(fold_reports.search_gain)).count("Scan") == 1
+
+
+def test_exact_curve_areas_aggregate_by_score_once(plan_of, monkeypatch):
+    """The totals that are carried between slices come straight from the rows, already summed by slice."""
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 10)
+    plan = plan_of(holdout_reports.holdout_curve_areas)
+    assert (operators(plan).count("Scan"), operators(plan).count("Exchange")) == (2, 5)
+    assert len(re.findall(r"hashpartitioning\([^)]*negated", plan)) == 1
