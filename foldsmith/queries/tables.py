@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.runtime import new_folder
 from foldsmith.sources.datasets import Dataset, matching_columns
+from foldsmith.sources.logs import LOG_SCHEMA
 from foldsmith.sources.outputs import OutputFolder
 
 Out = OutputFolder | str | None
@@ -16,8 +17,9 @@ FEATURE_PREFIX = "f_"
 TWO_CLASSES = (0, 1)
 FIVE_CLASSES = (0, 1, 2, 3, 4)
 
-# A stream works through a large backlog in batches of this size, so a stop loses little work.
-BYTES_PER_BATCH = 2**40
+# A stream works through a backlog in batches of the size in this session setting, so that a batch
+# fits the cluster's memory and a stop loses little work.
+BATCH_SIZE_SETTING, DEFAULT_BATCH_SIZE = "spark.foldsmith.stream.maxBytesPerBatch", 16 * 2**30
 
 # Tables with features are not listed, since their columns are whatever the files hold.
 SCHEMAS = {
@@ -29,7 +31,7 @@ SCHEMAS = {
     "fold_importances": "dataset string, learner string, repeat_no int, fold int, feature string, importance double",
     "holdout_scores": """folder string, file_name string, sample_id string, true_class int, prob_1 double,
                          written_at timestamp""",
-    "search_log": "search_id bigint, line_no bigint, line_text string, logged_at timestamp",
+    "search_log": LOG_SCHEMA,
     "genomes": """genome_id bigint, population_id bigint, learner string, family_no int, is_child boolean,
                   bits array<int>, reals array<double>, fitness double""",
     "param_space": "param_id bigint, learner string, param_name string, kind string, low double, high double",
@@ -43,7 +45,8 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """The table as a stream. Naming it by a pattern lets it be a single file as well as a folder."""
-    reader = spark.readStream.schema(schema or SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    batch_size = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_SIZE))
+    reader = spark.readStream.schema(schema or SCHEMAS[name]).option("maxBytesPerTrigger", batch_size)
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
@@ -54,38 +57,51 @@ def output(spark: SparkSession, out: Out, resume: bool = False) -> OutputFolder:
     return OutputFolder(spark, out or new_folder(spark, "reports").path, resume)
 
 
-def as_dataset(rows: DataFrame, name: str, classes: Sequence[int] | None = None, extras: Sequence[str] = ()) -> Dataset:
-    """A table with features as a data set; without ``classes`` it counts as unlabelled."""
-    target = "true_class" if classes else None
-    features = matching_columns(rows, starts=FEATURE_PREFIX)
+def as_dataset(
+    rows: DataFrame, name: str, classes: Sequence[int] | None = None, extras: Sequence[str] = (), data_dir: str = ""
+) -> Dataset:
+    """A table with features, read from ``data_dir``, as a data set; without ``classes`` it counts as unlabelled."""
     return Dataset.from_frame(
-        rows, name, "sample_id", target, key_col="row_id", features=features, classes=classes, extras=extras
+        rows,
+        name,
+        "sample_id",
+        "true_class" if classes else None,
+        key_col="row_id",
+        features=matching_columns(rows, starts=FEATURE_PREFIX),
+        classes=classes,
+        extras=extras,
+        origin=str(data_dir).rstrip("/"),
     )
 
 
+def dataset(spark: SparkSession, data_dir: str, name: str, classes: Sequence[int] | None = None) -> Dataset:
+    """A whole table as a data set."""
+    return as_dataset(read(spark, data_dir, name), name, classes, data_dir=data_dir)
+
+
 def binary_train(spark: SparkSession, data_dir: str) -> Dataset:
-    return as_dataset(read(spark, data_dir, "binary_train"), "binary_train", TWO_CLASSES)
+    return dataset(spark, data_dir, "binary_train", TWO_CLASSES)
 
 
 def binary_pair(spark: SparkSession, data_dir: str) -> tuple[Dataset, Dataset]:
     """The two-class training and test data."""
-    return binary_train(spark, data_dir), as_dataset(read(spark, data_dir, "binary_test"), "binary_test", TWO_CLASSES)
+    return binary_train(spark, data_dir), dataset(spark, data_dir, "binary_test", TWO_CLASSES)
 
 
 def multiclass_rows(spark: SparkSession, data_dir: str) -> Dataset:
-    return as_dataset(read(spark, data_dir, "multi_rows"), "multi_rows", FIVE_CLASSES)
+    return dataset(spark, data_dir, "multi_rows", FIVE_CLASSES)
 
 
 def multiclass_pair(spark: SparkSession, data_dir: str) -> tuple[Dataset, Dataset]:
     """The five-class training and test data."""
     rows = read(spark, data_dir, "multi_rows")
     return (
-        as_dataset(rows.where("file_role = 'train'"), "multi_train", FIVE_CLASSES),
-        as_dataset(rows.where("file_role = 'test'"), "multi_test", FIVE_CLASSES),
+        as_dataset(rows.where("file_role = 'train'"), "multi_train", FIVE_CLASSES, data_dir=data_dir),
+        as_dataset(rows.where("file_role = 'test'"), "multi_test", FIVE_CLASSES, data_dir=data_dir),
     )
 
 
 def unlabelled_rows(spark: SparkSession, data_dir: str) -> Dataset:
     """The rows sent in for scoring, each once however often it was delivered."""
     rows = read(spark, data_dir, "unlabelled_rows").drop("sent_at").distinct()
-    return as_dataset(rows, "unlabelled_rows", extras=["file_name"])
+    return as_dataset(rows, "unlabelled_rows", extras=["file_name"], data_dir=data_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,6 @@ from foldsmith.functions.numbers import DECIMAL
 from foldsmith.operators.grouping import aggregate, join_lookup
 from foldsmith.runtime import materialize
 from foldsmith.sources.csv_files import MALFORMED_LINE, UTF_8, allow_encoding, read_csv
-from foldsmith.sources.files import Location
 
 TABLE_PREFIX = "table:"
 
@@ -24,6 +24,9 @@ TABLE_PREFIX = "table:"
 NO_ID = "0"
 ID_IS_FIRST_COLUMN = "1"
 
+# Data sets that are cut down from one another share their cells, which are read for this only once.
+_fingerprints: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -58,12 +61,14 @@ class Dataset:
         features: Sequence[str] | None = None,
         classes: Iterable[int] | None = None,
         extras: Sequence[str] = (),
+        origin: str = "",
     ) -> Dataset:
         """Describe a DataFrame as a data set.
 
         ``key_col`` is a unique integer that gives the row order; without one, rows are numbered as
         they lie in their files. ``features`` defaults to all columns without another role, and
-        ``classes`` to all whole-valued labels. ``extras`` are carried along to the scores.
+        ``classes`` to all whole-valued labels. ``extras`` are carried along to the scores. ``origin``
+        says where the rows come from; a job is not resumed with rows from elsewhere.
         """
         if id_col not in frame.columns:
             id_col = {NO_ID: None, ID_IS_FIRST_COLUMN: frame.columns[0]}.get(id_col, id_col)
@@ -88,7 +93,7 @@ class Dataset:
         else:
             cells = _numbered(frame, columns)
         labels = None if classes is None else tuple(sorted(classes))
-        return cls(name, cells, slots, tuple(features), id_col, target_col, labels, tuple(extras))
+        return cls(name, cells, slots, tuple(features), id_col, target_col, labels, tuple(extras), origin)
 
     @property
     def spark(self) -> SparkSession:
@@ -101,7 +106,23 @@ class Dataset:
 
     def describe(self) -> dict:
         """What a job records of its input, to notice if it is resumed with other data."""
-        return {"name": self.name, "origin": self.origin, "features": self.feature_names, "target": self.target_col}
+        return {
+            "name": self.name,
+            "origin": self.origin,
+            "fingerprint": self.fingerprint(),
+            "features": self.feature_names,
+            "target": self.target_col,
+            "classes": self.classes,
+        }
+
+    def fingerprint(self) -> str:
+        """The number of rows and a hash of all cells. It changes with any cell, but not with how files are cut."""
+        if self.cells not in _fingerprints:
+            # A hash skips nulls, so the numbers between the cells tell which one is missing.
+            cells = ", ".join(f"{number}, {_quoted(name)}" for number, name in enumerate(self.cells.columns))
+            (summary,) = self.cells.selectExpr("count(*)", f"sum(xxhash64({cells})::decimal(28, 0))").collect()
+            _fingerprints[self.cells] = "{} rows, hash {}".format(*summary)
+        return _fingerprints[self.cells]
 
     def narrowed(self, features: Iterable[str], suffix: str = "") -> Dataset:
         """The same rows with only these features selected, in this order, under a longer name."""
@@ -205,15 +226,14 @@ def read_dataset(
     name = dataset_name(source.removeprefix(TABLE_PREFIX))
     with allow_encoding(spark, encoding):
         frame = read_frame(spark, source, encoding)
-        data = Dataset.from_frame(frame, name, id_col, target_col, **layout)
+        data = Dataset.from_frame(frame, name, id_col, target_col, origin=source.rstrip("/"), **layout)
         if MALFORMED_LINE in frame.columns and layout.get("key_col"):
             data = replace(data, cells=materialize(data.cells))
     if layout.get("key_col"):
         keys = aggregate(data.cells, ["row_id"], "count(*) AS n")
         if not keys.where("n > 1 OR row_id IS NULL").isEmpty():
             raise UnusableData(f"{layout['key_col']} is not a unique integer in every row of {name}")
-    is_path = not source.startswith(TABLE_PREFIX) and Location(spark, source).exists()
-    return replace(data, origin=f"{source} ({Location(spark, source).size()} bytes)" if is_path else source)
+    return data
 
 
 def matching_columns(frame: DataFrame, starts: str = "", ends: str = "", contains: str = "") -> list[str]:

@@ -3,20 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldsmith.operators.ordering import running
 from foldsmith.runtime import materialize
+from foldsmith.sources.files import Location
+
+LOG_TABLE = "search_log.parquet"
+LOG_SCHEMA = "search_id bigint, line_no bigint, line_text string, logged_at timestamp"
 
 
 def read_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per line, numbered from 1, with the file's path as ``search_id``."""
+    """The lines of text logs, or of the log folders that searches write, with the path as ``search_id``."""
+    folders = [path for path in paths if (Location(spark, path) / LOG_TABLE).exists()]
+    logs = [
+        spark.read.schema(LOG_SCHEMA).parquet(f"{path}/{LOG_TABLE}").withColumn("search_id", F.lit(path))
+        for path in folders
+    ]
+    if files := [path for path in paths if path not in folders]:
+        logs.append(_read_text_logs(spark, files))
+    return reduce(DataFrame.union, (log.select("search_id", "line_no", "line_text") for log in logs))
+
+
+def _read_text_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One row per line, numbered from 1."""
     lines = spark.read.text(list(paths)).selectExpr(
         "_metadata.file_path AS search_id",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",
         "value AS line_text",
     )
-    numbered = running(materialize(lines), ["search_id"], ["split_start", "place"], sums={"line_no": "1"})
-    return numbered.select("search_id", "line_no", "line_text")
+    return running(materialize(lines), ["search_id"], ["split_start", "place"], sums={"line_no": "1"})

@@ -51,7 +51,7 @@ class OutputFolder:
         if not self.resume:
             raise OutputExists(f"{self.path} already holds {job}; resume it or choose another folder")
         if record.read_text() != text:
-            raise OutputExists(f"{job} was started with other settings, see {record}")
+            raise OutputExists(f"{job} was started with other settings or data, see {record}")
         log.warning("%s already holds %s; continuing after its last finished step", self.path, job)
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

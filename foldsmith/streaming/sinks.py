@@ -3,8 +3,8 @@
 Spark replays the batch that was running when a stream stopped, with the same number and rows.
 Batches are stored under their number, so a replay finds its work done or does all of it.
 
-The jobs keep their state without a watermark, since rows count however late they come. For large
-state, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+The jobs keep their state without a watermark, since rows count however late they come. It is
+therefore held in RocksDB, on disk and off the heap, unless the session names another provider.
 """
 
 from __future__ import annotations
@@ -16,10 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from foldsmith.runtime import cached
+from foldsmith.runtime import cached, setting_applied
 from foldsmith.sources.outputs import OutputFolder
 from foldsmith.sources.stored import UpsertTable
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -40,7 +43,9 @@ def start(
     """Hand new and changed rows to ``store`` every ``interval``, or once for all that is there now."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", (out / "checkpoint").path)
-    return writer.trigger(**trigger).foreachBatch(store).start()
+    # A stream copies the session's settings when it starts.
+    with setting_applied(out.spark, STATE_PROVIDER, out.spark.conf.get(STATE_PROVIDER, ROCKSDB)):
+        return writer.trigger(**trigger).foreachBatch(store).start()
 
 
 @contextmanager

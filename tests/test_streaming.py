@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldsmith.queries import streams
+from foldsmith.streaming.sinks import ROCKSDB
 from tests.brute_force import holdout_probs, usable
 from tests.support import assert_matches_sql, to_pandas
 
@@ -51,8 +52,9 @@ def run_in_pieces(spark, made_dir, tmp_path, monkeypatch):
         (streams.stream_ingest_files, "csv_files", "daily_file_counts"),
     ],
 )
-def test_no_row_is_lost_or_counted_twice(run_in_pieces, made_dir, job, table, sql_name):
+def test_no_row_is_lost_or_counted_twice(run_in_pieces, made_dir, tmp_path, job, table, sql_name):
     assert_matches_sql(run_in_pieces(job, table), sql_name, made_dir)
+    assert ROCKSDB in (tmp_path / "out/checkpoint/offsets/0").read_text()
 
 
 def test_each_arriving_row_is_scored_or_quarantined_once(run_in_pieces, made_dir, tmp_path):
