@@ -24,7 +24,7 @@ from foldsmith.learners import LEARNERS, get_learner
 from foldsmith.learners.base import Range
 from foldsmith.learners.store import SavedModel
 from foldsmith.learners.training import SCALINGS
-from foldsmith.operators import curves, search_logs, thresholds
+from foldsmith.operators import curves, thresholds
 from foldsmith.operators.importance import KEEP_THRESHOLD, STRICT_KEEP_THRESHOLD
 from foldsmith.operators.parameters import USE_DEFAULTS
 from foldsmith.operators.scores import labelled_scores, valid_scores
@@ -80,7 +80,7 @@ _OPTIONS = {
     "file-column": dict(help="column that tells apart several files held in one table"),
     "own-scaling": dict(action="store_true", help="standardise each file by itself, not by the training data"),
     "scores": dict(required=True, help="comma list of score files"),
-    "logs": dict(required=True, help="comma list of text logs of searches"),
+    "logs": dict(required=True, help="comma list of text logs, or of the log folders that searches write"),
     "name": dict(required=True, choices=sorted(queries.jobs()), metavar="NAME", help="one of %(choices)s"),
     "tables": dict(required=True, help="folder that holds the standard tables"),
     "to": dict(required=True, help="new folder for the CSV file"),
@@ -92,6 +92,7 @@ _OPTIONS = {
 _COLUMNS = "id target key classes"
 _FOLDS = "folds repeats splitter ratio seed"
 _SEARCH = "population generations restarts metric ranges"
+_PRUNING = "prune-first threshold"
 _COMMANDS: dict[str, tuple[Callable[[Args, OutputFolder], object], list[str]]] = {}
 
 
@@ -162,14 +163,14 @@ def _prefilter(args: Args, out: OutputFolder) -> None:
     train, test = _labelled(args, out, args.train), _test_data(args, out, args.test)
     datasets = [train, test.aligned_with(train)] if test else [train]
     ranking = selection.rank_features(train, args.learner, out, _params(out, args.params), _splitter(args), args.signed)
-    default = STRICT_KEEP_THRESHOLD if args.unlabelled else KEEP_THRESHOLD
-    selection.prune(ranking, datasets, out, default if args.threshold is None else args.threshold)
+    threshold = selection.default_threshold(test) if args.threshold is None else args.threshold
+    selection.prune(ranking, datasets, out, threshold)
 
 
 @_command("search", f"data {_COLUMNS} learner {_SEARCH} scaling seed stop-after")
 def _search(args: Args, out: OutputFolder) -> None:
     """Search features and parameters, and write the trace and the best result."""
-    run_search(_labelled(args, out, args.data), args.learner, out, _settings(args, args.scaling), args.stop_after)
+    run_search(_labelled(args, out, args.data), args.learner, out, _settings(args), args.stop_after)
 
 
 @_command("search-status", "trace")
@@ -182,15 +183,17 @@ def _search_status(args: Args, out: OutputFolder) -> None:
         print(best.generation, best.fitness, ",".join(best.features or []), format_params(best.params or {}), sep="\t")
 
 
-@_command("search-evaluate", f"train test unlabelled {_COLUMNS} learner {_SEARCH} prune-first scaling {_FOLDS}")
+@_command("search-evaluate", f"train test unlabelled {_COLUMNS} learner {_SEARCH} {_PRUNING} scaling {_FOLDS}")
 def _search_evaluate(args: Args, out: OutputFolder) -> None:
     """Search, cut the data down, and evaluate the winner on --test or else by cross-validation."""
-    train, settings = _labelled(args, out, args.train), _settings(args, "train")
-    test = _test_data(args, out, _required_test(args) if args.prune_first else args.test)
+    if args.threshold is not None and not args.prune_first:
+        raise BadParameters("--threshold needs --prune-first")
+    datasets = _labelled(args, out, args.train), _test_data(args, out, args.test)
+    job = (*datasets, args.learner, out, _settings(args), _splitter(args), args.scaling)
     if args.prune_first:
-        selection.prune_search_evaluate(train, test, args.learner, out, settings)
+        selection.prune_search_evaluate(*job, args.threshold)
     else:
-        selection.search_and_evaluate(train, test, args.learner, out, settings, _splitter(args), args.scaling)
+        selection.search_and_evaluate(*job)
 
 
 @_command("extract", f"train test unlabelled {_COLUMNS} cols")
@@ -251,11 +254,11 @@ def _rescore(args: Args, out: OutputFolder) -> None:
 
 @_command("logs", "logs")
 def _logs(args: Args, out: OutputFolder) -> None:
-    """Extract best results, progress and trace from text logs; may be repeated as the logs grow."""
+    """Extract best results, progress, feature agreement and trace from logs; may be repeated as the logs grow."""
     lines = read_logs(out.spark, args.logs.split(","))
     extract = search_reports.next_extract(out)
     search_reports.write_best_results(lines, extract)
-    extract.csv("progress.csv", partial(search_logs.progress, lines))
+    search_reports.write_progress(lines, extract)
     search_reports.load_trace(lines, out)
 
 
@@ -316,9 +319,9 @@ def _splitter(args: Args) -> Splitter:
     return kind(args.folds, args.repeats, args.seed)
 
 
-def _settings(args: Args, scaling: str) -> SearchSettings:
+def _settings(args: Args) -> SearchSettings:
     size = args.population, args.generations, args.restarts
-    return SearchSettings(*size, metric=args.metric, space=_ranges(args), scaling=scaling, seed=args.seed)
+    return SearchSettings(*size, metric=args.metric, space=_ranges(args), scaling=args.scaling, seed=args.seed)
 
 
 def _ranges(args: Args) -> list[Range]:

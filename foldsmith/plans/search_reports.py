@@ -1,12 +1,15 @@
-"""Keeping what other searches found: results and traces from their logs, fitness from their genomes."""
+"""Keeping what searches found: results and traces from their logs, fitness from their genomes."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from foldsmith.functions.names import folder_label
 from foldsmith.operators import genomes, search_logs
-from foldsmith.runtime import materialize, shuffle_partitions
+from foldsmith.runtime import materialize, run_concurrently, shuffle_partitions
 from foldsmith.search.genetic import BEST_FILES
 from foldsmith.sources.csv_files import REPORT
 from foldsmith.sources.outputs import OutputFolder
@@ -32,6 +35,18 @@ def write_best_results(log: DataFrame, out: OutputFolder) -> DataFrame:
     return best
 
 
+def write_progress(log: DataFrame, out: OutputFolder) -> list[DataFrame]:
+    """Write and return each search's fitness by trial, and how many of its restarts chose each feature."""
+
+    def write(name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        table = out.table(name, partial(report, log))
+        out.csv(f"{name}.csv", lambda: table)
+        return table
+
+    reports = {"progress": search_logs.progress, "feature_agreement": search_logs.feature_agreement}
+    return run_concurrently(out.spark, (partial(write, *report) for report in reports.items()))
+
+
 def load_trace(log: DataFrame, out: OutputFolder) -> DataFrame:
     """Bring the trace table up to date with the logs, storing only rows that are new or changed."""
     trace = search_logs.generation_trace(log)

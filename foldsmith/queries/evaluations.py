@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.learners import get_learner
 from foldsmith.learners.base import Task
-from foldsmith.learners.store import SavedModel
+from foldsmith.learners.store import SavedModel, tree_rules
 from foldsmith.learners.training import TrainingSet
 from foldsmith.operators.grouping import aggregate
 from foldsmith.operators.importance import INTERCEPT, KEEP_THRESHOLD, STRICT_KEEP_THRESHOLD
-from foldsmith.operators.splits import Divider, StratifiedFolds
+from foldsmith.operators.splits import FIVE_BY_TWO, Divider
 from foldsmith.plans.batch import evaluate_manifest
 from foldsmith.plans.evaluation import compare_learners, cross_validate, evaluate_holdout, importance_table
 from foldsmith.plans.prediction import predict, train_model
@@ -21,8 +21,6 @@ from foldsmith.queries import tables
 from foldsmith.queries.tables import Out
 from foldsmith.runtime import local_frame, run_concurrently
 
-FIVE_BY_TWO = StratifiedFolds(n_folds=2, n_repeats=5)
-
 _PROB_1 = "probs[1] AS prob_1"
 
 
@@ -75,7 +73,7 @@ def importance_prefilter(spark: SparkSession, data_dir: str, out: Out = None) ->
     """Rank features by cross-validated forest importance and write the data without the idle ones."""
     folder = tables.output(spark, out)
     train, test = tables.binary_pair(spark, data_dir)
-    unlabelled = tables.as_dataset(tables.read(spark, data_dir, "unlabelled_rows"), "unlabelled_rows")
+    unlabelled = tables.dataset(spark, data_dir, "unlabelled_rows")
     ranking = rank_features(train, "rf", folder, splitter=FIVE_BY_TWO)
     run_concurrently(
         spark,
@@ -164,6 +162,13 @@ def train_and_save_model(spark: SparkSession, data_dir: str, out: Out = None) ->
     return local_frame(spark, rows, schema)
 
 
+def saved_forest_nodes(spark: SparkSession, data_dir: str, out: Out = None, params: str | None = None) -> DataFrame:
+    """Train and save a random forest, and list the saved rules node by node; ``params`` is a search's text."""
+    data, folder = tables.binary_train(spark, data_dir), tables.output(spark, out)
+    rules = tree_rules(train_model(data, "rf", folder, params, scaling="none"))
+    return rules.selectExpr("* EXCEPT (weight, value)", "bigint(weight) AS n_rows", "value[0] AS prob_1")
+
+
 def load_model_and_predict(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Apply a saved two-class model to many files, each standardised by its own statistics."""
     folder = tables.output(spark, out)

@@ -14,24 +14,18 @@ from foldsmith.learners.base import Learner, Range
 from foldsmith.learners.estimators import CustomLearner
 from foldsmith.learners.training import TrainingSet
 from foldsmith.operators.confusion import confusion_matrix
-from foldsmith.operators.splits import OrderedFolds
+from foldsmith.operators.splits import FIVE_BY_TWO, OrderedFolds, StratifiedFolds
 from foldsmith.operators.thresholds import bin_counts, threshold_sweep
+from foldsmith.plans.search_reports import write_progress
 from foldsmith.plans.selection import prune_search_evaluate, search_and_evaluate
 from foldsmith.queries import tables
 from foldsmith.queries.tables import Out
 from foldsmith.runtime import local_frame, run_concurrently
 from foldsmith.search.fitness import Candidate, measure
-from foldsmith.search.genetic import SearchSettings, Winner, run_search
+from foldsmith.search.genetic import SearchSettings, Winner, run_search, search_log
 
 STANDARD_SEARCH = SearchSettings(population=10, generations=5, scaling="all")
 
-# Every level of every tree is a pass over the data, so searches over trees are kept smaller.
-TREE_SEARCH = SearchSettings(population=4, generations=2, scaling="all")
-
-# Boosting cannot grow its trees side by side: a fit takes (trees x depth) passes. The ready-made
-# search stays below these values; pass ``ceilings={}`` to search the whole ranges.
-BOOSTING_CEILINGS = {"n_estimators": 30, "max_depth": 4}
-
 DECISION_TREE_SPACE = (
     Range("maxDepth", "int", 2, 8),
     Range("minInstancesPerNode", "int", 5, 50),
@@ -103,7 +97,8 @@ def search_score_unlabelled(spark: SparkSession, data_dir: str, out: Out = None)
 def prefilter_search_evaluate(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The test ROC area with all features, after pruning by importance and after a search."""
     train, test = tables.binary_pair(spark, data_dir)
-    stages = prune_search_evaluate(train, test, "logistic", tables.output(spark, out, resume=True))
+    folder = tables.output(spark, out, resume=True)
+    stages = prune_search_evaluate(train, test, "logistic", folder, ranking_folds=StratifiedFolds(n_folds=5)).stages
     rows = (
         stage.evaluation.fold_metrics.select(
             F.lit(name).alias("stage"),
@@ -117,6 +112,58 @@ def prefilter_search_evaluate(spark: SparkSession, data_dir: str, out: Out = Non
     return reduce(DataFrame.unionByName, rows)
 
 
+def prefilter_search_cv_evaluate(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
+    """Without test data: prune by forest importance, search the rest, and cross-validate the winner 20 x 5 times."""
+    data, folder = tables.binary_train(spark, data_dir), tables.output(spark, out)
+    result = prune_search_evaluate(data, None, "logistic", folder, ranking_folds=FIVE_BY_TWO)
+    per_fold = result.stages["searched"].evaluation.fold_metrics
+    f1, auc_roc = per_fold.selectExpr("avg(metrics['F1measure_ave_binary'])", "avg(metrics['AUC_ROC_1'])").first()
+    return result.ranking.select(
+        "feature",
+        "importance_mean",
+        F.col("feature").isin(*result.kept).alias("kept"),
+        F.col("feature").isin(*result.winner.features).alias("chosen"),
+        F.lit(result.winner.n_rows).cast("bigint").alias("n_rows"),
+        F.lit(result.winner.params["C"]).alias("c"),
+        F.lit(f1).cast("double").alias("f1"),
+        F.lit(auc_roc).cast("double").alias("auc_roc"),
+    )
+
+
+def prefilter_search_score_unlabelled(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
+    """Prune at the strict threshold, search the rest, refit the winner unscaled and score the unlabelled rows."""
+    datasets = tables.binary_train(spark, data_dir), tables.unlabelled_rows(spark, data_dir)
+    result = prune_search_evaluate(
+        *datasets, "logistic", tables.output(spark, out), STANDARD_SEARCH, scaling="none", ranking_folds=FIVE_BY_TWO
+    )
+    importances = [mean for _, mean in sorted(result.ranking.select("feature", "importance_mean").collect())]
+    pruning = {"importances": F.lit(importances), "kept": F.lit(list(result.kept))}
+    scores = result.stages["searched"].evaluation.scores.withColumns(pruning | _describe(result.winner))
+    return scores.selectExpr("row_id", "sample_id", "probs[1] AS prob_1", *pruning, "features", "c")
+
+
+def search_and_report_progress(
+    spark: SparkSession, data_dir: str, out: Out = None, population: int = 10, generations: int = 5, restarts: int = 3
+) -> DataFrame:
+    """Run a logistic search with restarts, and report from its log the progress and how far the restarts agree.
+
+    One row per trial. ``n_selected`` says for each of its features how many restarts' winners have it.
+    """
+    data, folder = tables.binary_train(spark, data_dir), tables.output(spark, out)
+    settings = replace(STANDARD_SEARCH, population=population, generations=generations, restarts=restarts)
+    trace = run_search(data, "logistic", folder, settings).trace()
+    progress, agreement = write_progress(search_log(data, "logistic", folder, settings).read(), folder)
+    votes = dict(agreement.select("feature_pos", "n_selected").collect())
+    by_position = [votes.get(position, 0) for position in range(len(data.selected))]
+    by_name = F.map_from_arrays(F.lit(list(data.selected)), F.lit(by_position))
+    trials = progress.join(trace.selectExpr("trial_no", "generation", "features", _C), "trial_no")
+    return trials.select(
+        *("trial_no", "restart", "generation", "features", "c", "fitness", "best_so_far"),
+        F.expr("row_number() OVER (PARTITION BY restart ORDER BY fitness DESC, trial_no) = 1 AS is_winner"),
+        F.transform("features", lambda name: by_name[name]).alias("n_selected"),
+    )
+
+
 def feature_search_multistart(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The full trace of a logistic search from three random starts."""
     settings = replace(STANDARD_SEARCH, restarts=3)
@@ -151,40 +198,49 @@ def search_with_chosen_metric(spark: SparkSession, data_dir: str, out: Out = Non
     return reduce(DataFrame.unionByName, run_concurrently(spark, searches))
 
 
-def linear_svm_search(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
+def linear_svm_search(
+    spark: SparkSession, data_dir: str, out: Out = None, population: int = 10, generations: int = 5
+) -> DataFrame:
     """The best features, C and tolerance for a linear support vector machine, by generation."""
-    return _progress(spark, data_dir, out, "lnsvm", STANDARD_SEARCH, _C, "params['tol'] AS tol")
+    return _progress(spark, data_dir, out, "lnsvm", _sized(population, generations), _C, "params['tol'] AS tol")
 
 
-def kernel_svm_search(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
+def kernel_svm_search(
+    spark: SparkSession, data_dir: str, out: Out = None, population: int = 10, generations: int = 5
+) -> DataFrame:
     """The best features for the kernel support vector machine, by generation."""
-    return _progress(spark, data_dir, out, "svm", replace(STANDARD_SEARCH, population=6, generations=3), _C)
+    return _progress(spark, data_dir, out, "svm", _sized(population, generations), _C)
 
 
-def forest_search(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
+def forest_search(
+    spark: SparkSession, data_dir: str, out: Out = None, population: int = 4, generations: int = 2
+) -> DataFrame:
     """The best features and settings for a random forest, by generation."""
-    return _progress(spark, data_dir, out, "rf", TREE_SEARCH, *_searched_columns(get_learner("rf").space))
+    columns = _searched_columns(get_learner("rf").space)
+    return _progress(spark, data_dir, out, "rf", _sized(population, generations), *columns)
 
 
 def boosting_search(
-    spark: SparkSession, data_dir: str, out: Out = None, ceilings: dict[str, float] = BOOSTING_CEILINGS
+    spark: SparkSession, data_dir: str, out: Out = None, population: int = 10, generations: int = 5
 ) -> DataFrame:
-    """The best features and boosting parameters within the stored ranges, by generation."""
+    """The best features and boosting parameters over the whole ranges in ``param_space``, by generation."""
     entries = tables.read(spark, data_dir, "param_space").where("learner = 'xgb'").drop("learner")
-    space = [
-        Range(name, kind, low, max(low, min(high, ceilings.get(name, high))))
-        for _, name, kind, low, high in sorted(entries.collect())
-    ]
-    settings = replace(TREE_SEARCH, n_folds=3, space=space)
+    space = [Range(*entry) for _, *entry in sorted(entries.collect())]
+    settings = replace(_sized(population, generations), space=space)
     return _progress(spark, data_dir, out, "xgb", settings, *_searched_columns(space))
 
 
 def search_with_custom_learner(
-    spark: SparkSession, data_dir: str, out: Out = None, learner: Learner | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: Out = None,
+    learner: Learner | None = None,
+    population: int = 10,
+    generations: int = 5,
 ) -> DataFrame:
     """Search over the caller's own learner and ranges; a single decision tree if none is given."""
     learner = learner or CustomLearner("tree", DecisionTreeClassifier(seed=1), DECISION_TREE_SPACE)
-    return _progress(spark, data_dir, out, learner, replace(TREE_SEARCH, n_folds=3), *_searched_columns(learner.space))
+    return _progress(spark, data_dir, out, learner, _sized(population, generations), *_searched_columns(learner.space))
 
 
 def candidate_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +258,10 @@ def candidate_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.join(measured, "candidate_no").drop("candidate_no")
 
 
+def _sized(population: int, generations: int) -> SearchSettings:
+    return replace(STANDARD_SEARCH, population=population, generations=generations)
+
+
 def _describe(winner: Winner) -> dict[str, Column]:
     return {"features": F.lit(winner.features), "c": F.lit(winner.params["C"]), "fitness": F.lit(winner.fitness)}
 

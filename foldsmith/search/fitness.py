@@ -45,7 +45,8 @@ def measure(
     from_counts = [f"{metric} AS {name}" for name, metric in metrics.items() if metric in COUNT_METRICS]
     from_curves = {name: CURVE_METRICS[metric] for name, metric in metrics.items() if metric in CURVE_METRICS}
     if from_curves:
-        scores = materialize(scores)
+        # Curves read the scores more than once. Decisions are stored only if another metric needs them.
+        scores = materialize(scores.drop("pred_class") if len(from_curves) == len(metrics) else scores)
     parts = [rule(scores).toDF("model_no", name) for name, rule in metrics.items() if callable(rule)]
     if from_counts:
         parts.append(group_report(scores, ["model_no"]).selectExpr("model_no", *from_counts))

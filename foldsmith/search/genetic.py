@@ -24,8 +24,9 @@ from foldsmith.learners.training import TrainingSet
 from foldsmith.operators import genomes
 from foldsmith.operators.grouping import aggregate
 from foldsmith.operators.splits import OrderedFolds
-from foldsmith.runtime import local_frame, run_concurrently
+from foldsmith.runtime import local_frame, run_concurrently, scratch_scope
 from foldsmith.search.fitness import METRICS, Candidate, ScoringRule, measure
+from foldsmith.search.log import SearchLog
 from foldsmith.sources.datasets import Dataset
 from foldsmith.sources.files import Location
 from foldsmith.sources.outputs import OutputFolder
@@ -85,10 +86,18 @@ class SearchState:
         return self.location.spark.read.schema(_STORED_SCHEMA).parquet(self.location.path).coalesce(1)
 
     def trace(self) -> DataFrame:
-        """Every restart's population after each selection, with the ``best_fitness`` so far."""
-        best = "max(fitness) OVER (PARTITION BY restart ORDER BY generation) AS best_fitness"
+        """Every restart's population after each selection, with the restart's ``best_fitness`` so far.
+
+        ``trial_no`` counts through the restarts one after the other, and ``best_so_far`` follows that order.
+        """
+        trials = "OVER (ORDER BY restart, generation, slot)"
         survivors = self.stored().where("slot IS NOT NULL")
-        return survivors.selectExpr("restart", "generation", "slot", "features", "params", "fitness", best)
+        return survivors.selectExpr(
+            *("restart", "generation", "slot", "features", "params", "fitness"),
+            "max(fitness) OVER (PARTITION BY restart ORDER BY generation) AS best_fitness",
+            f"bigint(row_number() {trials} - 1) AS trial_no",
+            f"max(fitness) {trials} AS best_so_far",
+        )
 
     def best(self, keys: Sequence[str] = ()) -> DataFrame:
         """The best candidate of each group, such as a ``restart``, or of the whole search."""
@@ -125,15 +134,25 @@ def run_search(
     tag = f"{learner.name}_{data.name}"
     space = tuple({entry.name: entry for entry in (*learner.space, *settings.space)}.values())
     metric = settings.metric if isinstance(settings.metric, str) else "scoring rule"
-    out.begin(f"search_{tag}", {**vars(settings), "metric": metric, "space": space, "data": data.describe()})
+    chosen = {"metric": metric, "space": space, "defaults": learner.defaults, "data": data.describe()}
+    out.begin(f"search_{tag}", vars(settings) | chosen)
 
-    state = SearchState(out / f"00_trace_{tag}")
+    state, log = SearchState(out / f"00_trace_{tag}"), search_log(data, learner, out, settings)
     end = settings.generations if stop_after is None else min(settings.generations, stop_after + 1)
 
+    def add_to_log(generation: int) -> None:
+        log.add(generation, state.stored().where(f"generation = {generation} AND slot IS NOT NULL"))
+
     def evolve() -> None:
-        if state.n_generations() < end:
-            with TrainingSet(data, OrderedFolds(settings.n_folds), settings.scaling) as training:
-                _Evolution(training, learner.for_search(), space, settings, state).run_until(end)
+        if n_done := state.n_generations():
+            # A stop may have come between storing a generation and logging it.
+            add_to_log(n_done - 1)
+        if n_done < end:
+            with scratch_scope(), TrainingSet(data, OrderedFolds(settings.n_folds), settings.scaling) as training:
+                evolution = _Evolution(training, learner.for_search(), space, settings, state)
+                for generation in range(n_done, end):
+                    evolution.run(generation)
+                    add_to_log(generation)
 
     run_concurrently(data.spark, [evolve, partial(out.table, f"search_{tag}_quarantine", data.rejected)])
     if end == settings.generations:
@@ -142,6 +161,12 @@ def run_search(
     return state
 
 
+def search_log(data: Dataset, learner: Learner | str, out: OutputFolder, settings: SearchSettings) -> SearchLog:
+    """The log that :func:`run_search` writes with these arguments."""
+    tag = f"{get_learner(learner).name}_{data.name}"
+    return SearchLog(out / f"00_log_{tag}", tag, settings.generations, data.selected)
+
+
 def format_params(params: Mapping[str, float]) -> str:
     """The parameter text that evaluations take as input."""
     return ",".join(f"{name}={repr(float(value)).removesuffix('.0')}" for name, value in params.items())
@@ -189,11 +214,9 @@ class _Evolution:
             self.memo = {_Choice.of(row): row.fitness for row in known}
             self.start_no = 1 + max(row.start_no for row in known)
 
-    def run_until(self, end: int) -> None:
-        for generation in range(self.state.n_generations(), end):
-            families = self._measured(self._families(self._parents(generation)))
-            writer = self._selected(families).write
-            (self.state.location / f"generation={generation}").publish(lambda draft: writer.parquet(draft.path))
+    def run(self, generation: int) -> None:
+        writer = self._selected(self._measured(self._families(self._parents(generation)))).write
+        (self.state.location / f"generation={generation}").publish(lambda draft: writer.parquet(draft.path))
 
     def _parents(self, generation: int) -> DataFrame:
         """Random genomes at first, later the mutated survivors of the generation before."""
@@ -256,8 +279,9 @@ class _Evolution:
     def _fitness(self, choices: Sequence[_Choice]) -> dict[_Choice, float | None]:
         names = [entry.name for entry in self.space]
         candidates = [Candidate(choice.columns, dict(zip(names, choice.settings))) for choice in choices]
-        measured = measure(self.training, self.learner, candidates, {"fitness": self.settings.metric})
-        values = measured.selectExpr("candidate_no", f"round(fitness, {TIE_DECIMALS})").collect()
+        with scratch_scope():
+            measured = measure(self.training, self.learner, candidates, {"fitness": self.settings.metric})
+            values = measured.selectExpr("candidate_no", f"round(fitness, {TIE_DECIMALS})").collect()
         return {choices[number]: value for number, value in values}
 
     def _selected(self, families: DataFrame) -> DataFrame:
