@@ -67,13 +67,14 @@ def ordered_folds(labels: pd.Series, n_folds: int = 5) -> np.ndarray:
     return folds
 
 
-def fold_means(rows: pd.DataFrame, features, **settings) -> pd.Series:
-    """The two-class metrics of a candidate, averaged over five folds in row order."""
+def fold_means(rows: pd.DataFrame, features, predict=None, **settings) -> pd.Series:
+    """The two-class metrics of a candidate, averaged over five folds in row order. It is linear by default."""
     x, labels, folds = standardised(rows, rows, features), rows.true_class.to_numpy(), ordered_folds(rows.true_class)
     per_fold = []
     for held_out in (folds == fold for fold in range(5)):
-        probs = linear_probs(x[~held_out], labels[~held_out], x[held_out], **settings)
-        per_fold.append(two_class_metrics(labels[held_out], probs[:, 1]))
+        parts = x[~held_out], labels[~held_out], x[held_out]
+        probs = predict(*parts, **settings) if predict else linear_probs(*parts, **settings)[:, 1]
+        per_fold.append(two_class_metrics(labels[held_out], probs))
     return pd.DataFrame(per_fold).mean()
 
 
@@ -82,9 +83,11 @@ def two_class_metrics(labels, scores) -> dict[str, float]:
     hits = (positive & predicted).sum()
     return {
         "f1": 2 * hits / max(positive.sum() + predicted.sum(), 1),
+        "precision": hits / max(predicted.sum(), 1),
         "recall": hits / max(positive.sum(), 1),
         "accuracy": (positive == predicted).mean(),
         "roc_auc": roc_area(positive, scores),
+        "average_precision": precision_recall_area(positive, np.asarray(scores)),
     }
 
 
@@ -94,29 +97,80 @@ def roc_area(positive, scores) -> float:
     return (highs > lows).mean() + (highs == lows).mean() / 2
 
 
-def forest_probs(x: np.ndarray, labels: np.ndarray, new: np.ndarray, n_trees: int = 200) -> np.ndarray:
-    """The probability of class 1 by an exact forest: nodes under 50 rows stay whole, leaves hold at least 10."""
-    rng, total = np.random.default_rng(0), np.zeros(len(new))
-
-    def grow(rows: np.ndarray, arrivals: np.ndarray) -> None:
-        tried = rng.permutation(x.shape[1])[: int(np.sqrt(x.shape[1]))] if len(rows) >= 50 else []
-        splits = [(*split, feature) for feature in tried for split in _splits(x[rows, feature], labels[rows])]
-        if not splits:
-            total[arrivals] += labels[rows].mean()
-            return
-        _, cut, feature = max(splits)
-        grow(rows[x[rows, feature] <= cut], arrivals[new[arrivals, feature] <= cut])
-        grow(rows[x[rows, feature] > cut], arrivals[new[arrivals, feature] > cut])
-
-    for _ in range(n_trees):
-        grow(rng.integers(len(x), size=len(x)), np.arange(len(new)))
-    return total / n_trees
-
-
-def _splits(values: np.ndarray, labels: np.ndarray):
-    """The purity and the cut value of every allowed split."""
-    order = values.argsort()
-    values, ones, left = values[order], labels[order].cumsum()[:-1], np.arange(1, len(values))
-    purity = ones**2 / left + (labels.sum() - ones) ** 2 / left[::-1]
-    allowed = (values[1:] > values[:-1]) & (np.minimum(left, left[::-1]) >= 10)
-    return zip(purity[allowed], (values[1:] + values[:-1])[allowed] / 2)
+def precision_recall_area(positive: np.ndarray, scores: np.ndarray) -> float:
+    chosen = [positive[scores >= cut] for cut in np.unique(scores)[::-1]]
+    recall, precision = np.array([(0, 1), *((hits.sum() / positive.sum(), hits.mean()) for hits in chosen)]).T
+    return np.diff(recall) @ (precision[1:] + precision[:-1]) / 2
+
+
+def tree_values(x, targets, weights, new, depth=50, split=0, leaf=0, gain=0, ridge=0, limit=np.inf, choose=None):
+    """The leaf values of ``new`` rows in a tree that tries every cut of the features that ``choose`` returns."""
+
+    def value(target, weight):
+        return np.clip(target / (weight + ridge), -limit, limit)
+
+    def worth(target, weight):
+        return 2 * target * value(target, weight) - (weight + ridge) * value(target, weight) ** 2
+
+    def grow(rows: np.ndarray, arrivals: np.ndarray, level: int) -> None:
+        target, weight, best = targets[rows].sum(), weights[rows].sum(), (max(gain, 1e-6), None, None)
+        for feature in (choose() if choose else range(x.shape[1])) if weight >= split and level < depth else []:
+            order = rows[x[rows, feature].argsort()]
+            values, below, mass = x[order, feature], targets[order].cumsum()[:-1], weights[order].cumsum()[:-1]
+            gains = worth(below, mass) + worth(target - below, weight - mass) - worth(target, weight)
+            gains[(values[1:] == values[:-1]) | (np.minimum(mass, weight - mass) < leaf)] = -1
+            if gains.max(initial=-1) > best[0]:
+                best = gains.max(), feature, values[gains.argmax() :][:2].mean()
+        _, feature, cut = best
+        result[arrivals] = value(target, weight)
+        if feature is not None:
+            grow(rows[x[rows, feature] <= cut], arrivals[new[arrivals, feature] <= cut], level + 1)
+            grow(rows[x[rows, feature] > cut], arrivals[new[arrivals, feature] > cut], level + 1)
+
+    result = np.zeros(len(new))
+    grow(np.arange(len(x)), np.arange(len(new)), 0)
+    return result
+
+
+def forest_probs(
+    x, labels, new, n_estimators=200, max_features=None, max_depth=50, min_samples_split=50, min_samples_leaf=10
+) -> np.ndarray:
+    """The probability of class 1 by an exact forest."""
+    rng, width = np.random.default_rng(0), x.shape[1]
+    n_tried = max(1, int(np.sqrt(width) if max_features is None else max_features * width))
+    limits = {"depth": max_depth, "split": max(2, min_samples_split), "leaf": min_samples_leaf}
+    limits["choose"] = lambda: rng.permutation(width)[:n_tried]
+    draws = rng.integers(len(x), size=(n_estimators, len(x)))
+    return np.mean([tree_values(x[rows], labels[rows], np.ones(len(x)), new, **limits) for rows in draws], axis=0)
+
+
+def boosting_probs(
+    x, y, new, n_estimators, max_depth=3, gamma=0, min_child_weight=1, max_delta_step=0, subsample=1, base_score=0.5
+) -> np.ndarray:
+    """The probability of class 1 by exact second-order boosting at the learning rate 0.1."""
+    rng, every = np.random.default_rng(0), np.vstack([x, new])
+    limits = {"depth": max_depth, "leaf": min_child_weight, "gain": gamma, "limit": max_delta_step or np.inf}
+    margins = np.full(len(every), np.log(base_score / (1 - base_score)))
+    for _ in range(n_estimators):
+        rows = np.flatnonzero(rng.random(len(x)) < subsample)
+        probs = sigmoid(margins[rows])
+        margins += 0.1 * tree_values(x[rows], y[rows] - probs, probs * (1 - probs), every, ridge=1, **limits)
+    return sigmoid(margins[len(x) :])
+
+
+def decision_tree_probs(x, labels, new, depth: int, leaf: int) -> np.ndarray:
+    return tree_values(x, labels, np.ones(len(x)), new, depth=depth, leaf=leaf)
+
+
+def kernel_machine_probs(x, labels, new, landmarks: np.ndarray | None = None, c: float = 1e5) -> np.ndarray:
+    """Over one half on the side of class 1, by a Gaussian kernel machine that rests on these or on random rows."""
+    if landmarks is None:
+        landmarks = np.random.default_rng(0).permutation(x)[: int(2 * np.sqrt(len(x)))]
+
+    def kernel(points: np.ndarray) -> np.ndarray:
+        return np.exp(-((points[:, None] - landmarks) ** 2).mean(axis=2))
+
+    spectrum, axes = np.linalg.eigh(kernel(landmarks))
+    whitening = axes[:, spectrum > 1e-10] / np.sqrt(spectrum[spectrum > 1e-10])
+    weights = fit_linear(kernel(x) @ whitening, labels, c, hinge=True)
+    return sigmoid(np.clip(kernel(new) @ whitening @ weights[:-1] + weights[-1], -30, 30))

@@ -12,16 +12,6 @@ from tests.made_tables import write_tables
 pytest.register_assert_rewrite("tests.support")
 
 
-def pytest_addoption(parser):
-    parser.addoption("--slow", action="store_true", help="also run the tests that grow thousands of trees")
-
-
-@pytest.hookimpl(tryfirst=True)
-def pytest_runtest_setup(item):
-    if item.get_closest_marker("slow") and not item.config.getoption("--slow"):
-        pytest.skip("takes minutes; run with --slow")
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -50,6 +40,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    """Sample tables with some thousands of labelled rows, enough to judge a learner's accuracy."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def made_dir(tmp_path_factory) -> str:
     """Small tables built for the tests, full of odd rows."""

@@ -61,24 +61,20 @@ class JobResults(dict):
     """Results of ready-made jobs by name, in ``row_id`` order. Each job writes to its own subfolder.
 
     The ``ahead`` jobs run side by side at once; any other runs when its result is asked for.
+    ``options`` holds further arguments for some of the jobs.
     """
 
-    def __init__(self, spark, data_dir: str, folder: Path, ahead):
-        self.spark, self.data_dir, self.folder = spark, data_dir, folder
+    def __init__(self, spark, data_dir: str, folder: Path, ahead, options=None):
+        self.spark, self.data_dir, self.folder, self.options = spark, data_dir, folder, options or {}
         run_concurrently(spark, (partial(self.__missing__, name) for name in sorted(ahead)))
 
     def __missing__(self, name: str) -> pd.DataFrame:
         job = jobs()[name]
         options = {"out": str(self.folder / name)} if "out" in inspect.signature(job).parameters else {}
-        self[name] = to_pandas(job(self.spark, self.data_dir, **options))
+        self[name] = to_pandas(job(self.spark, self.data_dir, **options, **self.options.get(name, {})))
         return self[name]
 
 
-def slow(*values):
-    """A test case that takes minutes and runs with ``--slow``."""
-    return pytest.param(*values, marks=pytest.mark.slow)
-
-
 def to_pandas(frame) -> pd.DataFrame:
     rows = frame.toArrow().to_pandas()
     return rows.sort_values("row_id", ignore_index=True) if "row_id" in rows else rows

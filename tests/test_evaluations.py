@@ -1,10 +1,15 @@
 """The ready-made evaluations against brute force or held-out accuracy, and the reports they write."""
 
+import shutil
+
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from foldsmith.errors import BadLearner, OutputExists, UnusableData
+from foldsmith.learners.training import TrainingSet
 from foldsmith.operators.metrics import metric_names
 from foldsmith.plans.evaluation import evaluate_holdout
 from foldsmith.plans.selection import rank_features
@@ -21,7 +26,7 @@ from tests.brute_force import (
     standardised,
     usable,
 )
-from tests.support import JobResults, file_times, read_report, slow, to_pandas
+from tests.support import JobResults, file_times, read_report, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +36,7 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, made_dir, folder):
-    quick = set(jobs("evaluations")) - {"compare_learners_cv", "boosting_holdout_multiclass"}
-    return JobResults(spark, made_dir, folder, ahead=quick)
+    return JobResults(spark, made_dir, folder, ahead=jobs("evaluations"))
 
 
 @pytest.fixture(scope="module")
@@ -126,7 +130,7 @@ def test_two_class_learners_generalise(results, held_out, job):
     assert (scores.prob_1.groupby(held_out.f_noise).nunique() == 1).all()
 
 
-@pytest.mark.parametrize("job", ["holdout_evaluate", slow("boosting_holdout"), "kernel_svm_holdout"])
+@pytest.mark.parametrize("job", ["holdout_evaluate", "boosting_holdout", "kernel_svm_holdout"])
 def test_five_class_learners_generalise(results, made_dir, job):
     scores = results[f"{job}_multiclass"]
     probs = np.stack(scores.probs)
@@ -135,6 +139,21 @@ def test_five_class_learners_generalise(results, made_dir, job):
     assert (scores.pred_class == scores.true_class).mean() > 0.75
 
 
+def test_accuracy_on_thousands_of_rows(spark, larger_dir, tmp_path):
+    roc_areas = {"forest_holdout_binary": 0.83, "boosting_holdout_binary": 0.87, "kernel_svm_holdout_binary": 0.84}
+    accuracies = {
+        "holdout_evaluate_multiclass": 0.75,
+        "boosting_holdout_multiclass": 0.78,
+        "kernel_svm_holdout_multiclass": 0.70,
+    }
+    larger = JobResults(spark, larger_dir, tmp_path, ahead=roc_areas | accuracies)
+    for job, floor in roc_areas.items():
+        assert roc_area(larger[job].true_class, larger[job].prob_1) >= floor
+        assert abs(larger[job].prob_1.mean() - larger[job].true_class.mean()) <= 0.08
+    for job, floor in accuracies.items():
+        assert (larger[job].pred_class == larger[job].true_class).mean() >= floor
+
+
 def test_the_forest_agrees_with_an_exact_one(results, made_dir, train):
     x, new = (rows[feature_names(train)].to_numpy(float) for rows in (train, usable(made_dir, "unlabelled_rows")))
     exact = forest_probs(x, train.true_class.to_numpy(), new)
@@ -150,7 +169,6 @@ def test_unlabelled_rows_are_ranked_by_their_true_odds(results, folder, made_dir
     assert not (folder / "score_unlabelled_test/evamean_summary").exists()
 
 
-@pytest.mark.slow
 def test_learners_are_compared_on_the_same_folds(results, folder, train):
     compared = results["compare_learners_cv"].set_index("learner")
     assert set(compared.index) == {"logistic", "rf", "xgb", "svm"} and compared.auc_roc.between(0.75, 0.97).all()
@@ -227,6 +245,36 @@ def test_a_used_folder_is_refused(spark, results, folder, made_dir):
         evaluate_holdout(*pair, "logistic", OutputFolder(spark, path, resume=True), {"C": 2})
 
 
+@pytest.mark.parametrize(
+    "job", ["search_holdout_evaluate_binary", "prefilter_search_evaluate", "compare_learners_cv", "stream_predict"]
+)
+def test_a_job_is_not_resumed_on_another_folder_or_a_changed_table(spark, made_dir, tmp_path, monkeypatch, job):
+    def stop(*_, **__):
+        raise InterruptedError("stopped by the test")
+
+    data_dir, out = shutil.copytree(made_dir, tmp_path / "data"), str(tmp_path / "out")
+    monkeypatch.setattr(TrainingSet, "__init__", stop)
+    for _ in range(2):
+        with pytest.raises(InterruptedError):
+            jobs()[job](spark, str(data_dir), out)
+    with pytest.raises(OutputExists, match="other settings or data"):
+        jobs()[job](spark, made_dir, out)
+
+    rows = pd.read_parquet(data_dir / "binary_train.parquet")
+    rows.loc[3, "f_noise"] += 1
+    rows.to_parquet(data_dir / "binary_train.parquet", schema=pq.read_schema(f"{made_dir}/binary_train.parquet"))
+    with pytest.raises(OutputExists, match="other settings or data"):
+        jobs()[job](spark, str(data_dir), out)
+
+
+def test_a_fingerprint_follows_the_cells_and_not_their_layout(spark, made_dir):
+    rows = tables.read(spark, made_dir, "binary_train")
+    changed = rows.withColumn("f_noise", F.expr("IF(row_id = 1003, NULL, f_noise)"))
+    versions = (rows, rows.repartition(3), changed)
+    same, shuffled, other = (tables.as_dataset(each, "rows", tables.TWO_CLASSES).fingerprint() for each in versions)
+    assert same == shuffled != other
+
+
 def test_test_data_must_have_every_feature(spark, made_dir, out):
     lacking = tables.as_dataset(tables.read(spark, made_dir, "binary_test").drop("f_x10"), "later", tables.TWO_CLASSES)
     with pytest.raises(UnusableData, match="later lacks.*f_x10"):

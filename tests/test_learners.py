@@ -4,11 +4,10 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC, OneVsRest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from foldsmith.errors import BadLearner, BadParameters, UnusableData
+from foldsmith.errors import BadLearner, BadParameters, NoConvergence, UnusableData
 from foldsmith.learners import get_learner, newton, probability_learner
 from foldsmith.learners import training as training_module
 from foldsmith.learners.base import Range, Task
@@ -104,17 +103,6 @@ def test_a_saved_model_scores_like_the_live_one(spark, five_classes, out, name,
     assert (scores.pred_class == scores.true_class).mean() > 0.8
 
 
-def test_a_forest_grown_in_parts_is_the_mean_of_all_its_trees(spark, made_dir, out, monkeypatch):
-    monkeypatch.setattr(training_module, "MIN_ROWS_PER_TASK", 250)
-    learner = get_learner("rf")
-    with TrainingSet(tables.binary_train(spark, made_dir), scaling="none") as training:
-        scores = score_live_and_saved(training, learner, {"n_estimators": 3, "max_depth": 3}, out)
-        first = Vectors.dense(training.rows.orderBy("row_id").first().features)
-    parts = SavedModel.load(out / "model").model.fitted
-    assert [part.getNumTrees for part in parts] == [2, 1]
-    assert scores.probs[0][1] == pytest.approx(np.mean([tree.predict(first) for part in parts for tree in part.trees]))
-
-
 def test_a_custom_two_class_learner_decides_like_one_versus_rest(five_classes, out):
     learner = CustomLearner("svc", LinearSVC(), [Range("maxIter", "int", 1, 9)], binary_only=True)
     scores = score_live_and_saved(five_classes, learner, {"maxIter": 3.0}, out)
@@ -154,6 +142,21 @@ def test_bad_parameter_texts(text):
 
 def test_parameters_that_are_not_honoured_are_named(caplog):
     with caplog.at_level(logging.WARNING):
-        get_learner("xgb").settle({"base_score": 0.2, "max_delta_step": 0, "eta": 1, "max_depth": 40})
-    assert all(name in caplog.text for name in ("base_score", "eta", "max_depth"))
-    assert "max_delta_step" not in caplog.text
+        get_learner("xgb").settle({"base_score": 0.2, "max_delta_step": 3, "eta": 1, "max_depth": 40})
+    assert [record.args[1] for record in caplog.records] == ["eta"]
+
+
+def test_a_model_that_does_not_converge_is_refused(five_classes, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    with pytest.raises(NoConvergence):
+        get_learner("logistic").fit(five_classes, [Task(five_classes.all_columns, {"C": 1.0})])
+
+
+def test_the_searchs_kernel_machine_equals_an_exact_fit_on_its_landmarks(spark, made_dir):
+    learner, rows = get_learner("svm").for_search(), brute_force.usable(made_dir, "binary_train", 2)
+    with TrainingSet(tables.binary_train(spark, made_dir)) as training:
+        (model,) = learner.fit(training, [Task(training.all_columns, learner.defaults)])
+        probs = np.stack(to_pandas(learner.score(training.rows, [model])).probs)
+    x = brute_force.standardised(rows, rows)
+    exact = brute_force.kernel_machine_probs(x, rows.true_class, x, model.fitted.landmarks.T)
+    np.testing.assert_allclose(probs[:, 1], exact, atol=1e-3)

@@ -1,5 +1,6 @@
 """The ready-made searches: their fitness values against brute force, and what they leave behind."""
 
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -10,11 +11,13 @@ from foldsmith.errors import OutputExists
 from foldsmith.learners import get_learner
 from foldsmith.operators.grouping import aggregate
 from foldsmith.plans.selection import features_at
-from foldsmith.queries import jobs, searches, tables
+from foldsmith.queries import jobs, search_history, searches, streams, tables
+from foldsmith.runtime import shared_folder
 from foldsmith.search import genetic
 from foldsmith.search.genetic import SearchSettings, run_search
+from tests import brute_force
 from tests.brute_force import feature_names, fold_means, holdout_probs, linear_probs, two_class_metrics, usable
-from tests.support import JobResults, file_times, read_report, slow, to_pandas
+from tests.support import JobResults, file_times, read_report, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +27,8 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, made_dir, folder):
-    return JobResults(spark, made_dir, folder, ahead=set(jobs("searches")) - {"forest_search", "boosting_search"})
+    small = dict.fromkeys(["boosting_search", "search_with_custom_learner"], {"population": 4, "generations": 2})
+    return JobResults(spark, made_dir, folder, ahead=jobs("searches"), options=small)
 
 
 @pytest.fixture(scope="module")
@@ -79,9 +83,14 @@ def test_linear_svm_fitness_is_that_of_the_converged_model(results, train):
         assert row.fitness == pytest.approx(fold_means(train, row.features, c=row.c, hinge=True).f1, abs=0.03)
 
 
-@pytest.mark.parametrize(
-    "job", [slow("forest_search"), slow("boosting_search"), "kernel_svm_search", "search_with_custom_learner"]
-)
+@pytest.mark.parametrize("metric", ["precision", "average_precision"])
+def test_the_other_metrics_are_what_they_say(spark, made_dir, out, train, metric):
+    settings = SearchSettings(population=4, generations=1, metric=metric, scaling="all")
+    for row in run_search(tables.binary_train(spark, made_dir), "logistic", out, settings).trace().collect():
+        assert row.fitness == pytest.approx(fold_means(train, row.features, c=row.params["C"])[metric], abs=0.005)
+
+
+@pytest.mark.parametrize("job", ["forest_search", "boosting_search", "kernel_svm_search", "search_with_custom_learner"])
 def test_searches_over_other_learners_find_the_signal(results, train, job):
     progress = results[job].sort_values("generation")
     assert list(progress.generation) == list(range(len(progress))) and (progress.n_rows == len(train)).all()
@@ -89,10 +98,87 @@ def test_searches_over_other_learners_find_the_signal(results, train, job):
     assert {"f_x2", "f_twice"} & set(progress.features.iloc[-1])
 
 
-@pytest.mark.parametrize(("job", "learner"), [slow("forest_search", "rf"), slow("boosting_search", "xgb")])
-def test_every_ranged_parameter_is_searched(results, job, learner):
-    for name, kind, low, high in get_learner(learner).space:
-        assert kind == "fixed" or results[job][name].between(low, high).all()
+@pytest.mark.parametrize(("job", "learner"), [("forest_search", "rf"), ("boosting_search", "xgb")])
+def test_genes_span_the_whole_of_every_range_and_fitness_has_five_folds(results, folder, job, learner):
+    assert json.loads((folder / job / f"search_{learner}_binary_train.json").read_text())["n_folds"] == 5
+    ranged = [entry for entry in get_learner(learner).space if entry.kind != "fixed"]
+    for member in pd.read_parquet(folder / job / f"00_trace_{learner}_binary_train").itertuples():
+        for gene, (name, kind, low, high) in zip(member.reals, ranged, strict=True):
+            expected = int(low + gene * (high - low + 1)) if kind == "int" else low + gene * (high - low)
+            assert dict(member.params)[name] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "predict"), [("forest_search", brute_force.forest_probs), ("boosting_search", brute_force.boosting_probs)]
+)
+def test_the_winning_trees_fitness_is_that_of_exact_ones(results, train, job, predict):
+    best = results[job].sort_values("generation").to_dict("records")[-1]
+    settings = {name: best[name] for name in list(best)[3:-1]}
+    assert best["fitness"] == pytest.approx(fold_means(train, best["features"], predict, **settings).f1, abs=0.04)
+
+
+def test_kernel_and_custom_fitness_are_those_of_independent_fits(results, train):
+    jobs_run = ("kernel_svm_search", "search_with_custom_learner")
+    kernel, tree = (results[job].sort_values("generation").iloc[-1] for job in jobs_run)
+    limits = {"depth": tree.maxDepth, "leaf": tree.minInstancesPerNode}
+    expected = [
+        fold_means(train, kernel.features, brute_force.kernel_machine_probs).f1,
+        fold_means(train, tree.features, brute_force.decision_tree_probs, **limits).f1,
+    ]
+    assert kernel.generation == 4 and [kernel.fitness, tree.fitness] == pytest.approx(expected, abs=0.04)
+
+
+def test_progress_and_agreement_come_from_the_searchs_own_log(results, train):
+    trials = results["search_and_report_progress"].sort_values("trial_no", ignore_index=True)
+    assert list(trials.trial_no) == list(range(150)) and trials.best_so_far.equals(trials.fitness.cummax())
+    assert (5 * trials.restart + trials.generation == trials.trial_no // 10).all()
+    assert list(trials.index[trials.is_winner]) == list(trials.groupby("restart").fitness.idxmax())
+    chosen = list(trials.features[trials.is_winner].explode())
+    for row in trials.itertuples():
+        assert list(row.n_selected) == [chosen.count(name) for name in row.features]
+    for row in trials[::15].itertuples():
+        assert row.fitness == pytest.approx(fold_means(train, row.features, c=row.c).f1, abs=0.01)
+
+
+def test_a_running_search_feeds_the_log_reports_and_frees_its_scratch(spark, made_dir, out, tmp_path, monkeypatch):
+    def n_scratch_tables():
+        return sum("scratch" in name for name in shared_folder(spark).names())
+
+    def counting(*arguments):
+        counts.append(n_scratch_tables())
+        return measure(*arguments)
+
+    counts, measure, before = [], genetic.measure, n_scratch_tables()
+    monkeypatch.setattr(genetic, "measure", counting)
+    data, settings = tables.binary_train(spark, made_dir), SearchSettings(3, 3, restarts=2, n_folds=2, metric="roc_auc")
+    log_dir = genetic.search_log(data, "logistic", out, settings).folder.path
+    for n_generations in (1, 3):
+        winner = run_search(data, "logistic", replace(out, resume=True), settings, n_generations - 1).winner()
+        assert search_history.search_progress(spark, log_dir).count() == 6 * n_generations
+        (best,) = streams.stream_best_search_result(spark, log_dir, str(tmp_path / "stream")).collect()
+        assert (best.score, sorted(features_at(data, best.cols_text))) == (winner.fitness, winner.features)
+    assert counts == [before + 1] * 3
+
+
+def test_pruning_and_searching_without_test_data(results, folder, train):
+    out = folder / "prefilter_search_cv_evaluate"
+    features = results[out.name].set_index("feature")
+    assert list(features.index[~features.kept]) == ["f_flat"] and (features.kept >= features.chosen).all()
+    winner = features.iloc[0]
+    expected = fold_means(train, features.index[features.chosen], c=winner.c)
+    assert winner.n_rows == len(train) and features.importance_mean.sum() == pytest.approx(1)
+    assert [winner.f1, winner.auc_roc] == pytest.approx([expected.f1, expected.roc_auc], abs=0.02)
+    assert read_report(out / "binary_train_imp_ga_logistic_LOGISTICprob_mean.csv").filter(like="_seed").shape[1] == 100
+
+
+def test_pruning_and_searching_for_unlabelled_rows(results, train, made_dir):
+    scores, new = results["prefilter_search_score_unlabelled"], usable(made_dir, "unlabelled_rows")
+    first = scores.iloc[0]
+    assert list(first.kept) == [name for name, mean in zip(feature_names(train), first.importances) if mean > 0.0001]
+    features = list(first.features)
+    assert set(features) <= set(first.kept) and list(scores.row_id) == list(new.row_id)
+    x, new_x = ((rows[features] - train[features].mean()).to_numpy(float) for rows in (train, new))
+    np.testing.assert_allclose(scores.prob_1, linear_probs(x, train.true_class, new_x, c=first.c)[:, 1], atol=1e-7)
 
 
 def test_the_winner_is_tested(results, train, held_out):
