@@ -26,7 +26,7 @@ from foldsmith.llm.arrays import flat_bytes, text_steps
 from foldsmith.llm.components import LINKS, connected_components, spanning_links
 from foldsmith.llm.shingles import Similarity, overlaps
 from foldsmith.operators.grouping import Lookup, aggregate, join_lookup
-from foldsmith.runtime import map_batches, map_groups, materialize
+from foldsmith.runtime import map_batches, map_groups, materialize, materialize_result
 
 # One side of a tile holds about so many shingles; a set counts as MIN_SET_WEIGHT at least.
 SHINGLES_PER_CHUNK = 2**19
@@ -39,15 +39,16 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     A text without words is linked with nothing. Repeated rows get the same result each. A row with a
     null id links others like any other row, and is kept only if its component has no id at all.
     """
-    return _with_leaders(docs, similarity).selectExpr(
+    return materialize_result(partial(_with_leaders, docs, similarity)).selectExpr(
         "doc_key.doc_id", "n_shingles", "leader.doc_id AS component_id", "doc_key.doc_id <=> leader.doc_id AS kept"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each component. Of rows equal in id and text, one stays."""
-    leaders = aggregate(_with_leaders(docs, similarity).where("doc_key = leader"), ["doc_key"], "count(*) AS n_rows")
-    return frames.unboxed(frames.fetch_once(frames.boxed(docs, frames.doc_key()), leaders))
+    leaders = materialize_result(lambda: _with_leaders(docs, similarity).where("doc_key = leader").select("doc_key"))
+    wanted = aggregate(leaders, ["doc_key"], "count(*) AS n_rows")
+    return frames.unboxed(frames.fetch_once(frames.boxed(docs, frames.doc_key()), wanted))
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
