@@ -7,6 +7,8 @@ empty one, an empty table stays empty, and each stage says what it does with rep
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from foldsmith.llm.quality import drop_low_quality
 from foldsmith.llm.secret_scan import scan_secrets
 from foldsmith.llm.shingles import Similarity
 from foldsmith.llm.tokenizing import Tokenizer
-from foldsmith.runtime import materialize
+from foldsmith.runtime import materialize_result
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each result is written as Parquet and read by the next."""
     docs = queries.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(partial(stage, spark, docs, sf_dir))
     return docs
