@@ -151,3 +151,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "threshold",
         "flagged",
     )
+
+
+JOBS = (
+    best_fit_packing,
+    source_mixing,
+    licence_scan,
+    nearest_neighbours,
+    embedding_dedup,
+    quality_scores,
+    secret_scan,
+    token_counts,
+    minhash_dedup,
+    toxicity_scores,
+)
