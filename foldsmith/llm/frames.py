@@ -28,6 +28,17 @@ def doc_key(*more: Column) -> Column:
     return F.struct(doc_id(), F.xxhash64(F.col("text").cast("string"), *more).alias("content")).alias("doc_key")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row. Spark may otherwise move it into a loop within ``use``."""
+    return F.transform(F.array(value), use)[0]
+
+
+def joined_range(parts: Column, start: Column, end: Column) -> Column:
+    """The strings ``parts[start:end]`` as one. Unlike ``slice`` within a loop, this does not copy all of ``parts``."""
+    chosen = F.transform(F.sequence(start.cast("int"), (end - 1).cast("int")), lambda place: parts[place])
+    return F.when(start < end, F.array_join(chosen, "")).otherwise("")
+
+
 def text_score(docs: DataFrame, score_texts: Callable[[pa.Array], np.ndarray]) -> Column:
     """A column of ``docs`` that applies a model to each text, a bounded amount of text at a time."""
     ship_package(docs.sparkSession)

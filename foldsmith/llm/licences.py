@@ -46,8 +46,30 @@ def scan_licences(
     Repeated rows and null ids are scanned like any others.
     """
     index = _build_index(templates, word_weights(docs, templates), slack)
-    rare = F.lit(sorted(index))
-    words = F.col("words")
+    matches = frames.let(F.col("words"), lambda words: _matches(words, index, min_score, slack))
+    return (
+        docs.select(frames.doc_id(), _document_words().alias("words"))
+        .select("doc_id", F.size("words").cast("long").alias("n_words"), matches.alias("matches"))
+        .selectExpr(
+            "*", "array_sort(array_distinct(matches.label)) AS labels", "coalesce(array_max(matches.score), 0) AS score"
+        )
+    )
+
+
+def word_weights(docs: DataFrame, templates: Sequence[Template]) -> dict[str, int]:
+    """The smoothed inverse document frequency of every word of the templates, over all documents."""
+    vocabulary = sorted({word for template in templates for word in _words(template.notice)})
+    if not vocabulary:
+        raise BadParameters("a licence scan needs at least one template")
+    # The empty word is added to every document, which counts the documents in the same pass.
+    present = F.array_append(F.array_intersect(_document_words(), F.lit(vocabulary)), "")
+    counts = dict(docs.select(F.explode(present).alias("word")).groupBy("word").count().collect())
+    idf = {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
+    return {word: round(IDF_STEPS * value) for word, value in idf.items()}
+
+
+def _matches(words: Column, index: Mapping[str, list[dict]], min_score: float, slack: int) -> Column:
+    """Try each template at every place where its rare word stands."""
     places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(*index), place)))
     postings = F.from_json(F.lit(json.dumps(index)), _INDEX)
 
@@ -72,26 +94,8 @@ def scan_licences(
         verified = F.filter(postings[words[place]], lambda entry: F.forall(entry["phrases"], has_phrase))
         return F.filter(F.transform(verified, as_match), lambda match: match["score"] >= min_score)
 
-    matches = F.when(F.arrays_overlap(words, rare), F.flatten(F.transform(places, matches_at))).otherwise(F.array())
-    return (
-        docs.select(frames.doc_id(), _document_words().alias("words"))
-        .select("doc_id", F.size(words).cast("long").alias("n_words"), matches.alias("matches"))
-        .selectExpr(
-            "*", "array_sort(array_distinct(matches.label)) AS labels", "coalesce(array_max(matches.score), 0) AS score"
-        )
-    )
-
-
-def word_weights(docs: DataFrame, templates: Sequence[Template]) -> dict[str, int]:
-    """The smoothed inverse document frequency of every word of the templates, over all documents."""
-    vocabulary = sorted({word for template in templates for word in _words(template.notice)})
-    if not vocabulary:
-        raise BadParameters("a licence scan needs at least one template")
-    # The empty word is added to every document, which counts the documents in the same pass.
-    present = F.array_append(F.array_intersect(_document_words(), F.lit(vocabulary)), "")
-    counts = dict(docs.select(F.explode(present).alias("word")).groupBy("word").count().collect())
-    idf = {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
-    return {word: round(IDF_STEPS * value) for word, value in idf.items()}
+    has_rare_word = F.arrays_overlap(words, F.lit(sorted(index)))
+    return F.when(has_rare_word, F.flatten(F.transform(places, matches_at))).otherwise(F.array())
 
 
 def _document_words() -> Column:

@@ -78,30 +78,25 @@ class Mix:
             ["row_no", "epoch", "doc_key", "size"],
             "IF(sum(length) < size, sort_array(collect_list(struct(start, length))), NULL) AS parts",
         )
-        rows = self._with_words(copies.select("doc_key", "parts"), F.col("parts").isNotNull())
-        passages = "flatten(transform(parts, part -> slice(words, int(part.start) + 1, int(part.length))))"
-        return frames.unboxed(rows, F.expr(f"IF(words IS NULL, NULL, array_join({passages}, ''))"))
+        cut_down = F.when(F.col("parts").isNotNull(), F.array_join(_passages(), ""))
+        return frames.unboxed(self._with_docs(copies), cut_down)
 
     def blocks(self) -> DataFrame:
         """The mixed corpus itself: ``shard``, ``slot``, the ``doc_ids`` in that block and its ``text``."""
         uses = aggregate(
-            self.spans, ["row_no", "doc_key"], "collect_list(struct(shard, slot, offset, start, length)) AS uses"
-        )
-        passage = "array_join(slice(words, int(use.start) + 1, int(use.length)), '')"
-        passages = self._with_words(uses.drop("row_no"), F.lit(True)).selectExpr(
-            "doc_key.doc_id",
-            f"inline(transform(uses, use -> struct(use.shard, use.slot, use.offset, {passage} AS text)))",
+            self.spans, ["row_no", "doc_key"], "collect_list(struct(shard, slot, offset, start, length)) AS parts"
         )
+        pairs = F.inline(F.arrays_zip("parts", _passages().alias("text")))
+        passages = self._with_docs(uses).select("doc_key.doc_id", pairs).select("doc_id", "parts.*", "text")
         in_order = "sort_array(collect_list(struct(offset, doc_id, text))) AS parts"
         parts = aggregate(passages, ["shard", "slot"], in_order)
         return parts.selectExpr("shard", "slot", "parts.doc_id AS doc_ids", r"array_join(parts.text, '\n') AS text")
 
-    def _with_words(self, uses: DataFrame, needed: Column) -> DataFrame:
-        """Add ``doc`` and, where ``needed``, its ``words``, each with the white space that follows it."""
+    def _with_docs(self, uses: DataFrame) -> DataFrame:
+        """The ``parts`` of each of ``uses``, with the ``doc`` that they are of."""
         keys = aggregate(self.layout, ["doc_key"], "count(*) AS n_rows").join(self.spans, "doc_key", "semi")
         docs = frames.fetch_once(frames.boxed(self.docs, frames.doc_key(_source())), keys)
-        words = F.when(needed, F.regexp_extract_all("doc.text", F.lit(WORD + SPACE), 0))
-        return join_lookup(docs, uses, ["doc_key"]).withColumn("words", words)
+        return join_lookup(docs, uses.select("doc_key", "parts"), ["doc_key"])
 
 
 def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> Mix:
@@ -204,7 +199,7 @@ def _draw_slots(spark: SparkSession, sizes: np.ndarray, wanted: np.ndarray, sett
     whole_epochs, rest = np.divmod(wanted, np.maximum(sizes, 1))
     quota = whole_epochs * per_epoch - (-rest // block)
     n_stripes = int(-(-quota.sum() // (SHARDS_PER_STRIPE * settings.shard_blocks)))
-    # Each source rounds its shares of the stripes at another phase, so small ones do not meet in one stripe.
+    # Each source's shares of the stripes start at another phase, so small ones do not meet in one stripe.
     phase = np.random.default_rng(settings.seed).integers(max(1, n_stripes), size=len(sizes))
     keys = np.random.default_rng([settings.seed, 1]).integers(2**63, size=len(sizes), dtype=np.uint64)
 
@@ -232,5 +227,14 @@ def _draw_slots(spark: SparkSession, sizes: np.ndarray, wanted: np.ndarray, sett
     return map_batches(stripes, draw, "shard long, slot long, source_no long, epoch long, block long, n_words long")
 
 
+def _passages() -> Column:
+    """The text of each of a document's ``parts``. Every word keeps the white space that follows it."""
+
+    def cut(words: Column) -> Column:
+        return F.transform("parts", lambda part: frames.joined_range(words, part.start, part.start + part.length))
+
+    return frames.let(F.regexp_extract_all("doc.text", F.lit(WORD + SPACE), 0), cut)
+
+
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")

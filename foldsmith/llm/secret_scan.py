@@ -106,25 +106,23 @@ class SecretScan:
 
     def redacted(self, mask: str = "[SECRET]") -> DataFrame:
         """All documents, with each reported span, or run of overlapping ones, replaced by ``mask``."""
-        found = self.rows.where("size(spans) > 0").selectExpr("doc_key", f"{_MERGED_SPANS} AS cuts").distinct()
-        keyed = frames.boxed(self.docs, frames.doc_key(*self.settings.origin()))
-        text, resume = "make_valid_utf8(doc.text)", "coalesce(get(cuts, i - 1).end, 0)"
-        kept = F.expr(
-            f"""array_append(transform(cuts, (cut, i) -> substring({text}, {resume} + 1, cut.start - {resume})),
-                             substring({text}, element_at(cuts, -1).end + 1))"""
+        earlier = "PARTITION BY doc_key ORDER BY start, rule_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        spans = self.rows.where("size(spans) > 0").distinct().selectExpr("doc_key", "inline(spans)")
+        gaps = aggregate(
+            spans.selectExpr("*", f"coalesce(max(end) OVER ({earlier}), 0) AS resume"),
+            ["doc_key"],
+            "sort_array(collect_list(IF(start >= resume, struct(resume, start), NULL))) AS gaps",
+            "max(end) AS tail",
         )
-        return frames.unboxed(join_lookup(keyed, found, ["doc_key"], how="left"), F.array_join(kept, mask))
-
-
-_MERGED_SPANS = """aggregate(
-    spans,
-    CAST(array() AS array<struct<start: int, end: int>>),
-    (cuts, span) -> CASE
-        WHEN span.end <= try_element_at(cuts, -1).end THEN cuts
-        WHEN span.start < try_element_at(cuts, -1).end
-            THEN array_append(slice(cuts, 1, size(cuts) - 1), struct(element_at(cuts, -1).start AS start, span.end))
-        ELSE array_append(cuts, struct(span.start, span.end))
-    END)"""
+        text = F.make_valid_utf8("doc.text")
+
+        def between_spans(letters: Column) -> Column:
+            return F.transform("gaps", lambda gap: frames.joined_range(letters, gap["resume"], gap["start"]))
+
+        kept = F.array_append(frames.let(F.split(text, ""), between_spans), F.substr(text, F.col("tail") + 1))
+        keyed = frames.boxed(self.docs, frames.doc_key(*self.settings.origin()))
+        masked = F.when(F.col("gaps").isNotNull(), F.array_join(kept, mask))
+        return frames.unboxed(join_lookup(keyed, gaps, ["doc_key"], how="left"), masked)
 
 
 def scan_secrets(docs: DataFrame, settings: ScanSettings = ScanSettings()) -> SecretScan:
