@@ -7,7 +7,8 @@
    that star exactly, tile by tile, and only links that span the result are kept.
 
 So any two similar nodes that share a bucket end in one component, and a group of near copies costs in
-proportion to its size. The work of step 4 is the size of a star times the number of its rejects.
+proportion to its size. The work of step 4 is the size of a star times the number of its rejects, so a
+star with many is first cleared of the members that have too much text of their own to resemble any.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ from foldsmith.runtime import map_batches, map_groups, materialize, materialize_
 # One side of a tile holds about so many shingles; a set counts as MIN_SET_WEIGHT at least.
 SHINGLES_PER_CHUNK = 2**19
 MIN_SET_WEIGHT = 512
+_WEIGHT = f"greatest(n_shingles, {MIN_SET_WEIGHT})"
+
+# If a star's rejects fill more chunks than this, clearing it is cheaper than its tiles.
+CROWDED_CHUNKS = 4
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -92,14 +97,41 @@ def _star_edges(sketches: DataFrame) -> DataFrame:
 
 def _links(stars: DataFrame, sets: Lookup, similarity: Similarity) -> DataFrame:
     """Confirmed links that connect all similar nodes within each star."""
-    pairs = sets.select("node AS hub", "shingles AS hub_shingles").join(stars, ["hub"], ["node"])
     ddl = "group_id long, node long, n_shingles long, settled boolean"
-    leaves = materialize(map_batches(sets.join(pairs, ["node"]), partial(_compare_with_hub, similarity), ddl))
-    tiled = frames.tiles(leaves, f"greatest(n_shingles, {MIN_SET_WEIGHT})", SHINGLES_PER_CHUNK)
+    leaves = materialize(map_batches(_with_sets(stars, sets), partial(_compare_with_hub, similarity), ddl))
+    tiled = frames.tiles(_without_loners(leaves, sets, similarity), _WEIGHT, SHINGLES_PER_CHUNK)
     among_leaves = map_groups(sets.join(tiled, ["node"]), ["group_id", "tile"], partial(_link_tile, similarity), LINKS)
     return leaves.where("settled").selectExpr("node", "group_id AS other").unionByName(among_leaves)
 
 
+def _with_sets(stars: DataFrame, sets: Lookup) -> DataFrame:
+    return sets.join(sets.select("node AS hub", "shingles AS hub_shingles").join(stars, ["hub"], ["node"]), ["node"])
+
+
+def _without_loners(leaves: DataFrame, sets: Lookup, similarity: Similarity) -> DataFrame:
+    """Clear crowded stars, such as pages made from one template, of leaves that cannot resemble another.
+
+    Shingles that no other member has count for a leaf's every union and for none of its intersections.
+    """
+    rejects = aggregate(leaves.where("NOT settled"), ["group_id"], f"sum({_WEIGHT}) AS weight")
+    crowded = Lookup.store(rejects.where(f"weight > {CROWDED_CHUNKS * SHINGLES_PER_CHUNK}").select("group_id"))
+    if crowded.frame.isEmpty():
+        return leaves
+    members = crowded.join(leaves, ["group_id"], ["node"])
+    pairs = _with_sets(members.selectExpr("group_id AS hub", "node"), sets)
+    extras = map_batches(pairs, _beyond_hub, "group_id long, node long, shingles array<long>")
+    extras = extras.selectExpr("group_id", "node", "explode(shingles) AS shingle")
+    holders = aggregate(extras, ["group_id", "shingle"], "count(*) AS n_holders", "min(node) AS node")
+    own = aggregate(holders.where("n_holders = 1"), ["group_id", "node"], "count(*) AS n_own")
+    members = materialize(members.join(own, ["group_id", "node"], "left").fillna({"n_own": 0}))
+
+    least = aggregate(members, ["group_id"], "min(n_shingles) AS least_size", "min(n_own) AS least_own")
+    least_union = "greatest(n_shingles + least_own, least_size + n_own)"
+    may_link = f"n_shingles - n_own >= floor({similarity.threshold}D * {least_union})"
+    hopeful = join_lookup(members, least, ["group_id"], ["node"]).where(may_link).select(*leaves.columns)
+    return materialize(crowded.join(leaves, ["group_id"], ["node"], "anti").unionByName(hopeful))
+
+
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_steps(batches):
         sets = similarity.shingle_sets(batch["text"])
@@ -136,6 +168,14 @@ def _compare_with_hub(similarity: Similarity, batches: Iterator[pa.RecordBatch])
         yield pa.record_batch(columns, names=["group_id", "node", "n_shingles", "settled"])
 
 
+def _beyond_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = zip(_unpack(batch["shingles"]), _unpack(batch["hub_shingles"]))
+        extras = [np.setdiff1d(own, hubs, assume_unique=True).view(np.int64) for own, hubs in pairs]
+        columns = [batch["hub"], batch["node"], pa.array(extras, pa.list_(pa.int64()))]
+        yield pa.record_batch(columns, names=["group_id", "node", "shingles"])
+
+
 def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     sets, sizes = _unpack(tile["shingles"].combine_chunks()), tile["n_shingles"].to_numpy()
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))

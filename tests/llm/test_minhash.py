@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from foldsmith.llm import minhash, queries
+from foldsmith.llm import frames, minhash, queries
 from foldsmith.llm.minhash import drop_near_duplicates, near_duplicates
 from foldsmith.llm.shingles import Similarity, overlaps
 from tests.llm.made_corpus import (
@@ -89,6 +89,20 @@ def test_a_large_group_of_near_copies_needs_few_candidate_pairs(spark):
     assert minhash._star_edges(sketches).count() < 8 * 500
 
 
+def test_pages_from_one_template_are_not_all_compared_and_their_near_copies_are_found(spark, monkeypatch):
+    def recording(members, *settings):
+        n_compared.append(members.groupBy("group_id").count().selectExpr("max(count)").first()[0])
+        return tiles(members, *settings)
+
+    n_compared, tiles = [], frames.tiles
+    monkeypatch.setattr(frames, "tiles", recording)
+    monkeypatch.setattr(minhash, "SHINGLES_PER_CHUNK", 10 * minhash.MIN_SET_WEIGHT)
+    pages = [with_words_changed(prose("template", 120), range(100, 120), n) for n in range(400)]
+    rows = list(enumerate([*pages, *(f"{page} again" for page in pages[:10])]))
+    assert rows_of(near_duplicates(documents(spark, rows), Similarity(3, 0.85))) == brute_force(rows, 3, 85)
+    assert n_compared[0] <= 41
+
+
 def test_no_documents_give_no_components(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
