@@ -176,9 +176,9 @@ class _Job:
         self.row_name = self.scored.name + (f"_mean_cv{splitter.n_folds}" if splitter else "")
         self.label = f"{self.scored.name}_{learner.name.upper()}"
         self.tables = out.within(f"{self.label}_{self.kind}")
+        inputs = run_concurrently(train.spark, [data.describe for data in (train, test) if data])
         settings = {
-            "train": train.describe(),
-            "test": test and test.describe(),
+            **dict(zip(("train", "test"), inputs)),
             "splitter": splitter,
             "scaling": scaling,
             "params": self.params,

@@ -11,7 +11,6 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
-import pytest
 
 from foldsmith.queries import jobs, result_sql
 from foldsmith.runtime import run_concurrently
