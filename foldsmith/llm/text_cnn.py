@@ -23,7 +23,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 FILTER_WIDTHS, FILTERS_PER_WIDTH = (1, 2, 3), 8
 WORDS_PER_BLOCK = 2**15
 
-TRAINING_STEPS, BATCH_TEXTS, DENSE_STEP, EMBEDDING_STEP, WORD_DROPOUT = 300, 32, 0.02, 0.1, 0.15
+TRAINING_STEPS, BATCH_TEXTS, DENSE_STEP, EMBEDDING_STEP, WORD_DROPOUT = 500, 32, 0.02, 1.0, 0.15
 
 # Before any data, so few embedding rows are taken to be telling: this share of their texts is positive.
 TELLING_PRIOR, TELLING_PURITY = 1e-3, 0.97
@@ -117,11 +117,12 @@ class TextCnn:
             batch = [texts[i] for members in classes for i in random.choice(members, BATCH_TEXTS // 2)]
             batch = [rows[:, random.random(rows.shape[1]) >= WORD_DROPOUT] for rows in batch]
             slopes, rows, row_slopes = self.gradients(batch, labels)
-            np.subtract.at(self.embeddings, rows, EMBEDDING_STEP * row_slopes)
+            pace = min(1, 2 - 2 * step / TRAINING_STEPS)
+            np.subtract.at(self.embeddings, rows, pace * EMBEDDING_STEP * row_slopes)
             for weights, slope, (mean, square) in zip(dense, slopes, moments):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
-                weights -= DENSE_STEP * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+                weights -= pace * DENSE_STEP * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
     def gradients(self, batch: Sequence[np.ndarray], labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
         """Of the mean log loss: by the three dense arrays, then the embedding rows involved and by each of them."""
