@@ -26,6 +26,9 @@ Batches = Iterator[pa.RecordBatch]
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# A task holds a few Arrow batches outside the executor's heap. Sessions that name no size get this one.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
 _scoped_scratch: ContextVar[list[Location] | None] = ContextVar("scoped_scratch", default=None)
 
 _shipping_lock = threading.Lock()
@@ -71,7 +74,14 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"foldsmith-{purpose}-{uuid.uuid4().hex}"
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make the session ready for Python tasks that use this package."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let tasks import this package even where it is not installed. Only an application's first call acts."""
     context, package = spark.sparkContext, Path(__file__).parent
     with _shipping_lock:
@@ -89,16 +99,34 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def release_memory() -> None:
+    """Hand what Arrow and NumPy have freed back to the system. A reused Python worker would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with a function that may use this package."""
-    ship_package(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    prepare_tasks(frame.sparkSession)
+    return frame.mapInArrow(run, schema)
 
 
 def map_groups(frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], ddl: str) -> DataFrame:
     """``applyInArrow`` with a function that may use this package. The caller bounds the size of the groups."""
-    ship_package(frame.sparkSession)
-    return frame.groupBy(*keys).applyInArrow(lambda group: function(group), ddl)
+
+    def run(group: pa.Table) -> pa.Table:
+        result = function(group)
+        if group.nbytes > BATCH_BYTES // 8:
+            release_memory()
+        return result
+
+    prepare_tasks(frame.sparkSession)
+    return frame.groupBy(*keys).applyInArrow(run, ddl)
 
 
 def write_scratch(frame: DataFrame, partition_by: Sequence[str] = ()) -> Location:
