@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from foldsmith.llm.arrays import text_steps
 from foldsmith.operators.grouping import Lookup, aggregate, join_lookup
-from foldsmith.runtime import materialize, ship_package
+from foldsmith.runtime import materialize, prepare_tasks, release_memory
 
 
 def doc_id() -> Column:
@@ -41,11 +41,12 @@ def joined_range(parts: Column, start: Column, end: Column) -> Column:
 
 def text_score(docs: DataFrame, score_texts: Callable[[pa.Array], np.ndarray]) -> Column:
     """A column of ``docs`` that applies a model to each text, a bounded amount of text at a time."""
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
-    def score(texts: pa.Array) -> pa.Array:
-        steps = text_steps([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([np.empty(0), *(score_texts(step["text"]) for step in steps)]))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for step in text_steps(pa.record_batch({"text": texts}) for texts in batches):
+            yield pa.array(score_texts(step["text"]))
+        release_memory()
 
     return F.arrow_udf(score, "double")(text())
 
@@ -88,7 +89,7 @@ def collect_sample(rows: DataFrame, n_bytes: Column, max_rows: int, max_bytes: i
     """The rows with the lowest ``draw``, in that order, as many as both bounds allow."""
     lowest = rows.where(n_bytes <= max_bytes).orderBy("draw").limit(max_rows)
     so_far = F.sum(n_bytes).over(Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return lowest.withColumn("so_far", so_far).where(f"so_far <= {max_bytes}").drop("so_far").toArrow().sort_by("draw")
+    return lowest.withColumn("so_far", so_far).where(f"so_far <= {max_bytes}").drop("so_far").orderBy("draw").toArrow()
 
 
 def tiles(members: DataFrame, weight: str, capacity: int) -> DataFrame:

@@ -30,7 +30,7 @@ from foldsmith.operators.grouping import Lookup, aggregate, join_lookup
 from foldsmith.runtime import map_batches, map_groups, materialize, materialize_result
 
 # One side of a tile holds about so many shingles; a set counts as MIN_SET_WEIGHT at least.
-SHINGLES_PER_CHUNK = 2**19
+SHINGLES_PER_CHUNK = 2**18
 MIN_SET_WEIGHT = 512
 _WEIGHT = f"greatest(n_shingles, {MIN_SET_WEIGHT})"
 

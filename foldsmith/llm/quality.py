@@ -23,7 +23,7 @@ from foldsmith.llm import frames
 from foldsmith.llm.arrays import offsets_of, sigmoid, sum_runs, text_steps
 from foldsmith.llm.text_signals import N_FEATURES, TextView
 from foldsmith.operators.grouping import aggregate
-from foldsmith.runtime import map_batches
+from foldsmith.runtime import map_batches, release_memory
 
 BAD, ABSTAIN, GOOD = -1, 0, 1
 
@@ -144,7 +144,10 @@ class QualityModel:
         labels = label_model.posterior(_vote_matrix(sample["votes"], labellers))
         # The bias is not learnt, so a text too short to prove anything keeps the odds of the corpus.
         bias = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
-        return cls(label_model, _train_scorer(sample.combine_chunks(), labels, bias, seed), bias)
+        weights = _train_scorer(sample.combine_chunks(), labels, bias, seed)
+        del sample
+        release_memory()
+        return cls(label_model, weights, bias)
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         view = TextView(texts)

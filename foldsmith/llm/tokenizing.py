@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from importlib import metadata
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -121,7 +121,7 @@ class _WordEncoder:
     def __init__(self, encode_strings: Callable[[list[str]], list[list[int]]], special_tokens: dict[str, int]):
         self._encode_strings = encode_strings
         self._special_tokens = special_tokens
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         leads, every_byte = [token.encode()[0] for token in special_tokens], np.arange(256)
         self._opens_word = ~np.isin(every_byte, [*WHITE_SPACE_LEADS, *leads])
         self._ends_word = np.isin(every_byte, list((string.ascii_letters + string.digits).encode()))
@@ -130,7 +130,7 @@ class _WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
         cuts = self._cuts(data, text_offsets)
-        words = cut_bytes(data, cuts).dictionary_encode()
+        words = cut_bytes(data, cuts).cast(pa.binary()).dictionary_encode()
         ids, word_offsets = flat_bytes(self._encode_distinct(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
@@ -145,18 +145,26 @@ class _WordEncoder:
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            # Common words are met early, so those learnt last are forgotten first.
-            self._known = dict(islice(self._known.items(), 2 * MAX_REMEMBERED_WORDS // 3))
-        words = distinct.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(packed, None))
-        for some in np.split(new, range(WORDS_PER_CALL, len(new), WORDS_PER_CALL)):
-            packed[some] = np.fromiter(self._encode_new(words[some].tolist()), object, len(some))
-        short = new[pc.binary_length(distinct).to_numpy()[new] <= MAX_REMEMBERED_BYTES]
-        self._known.update(zip(words[short], packed[short]))
-        return pa.array(packed, pa.large_binary())
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Those that are new are encoded and remembered."""
+        places = pc.index_in(self._known_words, value_set=words)
+        known_at, known_ids = places.drop_null().to_numpy(), self._known_ids.filter(places.is_valid())
+        new_at = np.delete(np.arange(len(words)), known_at)
+        new_words = words.take(new_at)
+        listed = new_words.to_numpy(zero_copy_only=False).tolist()
+        calls = (listed[start : start + WORDS_PER_CALL] for start in range(0, len(listed), WORDS_PER_CALL))
+        new_ids = pa.array(chain.from_iterable(map(self._encode_new, calls)), pa.binary())
+        self._remember(new_words, new_ids)
+        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.concatenate([known_at, new_at])))
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """Common words are met early, so those learnt last are forgotten first."""
+        kept = slice(None if len(self._known_words) < MAX_REMEMBERED_WORDS else 3 * MAX_REMEMBERED_WORDS // 4)
+        is_short = pc.less_equal(pc.binary_length(words), MAX_REMEMBERED_BYTES)
+        self._known_words, self._known_ids = (
+            pa.concat_arrays([known[kept], new.filter(is_short)])
+            for known, new in ((self._known_words, words), (self._known_ids, ids))
+        )
 
     def _encode_new(self, words: list[bytes]) -> list[bytes]:
         """A string costs the library more than a word does, so words go as one, parted by a special token."""
