@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldsmith.llm.arrays import text_steps
-from foldsmith.operators.grouping import Lookup, aggregate, join_lookup
+from foldsmith.operators.grouping import aggregate, join_lookup
 from foldsmith.runtime import materialize, prepare_tasks, release_memory
 
+# The 64-bit words of the filter that is broadcast ahead of a join with texts.
+FILTER_WORDS = 2**20
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -76,15 +79,24 @@ def unboxed(rows: DataFrame, new_text: Column | None = None) -> DataFrame:
 def fetch_once(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """One of ``rows`` for each ``doc_key`` in ``wanted``, whose ``n_rows`` says how many have that key.
 
-    Only rows that really are repeated go through an aggregation, so texts are not sorted needlessly.
+    Only rows that really are repeated go through an aggregation, which thins them out before any shuffle.
     """
-    lookup = Lookup.store(wanted)
-    found = lookup.join(rows, ["doc_key"])
-    if not lookup.frame.where("n_rows > 1").isEmpty():
-        found = found.where("n_rows = 1").unionByName(found.where("n_rows > 1").dropDuplicates(["doc_key"]))
+    wanted = materialize(wanted)
+    single, repeated = wanted.where("n_rows = 1"), wanted.where("n_rows > 1")
+    found = _likely_among(rows, single).join(single, "doc_key")
+    if not repeated.isEmpty():
+        found = found.unionByName(_likely_among(rows, repeated).dropDuplicates(["doc_key"]).join(repeated, "doc_key"))
     return found.drop("n_rows")
 
 
+def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most rows whose ``doc_key`` is not wanted, by a bit filter of fixed size, before their texts move."""
+    word, bit = F.expr(f"pmod(xxhash64(doc_key), {FILTER_WORDS})"), "shiftleft(1L, pmod(hash(doc_key), 64))"
+    bits = aggregate(wanted.withColumn("word", word), ["word"], f"bit_or({bit}) AS bits")
+    likely = rows.withColumn("word", word).join(F.broadcast(bits), "word").where(f"(bits & {bit}) != 0")
+    return likely.drop("word", "bits")
+
+
 def collect_sample(rows: DataFrame, n_bytes: Column, max_rows: int, max_bytes: int) -> pa.Table:
     """The rows with the lowest ``draw``, in that order, as many as both bounds allow."""
     lowest = rows.where(n_bytes <= max_bytes).orderBy("draw").limit(max_rows)

@@ -40,11 +40,11 @@ class CountCache:
 
 
 def content_digest(tokenizer: Tokenizer) -> Column:
-    """SHA-256 of the text, normalised only in ways that cannot change this tokenizer's count."""
+    """Half the SHA-256 of the text, which is normalised only in ways that cannot change this tokenizer's count."""
     text = frames.text()
     if tokenizer.collapses_white_space:
         text = F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
-    return F.unhex(F.sha2(text, 256)).alias("digest")
+    return F.unhex(F.sha2(text, 256).substr(1, 32)).alias("digest")
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataFrame:
