@@ -5,8 +5,8 @@ from collections import Counter
 import numpy as np
 
 import corpus_pipeline
-from foldsmith.runtime import materialize
-from tests.llm.made_corpus import documents, library_encoder, odd_rows, prose, with_words_changed, words_of
+from foldsmith.runtime import materialize, setting_applied
+from tests.llm.made_corpus import documents, library_encoder, odd_rows, prose, rows_of, with_words_changed, words_of
 
 
 def test_each_stages_decisions_take_effect(spark):
@@ -41,3 +41,13 @@ def test_an_empty_table_passes_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.collect() == [] and {"doc_id", "ids", "sequence_id", "offset"} <= set(result.columns)
+
+
+def test_other_partitions_and_join_plans_change_nothing(spark, sample_dir):
+    expected = rows_of(corpus_pipeline.run(spark, sample_dir))
+    with (
+        setting_applied(spark, "spark.sql.shuffle.partitions", "3"),
+        setting_applied(spark, "spark.sql.adaptive.enabled", "false"),
+        setting_applied(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        assert rows_of(corpus_pipeline.run(spark, sample_dir)) == expected
