@@ -24,6 +24,7 @@ FILTER_WIDTHS, FILTERS_PER_WIDTH = (1, 2, 3), 8
 WORDS_PER_BLOCK = 2**15
 
 TRAINING_STEPS, BATCH_TEXTS, DENSE_STEP, EMBEDDING_STEP, WORD_DROPOUT = 500, 32, 0.02, 1.0, 0.15
+LONG_TEXT_PARTS, LONG_TEXT_WORDS = 256, 10_000
 
 # Before any data, so few embedding rows are taken to be telling: this share of their texts is positive.
 TELLING_PRIOR, TELLING_PURITY = 1e-3, 0.97
@@ -115,6 +116,8 @@ class TextCnn:
         moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in dense]
         for step in range(1, TRAINING_STEPS + 1):
             batch = [texts[i] for members in classes for i in random.choice(members, BATCH_TEXTS // 2)]
+            filler = _long_text(texts, classes[0], random)
+            batch[0], batch[-1] = np.hstack([batch[0], filler]), np.hstack([batch[-1], filler])
             batch = [rows[:, random.random(rows.shape[1]) >= WORD_DROPOUT] for rows in batch]
             slopes, rows, row_slopes = self.gradients(batch, labels)
             pace = min(1, 2 - 2 * step / TRAINING_STEPS)
@@ -143,6 +146,12 @@ class TextCnn:
         return [by_filter, by_peak.sum(axis=0), np.append(errors @ pooled, errors.sum())], rows, by_row
 
 
+def _long_text(texts: Sequence[np.ndarray], members: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Several negative texts as one. Added to a text of each class, it teaches that length alone means nothing."""
+    chosen = [texts[i] for i in random.choice(members, LONG_TEXT_PARTS)]
+    return np.hstack(chosen[: 1 + np.searchsorted(np.cumsum([rows.shape[1] for rows in chosen]), LONG_TEXT_WORDS)])
+
+
 def _telling(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """The posterior probability that each embedding row marks positive texts, rather than occurring in any.
 

@@ -3,6 +3,9 @@
 The network is trained on a bounded sample of labelled documents and sees nothing but their words.
 It is less sure in languages with fewer examples, so each language gets the threshold that is best
 for it on all labelled documents that the network was not trained on.
+
+One word can decide a score. With only a few hundred labels, some rare words look toxic by chance, and
+a very long clean text is likely to contain one of them.
 """
 
 from __future__ import annotations
