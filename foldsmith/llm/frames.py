@@ -13,7 +13,7 @@ from foldsmith.llm.arrays import text_steps
 from foldsmith.operators.grouping import aggregate, join_lookup
 from foldsmith.runtime import materialize, prepare_tasks, release_memory
 
-# The 64-bit words of the filter that is broadcast ahead of a join with texts.
+# The 64-bit words of the filter that is broadcast ahead of a join with large rows.
 FILTER_WORDS = 2**20
 
 
@@ -83,15 +83,16 @@ def fetch_once(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     wanted = materialize(wanted)
     single, repeated = wanted.where("n_rows = 1"), wanted.where("n_rows > 1")
-    found = _likely_among(rows, single).join(single, "doc_key")
+    found = likely_among(rows, single, "doc_key").join(single, "doc_key")
     if not repeated.isEmpty():
-        found = found.unionByName(_likely_among(rows, repeated).dropDuplicates(["doc_key"]).join(repeated, "doc_key"))
+        thinned = likely_among(rows, repeated, "doc_key").dropDuplicates(["doc_key"])
+        found = found.unionByName(thinned.join(repeated, "doc_key"))
     return found.drop("n_rows")
 
 
-def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop most rows whose ``doc_key`` is not wanted, by a bit filter of fixed size, before their texts move."""
-    word, bit = F.expr(f"pmod(xxhash64(doc_key), {FILTER_WORDS})"), "shiftleft(1L, pmod(hash(doc_key), 64))"
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most large ``rows`` whose ``key`` is not wanted before a join moves them, by a bit filter of fixed size."""
+    word, bit = F.expr(f"pmod(xxhash64({key}), {FILTER_WORDS})"), f"shiftleft(1L, pmod(hash({key}), 64))"
     bits = aggregate(wanted.withColumn("word", word), ["word"], f"bit_or({bit}) AS bits")
     likely = rows.withColumn("word", word).join(F.broadcast(bits), "word").where(f"(bits & {bit}) != 0")
     return likely.drop("word", "bits")

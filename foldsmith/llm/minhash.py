@@ -14,6 +14,7 @@ star with many is first cleared of the members that have too much text of their
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -100,12 +101,18 @@ def _links(stars: DataFrame, sets: Lookup, similarity: Similarity) -> DataFrame:
     ddl = "group_id long, node long, n_shingles long, settled boolean"
     leaves = materialize(map_batches(_with_sets(stars, sets), partial(_compare_with_hub, similarity), ddl))
     tiled = frames.tiles(_without_loners(leaves, sets, similarity), _WEIGHT, SHINGLES_PER_CHUNK)
-    among_leaves = map_groups(sets.join(tiled, ["node"]), ["group_id", "tile"], partial(_link_tile, similarity), LINKS)
+    tiled = _needed(sets, tiled, "node").join(tiled, ["node"])
+    among_leaves = map_groups(tiled, ["group_id", "tile"], partial(_link_tile, similarity), LINKS)
     return leaves.where("settled").selectExpr("node", "group_id AS other").unionByName(among_leaves)
 
 
 def _with_sets(stars: DataFrame, sets: Lookup) -> DataFrame:
-    return sets.join(sets.select("node AS hub", "shingles AS hub_shingles").join(stars, ["hub"], ["node"]), ["node"])
+    hub_sets = _needed(sets.select("node AS hub", "shingles AS hub_shingles"), stars, "hub")
+    return _needed(sets, stars, "node").join(hub_sets.join(stars, ["hub"], ["node"]), ["node"])
+
+
+def _needed(sets: Lookup, rows: DataFrame, key: str) -> Lookup:
+    return replace(sets, frame=frames.likely_among(sets.frame, rows, key))
 
 
 def _without_loners(leaves: DataFrame, sets: Lookup, similarity: Similarity) -> DataFrame:
