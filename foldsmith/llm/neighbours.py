@@ -152,7 +152,8 @@ class VectorIndex:
         parts = F.broadcast(local_frame(spark, [row for row in table if row[2]], "list_no int, first long, n long"))
 
         select = partial(self.router.select, ratio, own_sizes, k + 1)
-        probes = map_batches(queries, select, f"{queries.schema.toDDL()}, lists array<int>")
+        spread = queries.repartition(shuffle_partitions(spark), "vec_id")
+        probes = map_batches(spread, select, f"{queries.schema.toDDL()}, lists array<int>")
         asked = probes.selectExpr("*", "explode(lists) AS list_no").join(parts, "list_no")
         asked = asked.selectExpr("explode(sequence(first, first + n - 1)) part", "true is_query", "vec_id", "embedding")
         stored = entries.join(parts, "list_no")
@@ -200,7 +201,7 @@ def best_hits(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query row, vector row and score of each query's ``k`` best vectors of another id, in that order.
 
-    A matrix product rounds by the shape of its blocks, so it only shortlists. Scores are summed in the
+    The last digits of a matrix product depend on its shape, so it only shortlists. Scores are summed in the
     order of the coordinates, which gives equal vectors equal scores in every list.
     """
     rough = queries @ vectors.T
