@@ -2,8 +2,9 @@
 
 A word's embedding is the mean of several hashed rows: one for the whole word and one for each of its
 first few letters, so that inflections of a stem share most of it and a single collision does little
-harm. Filters of several widths slide over the whole text, and only each filter's strongest response
-counts, so one telling phrase is not diluted by any amount of text around it.
+harm. Filters of several widths slide over the whole text, and only each filter's few strongest responses
+count (k-max pooling; Kalchbrenner et al., 2014). So a telling phrase is not diluted by any amount of
+text around it, and the network can still tell several doubtful words from a single one.
 """
 
 from __future__ import annotations
@@ -20,15 +21,21 @@ from foldsmith.llm.arrays import Words, cut_bytes, flat_bytes, hash_strings, scr
 
 N_ROWS, N_CHANNELS = 2**19, 8
 STEM_LENGTHS = (4, 5, 6, 7)
-FILTER_WIDTHS, FILTERS_PER_WIDTH = (1, 2, 3), 8
+FILTER_WIDTHS, FILTERS_PER_WIDTH, PEAKS_PER_FILTER = (1, 2, 3), 8, 4
 WORDS_PER_BLOCK = 2**15
 
 TRAINING_STEPS, BATCH_TEXTS, DENSE_STEP, EMBEDDING_STEP, WORD_DROPOUT = 500, 32, 0.02, 1.0, 0.15
 LONG_TEXT_PARTS, LONG_TEXT_WORDS = 256, 10_000
 
+# An embedding row that so many training texts have moves at half the step, and a rarer one hardly at all.
+HALF_STEP_TEXTS = 16
+
 # Before any data, so few embedding rows are taken to be telling: this share of their texts is positive.
 TELLING_PRIOR, TELLING_PURITY = 1e-3, 0.97
 
+# A positive text counts for so much with a word if another, more telling one already explains it.
+EXPLAINED_WEIGHT = 0.5
+
 _WIDTHS = np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)
 _SPAN = max(FILTER_WIDTHS)
 _WITHIN_WIDTH = (np.arange(_SPAN) < _WIDTHS[:, None])[:, :, None]
@@ -70,13 +77,16 @@ class TextCnn:
             random.standard_normal((N_ROWS, N_CHANNELS), np.float32) * np.float32(0.02),
             random.standard_normal((len(_WIDTHS), _SPAN, N_CHANNELS), np.float32) * np.float32(0.3) * _WITHIN_WIDTH,
             np.zeros(len(_WIDTHS), np.float32),
-            np.zeros(len(_WIDTHS) + 1, np.float32),
+            np.zeros(PEAKS_PER_FILTER * len(_WIDTHS) + 1, np.float32),
         )
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         if all(map(len, classes)):
-            network.embeddings[:, 0] = _telling(texts, labels)
+            counts = np.zeros((2, N_ROWS))
+            for rows, label in zip(texts, labels):
+                counts[label, rows.ravel()] += 1
+            network.embeddings[:, 0] = _telling(counts, [texts[i] for i in classes[1]])
             network.filters[::FILTERS_PER_WIDTH, 0, 0] = 1
-            network._train(texts, classes, random)
+            network._train(texts, classes, counts.sum(axis=0), random)
         network.head[-1] += np.log(positive_share / (1 - positive_share))
         return network
 
@@ -94,24 +104,27 @@ class TextCnn:
         return vectors / len(rows)
 
     def _strongest(self, vectors: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's highest response to the text ``vectors[codes]``, and the codes of the words that gave it."""
-        codes, every = np.concatenate([codes, np.full(_SPAN, -1)]), np.arange(len(_WIDTHS))
-        peaks, places = np.full(len(every), -np.inf, np.float32), np.zeros(len(every), np.int64)
+        """Each filter's highest responses to the text ``vectors[codes]``, and the codes of the words that gave them."""
+        codes = np.concatenate([codes, np.full(_SPAN - 1 + PEAKS_PER_FILTER, -1)])
+        peaks, places = [], []
         for start in range(0, len(codes) - _SPAN + 1, WORDS_PER_BLOCK):
             block = vectors.take(codes[start : start + WORDS_PER_BLOCK + _SPAN - 1], axis=0)
             windows = np.hstack([block[word : len(block) - _SPAN + 1 + word] for word in range(_SPAN)])
-            responses = self.filters.reshape(len(every), -1) @ windows.T
-            best = responses.argmax(axis=1)
-            places = np.where(responses[every, best] > peaks, start + best, places)
-            peaks = np.maximum(peaks, responses[every, best])
-        return peaks, codes[places[:, None] + np.arange(_SPAN)]
+            block_peaks, at = _take_highest(self.filters.reshape(len(_WIDTHS), -1) @ windows.T)
+            peaks.append(block_peaks)
+            places.append(start + at)
+        peaks, at = _take_highest(np.hstack(peaks))
+        return peaks, codes[np.take_along_axis(np.hstack(places), at, axis=1)[:, :, None] + np.arange(_SPAN)]
 
     def _output(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pooled = np.maximum(peaks + self.filter_bias, 0)
+        pooled = np.maximum(peaks + self.filter_bias[:, None], 0).reshape(len(peaks), -1)
         return pooled, sigmoid((pooled * self.head[:-1]).sum(axis=1, dtype=np.float64) + self.head[-1])
 
-    def _train(self, texts: Sequence[np.ndarray], classes: list[np.ndarray], random: np.random.Generator) -> None:
-        """Adam for the dense weights. Plain gradient steps for embeddings keep rare words from being memorised."""
+    def _train(
+        self, texts: Sequence[np.ndarray], classes: list[np.ndarray], n_texts: np.ndarray, random: np.random.Generator
+    ) -> None:
+        """Adam for the dense weights. An embedding row's step grows with its ``n_texts``, so none is memorised."""
+        row_steps = (EMBEDDING_STEP * n_texts**2 / (n_texts**2 + HALF_STEP_TEXTS**2)).astype(np.float32)
         dense, labels = (self.filters, self.filter_bias, self.head), np.repeat([0, 1], BATCH_TEXTS // 2)
         moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in dense]
         for step in range(1, TRAINING_STEPS + 1):
@@ -121,7 +134,7 @@ class TextCnn:
             batch = [rows[:, random.random(rows.shape[1]) >= WORD_DROPOUT] for rows in batch]
             slopes, rows, row_slopes = self.gradients(batch, labels)
             pace = min(1, 2 - 2 * step / TRAINING_STEPS)
-            np.subtract.at(self.embeddings, rows, pace * EMBEDDING_STEP * row_slopes)
+            np.subtract.at(self.embeddings, rows, pace * row_steps[rows, None] * row_slopes)
             for weights, slope, (mean, square) in zip(dense, slopes, moments):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
@@ -139,11 +152,22 @@ class TextCnn:
             used_rows.append(rows[:, words[words >= 0]])
         pooled, scores = self._output(np.array(peaks))
         errors = ((scores - labels) / len(batch)).astype(np.float32)
-        by_peak = errors[:, None] * self.head[:-1] * (pooled > 0)
-        by_filter = np.einsum("tf,tfwc->fwc", by_peak, np.array(windows)) * _WITHIN_WIDTH
+        by_peak = (errors[:, None] * self.head[:-1] * (pooled > 0)).reshape(len(batch), -1, PEAKS_PER_FILTER)
+        by_filter = np.einsum("tfp,tfpwc->fwc", by_peak, np.array(windows)) * _WITHIN_WIDTH
         rows = np.hstack(used_rows)
-        by_row = (by_peak[:, :, None, None] * self.filters)[np.array(is_word)] / len(rows)
-        return [by_filter, by_peak.sum(axis=0), np.append(errors @ pooled, errors.sum())], rows, by_row
+        by_row = (by_peak[..., None, None] * self.filters[:, None])[np.array(is_word)] / len(rows)
+        return [by_filter, by_peak.sum(axis=(0, 2)), np.append(errors @ pooled, errors.sum())], rows, by_row
+
+
+def _take_highest(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take the highest values out of each row. Returns them in falling order, and where they stood."""
+    every, shape = np.arange(len(responses)), (len(responses), PEAKS_PER_FILTER)
+    values, places = np.empty(shape, np.float32), np.empty(shape, np.int64)
+    for rank in range(PEAKS_PER_FILTER):
+        places[:, rank] = best = responses.argmax(axis=1)
+        values[:, rank] = responses[every, best]
+        responses[every, best] = -np.inf
+    return values, places
 
 
 def _long_text(texts: Sequence[np.ndarray], members: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -152,15 +176,20 @@ def _long_text(texts: Sequence[np.ndarray], members: np.ndarray, random: np.rand
     return np.hstack(chosen[: 1 + np.searchsorted(np.cumsum([rows.shape[1] for rows in chosen]), LONG_TEXT_WORDS)])
 
 
-def _telling(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """The posterior probability that each embedding row marks positive texts, rather than occurring in any.
+def _telling(counts: np.ndarray, positives: Sequence[np.ndarray]) -> np.ndarray:
+    """The probability that each embedding row marks positive texts, from the ``counts`` of its texts by class.
 
     One channel starts from it. From a random start, max pooling would pass gradients only to the few
     words that happen to respond most, and a few dozen positive texts would be learnt by heart.
+
+    Some rare words occur in positive texts alone by chance, and any long text has a few of them. But
+    they stand beside a more telling word there, so a second count gives them less credit for those texts.
     """
-    counts = np.zeros((2, N_ROWS))
-    for rows, label in zip(texts, labels):
-        counts[label, rows.ravel()] += 1
     by_chance = (counts.sum(axis=1) + 1) / (counts.sum() + 2)
-    evidence = np.log(np.array([1 - TELLING_PURITY, TELLING_PURITY]) / by_chance) @ counts
-    return sigmoid(np.log(TELLING_PRIOR) + evidence)
+    per_text = np.log(np.array([1 - TELLING_PURITY, TELLING_PURITY]) / by_chance)
+    log_odds, explained = np.log(TELLING_PRIOR) + per_text @ counts, np.zeros(N_ROWS)
+    for rows in filter(np.size, positives):
+        by_word = log_odds[rows].max(axis=0)
+        lesser = np.setdiff1d(rows, rows[:, by_word == by_word.max()])
+        explained[lesser] += sigmoid(by_word.max())
+    return sigmoid(log_odds - (1 - EXPLAINED_WEIGHT) * per_text[1] * explained)

@@ -45,11 +45,31 @@ def test_word_order_is_learnt_and_found_anywhere_in_a_long_text(phrase_network):
     assert list(phrase_network.score_texts(texts) > 0.7) == [False, True, False, True]
 
 
+def test_rare_words_of_the_training_texts_are_not_memorised(phrase_network):
+    assert phrase_network.score_texts(pa.array([prose(0, 30_000)]))[0] < 0.7
+
+
 def test_no_filter_reaches_into_the_next_text(phrase_network):
     alone = [phrase_network.score_texts(pa.array([text]))[0] for text in ("get", "", "lost")]
     assert list(phrase_network.score_texts(pa.array(["get", "", "lost"]))) == alone
 
 
+def test_the_size_of_the_blocks_changes_no_score(phrase_network, monkeypatch):
+    texts = pa.array([f"get lost {prose(n, n)} lost get {prose(-n, 9)} get lost" for n in range(12)] + ["", "get"])
+    whole = phrase_network.score_texts(texts)
+    monkeypatch.setattr(text_cnn, "WORDS_PER_BLOCK", 3)
+    assert phrase_network.score_texts(texts) == pytest.approx(whole, rel=1e-4)
+
+
+def test_several_uses_of_a_word_are_told_from_a_single_one():
+    def text(n):
+        return " ".join(f"{prose((n, part), 8)} {'snotwit' if n % 2 or part == 1 else ''}" for part in range(4))
+
+    network = TextCnn.fit([as_rows(text(n)) for n in range(200)], np.arange(200) % 2, positive_share=0.5)
+    scores = network.score_texts(pa.array([text(n) for n in range(200, 300)]))
+    assert list(scores >= 0.7) == [False, True] * 50
+
+
 def test_gradients_match_finite_differences(monkeypatch):
     monkeypatch.setattr(text_cnn, "TRAINING_STEPS", 3)
     texts, labels = [prose(n, 12) for n in range(6)], np.arange(6) % 2
@@ -65,8 +85,8 @@ def test_gradients_match_finite_differences(monkeypatch):
     arrays = (network.filters, network.filter_bias, network.head, network.embeddings)
     for weights, slope in zip(arrays, [*slopes, by_embedding]):
         at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
-        high, low, _ = (loss_after(weights, at, change) for change in (1e-4, -2e-4, 1e-4))
-        assert (high - low) / 2e-4 == pytest.approx(slope[at], rel=0.05)
+        high, low, _ = (loss_after(weights, at, change) for change in (1e-5, -2e-5, 1e-5))
+        assert (high - low) / 2e-5 == pytest.approx(slope[at], rel=0.02)
 
 
 def test_the_job_learns_from_training_labels_and_texts_alone(spark, tmp_path):
@@ -102,7 +122,6 @@ def test_odd_rows_are_scored_and_insults_at_the_end_of_a_long_text_count(odd_sco
     assert [row.doc_id for row in others if row.score >= 0.7] == [10_000]
 
 
-@pytest.mark.xfail(reason="a known limit: it has words that, by chance, only toxic ones of the few training texts have")
 def test_a_clean_text_longer_than_all_training_texts_together_is_not_toxic(odd_scores):
     assert next(row.score for row in odd_scores if row.doc_id == LONG_CLEAN_ID) < 0.7
 
