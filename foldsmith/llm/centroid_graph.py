@@ -10,6 +10,7 @@ DEGREE = 16
 N_ENTRY_POINTS = 32
 SPLIT_STEPS = 12
 ROWS_PER_PRODUCT = 256
+CELLS_PER_PRODUCT = 2**21
 
 
 @dataclass(frozen=True)
@@ -43,26 +44,41 @@ class CentroidGraph:
         gaps = self.centroids[clusters] - points[:, None, :]
         return np.sqrt(np.einsum("pcd,pcd->pc", gaps, gaps))
 
-    def search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, points: np.ndarray, width: int, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` nearest of all centroids, or of those ``among``, and their distances, nearest first."""
+        among = np.arange(len(self)) if among is None else among
+        centroids, width = self.centroids[among].astype(np.float64), min(width, len(among))
+        squares, step = (centroids**2).sum(axis=1), max(1, CELLS_PER_PRODUCT // (len(among) + width * points.shape[1]))
+        found, distances = np.empty((len(points), width), np.int64), np.empty((len(points), width), np.float32)
+        for rows in (slice(start, start + step) for start in range(0, len(points), step)):
+            gaps = squares - 2 * points[rows] @ centroids.T
+            found[rows] = among[np.argpartition(gaps, width - 1, axis=1)[:, :width]]
+            distances[rows] = self.distances(points[rows], found[rows])
+        order = np.lexsort((found, distances))
+        return np.take_along_axis(found, order, axis=1), np.take_along_axis(distances, order, axis=1)
+
+    def search(self, points: np.ndarray, width: int, n_entries: int = N_ENTRY_POINTS) -> tuple[np.ndarray, np.ndarray]:
         """Best-first beam search for all points at once: ``width`` near centroids each, and their distances.
 
         Both are ordered nearest first. A point's search ends when all centroids in its beam are expanded.
+        It can end in the wrong cluster if its own has none of the ``n_entries`` entry points. With as many
+        of those as there are centroids, it is exact.
         """
-        width = min(width, len(self))
-        entries = np.unique(np.linspace(0, len(self) - 1, N_ENTRY_POINTS).astype(np.int64))
+        if max(width, n_entries) >= len(self):
+            return self.nearest(points, width)
         beam, distances = np.full((len(points), width), -1), np.full((len(points), width), np.inf, np.float32)
-        is_open = np.zeros(beam.shape, bool)
-        active, offered = np.arange(len(points)), np.tile(entries, (len(points), 1))
-        while len(active):
+        entries = np.linspace(0, len(self) - 1, n_entries).astype(np.int64)
+        beam[:, :n_entries], distances[:, :n_entries] = self.nearest(points, width, entries)
+        active, is_open = np.arange(len(points)), beam >= 0
+        while len(active := active[is_open[active].any(axis=1)]):
+            nearest_open = is_open[active].argmax(axis=1)
+            is_open[active, nearest_open] = False
+            offered = self.edges[beam[active, nearest_open]]
             is_new = (offered[:, :, None] != beam[active, None, :]).all(axis=2)
             reached = np.where(is_new, self.distances(points[active], offered), np.inf)
             best = np.argsort(np.hstack([distances[active], reached]), axis=1, kind="stable")[:, :width]
             for state, more in ((beam, offered), (distances, reached), (is_open, is_new)):
                 state[active] = np.take_along_axis(np.hstack([state[active], more]), best, axis=1)
-            active = active[is_open[active].any(axis=1)]
-            nearest_open = is_open[active].argmax(axis=1)
-            is_open[active, nearest_open] = False
-            offered = self.edges[beam[active, nearest_open]]
         return beam, distances
 
 

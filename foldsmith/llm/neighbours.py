@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product, over balanced posting lists (Chen et al., 2021).
 
 Every vector goes to the list of its nearest centroid, and a vector near a boundary also to those of
-the next few. A query finds centroids through an in-memory graph and reads the lists whose distance
-is within a ratio of the nearest one's. That ratio is calibrated against brute force, because no fixed
-value suits both clustered and evenly spread data.
+the next few. These are found exactly, since a misplaced vector is lost to every query. A query finds
+centroids through an in-memory graph and reads the lists whose distance is within a ratio of the nearest
+one's. That ratio and the number of entry points to the graph are calibrated against brute force, because
+no fixed values suit both clustered and evenly spread data.
 
 One more coordinate gives all vectors the same length, which makes the largest inner product the
 smallest distance (Bachrach et al., 2014). Scores are always computed on the original vectors.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from foldsmith.errors import BadParameters
 from foldsmith.functions.draws import random_key
 from foldsmith.llm.arrays import enumerate_runs, equal_runs, offsets_of
-from foldsmith.llm.centroid_graph import CentroidGraph
+from foldsmith.llm.centroid_graph import N_ENTRY_POINTS, CentroidGraph
 from foldsmith.llm.vectors import IS_USABLE, as_matrix, embedding, unit_rows, vec_id
 from foldsmith.operators.grouping import aggregate
 from foldsmith.runtime import local_frame, map_batches, materialize, shuffle_partitions
@@ -78,14 +79,13 @@ class _Router:
     def assign(self, settings: IndexSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _steps(batches):
             points = self.lift(as_matrix(batch["embedding"], self.width), self.radius)
-            found = self.graph.search(points, max(BEAM_WIDTH, settings.max_replicas))
-            lists, distances = (each[:, : settings.max_replicas] for each in found)
+            lists, distances = self.graph.nearest(points, settings.max_replicas)
             chosen = distances <= settings.replica_ratio * distances[:, :1]
             lists = pa.ListArray.from_arrays(offsets_of(chosen.sum(axis=1)), lists[chosen].astype(np.int32))
             yield batch.append_column("lists", lists)
 
     def select(
-        self, ratio: float, sizes: np.ndarray, n_wanted: int, batches: Iterator[pa.RecordBatch]
+        self, ratio: float, n_entries: int, sizes: np.ndarray, n_wanted: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """Lists within the ratio, and further ones until their ``sizes`` reach ``n_wanted``.
 
@@ -94,7 +94,7 @@ class _Router:
         for batch in _steps(batches):
             width = BEAM_WIDTH
             while len(batch):
-                lists, distances = self.graph.search(self.query_points(batch["embedding"]), width)
+                lists, distances = self.graph.search(self.query_points(batch["embedding"]), width, n_entries)
                 chosen = _ratios(distances, distances[:, :1]) <= ratio
                 chosen |= np.cumsum(sizes[lists], axis=1) - sizes[lists] < n_wanted
                 is_done = ~chosen[:, -1] | (width >= len(self.graph))
@@ -136,13 +136,11 @@ class VectorIndex:
 
         A query never finds its own id, and ties go to the smaller id. Unless ``ratio`` is given, it is the
         smallest that finds a ``recall`` share of the true neighbours of ``n_calibration`` sampled queries.
+        A given ``ratio`` is applied to the distances of all centroids.
         """
         if k < 1 or not 0 < recall <= 1:
             raise BadParameters(f"a search needs k of 1 or more and a recall in (0, 1], not {k} and {recall}")
         spark, queries = queries.sparkSession, _usable(queries)
-        if ratio is None:
-            ratio = self._calibrate(_sample(queries, queries.count(), n_calibration, self.settings.seed), k, recall)
-
         entries = self.postings.selectExpr("vec_id", "embedding", "posexplode(lists) AS (replica, list_no)")
         own_sizes, sizes = np.zeros((2, len(self.router.graph)), np.int64)
         for list_no, *counts in aggregate(entries, ["list_no"], "count_if(replica = 0)", "count(*)").collect():
@@ -151,7 +149,11 @@ class VectorIndex:
         table = zip(range(len(sizes)), offsets_of(n_parts).tolist(), n_parts.tolist())
         parts = F.broadcast(local_frame(spark, [row for row in table if row[2]], "list_no int, first long, n long"))
 
-        select = partial(self.router.select, ratio, own_sizes, k + 1)
+        n_entries = len(self.router.graph)
+        if ratio is None:
+            sample = _sample(queries, queries.count(), n_calibration, self.settings.seed)
+            ratio, n_entries = self._calibrate(sample, own_sizes, k, recall)
+        select = partial(self.router.select, ratio, n_entries, own_sizes, k + 1)
         spread = queries.repartition(shuffle_partitions(spark), "vec_id")
         probes = map_batches(spread, select, f"{queries.schema.toDDL()}, lists array<int>")
         asked = probes.selectExpr("*", "explode(lists) AS list_no").join(parts, "list_no")
@@ -173,12 +175,31 @@ class VectorIndex:
             if (n_parts := math.ceil(n_parts / MERGE_FAN_IN)) <= 1:
                 return hits
 
-    def _calibrate(self, queries: pa.Table, k: int, recall: float) -> float:
-        """The ``recall`` quantile, over true neighbours, of the ratio at which one of their lists is selected."""
+    def _calibrate(self, queries: pa.Table, sizes: np.ndarray, k: int, recall: float) -> tuple[float, int]:
+        """A ratio and a number of entry points with which ``queries`` find a ``recall`` share of their neighbours.
+
+        The ratio is that quantile of the ratios needed. Entry points are added until the lists that are really
+        selected hold that share, which they do at the latest when every centroid is one.
+        """
+        router, true = self.router, self._true_neighbours(queries, k)
+        if not len(true):
+            return 1.0, len(router.graph)
+        ratio, n_entries = float(np.quantile(true["needed"].to_numpy(), recall, method="higher")), N_ENTRY_POINTS
+        wanted = list(zip(true["query_id"].to_pylist(), true["lists"].to_pylist()))
+        while n_entries < len(router.graph):
+            probes = pa.Table.from_batches(router.select(ratio, n_entries, sizes, k + 1, queries.to_batches()))
+            selected = dict(zip(probes["vec_id"].to_pylist(), (lists.values.to_numpy() for lists in probes["lists"])))
+            if np.mean([np.isin(selected[query_id], lists).any() for query_id, lists in wanted]) >= recall:
+                break
+            n_entries *= 4
+        return ratio, n_entries
+
+    def _true_neighbours(self, queries: pa.Table, k: int) -> pa.Table:
+        """Per true neighbour: the ``query_id``, its ``lists``, and the ratio ``needed`` to select one of them."""
         router = self.router
         query_ids, query_vectors = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"], router.width)
         points = router.query_points(queries["embedding"])
-        nearest = router.graph.search(points, BEAM_WIDTH)[1][:, 0]
+        nearest = router.graph.nearest(points, BEAM_WIDTH)[1][:, 0]
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -188,12 +209,13 @@ class VectorIndex:
                 asker = query[lists.value_parent_indices().to_numpy()]
                 gaps = router.graph.distances(points[asker], lists.values.to_numpy()[:, None])[:, 0]
                 needed = np.minimum.reduceat(_ratios(gaps, nearest[asker]), lists.offsets.to_numpy()[:-1])
-                yield pa.record_batch({"query": query, "vec_id": ids[row], "score": score, "needed": needed})
+                hits = {"query_id": query_ids[query], "vec_id": ids[row], "score": score}
+                yield pa.record_batch(hits | {"lists": lists, "needed": needed})
 
-        found = map_batches(self.postings, brute_force, "query long, vec_id long, score double, needed double")
-        ranked = found.selectExpr("needed", "row_number() OVER (PARTITION BY query ORDER BY score DESC, vec_id) AS at")
-        needed = ranked.where(f"at <= {k}").toArrow()["needed"].to_numpy()
-        return float(np.quantile(needed, recall, method="higher")) if len(needed) else 1.0
+        ddl = "query_id long, vec_id long, score double, lists array<int>, needed double"
+        place = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
+        ranked = map_batches(self.postings, brute_force, ddl).withColumn("at", place)
+        return ranked.where(f"at <= {k}").select("query_id", "lists", "needed").toArrow()
 
 
 def best_hits(

@@ -51,6 +51,21 @@ def test_recall_against_brute_force(spark, monkeypatch, make):
     assert recall_of(result, vectors, range(0, 3000, 10), k=10) >= 0.9
 
 
+def test_recall_on_hundreds_of_clusters_that_each_fill_many_lists(spark):
+    """With 20 lists to a cluster, a centroid's nearest ones all lie in its own."""
+    rng = np.random.default_rng(0)
+    vectors = dict(enumerate(np.repeat(rng.normal(size=(256, 24)), 320, axis=0) + 0.1 * rng.normal(size=(81920, 24))))
+    table = embeddings(spark, [(vec_id, vector, 0) for vec_id, vector in vectors.items()])
+    index = VectorIndex.build(table, IndexSettings(list_size=16))
+    result = index.search(table.where("vec_id % 700 = 0"), k=10, n_calibration=60)
+    assert recall_of(result, vectors, range(0, 81920, 700), k=10) >= 0.9
+
+    router, stored = index.router, index.postings.where("vec_id % 300 = 0").collect()
+    points = router.lift(np.array([row.embedding for row in stored]), router.radius)
+    distances = router.graph.distances(points, np.tile(np.arange(len(router.graph)), (len(points), 1)))
+    assert [row.lists[0] for row in stored] == distances.argmin(axis=1).tolist()
+
+
 def test_a_tight_ratio_prunes_lists_but_still_fills_every_rank(spark):
     vectors = dict(enumerate(np.random.default_rng(0).normal(size=(800, 24))))
     table = embeddings(spark, [(vec_id, vector, 0) for vec_id, vector in vectors.items()])
