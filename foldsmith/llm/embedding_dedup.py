@@ -5,6 +5,10 @@ string of bits. Similar vectors share a long prefix in some passes and then stan
 each is compared only with a bounded window of its predecessors. The verified pairs of all passes
 are united into components.
 
+In a crowded region, more vectors share a prefix than a window holds. Such runs are found by counting and
+compared in full, apart from pairs within a run's largest component, which can add nothing. Whether two
+vectors are certain to meet thus depends on their own keys, however many others lie around them.
+
 A window cannot see all partners of a vector in a large group. Links are therefore counted afterwards,
 exactly, within each component. Vectors within half the linking angle of its centre are certainly linked
 with one another, so only the others have to be compared, and no pair is ever written out.
@@ -26,7 +30,7 @@ from foldsmith.errors import BadParameters
 from foldsmith.llm import frames
 from foldsmith.llm.components import LINKS, connected_components, spanning_links
 from foldsmith.llm.vectors import IS_USABLE, as_matrix, embedding, unit_rows, vec_id
-from foldsmith.operators.grouping import aggregate, join_lookup
+from foldsmith.operators.grouping import Lookup, aggregate, join_lookup
 from foldsmith.operators.ordering import running
 from foldsmith.runtime import map_batches, map_groups, materialize
 
@@ -34,7 +38,7 @@ KEY_BITS = 64
 WINDOWS_PER_BLOCK = 4
 VECTORS_PER_CHUNK = 2048
 
-# Allows for regions that are this many times more crowded than a uniform spread of keys.
+# Prefixes are so long that a window holds at most this many runs of a uniform spread of keys.
 CROWDING = 4
 
 # Keeps rounding from deciding which links are certain.
@@ -45,8 +49,8 @@ ANGLE_MARGIN = 1e-6
 class Closeness:
     """Vectors are linked at a cosine of ``threshold`` or more.
 
-    Unless ``passes`` is given, there are enough that a pair at the threshold never meets in a ``window``
-    with a probability of about ``miss_rate``. Their number grows with the fifth root of the largest label.
+    Unless ``passes`` is given, there are enough that a pair at the threshold never shares a prefix
+    with a probability of at most ``miss_rate``. Their number grows with the fifth root of the largest label.
     """
 
     threshold: float = 0.93
@@ -67,6 +71,10 @@ class Closeness:
         shares_prefix = (1 - math.acos(self.threshold) / math.pi) ** math.log2(CROWDING * largest_label / self.window)
         return math.ceil(math.log(self.miss_rate) / math.log1p(-shares_prefix))
 
+    def prefix_bits(self, largest_label: int) -> int:
+        """Vectors that share this many leading bits in a pass always meet. Rounding down keeps the miss rate."""
+        return int(math.log2(CROWDING * max(1, largest_label / self.window)))
+
 
 def embedding_duplicates(
     vectors: DataFrame, closeness: Closeness = Closeness(), label: str | None = "label"
@@ -87,7 +95,7 @@ def embedding_duplicates(
     nodes = aggregate(rows.where("family IS NOT NULL"), ["digest", "family", "embedding"], *copies)
     nodes = frames.numbered(nodes, "node")
 
-    roots = connected_components(_window_links(nodes, closeness))
+    roots = _components(nodes, closeness)
     linked = roots.selectExpr("explode(array(node, root)) AS node", "root AS group_id").distinct()
     members = _mark_cores(materialize(nodes.drop("digest", "family").join(linked, "node")), closeness)
     groups = aggregate(members, ["group_id"], "min(first_id) AS leader", "sum(IF(settled, n_copies, 0)) AS n_core")
@@ -108,15 +116,29 @@ def embedding_duplicates(
     )
 
 
-def _window_links(nodes: DataFrame, closeness: Closeness) -> DataFrame:
-    """Links that span the verified pairs of all passes."""
+def _components(nodes: DataFrame, closeness: Closeness) -> DataFrame:
+    """``node`` and ``root`` from the windows of all passes, and from the runs of one prefix that exceed a window."""
     families = aggregate(nodes, ["family"], "count(*) AS n")
     (largest,) = families.selectExpr("coalesce(max(n), 0)").first()
     project = partial(_project, closeness.n_passes(largest), closeness.seed)
     thin = nodes.selectExpr("node", "family", "xxhash64(digest) AS draw", "embedding")
     keys = materialize(map_batches(thin, project, "node long, family string, draw long, keys array<long>"))
     passes = keys.selectExpr("node", "family", "draw", "posexplode(keys) AS (pass_no, key)")
+    roots = connected_components(_window_links(nodes, passes, closeness))
+
+    prefix = f"shiftright(key, {KEY_BITS - closeness.prefix_bits(largest)})"
+    runs = passes.selectExpr("node", f"concat_ws(' ', pass_no, {prefix}, family) AS group_id")
+    crowded = Lookup.store(aggregate(runs, ["group_id"], "count(*) AS n").where(f"n > {closeness.window + 1}"))
+    if crowded.frame.isEmpty():
+        return roots
+    links = _run_links(nodes, crowded.select("group_id").join(runs, ["group_id"], ["node"]), roots, closeness)
+    if links.isEmpty():
+        return roots
+    return connected_components(links.unionByName(roots.withColumnRenamed("root", "other")))
+
 
+def _window_links(nodes: DataFrame, passes: DataFrame, closeness: Closeness) -> DataFrame:
+    """Links that span the verified pairs of all passes."""
     # A block of the order also gets the last window of the block before it, so no window is cut.
     size = WINDOWS_PER_BLOCK * closeness.window
     blocks = f"explode(sequence(place DIV {size}, (place + {closeness.window}) DIV {size})) AS block"
@@ -152,6 +174,25 @@ def _compare_windows(closeness: Closeness, block: pa.Table) -> pa.Table:
     return spanning_links(block["node"].to_numpy(), *np.hstack(pairs))
 
 
+def _run_links(nodes: DataFrame, runs: DataFrame, roots: DataFrame, closeness: Closeness) -> DataFrame:
+    """Links between the ``roots`` that some pair within one of the ``runs`` connects."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        points, root = unit_rows(as_matrix(tile["embedding"])), tile["root"].to_numpy()
+        left, right = (np.flatnonzero(tile[name].to_numpy()) for name in ("is_left", "is_right"))
+        linked = points[left] @ points[right].T >= closeness.threshold
+        one, other = np.nonzero(linked & (root[left, None] != root[right]))
+        return spanning_links(root, left[one], right[other])
+
+    members = materialize(runs.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    shares = aggregate(members, ["group_id", "root"], "count(*) AS n")
+    largest = aggregate(shares, ["group_id"], "max(struct(n, root)).root AS largest")
+    marked = join_lookup(members, largest, ["group_id"], ["node"])
+    tiled = frames.tiles(marked.selectExpr(*members.columns, "root = largest AS settled"), "1", VECTORS_PER_CHUNK)
+    filled = tiled.join(nodes.select("node", "embedding"), "node")
+    return materialize(map_groups(filled, ["group_id", "tile"], compare, LINKS).distinct())
+
+
 def _mark_cores(members: DataFrame, closeness: Closeness) -> DataFrame:
     """Add ``settled``: whether a member lies within half the linking angle of its component's mean direction."""
     peaked = members.selectExpr("group_id", "embedding", "greatest(array_max(embedding), -array_min(embedding)) peak")

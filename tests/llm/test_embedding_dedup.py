@@ -2,6 +2,7 @@ import numpy as np
 
 from foldsmith.llm import embedding_dedup, queries
 from foldsmith.llm.embedding_dedup import Closeness, embedding_duplicates
+from foldsmith.llm.vectors import unit_rows
 from tests.llm.made_corpus import UNUSABLE_VECTORS, embeddings, in_order, rows_of, smallest_reachable
 
 
@@ -36,6 +37,19 @@ def test_groups_far_larger_than_the_window_are_counted_exactly(spark, large_plan
     assert rows_of(found) == brute_force(groups())
 
 
+def test_pairs_in_a_crowded_region_are_found(spark, large_plans, monkeypatch):
+    """The crowd shares long prefixes but is hardly linked. Its partners lie just within the threshold."""
+    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_CHUNK", 200)
+    rng = np.random.default_rng(0)
+    crowd = unit_rows(1 + 0.42 * rng.normal(size=(3000, 64)))
+    aside = rng.normal(size=(300, 64))
+    aside = unit_rows(aside - (aside * crowd[:300]).sum(axis=1, keepdims=True) * crowd[:300])
+    partners = 0.935 * crowd[:300] + np.sqrt(1 - 0.935**2) * aside
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(np.vstack([crowd, partners]))]
+    rows += [(vec_id, vector, 1) for vec_id, vector in enumerate(crowd[:300], len(rows))]
+    assert rows_of(embedding_duplicates(embeddings(spark, rows), Closeness(window=8))) == brute_force(rows)
+
+
 def test_the_job_on_made_vectors(spark, tmp_path):
     embeddings(spark, groups(), "float").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert rows_of(queries.embedding_dedup(spark, str(tmp_path))) == brute_force(groups())
