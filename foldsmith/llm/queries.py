@@ -12,7 +12,10 @@ from itertools import cycle, islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith.llm.collocations import PhraseSettings, mine_phrases, top_phrases
 from foldsmith.llm.embedding_dedup import Closeness, embedding_duplicates
+from foldsmith.llm.exact_search import exact_top_k, quantised
+from foldsmith.llm.filter_audit import ExactCopy, audit_filters
 from foldsmith.llm.licence_templates import COMMON_LICENCES, Template
 from foldsmith.llm.licences import scan_licences
 from foldsmith.llm.minhash import near_duplicates
@@ -44,6 +47,14 @@ BASE_PHRASES = (
 IS_HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
 TOXIC_SCORE = 0.7
 
+# When a document is too short, too repetitive, shouted, or marked up.
+TEXT_FILTERS = {
+    "A": "size(words) < 100",
+    "B": "100L * size(array_distinct(words)) < 80L * size(words)",
+    "C": "100L * (octet_length(text) - octet_length(regexp_replace(text, '[A-Z]+', ''))) > 10L * length(text)",
+    "D": "text RLIKE '[#$%&*|]'",
+}
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -153,6 +164,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact 5 largest inner products, in whole steps of 1/256, for every vector whose id is divisible by 50."""
+    vectors = quantised(read(spark, data_dir, "embeddings"), steps=256)
+    return exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times or more."""
+    settings = PhraseSettings(min_count=30, max_words=4, nested_share=0.8)
+    return top_phrases(mine_phrases(read(spark, data_dir, "documents"), settings), per_language=2000)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five cleaning filters removes from each language, in each of their 120 orders.
+
+    A to D are the :data:`TEXT_FILTERS`, and E drops exact copies.
+    """
+    labels = read(spark, data_dir, "labels")
+    filters = {name: F.expr(fails) for name, fails in TEXT_FILTERS.items()} | {"E": ExactCopy()}
+    marks = {"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")}
+    return audit_filters(read(spark, data_dir, "documents"), filters, marks).by_order()
+
+
 JOBS = (
     best_fit_packing,
     source_mixing,
@@ -164,4 +198,7 @@ JOBS = (
     token_counts,
     minhash_dedup,
     toxicity_scores,
+    exact_top_scores,
+    phrase_collocations,
+    filter_interactions,
 )
