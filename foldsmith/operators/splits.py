@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from foldsmith.errors import BadParameters
 from foldsmith.functions.draws import random_key, row_draw
+from foldsmith.operators.grouping import aggregate, join_lookup
+from foldsmith.operators.order_statistics import value_at_rank
 from foldsmith.operators.ordering import running
 
 
@@ -104,17 +106,22 @@ class Divider(Splitter):
         return self._deal(rows, hand=f"_place % {chunk}", seat=f"_place div {chunk}", seats=seats)
 
     def _assign_by_ratio(self, rows: DataFrame) -> DataFrame:
+        """Every repeat draws a number for each row, and the larger group takes a class's lowest draws.
+
+        No two rows draw the same number, so it is enough to know the last draw that the group takes. Those of
+        all classes and repeats are found in the same few passes, and no row is ranked or moved.
+        """
         ratio = Decimal(str(self.ratio))
-        larger_group = int(ratio < Decimal("0.5"))
-        in_larger = f"_place < ceil(_class_size * {max(ratio, 1 - ratio)}BD)"
-        group = f"IF({in_larger}, {larger_group}, {1 - larger_group})"
-        columns = rows.columns
-        rows = rows.withColumn("folds", F.expr("CAST(array() AS array<int>)"))
-        for repeat in range(self.n_repeats):
-            drawn = rows.withColumn("_draw", random_key("ratio", self.seed, F.lit(repeat), "row_id"))
-            placed = _class_places(drawn, ["_draw", "row_id"])
-            rows = placed.select(*columns, F.expr(f"array_append(folds, {group}) AS folds"))
-        return rows
+        larger_group, larger_size = int(ratio < Decimal("0.5")), f"ceil(size * {max(ratio, 1 - ratio)}BD)"
+        repeats = F.sequence(F.lit(0), F.lit(self.n_repeats - 1))
+        draws = F.transform(repeats, lambda repeat_no: random_key("ratio", self.seed, repeat_no, "row_id"))
+        drawn = rows.select("true_class", F.posexplode_outer(draws).alias("repeat_no", "draw"))
+        last_draws = value_at_rank(drawn, ["true_class", "repeat_no"], "draw", larger_size)
+        cuts = aggregate(last_draws, ["true_class"], "sort_array(collect_list(struct(repeat_no, draw))).draw AS _cuts")
+        by_class = cuts.selectExpr("struct(true_class) AS _class", "_cuts")
+        joined = join_lookup(rows.selectExpr("*", "struct(true_class) AS _class"), by_class, ["_class"], ["row_id"])
+        groups = f"zip_with(_draws, _cuts, (draw, cut) -> IF(draw <= cut, {larger_group}, {1 - larger_group}))"
+        return joined.withColumn("_draws", draws).select(*rows.columns, F.expr(groups).alias("folds"))
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from foldsmith.errors import BadParameters
+from foldsmith.operators import grouping, order_statistics
 from foldsmith.operators.splits import Divider, HashedFolds, OrderedFolds, StratifiedFolds, sample_exactly
 from foldsmith.queries import preparation
 from tests.brute_force import ordered_folds
@@ -84,6 +85,43 @@ def test_a_ratio_is_taken_as_a_decimal(spark):
     assert Divider(2, ratio=0.55).assign(hundred).where("folds[0] = 0").count() == 55
 
 
+def test_twenty_uneven_splits_are_exact_and_unrelated(rows):
+    unlabelled_too = rows.selectExpr("row_id", "IF(row_id > 11000, NULL, true_class) AS true_class")
+    dealt = to_pandas(Divider(2, 20, ratio=0.7).assign(unlabelled_too))
+    groups = pd.DataFrame(list(dealt.folds))
+    for _, own in groups.groupby(dealt.true_class, dropna=False):
+        assert list((own == 0).sum()) == [-(-7 * len(own) // 10)] * 20
+    assert len(groups) == 12_003
+    assert all(0.55 < (groups[a] == groups[b]).mean() < 0.61 for a, b in itertools.combinations(groups, 2))
+
+
+def test_more_uneven_splits_read_the_rows_no_more_often_and_never_move_them(spark, rows, capsys):
+    def n_scans(n_repeats):
+        def counting(batches):
+            for batch in batches:
+                n_read.add(len(batch))
+                yield batch
+
+        n_read = spark.sparkContext.accumulator(0)
+        dealt = Divider(2, n_repeats, ratio=0.7).assign(rows.mapInArrow(counting, rows.schema))
+        dealt.write.format("noop").mode("append").save()
+        dealt.explain()
+        return n_read.value // 12_003
+
+    assert n_scans(1) == n_scans(50) <= 4
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_values_at_a_rank_among_ties_and_over_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(order_statistics, "MAX_SORTED", 20)
+    monkeypatch.setattr(order_statistics, "DIGIT_BITS", 30)
+    monkeypatch.setattr(grouping, "BROADCAST_BYTES", 0)
+    values = {"hot": [n % 50 - 40 for n in range(3000)], None: [-(2**63), 5, 2**63 - 1], "too small": [1]}
+    frame = spark.createDataFrame([(key, value) for key, own in values.items() for value in own], "key string, v long")
+    found = order_statistics.value_at_rank(frame, ["key"], "v", "size DIV 3")
+    assert dict(found.collect()) == {"hot": sorted(values["hot"])[999], None: -(2**63)}
+
+
 def test_ordered_folds_cut_each_class_in_row_order(rows):
     folds = to_pandas(OrderedFolds(5).assign(rows).selectExpr("row_id", "true_class", "folds[0] AS fold"))
     assert list(folds.fold) == list(ordered_folds(folds.true_class))
