@@ -18,6 +18,11 @@ FOLD_SUFFIX = "_cv%d_seed%d"
 _MAX_LABEL_LENGTH = 200
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def dataset_name(path: str) -> str:
     """The last part of a path, up to its file type."""
     return re.split(r"\.csv|\.parquet", str(path).rstrip("/").rsplit("/", 1)[-1])[0]
