@@ -1,6 +1,6 @@
 """CSV lines as arrays of cells, for files whose columns are not known in advance.
 
-Quoting follows RFC 4180, except that no cell spans lines.
+Quoting follows RFC 4180. Only :func:`split_lines` and :func:`header_names` assume that no cell spans lines.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_COMMA_AND_CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_OPEN_CELL = r'"(?:[^"]++|"")*+'
+_COMMA_AND_CELL = rf',({_OPEN_CELL}"|[^,]*+)'
 
 
 def split_cells(line: Column) -> Column:
@@ -19,6 +20,16 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the last cell of a text that starts a record has an opening quote and no closing one."""
+    return text.contains('"') & text.rlike(rf'\A(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z')
+
+
+def is_well_quoted(record: Column) -> Column:
+    """Whether every cell that starts with a quote ends with its closing one."""
+    return ~record.contains('"') | F.concat(record, F.lit(",")).rlike(rf'\A(?:(?:{_OPEN_CELL}"|(?!")[^,]*+),)*+\z')
+
+
 def join_cells(cells: Column | str) -> Column:
     """The CSV line of an array of strings; a null becomes an empty cell."""
     return F.array_join(F.transform(cells, quote_cell), ",", "")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,11 +20,28 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{DECIMAL}\z"), text.cast("double"))
 
 
+def cell_number(cell: str) -> str:
+    """Like :func:`parse_decimal` in SQL, for a cell that may be padded with spaces."""
+    return rf"IF(trim({cell}) RLIKE r'\A{DECIMAL}\z', double({cell}), NULL)"
+
+
+def array_literal(values: Sequence, element_type: str) -> str:
+    """SQL for an array of any length. As one JSON text, it costs Spark nothing to parse and analyse."""
+    text = json.dumps(list(values)).replace("'", r"\u0027").replace("$", r"\u0024")
+    return f"from_json(r'{text}', 'array<{element_type}>')"
+
+
 def is_finite(value: Column | str) -> Column:
     """False for NaN and both infinities, null for null."""
     return F.abs(value) < float("inf")
 
 
+def all_finite(array: str) -> str:
+    """SQL that is true only for an array of finite doubles. Unlike a loop with a lambda, it stays in generated code."""
+    # NaN is greater than every number, and a search that fails gives null if the array holds one.
+    return f"(array_max({array}) < double('inf') AND NOT array_contains({array}, double('-inf')))"
+
+
 def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from foldsmith.errors import UnusableData
 from foldsmith.functions.csv_text import join_cells
-from foldsmith.functions.names import folder_label
+from foldsmith.functions.names import folder_label, quoted
 from foldsmith.operators.ordering import SLICE, Slices
 from foldsmith.runtime import setting_applied, shuffle_partitions
+from foldsmith.sources.csv_records import UTF_8, checked_names, has_quoted_line_breaks, read_records
 
-UTF_8 = "UTF-8"
 CODE_PAGE_932 = "windows-31j"
 
 # The column that holds the text of a line with the wrong number of cells.
@@ -38,13 +37,17 @@ def allow_encoding(spark: SparkSession, encoding: str) -> AbstractContextManager
 def read_csv(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
     """A file, or a folder of files with one header, with every cell as text.
 
+    Quoted cells may hold line breaks. Where none does, Spark's own reader gives the same rows without a shuffle.
     With a legacy ``encoding``, read and compute the result within :func:`allow_encoding`.
     """
+    if has_quoted_line_breaks(spark, path):
+        records = read_records(spark, path, encoding)
+        cells = (f"cells[{at}] AS {quoted(name)}" for at, name in enumerate(records.names))
+        in_order = records.rows.orderBy("file", "line_no")
+        return in_order.selectExpr(*cells, f"IF(cells IS NULL, text, NULL) AS {MALFORMED_LINE}")
     options = {**CSV_OPTIONS, "encoding": encoding}
     first_line = spark.read.options(**{**options, "header": False}).csv(path, recursiveFileLookup=True).take(1)
-    names = list(first_line[0]) if first_line else []
-    if not names or None in names or len(set(names)) < len(names):
-        raise UnusableData(f"{path} needs a header of distinct, non-empty names")
+    names = checked_names(list(first_line[0]) if first_line else [], path)
     schema = StructType([StructField(name, StringType()) for name in [*names, MALFORMED_LINE]])
     return spark.read.options(**options).csv(
         path, schema=schema, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED_LINE, recursiveFileLookup=True
