@@ -162,10 +162,11 @@ def genome_digests(genomes: DataFrame) -> DataFrame:
     return _with_digest(genomes).select(*MEMO_KEY, "genome_id", "fitness")
 
 
-def memo_entries(digests: DataFrame) -> DataFrame:
-    """For each distinct genome that was measured, the fitness of its first measured copy."""
-    measured = digests.where("fitness IS NOT NULL")
-    return aggregate(measured, MEMO_KEY, "min(genome_id) AS genome_id", "min_by(fitness, genome_id) AS fitness")
+def memo_entries(genomes: DataFrame) -> DataFrame:
+    """For each distinct genome that was measured, the id, genes and fitness of its first measured copy."""
+    measured = _with_digest(genomes).where("fitness IS NOT NULL")
+    first = aggregate(measured, MEMO_KEY, "min_by(struct(genome_id, bits, reals, fitness), genome_id) AS first")
+    return first.select(*MEMO_KEY, "first.*")
 
 
 def look_up_fitness(digests: DataFrame, memo: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from foldsmith.functions.names import folder_label
-from foldsmith.operators import genomes, search_logs
-from foldsmith.runtime import materialize, run_concurrently, shuffle_partitions
+from foldsmith.operators import search_logs
+from foldsmith.runtime import run_concurrently, shuffle_partitions
 from foldsmith.search.genetic import BEST_FILES
+from foldsmith.search.memo import FitnessMemo
 from foldsmith.sources.csv_files import REPORT
 from foldsmith.sources.outputs import OutputFolder
-from foldsmith.sources.stored import AppendTable, UpsertTable
+from foldsmith.sources.stored import UpsertTable
 
 
 def next_extract(out: OutputFolder) -> OutputFolder:
@@ -57,8 +58,6 @@ def load_trace(log: DataFrame, out: OutputFolder) -> DataFrame:
 
 def answer_from_memo(population: DataFrame, out: OutputFolder) -> DataFrame:
     """Add newly measured genomes to the stored memo, then answer the waiting ones from it."""
-    digests = materialize(genomes.genome_digests(population))
-    entries = genomes.memo_entries(digests)
-    memo = AppendTable(out / "fitness_memo", entries.schema)
-    memo.insert_new(entries, genomes.MEMO_KEY)
-    return genomes.look_up_fitness(digests, memo.read())
+    memo = FitnessMemo(out / "fitness_memo")
+    memo.add(population)
+    return memo.answer(population)

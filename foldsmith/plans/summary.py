@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldsmith.operators.metrics import CLASS_NAMES, metric_names
+from foldsmith.sources.keyed_table import KeyedTable
 from foldsmith.sources.outputs import OutputFolder
-from foldsmith.sources.stored import AppendTable
 
 SUMMARY_NAME = "evamean_summary"
 
@@ -16,14 +16,14 @@ _SCHEMA = """dataset string, learner string, job string, load_no int, summary_na
              metrics map<string, double>"""
 
 
-def summary_table(out: OutputFolder) -> AppendTable:
-    return AppendTable(out.root / SUMMARY_NAME, StructType.fromDDL(_SCHEMA))
+def summary_table(out: OutputFolder) -> KeyedTable:
+    return KeyedTable(out.root / SUMMARY_NAME, StructType.fromDDL(_SCHEMA), ["dataset", "learner", "job"])
 
 
 def append_summaries(summaries: DataFrame, out: OutputFolder, job: str, load_no: int = 1) -> None:
     """Add the runs that the summary does not hold for this kind of ``job`` yet."""
     rows = summaries.withColumns({"job": F.lit(out.section + job), "load_no": F.lit(load_no)})
-    summary_table(out).insert_new(rows, ["dataset", "learner", "job"])
+    summary_table(out).insert_new(rows)
 
 
 def read_summary(out: OutputFolder) -> DataFrame:

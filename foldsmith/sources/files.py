@@ -79,16 +79,20 @@ class Location:
         """Create this path all at once, unless it exists. Returns whether it was written.
 
         ``write`` fills a hidden sibling that is then renamed. Readers and restarted jobs
-        therefore never see half an output, and no output is ever replaced.
+        therefore never see half an output, and no output is ever replaced. Of several
+        writers that publish the same folder at once, exactly one succeeds.
         """
         if self.exists():
             return False
         parent, slash, _ = self.path.rpartition("/")
-        draft = Location(self.spark, f"{parent}{slash}.draft-{uuid.uuid4().hex}")
+        name = f".draft-{uuid.uuid4().hex}"
+        draft = Location(self.spark, f"{parent}{slash}{name}")
         write(draft)
-        if self.exists():
-            draft.discard_on_exit()
-            return False
-        if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
+        if not self.exists() and self._file_system.rename(draft._hadoop_path, self._hadoop_path):
+            # Renaming onto a folder that has just appeared moves the draft into it.
+            draft = self / name
+        elif not self.exists():
             raise OSError(f"could not rename {draft} to {self}")
-        return True
+        if lost := draft.exists():
+            draft.discard_on_exit()
+        return not lost
