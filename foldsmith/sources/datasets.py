@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from weakref import WeakKeyDictionary
 
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from foldsmith.errors import UnusableData
-from foldsmith.functions.names import dataset_name
-from foldsmith.functions.numbers import DECIMAL
+from foldsmith.functions.names import dataset_name, quoted
+from foldsmith.functions.numbers import all_finite, array_literal, cell_number
+from foldsmith.identity import fingerprint
 from foldsmith.operators.grouping import aggregate, join_lookup
-from foldsmith.runtime import materialize
+from foldsmith.runtime import materialize, setting_applied
 from foldsmith.sources.csv_files import MALFORMED_LINE, UTF_8, allow_encoding, read_csv
 
 TABLE_PREFIX = "table:"
@@ -24,6 +26,12 @@ TABLE_PREFIX = "table:"
 NO_ID = "0"
 ID_IS_FIRST_COLUMN = "1"
 
+# With more features than this, a data set keeps them in one array; see :class:`PackedDataset`.
+MAX_FEATURE_COLUMNS = 256
+
+# Wide rows are read from Parquet in batches of about so many values.
+VALUES_PER_SCAN_BATCH = 2**20
+
 # Data sets that are cut down from one another share their cells, which are read for this only once.
 _fingerprints: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -80,20 +88,55 @@ class Dataset:
             raise UnusableData(f"{name} has no feature column")
 
         types = {field.name: field.dataType for field in frame.schema}
-        slots = {feature: slot for slot, feature in enumerate(features)}
-        columns = [
-            f"string({_quoted(id_col) if id_col else 'NULL'}) AS sample_id",
-            f"string({MALFORMED_LINE if MALFORMED_LINE in types else 'NULL'}) AS malformed_line",
-            *map(_quoted, extras),
-        ]
-        for column, slot in (slots | ({target_col: "target"} if target_col else {})).items():
-            columns += [f"{_quoted(column)} AS raw_{slot}", f"{_as_number(column, types[column])} AS value_{slot}"]
+        columns = _role_columns(types, id_col, target_col, extras)
+        is_wide = len(features) > MAX_FEATURE_COLUMNS
+        if is_wide:
+            has_text = any(isinstance(types[feature], StringType) for feature in features)
+            cells = (_as_cell(feature, types[feature], "string" if has_text else "double") for feature in features)
+            columns.append(f"array({', '.join(cells)}) AS raw_features")
+        else:
+            for slot, feature in enumerate(features):
+                columns += _cell_columns(feature, types[feature], slot)
         if key_col:
-            cells = frame.selectExpr(f"bigint({_quoted(key_col)}) AS row_id", *columns)
+            cells = frame.selectExpr(f"bigint({quoted(key_col)}) AS row_id", *columns)
         else:
             cells = _numbered(frame, columns)
+        if is_wide and has_text:
+            cells = cells.selectExpr("*", f"transform(raw_features, cell -> {cell_number('cell')}) AS numbers")
+        if is_wide and (key_col or has_text) and not cells.isStreaming:
+            cells = materialize(cells)
+        slots = {feature: slot for slot, feature in enumerate(features)}
+        labels = None if classes is None else tuple(sorted(classes))
+        kind = PackedDataset if is_wide else Dataset
+        return kind(name, cells, slots, tuple(features), id_col, target_col, labels, tuple(extras), origin)
+
+    @staticmethod
+    def from_array(
+        frame: DataFrame,
+        name: str,
+        id_col: str | None,
+        target_col: str | None,
+        array_col: str,
+        features: Sequence[str],
+        *,
+        key_col: str | None = None,
+        classes: Iterable[int] | None = None,
+        origin: str = "",
+    ) -> PackedDataset:
+        """Like :meth:`from_frame`, for rows whose ``array_col`` holds a number for each of the named ``features``.
+
+        A row whose array is null or has another length lacks all of them.
+        """
+        _require(name, filter(None, (id_col, target_col, key_col, array_col)), frame.columns)
+        if not features or len(set(features)) < len(features):
+            raise UnusableData(f"the features of {name} need distinct names")
+        numbers, missing = f"{quoted(array_col)}::array<double>", f"array_repeat(double(NULL), {len(features)})"
+        columns = _role_columns({field.name: field.dataType for field in frame.schema}, id_col, target_col, ())
+        columns.append(f"IF(size({quoted(array_col)}) = {len(features)}, {numbers}, {missing}) AS raw_features")
+        cells = frame.selectExpr(f"bigint({quoted(key_col)}) row_id", *columns) if key_col else _numbered(frame, columns)
+        slots = {feature: slot for slot, feature in enumerate(features)}
         labels = None if classes is None else tuple(sorted(classes))
-        return cls(name, cells, slots, tuple(features), id_col, target_col, labels, tuple(extras), origin)
+        return PackedDataset(name, cells, slots, tuple(features), id_col, target_col, labels, (), origin)
 
     @property
     def spark(self) -> SparkSession:
@@ -118,12 +161,14 @@ class Dataset:
     def fingerprint(self) -> str:
         """The number of rows and a hash of all cells. It changes with any cell, but not with how files are cut."""
         if self.cells not in _fingerprints:
-            # A hash skips nulls, so the numbers between the cells tell which one is missing.
-            cells = ", ".join(f"{number}, {_quoted(name)}" for number, name in enumerate(self.cells.columns))
-            (summary,) = self.cells.selectExpr("count(*)", f"sum(xxhash64({cells})::decimal(28, 0))").collect()
-            _fingerprints[self.cells] = "{} rows, hash {}".format(*summary)
+            with self.scanning():
+                _fingerprints[self.cells] = fingerprint(self.cells)
         return _fingerprints[self.cells]
 
+    def scanning(self) -> AbstractContextManager:
+        """A block in which the session's settings suit rows of this width."""
+        return nullcontext()
+
     def narrowed(self, features: Iterable[str], suffix: str = "") -> Dataset:
         """The same rows with only these features selected, in this order, under a longer name."""
         features = tuple(dict.fromkeys(features))
@@ -131,7 +176,7 @@ class Dataset:
         return replace(self, name=self.name + suffix, selected=features)
 
     def in_file_order(self, features: Iterable[str]) -> list[str]:
-        return sorted(features, key=self.selected.index)
+        return sorted(features, key={name: at for at, name in enumerate(self.selected)}.__getitem__)
 
     def restricted(self, features: Iterable[str]) -> Dataset:
         """The data set as if these were its only features; the others no longer spoil a row."""
@@ -159,29 +204,29 @@ class Dataset:
 
     def rejected(self) -> DataFrame:
         """The other rows, with a ``reason``, the ``bad_features`` and their ``cells`` as text."""
-        finite = ", ".join(map(_is_finite, self.slots.values()))
-        raw = ", ".join(f"string(raw_{slot})" for slot in self.slots.values())
+        names, slots = array_literal(self.slots, "string"), list(self.slots.values())
+        is_bad = "(name, value) -> IF(abs(value) < double('inf'), NULL, name)"
         return (
             self.cells.where(f"({self._is_usable}) IS NOT TRUE")
-            .withColumns({"dataset": F.lit(self.name), "_names": F.lit(list(self.slots))})
+            .withColumn("dataset", F.lit(self.name))
             .selectExpr(
                 "dataset",
                 "row_id",
                 "sample_id",
                 f"""CASE WHEN malformed_line IS NOT NULL THEN 'bad_shape'
                          WHEN {self._has_valid_label} THEN 'bad_feature' ELSE 'bad_target' END AS reason""",
-                f"array_compact(zip_with(_names, array({finite}), (name, ok) -> IF(ok, NULL, name))) AS bad_features",
+                f"array_compact(zip_with({names}, {self._numbers(slots)}, {is_bad})) AS bad_features",
                 f"string({'raw_target' if self.target_col else 'NULL'}) AS target_text",
-                f"map_from_arrays(_names, array({raw})) AS cells",
+                f"map_from_arrays({names}, {self._texts(slots)}) AS cells",
                 "malformed_line",
             )
         )
 
     def table(self) -> DataFrame:
         """All rows as delivered, under the user's names: id, selected features, target."""
-        columns = [(self.id_col, "sample_id"), *((name, f"raw_{self.slots[name]}") for name in self.selected)]
+        columns = [(self.id_col, "sample_id"), *((name, self._raw(self.slots[name])) for name in self.selected)]
         columns.append((self.target_col, "raw_target"))
-        return self.cells.selectExpr(*(f"{column} AS {_quoted(name)}" for name, column in columns if name))
+        return self.cells.selectExpr(*(f"{column} AS {quoted(name)}" for name, column in columns if name))
 
     @property
     def _has_valid_label(self) -> str:
@@ -193,15 +238,53 @@ class Dataset:
 
     @property
     def _is_usable(self) -> str:
+        return f"malformed_line IS NULL AND {self._has_valid_label} AND {self._all_finite}"
+
+    @property
+    def _all_finite(self) -> str:
         # NaN is greater than every number, and a flat call stays shallow however wide the data is.
         sizes = ", ".join(f"coalesce(abs(value_{slot}), double('NaN'))" for slot in self.slots.values())
-        return f"malformed_line IS NULL AND {self._has_valid_label} AND greatest(0D, {sizes}) < double('inf')"
+        return f"greatest(0D, {sizes}) < double('inf')"
+
+    def _raw(self, slot: int) -> str:
+        return f"raw_{slot}"
+
+    def _texts(self, slots: list[int]) -> str:
+        return f"array({', '.join(f'string(raw_{slot})' for slot in slots)})"
+
+    def _numbers(self, slots: list[int]) -> str:
+        return f"array({', '.join(f'value_{slot}' for slot in slots)})"
 
     def _project(self, cells: DataFrame) -> DataFrame:
         label = ["try_cast(value_target AS int) AS true_class"] if self.target_col else []
-        values = ", ".join(f"value_{self.slots[name]}" for name in self.feature_names)
-        carried = ["row_id", "sample_id", *map(_quoted, self.extras)]
-        return cells.selectExpr(*carried, *label, f"array({values}) AS features")
+        features = self._numbers([self.slots[name] for name in self.feature_names])
+        return cells.selectExpr("row_id", "sample_id", *map(quoted, self.extras), *label, f"{features} AS features")
+
+
+@dataclass(frozen=True)
+class PackedDataset(Dataset):
+    """A data set too wide for a column per feature, over which Spark would plan for minutes.
+
+    Slots are positions in the array ``raw_features``. If that holds text, the array ``numbers`` has its values.
+    """
+
+    def scanning(self) -> AbstractContextManager:
+        n_rows = min(4096, 1 + VALUES_PER_SCAN_BATCH // (1 + max(self.slots.values())))
+        return setting_applied(self.spark, "spark.sql.parquet.columnarReaderBatchSize", str(n_rows))
+
+    @property
+    def _all_finite(self) -> str:
+        return all_finite(self._numbers(sorted(self.slots.values())))
+
+    def _raw(self, slot: int) -> str:
+        return f"raw_features[{slot}]"
+
+    def _texts(self, slots: list[int]) -> str:
+        return f"{_picked('raw_features', slots)}::array<string>"
+
+    def _numbers(self, slots: list[int]) -> str:
+        has_text = isinstance(self.cells.schema["raw_features"].dataType.elementType, StringType)
+        return _picked("numbers" if has_text else "raw_features", slots)
 
 
 def read_frame(spark: SparkSession, source: str, encoding: str = UTF_8) -> DataFrame:
@@ -257,18 +340,33 @@ def _numbered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return shifted.selectExpr("_place + _shift AS row_id", "* EXCEPT (_split, _place, _shift)")
 
 
-def _as_number(column: str, column_type: DataType) -> str:
-    if isinstance(column_type, StringType):
-        return rf"IF(trim({_quoted(column)}) RLIKE r'\A{DECIMAL}\z', double({_quoted(column)}), NULL)"
-    return f"double({_quoted(column) if isinstance(column_type, (NumericType, BooleanType)) else 'NULL'})"
+def _role_columns(
+    types: Mapping[str, DataType], id_col: str | None, target_col: str | None, extras: Sequence[str]
+) -> list[str]:
+    return [
+        f"string({quoted(id_col) if id_col else 'NULL'}) AS sample_id",
+        f"string({MALFORMED_LINE if MALFORMED_LINE in types else 'NULL'}) AS malformed_line",
+        *map(quoted, extras),
+        *(_cell_columns(target_col, types[target_col], "target") if target_col else []),
+    ]
+
+
+def _cell_columns(column: str, column_type: DataType, slot: int | str) -> list[str]:
+    number = cell_number(quoted(column)) if isinstance(column_type, StringType) else _as_cell(column, column_type)
+    return [f"{quoted(column)} AS raw_{slot}", f"{number} AS value_{slot}"]
 
 
-def _is_finite(slot: int) -> str:
-    return f"abs(value_{slot}) < double('inf')"
+def _as_cell(column: str, column_type: DataType, kind: str = "double") -> str:
+    """A column as ``kind``; null if it holds neither text nor numbers."""
+    if isinstance(column_type, BooleanType):
+        return f"{kind}(int({quoted(column)}))"
+    return f"{kind}({quoted(column) if isinstance(column_type, (NumericType, StringType)) else 'NULL'})"
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _picked(array: str, slots: list[int]) -> str:
+    if slots == list(range(len(slots))):
+        return f"IF(size({array}) = {len(slots)}, {array}, slice({array}, 1, {len(slots)}))"
+    return f"transform({array_literal(slots, 'int')}, slot -> {array}[slot])"
 
 
 def _require(name: str, wanted: Iterable[str], present: Iterable[str]) -> None:
