@@ -5,6 +5,7 @@ Unlike ``rand()``, they give the same values however rows are ordered, partition
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +25,10 @@ def uniform(*parts: str) -> str:
 def row_draw(purpose: str, seed: int) -> Column:
     """A double in [0, 1) for each ``row_id``."""
     return F.expr(uniform(f"xxhash64('{purpose}', {seed}, row_id)"))
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mix of unsigned 64-bit values, for draws within a task: the SplitMix64 finaliser."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))

@@ -4,29 +4,34 @@ from __future__ import annotations
 
 import math
 import threading
-from contextlib import nullcontext
+from collections.abc import Callable, Hashable
+from contextlib import ExitStack, nullcontext
+from copy import copy
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.errors import BadParameters, UnusableData
-from foldsmith.functions.draws import row_draw
+from foldsmith.functions.draws import random_key
+from foldsmith.operators.order_statistics import value_at_rank
 from foldsmith.operators.scaling import Scaler, as_arrays, training_statistics
-from foldsmith.operators.splits import Splitter
+from foldsmith.operators.splits import Splitter, StratifiedFolds
 from foldsmith.runtime import cached, local_frame, materialize
 from foldsmith.sources.datasets import Dataset
 
+T = TypeVar("T")
 Holdout = tuple[int, int]
 
 # Standardise by each model's own training rows, by all rows, or not at all.
 SCALINGS = ("train", "all", "none")
 
-MAX_CLASSES = 1000
+# A target with more values than this session setting allows is taken for a mistake, unless the classes are named.
+MAX_CLASSES_SETTING, DEFAULT_MAX_CLASSES = "spark.foldsmith.maxClasses", 1000
+
 BYTES_PER_TASK = 128 * 2**20
 MIN_ROWS_PER_TASK = 2000
 
@@ -36,19 +41,6 @@ def as_matrix(lists: pa.ListArray) -> np.ndarray:
     return np.ascontiguousarray(lists.flatten().to_numpy().reshape(len(lists), -1).T)
 
 
-class FitRows(NamedTuple):
-    """A bounded number of training rows, as matrices with a column for each."""
-
-    features: np.ndarray
-    labels: np.ndarray
-    folds: np.ndarray | None
-
-    def without(self, holdout: Holdout | None) -> tuple[np.ndarray, np.ndarray]:
-        """The features and labels outside this (repeat, fold)."""
-        kept = self.folds[holdout[0]] != holdout[1] if holdout else slice(None)
-        return self.features[:, kept], self.labels[kept]
-
-
 class TrainingSet:
     """Rows with their folds, stored in the shared folder and cached. Use it in a ``with`` block.
 
@@ -65,32 +57,61 @@ class TrainingSet:
         self.scaling = scaling
         self.splitter = splitter
         self.feature_names = data.feature_names
-        self._lock = threading.Lock()
-        self._fit_rows: dict[int, Broadcast] = {}
+        self._scanning = data.scanning
+        self._lock, self._resources = threading.RLock(), ExitStack()
+        self._prepared: dict[Hashable, Any] = {}
 
+        most = len(data.classes or ()) or int(self.spark.conf.get(MAX_CLASSES_SETTING, str(DEFAULT_MAX_CLASSES)))
         usable = data.usable().select("row_id", "sample_id", "true_class", "features")
         # Dealing folds reads keys and classes several times; finding the usable rows reads every feature.
-        with cached(usable) if splitter else nullcontext():
-            self.class_counts = dict(usable.groupBy("true_class").count().take(MAX_CLASSES + 1))
-            if not 2 <= len(self.class_counts) <= MAX_CLASSES:
-                raise UnusableData(f"training needs 2 to {MAX_CLASSES} classes among the usable rows of {data.name}")
+        with data.scanning(), cached(usable) if splitter else nullcontext():
+            self.class_counts = dict(usable.groupBy("true_class").count().take(most + 1))
+            if len(self.class_counts) < 2:
+                raise UnusableData(f"training needs at least 2 classes among the usable rows of {data.name}")
+            if len(self.class_counts) > most:
+                raise UnusableData(f"{data.name} has over {most} classes; name them or raise {MAX_CLASSES_SETTING}")
             self.classes = tuple(data.classes or sorted(self.class_counts))
             self.n_rows = sum(self.class_counts.values())
-            self.min_partitions = math.ceil(8 * self.n_rows * len(self.feature_names) / BYTES_PER_TASK)
-            busy_cores = min(self.spark.sparkContext.defaultParallelism, math.ceil(self.n_rows / MIN_ROWS_PER_TASK))
-            self.n_partitions = max(self.min_partitions, busy_cores)
-
-            rows = splitter.assign(usable) if splitter else usable
-            self.rows = materialize(rows.repartition(self.n_partitions, "row_id").sortWithinPartitions("row_id"))
+            self.min_partitions = self._partitions_by_size(self.n_rows)
+            self.n_partitions = self.partitions_for(self.n_rows)
+            self.rows = materialize(self._spread(splitter.assign(usable) if splitter else usable))
 
     def __enter__(self) -> TrainingSet:
-        self.rows.persist()
+        self._resources.enter_context(self._scanning())
+        self.keep_cached(self.rows)
         return self
 
     def __exit__(self, *_) -> None:
-        self.rows.unpersist()
-        for shared in self._fit_rows.values():
-            shared.unpersist()
+        self._resources.close()
+
+    def keep_cached(self, frame: DataFrame) -> DataFrame:
+        """Cache a frame for as long as the training set is in use."""
+        return self._resources.enter_context(cached(frame))
+
+    def prepared(self, key: Hashable, build: Callable[[], T]) -> T:
+        """What ``build`` derives from the rows, made once however many models ask for it."""
+        with self._lock:
+            if key not in self._prepared:
+                self._prepared[key] = build()
+            return self._prepared[key]
+
+    def partitions_for(self, n_rows: int) -> int:
+        """Enough tasks for the size of so many rows, and to keep the cores busy."""
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+        return max(self._partitions_by_size(n_rows), busy_cores)
+
+    def with_rows(self, rows: DataFrame) -> TrainingSet:
+        """A training set for the same rows in the same partitions, with other features or folds."""
+        other = copy(self)
+        other.rows, other._resources, other._prepared = materialize(rows), ExitStack(), {}
+        return other
+
+    def with_inner_folds(self, n_folds: int) -> TrainingSet:
+        """The same rows with one more entry at the end of ``folds``, stratified and independent of the others."""
+        dealt = StratifiedFolds(n_folds, seed=-1).assign(self.rows.withColumnRenamed("folds", "outer_folds"))
+        if self.splitter:
+            dealt = dealt.withColumn("folds", F.concat("outer_folds", "folds")).drop("outer_folds")
+        return self.with_rows(self._spread(dealt))
 
     @property
     def all_columns(self) -> tuple[int, ...]:
@@ -100,28 +121,22 @@ class TrainingSet:
         """About how many rows are left for training."""
         return self.n_rows * (1 - 1 / self.splitter.n_folds) if holdout else self.n_rows
 
-    def fit_rows(self, max_rows: int) -> Broadcast:
-        """:class:`FitRows` for tasks: all rows, or a seeded draw of ``max_rows`` in which each class has its share.
-
-        A class too rare for that keeps one row. The rows are drawn once, however many models use them.
-        """
-        with self._lock:
-            if max_rows not in self._fit_rows:
-                self._fit_rows[max_rows] = self.spark.sparkContext.broadcast(self._draw(max_rows))
-            return self._fit_rows[max_rows]
-
-    def _draw(self, max_rows: int) -> FitRows:
-        rows = self.rows.drop("sample_id")
-        if self.n_rows > max_rows:
-            shares = [(label, n, max(1, n * max_rows // self.n_rows)) for label, n in self.class_counts.items()]
-            quotas = F.broadcast(local_frame(self.spark, shares, "true_class int, n bigint, quota bigint"))
-            # The filter passes somewhat more than the quota, so the window sees a bounded number of rows.
-            drawn = rows.join(quotas, "true_class").withColumn("draw", row_draw("fit rows", 0))
-            place = F.row_number().over(Window.partitionBy("true_class").orderBy("draw", "row_id"))
-            rows = drawn.where("draw * n < 1.2 * quota + 200").withColumn("place", place).where("place <= quota")
-        (table,) = rows.toArrow().sort_by("row_id").combine_chunks().to_batches()
-        folds = as_matrix(table["folds"]) if self.splitter else None
-        return FitRows(as_matrix(table["features"]), table["true_class"].to_numpy(), folds)
+    def fit_rows(self, max_rows: int) -> DataFrame:
+        """All rows, or a seeded draw of ``max_rows`` in which each class has its share, and at least one row."""
+        if self.n_rows <= max_rows:
+            return self.rows
+        drawn = self.rows.withColumn("draw", random_key("fit rows", 0, "row_id"))
+        quota = f"greatest(1, size * {max_rows}BD DIV {self.n_rows})"
+        last_draws = value_at_rank(drawn, ["true_class"], "draw", quota).collect()
+        cuts = F.broadcast(local_frame(self.spark, last_draws, "true_class int, last_draw bigint"))
+        chosen = drawn.join(cuts, "true_class").where("draw <= last_draw").select(*self.rows.columns)
+        return self.keep_cached(chosen.repartition(self.partitions_for(max_rows), "row_id"))
+
+    def _partitions_by_size(self, n_rows: int) -> int:
+        return math.ceil(8 * n_rows * len(self.feature_names) / BYTES_PER_TASK)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.n_partitions, "row_id").sortWithinPartitions("row_id")
 
     @cached_property
     def overall_scaler(self) -> Scaler:

@@ -1,25 +1,36 @@
-"""Growing one decision tree level by level, and sending rows down stored trees.
+"""The three steps that grow trees by one level: count histograms, choose splits from their sums, add the children.
 
-Forests and boosting share one criterion. Each row brings a vector of ``targets`` and a ``weight``, a
+Forests and boosting share one criterion. Each drawn row brings a vector of targets and a weight, a
 node's value is their ratio, and a split gains what it adds to (summed targets)² / (summed weight).
 With class counts that is the decrease in Gini impurity; with gradients and curvatures it is the gain
 of second-order boosting (Chen and Guestrin, 2016).
 
-Matrices have one row per feature and one column per data row.
+Targets and weights are whole multiples of a unit, so their sums are exact in any order. A node's random
+choices follow from its path. No tree therefore depends on how its rows are shared out among tasks.
+
+Matrices have one row per feature, or per target and then the weight, and one column per data row or node.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 
+from foldsmith.functions.draws import scramble
+
 LEAF = -1
 
+# A node is done, waits for its histograms, or is set aside to be finished with its own rows.
+CLOSED, OPEN, SET_ASIDE = range(3)
+
 # A smaller gain is rounding error.
 MIN_GAIN = 1e-6
 
+_SIDES = scramble(np.array([1, 2], np.uint64))
+
 
 class Tree(NamedTuple):
     """One entry per node, the root first. Values up to ``threshold`` go to ``left_no``, others to the next node."""
@@ -33,41 +44,83 @@ class Tree(NamedTuple):
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row reaches, as a matrix with a row per data row."""
-        reached, moving = np.zeros(features.shape[1], np.int64), np.arange(features.shape[1])
-        while len(moving := moving[self.feature[reached[moving]] != LEAF]):
-            node = reached[moving]
-            reached[moving] = self.left_no[node] + (features[self.feature[node], moving] > self.threshold[node])
-        return self.value[reached]
+        rows = np.arange(features.shape[1])
+        return self.value[_descend(self, features, rows, np.zeros_like(rows))]
+
+
+class Nodes(NamedTuple):
+    """Like :class:`Tree` while it grows, with bins as thresholds. A node has tried ``n_seen`` features."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left_no: np.ndarray
+    gain: np.ndarray
+    n_seen: np.ndarray
+    key: np.ndarray
+    depth: np.ndarray
+    sums: np.ndarray
+    state: np.ndarray
+
+    @classmethod
+    def leaves(cls, key: np.ndarray, depth: np.ndarray, sums: np.ndarray, state: np.ndarray) -> Nodes:
+        n = len(key)
+        return cls(*(np.full(n, start) for start in (LEAF, 0, LEAF, 0.0, 0)), key, depth, sums, state)
+
 
+class Draws(NamedTuple):
+    """The rows that some trees have drawn: each with the ``node`` that it is in and the ``stats`` that it brings."""
 
-class Bins(NamedTuple):
-    """``codes`` counts the ``cuts`` of its feature that lie below each value. Unused cuts are infinite."""
+    rows: np.ndarray
+    node: np.ndarray
+    stats: np.ndarray
 
-    codes: np.ndarray
-    cuts: np.ndarray
+
+class Histograms(NamedTuple):
+    """The ``sums`` of the filled ``cells``, which are numbered by open node, tried feature and bin, and ascend."""
+
+    cells: np.ndarray
+    sums: np.ndarray
 
     @classmethod
-    def of(cls, features: np.ndarray, max_bins: int) -> Bins:
-        """Cut midway between all distinct values of a feature, or at quantiles if they are too many."""
-        cuts = np.full((len(features), max(1, min(max_bins, features.shape[1]))), np.inf)
-        for own, values in zip(cuts, features):
-            distinct, counts = np.unique(values, return_counts=True)
-            below = np.arange(len(distinct) - 1)
-            if len(distinct) > max_bins:
-                ranks = np.arange(1, max_bins) * len(values) / max_bins
-                below = np.unique(np.minimum(np.searchsorted(counts.cumsum(), ranks), below[-1]))
-            own[: len(below)] = distinct[below] / 2 + distinct[below + 1] / 2
-        return cls(np.array([np.searchsorted(own, values) for own, values in zip(cuts, features)], np.int32), cuts)
+    def total(cls, parts: Sequence[Histograms]) -> Histograms:
+        if len(parts) == 1:
+            return parts[0]
+        whole = join(parts)
+        cells, sums = take(whole, np.argsort(whole.cells, kind="stable"))
+        firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+        return cls(cells[firsts], np.add.reduceat(sums, firsts, axis=1))
+
+
+class Splits(NamedTuple):
+    """The best split of the open nodes at ``place``. ``slot`` is -1 where all tried features are constant."""
+
+    place: np.ndarray
+    totals: np.ndarray
+    slot: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+    left: np.ndarray
+
+
+def take(table: NamedTuple, columns: np.ndarray) -> NamedTuple:
+    """Some entries of a tuple of arrays that have one column for each."""
+    return table._make(part.take(columns, axis=-1) for part in table)
+
+
+def join(tables: Sequence[NamedTuple]) -> NamedTuple:
+    return tables[0]._make(np.concatenate(parts, axis=-1) for parts in zip(*tables))
 
 
 @dataclass(frozen=True)
 class Growth:
     """A node is split if it weighs ``min_split``, both children weigh ``min_leaf`` and the gain is ``min_gain``.
 
-    It tries ``n_tried`` random features, and further ones while all of those are constant in it. ``ridge``
-    is added to every weight, and no value exceeds ``max_value`` in size.
+    It tries ``n_tried`` of the ``n_features`` at random, and further ones while all of those are constant in it.
+    ``ridge`` is added to every weight, and no value exceeds ``max_value`` in size. Sums count in ``unit``.
     """
 
+    n_features: int
+    n_bins: int
     max_depth: int
     n_tried: int
     min_split: float = 0
@@ -75,66 +128,160 @@ class Growth:
     min_gain: float = 0
     ridge: float = 0
     max_value: float = np.inf
+    unit: float = 1
 
-    def grow(self, bins: Bins, rows: np.ndarray, stats: np.ndarray, random: np.random.Generator) -> Tree:
-        """``stats`` has a column for each of ``rows``: its targets, then its weight."""
-        levels, node, n_nodes, n_grown = [], np.zeros(len(rows), np.int64), 1, 0
-        while n_nodes:
-            totals = np.array([np.bincount(node, each, n_nodes) for each in stats], np.float64)
-            feature, cut, gain = np.full(n_nodes, LEAF), np.zeros(n_nodes, np.int64), np.zeros(n_nodes)
-            is_open = (totals[-1] >= max(self.min_split, 2 * self.min_leaf)) & (len(levels) < self.max_depth)
-            order = np.tile(np.arange(len(bins.codes))[:, None], n_nodes)
-            order = random.permuted(order, axis=0) if self.n_tried < len(order) else order
-            for tried in (order[: self.n_tried], *order[self.n_tried :, None]):
-                if not len(inside := np.flatnonzero(is_open[node])):
-                    break
-                codes = bins.codes.take((tried * bins.codes.shape[1]).take(node[inside], axis=1) + rows[inside])
-                split, slot, cut[split], gain[split] = self._best(codes, node[inside], stats.take(inside, 1), totals)
-                feature[split], is_open[split] = tried[slot, split], False
-
-            is_split = gain >= max(self.min_gain, MIN_GAIN)
-            child, n_grown = 2 * np.cumsum(is_split) - 2, n_grown + n_nodes
-            split_parts = ((feature, LEAF), (bins.cuts[feature, cut], 0), (n_grown + child, LEAF))
-            described = [np.where(is_split, part, at_leaves) for part, at_leaves in split_parts]
-            levels.append(Tree(*described, totals[-1], np.where(is_split, gain, 0), self._value(totals).T))
-
-            moving = np.flatnonzero(is_split[node])
-            rows, stats, node = rows[moving], stats.take(moving, axis=1), node[moving]
-            node, n_nodes = child[node] + (bins.codes[feature[node], rows] > cut[node]), 2 * is_split.sum()
-        return Tree(*map(np.concatenate, zip(*levels)))
-
-    def _best(self, codes: np.ndarray, node: np.ndarray, stats: np.ndarray, totals: np.ndarray) -> tuple:
-        """The nodes in which some row of ``codes`` varies, and for each the best such row, cut and gain."""
-        n_slots, n_bins = len(codes), codes.max() + 1
-        keys = ((node * n_slots + np.arange(n_slots)[:, None]) * n_bins + codes).ravel()
-        # Near the root the histograms are dense. Further down, sorting finds the few cells that are filled.
-        if totals.shape[1] * n_slots * n_bins <= 8 * len(keys):
-            cells = filled = np.flatnonzero(np.bincount(keys) > 0)
-        else:
-            (cells, keys), filled = np.unique(keys, return_inverse=True), slice(None)
-        sums = np.array([np.bincount(keys, each)[filled] for each in np.hstack([stats] * n_slots)])
-
-        histogram = cells // n_bins
-        is_first, through = np.diff(histogram, prepend=-1) > 0, sums.cumsum(axis=1)
-        inner = np.flatnonzero(~is_first[1:])
-        before = (through - sums)[:, is_first].take(np.cumsum(is_first)[inner] - 1, axis=1)
-        owner, left = histogram[inner] // n_slots, through.take(inner, axis=1) - before
+    def best_splits(self, histograms: Histograms) -> Splits:
+        """For the nodes whose complete histograms these are. Ties go to the first feature tried and the lowest cut."""
+        cells, sums = histograms
+        histogram = cells // self.n_bins
+        is_first = np.diff(histogram, prepend=-1) > 0
+        firsts, inner, through = np.flatnonzero(is_first), np.flatnonzero(~is_first[1:]), sums.cumsum(axis=1)
+        number = np.cumsum(is_first)[inner] - 1
+        owner, totals = number // self.n_tried, np.add.reduceat(sums, firsts, axis=1)[:, :: self.n_tried]
+        left = through.take(inner, axis=1) - (through[:, firsts] - sums[:, firsts]).take(number, axis=1)
         right = totals.take(owner, axis=1) - left
         gain = self._worth(left) + self._worth(right) - self._worth(totals).take(owner)
-        gain[np.minimum(left[-1], right[-1]) < self.min_leaf] = -1
+        gain[self.unit * np.minimum(left[-1], right[-1]) < self.min_leaf] = -1
 
-        highest = np.full(totals.shape[1], -np.inf)
-        np.maximum.at(highest, owner, gain)
-        best = np.flatnonzero(gain == highest[owner])
+        place = histogram[firsts[:: self.n_tried]] // self.n_tried
+        found = Splits(place, totals, *(np.full(len(place), none) for none in (-1, 0, -np.inf)), np.zeros_like(totals))
+        np.maximum.at(found.gain, owner, gain)
+        best = np.flatnonzero(gain == found.gain[owner])
         best = best[np.diff(owner[best], prepend=-1) > 0]
-        midway = (cells[inner[best]] + cells[inner[best] + 1] - 1) // 2
-        return owner[best], histogram[inner[best]] % n_slots, midway % n_bins, gain[best]
+        found.slot[owner[best]], found.left[:, owner[best]] = number[best] % self.n_tried, left[:, best]
+        found.cut[owner[best]] = (cells[inner[best]] + cells[inner[best] + 1] - 1) // 2 % self.n_bins
+        return found
+
+    def may_split(self, sums: np.ndarray, depth: np.ndarray) -> np.ndarray:
+        return (self.unit * sums[-1] >= max(self.min_split, 2 * self.min_leaf)) & (depth < self.max_depth)
 
-    def _value(self, sums: np.ndarray) -> np.ndarray:
-        return np.clip(sums[:-1] / (sums[-1] + self.ridge), -self.max_value, self.max_value)
+    def value(self, sums: np.ndarray) -> np.ndarray:
+        weight = np.maximum(sums[-1] + self.ridge / self.unit, 1)
+        return np.clip(sums[:-1] / weight, -self.max_value, self.max_value)
 
     def _worth(self, sums: np.ndarray) -> np.ndarray:
+        targets, weight = float(self.unit) * sums[:-1], self.unit * sums[-1] + self.ridge
         if self.max_value == np.inf:
-            return (sums[:-1] ** 2).sum(axis=0) / (sums[-1] + self.ridge)
-        value = self._value(sums)
-        return (value * (2 * sums[:-1] - (sums[-1] + self.ridge) * value)).sum(axis=0)
+            return (targets**2).sum(axis=0) / weight
+        value = np.clip(targets / weight, -self.max_value, self.max_value)
+        return (value * (2 * targets - weight * value)).sum(axis=0)
+
+
+@dataclass
+class Grove:
+    """Trees that grow level by level together. Its first ``n_trees`` nodes are their roots."""
+
+    growth: Growth
+    n_trees: int
+    nodes: Nodes
+
+    @classmethod
+    def sow(cls, growth: Growth, seeds: np.ndarray, n_targets: int) -> Grove:
+        n = len(seeds)
+        return cls(growth, n, Nodes.leaves(seeds, np.full(n, 0), np.full((n_targets + 1, n), 0), np.full(n, OPEN)))
+
+    def nodes_that_are(self, state: int) -> np.ndarray:
+        return np.flatnonzero(self.nodes.state == state)
+
+    def route(self, codes: np.ndarray, draws: Draws, state: int = OPEN) -> Draws:
+        """Send draws down as far as the splits reach, and keep those that arrive in a node of this state."""
+        node = _descend(self.nodes, codes, draws.rows, draws.node.copy())
+        return take(draws._replace(node=node), np.flatnonzero(self.nodes.state[node] == state))
+
+    def histograms(self, codes: np.ndarray, draws: Draws) -> Histograms:
+        """Of draws that lie in open nodes."""
+        n_tried, n_bins, open_nodes = self.growth.n_tried, self.growth.n_bins, self.nodes_that_are(OPEN)
+        place = (np.cumsum(self.nodes.state == OPEN) - 1)[draws.node]
+        if n_tried == len(codes):
+            bins = codes.take(draws.rows, axis=1)
+        else:
+            bins = codes.take((self._tried(open_nodes) * codes.shape[1]).take(place, axis=1) + draws.rows)
+        keys = (place * (n_tried * n_bins) + np.arange(n_tried)[:, None] * n_bins + bins).ravel()
+        # Near the root the histograms are dense. Further down, sorting finds the few cells that are filled.
+        if len(open_nodes) * n_tried * n_bins <= 8 * len(keys):
+            cells = filled = np.flatnonzero(np.bincount(keys) > 0)
+        else:
+            (cells, keys), filled = np.unique(keys, return_inverse=True), slice(None)
+        sums = [np.bincount(keys, each)[filled] for each in np.tile(draws.stats, n_tried)]
+        return Histograms(cells, np.array(sums).astype(np.int64))
+
+    def split(self, found: Splits) -> None:
+        """Settle every open node. One that is not among ``found`` has no rows."""
+        growth, nodes, open_nodes = self.growth, self.nodes, self.nodes_that_are(OPEN)
+        at = open_nodes[found.place]
+        may_split = growth.may_split(found.totals, nodes.depth[at])
+        chosen = take(found, np.flatnonzero(may_split & (found.gain >= max(growth.min_gain, MIN_GAIN))))
+        parents, pairs = open_nodes[chosen.place], np.arange(len(chosen.place))
+        nodes.feature[parents], nodes.left_no[parents] = self._tried(parents)[chosen.slot, pairs], len(self) + 2 * pairs
+        nodes.threshold[parents], nodes.gain[parents], nodes.sums[:, at] = chosen.cut, chosen.gain, found.totals
+        nodes.n_seen[at] += growth.n_tried
+        nodes.state[open_nodes] = CLOSED
+        nodes.state[at[may_split & (found.slot < 0) & (nodes.n_seen[at] < growth.n_features)]] = OPEN
+
+        sums = np.stack([chosen.left, chosen.totals - chosen.left], axis=2).reshape(len(chosen.left), -1)
+        key, depth = scramble((nodes.key[parents, None] ^ _SIDES).ravel()), np.repeat(nodes.depth[parents] + 1, 2)
+        self.nodes = join([nodes, Nodes.leaves(key, depth, sums, np.where(growth.may_split(sums, depth), OPEN, CLOSED))])
+
+    def finish(self, codes: np.ndarray, draws: Draws) -> None:
+        """Grow all that is open, given all of its draws."""
+        while (self.nodes.state == OPEN).any():
+            draws = self.route(codes, draws)
+            self.split(self.growth.best_splits(self.histograms(codes, draws)))
+
+    def set_aside(self, max_weight: int) -> None:
+        """Take the open nodes that are known to be this light out of the shared passes."""
+        nodes = self.nodes
+        nodes.state[(nodes.state == OPEN) & (nodes.depth > 0) & (nodes.sums[-1] <= max_weight)] = SET_ASIDE
+
+    def reopened(self, stems: np.ndarray) -> Grove:
+        """A copy in which these nodes, which were set aside, grow on."""
+        copy = replace(self, nodes=join([self.nodes]))
+        copy.nodes.state[stems] = OPEN
+        return copy
+
+    def grafted(self, branches: Iterable[Nodes]) -> Grove:
+        """The whole trees, given the nodes of :meth:`reopened` copies that have finished all that was set aside."""
+        top, added, shift = join([self.nodes]), [], 0
+        for branch in branches:
+            branch = branch._replace(left_no=branch.left_no + shift)
+            stems = np.flatnonzero(branch.state[: len(self)] != self.nodes.state)
+            for own, grown in zip(top, branch):
+                own[..., stems] = grown[..., stems]
+            added.append(take(branch, np.arange(len(self), len(branch.key))))
+            shift += len(branch.key) - len(self)
+        return replace(self, nodes=join([top, *added]))
+
+    def trees(self) -> list[Tree]:
+        """Each tree with its nodes numbered level by level, in whatever order they were grown."""
+        levels = [(np.arange(self.n_trees), np.arange(self.n_trees))]
+        while (is_split := self.nodes.feature[levels[-1][0]] != LEAF).any():
+            node, tree = (each[is_split] for each in levels[-1])
+            levels.append(((self.nodes.left_no[node, None] + [0, 1]).ravel(), np.repeat(tree, 2)))
+        node, tree = map(np.concatenate, zip(*levels))
+        return [self._tree(node[tree == tree_no]) for tree_no in range(self.n_trees)]
+
+    def __len__(self) -> int:
+        return len(self.nodes.key)
+
+    def _tree(self, order: np.ndarray) -> Tree:
+        own, number = take(self.nodes, order), np.zeros(len(self), np.int64)
+        number[order] = np.arange(len(order))
+        left_no = np.where(own.feature == LEAF, LEAF, number[own.left_no])
+        weight, value = float(self.growth.unit) * own.sums[-1], self.growth.value(own.sums).T
+        return Tree(own.feature, own.threshold, left_no, weight, own.gain, value)
+
+    def _tried(self, nodes: np.ndarray) -> np.ndarray:
+        """The next features in the random order that each node has."""
+        n_features, slots = self.growth.n_features, np.arange(self.growth.n_tried)[:, None]
+        if len(slots) == n_features:
+            return np.broadcast_to(slots, (n_features, len(nodes)))
+        order = np.argsort(scramble(self.nodes.key[nodes] + np.arange(n_features, dtype=np.uint64)[:, None]), axis=0)
+        return np.take_along_axis(order, (self.nodes.n_seen[nodes] + slots) % n_features, axis=0)
+
+
+def _descend(rules: Tree | Nodes, features: np.ndarray, rows: np.ndarray, reached: np.ndarray) -> np.ndarray:
+    moving = np.arange(len(rows))
+    while len(moving := moving[rules.feature[reached[moving]] != LEAF]):
+        node = reached[moving]
+        reached[moving] = rules.left_no[node] + (features[rules.feature[node], rows[moving]] > rules.threshold[node])
+    return reached

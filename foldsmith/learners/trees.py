@@ -1,32 +1,34 @@
 """The random forest and boosted trees.
 
-A cross-validation or a generation of a search needs tens of thousands of trees, and growing each level
-of each by a pass over a large table is out of reach. Spark therefore draws the fit rows once, at most
-``max_fit_rows`` of them, and deals out the trees of all models as tasks of a single job. The result is
-a table of nodes, whose size does not grow beyond that bound. All rows are scored, however many.
+Spark bins the fit rows, at most ``max_fit_rows`` of them, and grows the trees of all models together while
+the rows stay in their partitions; see :mod:`~foldsmith.learners.bagging` and :mod:`~foldsmith.learners.boosting`.
+The result is a table of nodes, whose size does not grow beyond that bound. All rows are scored, however many.
 
-Every tree has a seed of its own, so no model depends on the cluster or on the other models.
+Every tree has a seed of its own and all sums are exact, so no model depends on the cluster or on the other models.
 """
 
 from __future__ import annotations
 
-import math
 from abc import abstractmethod
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from foldsmith.errors import BadParameters
+from foldsmith.learners.bagging import grow_forests
 from foldsmith.learners.base import Importance, Model, Params, Range, Task
+from foldsmith.learners.boosting import first_margin, grow_boosted
 from foldsmith.learners.scoring import ArrayLearner, Predictor, class_shares, standardised, target_classes
 from foldsmith.learners.training import TrainingSet
-from foldsmith.learners.tree_growth import LEAF, Bins, Growth, Tree
-from foldsmith.runtime import map_batches, materialize
+from foldsmith.learners.tree_growth import LEAF, Tree
+from foldsmith.learners.tree_passes import TreeRows
+from foldsmith.learners.tree_rows import BinnedRows
+from foldsmith.runtime import materialize
 from foldsmith.sources.files import Location
 
 NODES = """tree_no int, node_no bigint, feature bigint, threshold double, left_no bigint, weight double, gain double,
@@ -35,25 +37,15 @@ NODES = """tree_no int, node_no bigint, feature bigint, threshold double, left_n
 # The most rows that a model is fitted on, and the most intervals that each feature is cut into.
 BOUNDS = {"max_fit_rows": 200_000, "max_bins": 256}
 
-TREES_PER_PART = 5
-TASKS_PER_CORE = 3
-
 # Models are applied in batches of about this many nodes, or one by one if they are larger.
 NODES_PER_BATCH = 2_000_000
 
 
 class TreeLearner(ArrayLearner):
-    """A model's ``fitted`` part is a list of trees. It is grown in parts that do not depend on each other."""
+    """A model's ``fitted`` part is a list of trees."""
 
     has_importances = True
-
-    @abstractmethod
-    def n_parts(self, model: Model) -> int:
-        """How many parts the model is grown in."""
-
-    @abstractmethod
-    def grow(self, model: Model, part: int, x: np.ndarray, bins: Bins, y: np.ndarray) -> Iterator[tuple[int, Tree]]:
-        """The numbered trees of one part."""
+    grow: Callable[[BinnedRows, Sequence[Model], TreeRows, str], DataFrame]
 
     @abstractmethod
     def probabilities(self, model: Model, x: np.ndarray) -> np.ndarray:
@@ -107,38 +99,25 @@ class TreeLearner(ArrayLearner):
             raise BadParameters(f"{self.name} needs at least one tree, one fit row and two bins")
 
     def _node_table(self, training: TrainingSet, tasks: Sequence[Task]) -> DataFrame:
-        models = [Model(task, training.classes, training.scaler(task.holdout), None) for task in tasks]
-        samples = [training.fit_rows(int(task.params["max_fit_rows"])) for task in tasks]
-        parts = [(number, part) for number, model in enumerate(models) for part in range(self.n_parts(model))]
-        n_tasks = min(len(parts), max(len(models), TASKS_PER_CORE * training.spark.sparkContext.defaultParallelism))
-        numbers = training.spark.range(len(parts), numPartitions=n_tasks)
-        return map_batches(numbers, partial(self._grow_parts, models, samples, parts), f"{NODES}, model_no int")
-
-    def _grow_parts(
-        self,
-        models: Sequence[Model],
-        samples: Sequence[Broadcast],
-        parts: Sequence[tuple[int, int]],
-        batches: Iterator[pa.RecordBatch],
-    ) -> Iterator[pa.RecordBatch]:
-        prepared_for = None
-        for number, part in (parts[part_no] for batch in batches for part_no in batch["id"].to_pylist()):
-            model = models[number]
-            if number != prepared_for:
-                features, y = samples[number].value.without(model.task.holdout)
-                x = standardised(features, model.scaler, model.task.columns)
-                bins, prepared_for = Bins.of(x, int(model.task.params["max_bins"])), number
-            rows = pa.concat_batches(_as_rows(*numbered) for numbered in self.grow(model, part, x, bins, y))
-            yield rows.append_column("model_no", pa.array(np.full(len(rows), number, np.int32)))
+        """Models with the same bounds share their binned rows and their passes."""
+        by_bounds, tables = defaultdict(list), []
+        for number, task in enumerate(tasks):
+            model = Model(task, training.classes, training.scaler(task.holdout), None)
+            by_bounds[tuple(int(task.params[name]) for name in BOUNDS)].append((number, model))
+        for bounds, numbered in by_bounds.items():
+            rows, models = BinnedRows.of(training, *bounds), [model for _, model in numbered]
+            tables.append(self.grow(rows, models, partial(_node_rows, numbered, rows.cuts), f"{NODES}, model_no int"))
+        return reduce(DataFrame.unionByName, tables)
 
 
 class RandomForest(TreeLearner):
-    """Gini trees on bootstrap draws, in which a row drawn twice counts twice. Scores are mean leaf shares.
+    """Gini trees on Poisson bootstrap draws, in which a row drawn twice counts twice. Scores are mean leaf shares.
 
     Each split tries the share ``max_features`` of the features, at least one, or else their square root.
     """
 
     name = "rf"
+    grow = staticmethod(grow_forests)
     defaults = {
         "n_estimators": 100,
         "max_depth": 50,
@@ -157,27 +136,12 @@ class RandomForest(TreeLearner):
         Range("random_state", "fixed", 1, 1),
     )
 
-    def n_parts(self, model: Model) -> int:
-        return math.ceil(int(model.task.params["n_estimators"]) / TREES_PER_PART)
-
-    def grow(self, model: Model, part: int, x: np.ndarray, bins: Bins, y: np.ndarray) -> Iterator[tuple[int, Tree]]:
-        params, indicators = model.task.params, [y == label for label in target_classes(model.classes)]
-        tried = params["max_features"] * len(x) if "max_features" in params else math.sqrt(len(x))
-        growth = Growth(
-            max_depth=int(params["max_depth"]),
-            n_tried=max(1, int(tried)),
-            min_split=params["min_samples_split"],
-            min_leaf=params["min_samples_leaf"],
-        )
-        per_draw = np.vstack([*indicators, np.ones(len(y))])
-        for tree_no in range(part * TREES_PER_PART, min((part + 1) * TREES_PER_PART, int(params["n_estimators"]))):
-            random = np.random.default_rng([int(params["random_state"]), tree_no])
-            draws = np.bincount(random.integers(len(y), size=len(y)))
-            rows = np.flatnonzero(draws)
-            yield tree_no, growth.grow(bins, rows, per_draw.take(rows, axis=1) * draws[rows], random)
-
     def probabilities(self, model: Model, x: np.ndarray) -> np.ndarray:
-        shares = (sum(tree.predict(x) for tree in model.fitted) / len(model.fitted)).T
+        """On a handful of rows a tree may have drawn none, and then has no vote."""
+        voters = [tree for tree in model.fitted if tree.weight[0] > 0]
+        if not voters:
+            return np.full((len(model.classes), x.shape[1]), 1 / len(model.classes))
+        shares = (sum(tree.predict(x) for tree in voters) / len(voters)).T
         return shares if len(model.classes) > 2 else np.vstack([1 - shares, shares])
 
 
@@ -190,6 +154,7 @@ class BoostedTrees(TreeLearner):
     """
 
     name = "xgb"
+    grow = staticmethod(grow_boosted)
     defaults = {
         "n_estimators": 100,
         "max_depth": 3,
@@ -218,33 +183,10 @@ class BoostedTrees(TreeLearner):
         if not (0 < params["subsample"] <= 1 and 0 < params["base_score"] < 1 and params["reg_lambda"] > 0):
             raise BadParameters("xgb needs a subsample in (0, 1], a base_score in (0, 1) and a positive reg_lambda")
 
-    def n_parts(self, model: Model) -> int:
-        return len(target_classes(model.classes))
-
-    def grow(self, model: Model, part: int, x: np.ndarray, bins: Bins, y: np.ndarray) -> Iterator[tuple[int, Tree]]:
-        params, is_target = model.task.params, y == target_classes(model.classes)[part]
-        growth = Growth(
-            max_depth=int(params["max_depth"]),
-            n_tried=len(x),
-            min_leaf=params["min_child_weight"],
-            min_gain=params["gamma"],
-            ridge=params["reg_lambda"],
-            max_value=params["max_delta_step"] or np.inf,
-        )
-        random = np.random.default_rng([int(params["random_state"]), part])
-        margins = np.full(len(y), _log_odds(params["base_score"]))
-        for step in range(int(params["n_estimators"])):
-            rows = np.flatnonzero(random.random(len(y)) < params["subsample"])
-            probs = (1 + np.tanh(margins[rows] / 2)) / 2
-            tree = growth.grow(bins, rows, np.array([is_target[rows] - probs, probs * (1 - probs)]), random)
-            tree = tree._replace(value=params["learning_rate"] * tree.value)
-            margins += tree.predict(x)[:, 0]
-            yield step * self.n_parts(model) + part, tree
-
     def probabilities(self, model: Model, x: np.ndarray) -> np.ndarray:
-        n_parts = self.n_parts(model)
+        n_parts = len(target_classes(model.classes))
         steps = [sum(tree.predict(x)[:, 0] for tree in model.fitted[part::n_parts]) for part in range(n_parts)]
-        return class_shares(_log_odds(model.task.params["base_score"]) + np.array(steps))
+        return class_shares(first_margin(model.task.params) + np.array(steps))
 
 
 def saved_nodes(folder: Location) -> DataFrame:
@@ -252,8 +194,15 @@ def saved_nodes(folder: Location) -> DataFrame:
     return folder.spark.read.schema(NODES).parquet((folder / "nodes").path)
 
 
-def _log_odds(probability: float) -> float:
-    return math.log(probability / (1 - probability))
+def _node_rows(
+    models: Sequence[tuple[int, Model]], cuts: np.ndarray, place: int, tree_no: int, tree: Tree
+) -> pa.RecordBatch:
+    """The rows of a grown tree, with its bins turned into thresholds on its model's scale."""
+    model_no, model = models[place]
+    column = np.take(model.task.columns, tree.feature)
+    scaled = (cuts[column, tree.threshold] - np.take(model.scaler.means, column)) / np.take(model.scaler.scales, column)
+    rows = _as_rows(tree_no, tree._replace(threshold=np.where(tree.feature == LEAF, 0, scaled)))
+    return rows.append_column("model_no", pa.array(np.full(len(rows), model_no, np.int32)))
 
 
 def _as_rows(tree_no: int, tree: Tree) -> pa.RecordBatch:

@@ -2,7 +2,6 @@
 
 import subprocess
 import sys
-from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +9,15 @@ import pandas as pd
 import pytest
 
 from foldsmith.errors import BadParameters
-from foldsmith.learners import get_learner, trees
-from foldsmith.learners.base import Model, Task
+from foldsmith.learners import bagging, boosting, get_learner, tree_passes, trees
+from foldsmith.learners import training as training_module
+from foldsmith.learners.base import Task
 from foldsmith.learners.training import TrainingSet
-from foldsmith.learners.tree_growth import Bins, Growth
-from foldsmith.operators.scaling import Scaler
+from foldsmith.learners.tree_growth import Draws, Grove, Growth
+from foldsmith.learners.tree_rows import find_cuts
 from foldsmith.operators.splits import OrderedFolds
 from foldsmith.queries import evaluations, tables
+from foldsmith.runtime import setting_applied
 from foldsmith.search.fitness import Candidate, measure
 from tests import brute_force
 from tests.support import read_report, to_pandas
@@ -28,50 +29,122 @@ def curved_rows(n_rows):
     return x, (x[:, 0] + x[:, 1] ** 2 + rng.normal(size=n_rows) > 1).astype(int)
 
 
-def boosted(x, y, **params):
+def as_dataset(spark, x, y):
+    rows = pd.DataFrame(x).add_prefix("f_").assign(row_id=range(len(x)), sample_id="", true_class=y)
+    return tables.as_dataset(spark.createDataFrame(rows), "rows", sorted(set(y.tolist())))
+
+
+def boosted(spark, x, y, *settings):
+    """The training rows' probabilities under each of the settings."""
     learner = get_learner("xgb")
-    model = Model(Task((0, 1, 2), learner.settle(params)), (0, 1), Scaler.identity(3), None)
-    grown = [tree for _, tree in learner.grow(model, 0, x.T, Bins.of(x.T, len(x)), y)]
-    return learner.probabilities(replace(model, fitted=grown), x.T)[1]
+    with TrainingSet(as_dataset(spark, x, y), scaling="none") as training:
+        models = learner.fit(training, [Task((0, 1, 2), learner.settle(each | {"max_bins": len(x)})) for each in settings])
+    return [learner.probabilities(model, x.T)[1] for model in models]
+
+
+def grown(codes, stats, seed=0, **limits):
+    growth = Growth(len(codes), codes.max() + 1, **limits)
+    grove, rows = Grove.sow(growth, np.array([seed], np.uint64), len(stats) - 1), np.arange(codes.shape[1])
+    grove.finish(codes, Draws(rows, np.zeros_like(rows), np.rint(np.array(stats) / growth.unit)))
+    return grove.trees()[0]
 
 
 @pytest.mark.parametrize(("split", "leaf", "depth"), [(2, 1, 80), (100, 1, 80), (50, 10, 80), (2, 10, 3)])
 def test_a_tree_equals_one_grown_by_recursion(split, leaf, depth):
     x, _ = curved_rows(600)
-    targets, weights = np.random.default_rng(1).normal(x[:, 0] * x[:, 2]), np.ones(600)
-    tree = Growth(depth, 3, split, leaf).grow(Bins.of(x.T, 600), np.arange(600), np.array([targets, weights]), None)
+    targets, weights, codes = np.random.default_rng(1).normal(x[:, 0] * x[:, 2]), np.ones(600), x.T.argsort().argsort()
+    tree = grown(codes, [targets, weights], max_depth=depth, n_tried=3, min_split=split, min_leaf=leaf, unit=2.0**-36)
     expected = brute_force.tree_values(x, targets, weights, x, depth=depth, split=split, leaf=leaf)
-    np.testing.assert_allclose(tree.predict(x.T)[:, 0], expected, atol=1e-9)
+    np.testing.assert_allclose(tree.predict(codes)[:, 0], expected, atol=1e-9)
 
 
 def test_trees_grow_as_deep_as_they_are_allowed():
-    x, stats = np.arange(70.0)[None], np.array([np.arange(70) % 2, np.ones(70)])
-    tree = Growth(max_depth=80, n_tried=1).grow(Bins.of(x, 256), np.arange(70), stats, None)
-    assert list(tree.predict(x)[:, 0]) == list(stats[0])
+    codes, stats = np.arange(70)[None], [np.arange(70) % 2, np.ones(70)]
+    assert list(grown(codes, stats, max_depth=80, n_tried=1).predict(codes)[:, 0]) == list(stats[0])
 
 
 def test_a_node_whose_drawn_feature_is_constant_tries_another():
-    x, stats = np.vstack([np.zeros((5, 20)), np.arange(20)]), np.array([np.arange(20) > 6, np.ones(20)])
+    codes, stats = np.vstack([np.zeros((5, 20), int), np.arange(20)]), [np.arange(20) > 6, np.ones(20)]
     for seed in range(5):
-        tree = Growth(max_depth=1, n_tried=1).grow(Bins.of(x, 256), np.arange(20), stats, np.random.default_rng(seed))
-        assert (tree.feature[0], tree.threshold[0]) == (5, 6.5)
+        tree = grown(codes, stats, seed, max_depth=1, n_tried=1)
+        assert (tree.feature[0], tree.threshold[0]) == (5, 6)
 
 
-@pytest.mark.parametrize(
-    "params",
-    [{"gamma": 4.0}, {"max_depth": 1}, {"min_child_weight": 4}, {"max_delta_step": 1}, {"base_score": 0.2}],
-)
-def test_each_boosting_parameter_acts_as_in_exact_boosting(params):
+def test_cuts_lie_midway_between_few_values_and_at_the_quantiles_of_many(spark):
+    rows = spark.range(1000).selectExpr("array(double(id), 2D * (id % 3), 7D) AS features")
+    assert find_cuts(rows, 4).tolist() == [[249.5, 499.5, 749.5, np.inf], [1, 3, np.inf, np.inf], [np.inf] * 4]
+
+
+def test_each_boosting_parameter_acts_as_in_exact_boosting(spark):
     x, y = curved_rows(400)
-    probs = boosted(x, y, n_estimators=12, **params)
-    np.testing.assert_allclose(probs, brute_force.boosting_probs(x, y, x, n_estimators=12, **params), atol=0.01)
-    assert np.abs(probs - boosted(x, y, n_estimators=12)).max() > 0.03
+    changes = [{"gamma": 4.0}, {"max_depth": 1}, {"min_child_weight": 4}, {"max_delta_step": 1}, {"base_score": 0.2}]
+    unchanged, *changed = boosted(spark, x, y, *({"n_estimators": 12, **params} for params in [{}, *changes]))
+    for params, probs in zip(changes, changed):
+        np.testing.assert_allclose(probs, brute_force.boosting_probs(x, y, x, n_estimators=12, **params), atol=0.01)
+        assert np.abs(probs - unchanged).max() > 0.03
+
+
+def test_a_tiny_subsample_is_applied_as_given(spark):
+    settings = {"subsample": 0.01}, {"subsample": 0.25}, {"subsample": 1e-9, "base_score": 0.5, "min_child_weight": 0}
+    tiny, quarter, nothing = boosted(spark, *curved_rows(200), *settings)
+    assert np.ptp(tiny) == 0 < np.ptp(quarter) and (nothing == 0.5).all()
 
 
-def test_a_tiny_subsample_is_applied_as_given():
-    x, y = curved_rows(200)
-    assert np.ptp(boosted(x, y, subsample=0.01)) == 0 < np.ptp(boosted(x, y, subsample=0.25))
-    assert (boosted(x, y, subsample=1e-9, base_score=0.5, min_child_weight=0) == 0.5).all()
+@pytest.mark.parametrize(
+    ("name", "params"),
+    [("rf", {"n_estimators": 12, "min_samples_split": 8}), ("xgb", {"n_estimators": 3, "max_depth": 2, "subsample": 0.7})],
+)
+def test_the_plans_for_large_data_grow_exactly_the_same_trees(spark, monkeypatch, name, params):
+    """Small limits force many blocks, histograms in parts and summed in a tree, many bundles and stored margins."""
+    (x, y), learner = curved_rows(900), get_learner(name)
+
+    def nodes():
+        with TrainingSet(as_dataset(spark, np.c_[x, 0 * y], y + (x[:, 2] > 1)), OrderedFolds(2), "none") as training:
+            tasks = [Task((0, 1, 2, 3), learner.settle(params), (0, 0)), Task((1, 3), learner.settle(params))]
+            models = learner.fit(training, tasks)
+        return [[part.tolist() for part in tree] for model in models for tree in model.fitted]
+
+    on_one_partition = nodes()
+    limits = {
+        training_module: {"MIN_ROWS_PER_TASK": 200},
+        tree_passes: {"MAX_FETCH_BYTES": 0, "FAN_IN": 3, "CELLS_PER_PART": 1000},
+        bagging: {"BRANCH_DRAWS": 400, "BUNDLE_DRAWS": 1000, "TREES_PER_GROVE": 5},
+        boosting: {"MAX_COPIED_VALUES": 0, "TREES_PER_CHECKPOINT": 2},
+    }
+    for module, values in limits.items():
+        for constant, value in values.items():
+            monkeypatch.setattr(module, constant, value)
+    with setting_applied(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"):
+        assert nodes() == on_one_partition
+
+
+@pytest.mark.parametrize("name", ["rf", "xgb"])
+def test_one_model_is_grown_by_many_tasks_and_no_row_is_fetched(spark, monkeypatch, name):
+    rows = spark.range(40_000).selectExpr("id AS row_id", "'' AS sample_id", "int(sin(id) > 0) true_class", "sin(id) f_x")
+    fetched, learner, tracker = [], get_learner(name), spark.sparkContext.statusTracker()
+
+    def recording(fetch):
+        return lambda frame: fetched.append(fetch(frame)) or fetched[-1]
+
+    with TrainingSet(tables.as_dataset(rows, "rows", (0, 1))) as training:
+        task = Task((0,), learner.settle({"n_estimators": 2, "max_depth": 2}))
+        learner.fit(training, [task._replace(params={**task.params, "max_depth": 0})])
+        for method in ("collect", "toArrow"):
+            monkeypatch.setattr(type(rows), method, recording(getattr(type(rows), method)))
+        spark.sparkContext.setJobGroup(f"one {name}", "")
+        learner.fit(training, [task])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(f"one {name}"))
+    n_tasks = [tracker.getStageInfo(min(job.stageIds)).numTasks for job in jobs]
+    assert n_tasks.count(training.n_partitions) >= 3 and training.n_partitions > 1
+    assert max(map(len, fetched)) <= max(14, training.n_partitions)
+
+
+def test_a_forest_on_two_rows_gives_probabilities(spark):
+    learner = get_learner("rf")
+    with TrainingSet(as_dataset(spark, np.array([[0.0], [1.0]]), np.array([0, 1]))) as training:
+        scores = learner.score(training.rows, learner.fit(training, [Task((0,), learner.defaults)])).collect()
+    assert [row.probs for row in scores] == [pytest.approx([0.5, 0.5], abs=0.15)] * 2
 
 
 @pytest.mark.parametrize("params", [{"subsample": 0}, {"base_score": 1}, {"n_estimators": 0}, {"max_bins": 1}])
@@ -103,7 +176,7 @@ def test_the_forest_stops_growing_at_the_row_bound_and_still_scores_every_row(sp
             (model,) = learner.fit(training, [Task((0,), learner.settle({"n_estimators": 10, "max_fit_rows": 2000}))])
             assert learner.score(training.rows, [model]).count() == n_rows
             shares = [2000 * training.class_counts[label] / n_rows for label in range(3)]
-            drawn = np.bincount(training.fit_rows(2000).value.labels)
+            drawn = np.bincount(to_pandas(training.fit_rows(2000)).true_class)
         assert list(drawn) == pytest.approx(shares, abs=1) and drawn[2] == 1
         return sum(len(tree.feature) for tree in model.fitted)
 
