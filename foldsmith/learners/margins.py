@@ -7,21 +7,31 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
+from itertools import islice, product
 
 import numpy as np
-from pyspark.sql import Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 
 from foldsmith.functions.draws import row_draw
 from foldsmith.learners.base import Importance, Learner, Model, Params, Range, Task
+from foldsmith.learners.expressions import score_linear
 from foldsmith.learners.newton import Loss, Problem, log_loss, solve, squared_hinge
+from foldsmith.learners.quasi_newton import WideProblem, solve_wide
 from foldsmith.learners.scoring import ArrayLearner, Predictor, class_shares, standardised, target_classes
-from foldsmith.learners.training import TrainingSet
+from foldsmith.learners.training import Holdout, TrainingSet, as_matrix
 from foldsmith.operators.scaling import Scaler
+from foldsmith.runtime import Batches, map_batches
 from foldsmith.sources.files import Location
 
 # A search may draw C = 0, at which the intercept would be undetermined.
 MIN_C = 1e-12
 
+# Beyond this many features, summing Hessians costs more than the passes that it saves.
+MAX_NEWTON_WIDTH = 512
+
+CALIBRATION_TOLERANCE = 1e-5
+
 # Eigenvalues of the landmarks' kernel matrix, as shares of its largest.
 WELL_CONDITIONED, ROUNDING_ERROR = 1e-5, 1e-13
 
@@ -66,7 +76,8 @@ class LinearLearner(MarginLearner):
 
     With a free intercept, standardising by a fold's own training rows only changes how strongly
     each weight is penalised. So all folds are solved on one shared standardisation with their own
-    penalties, and the weights are converted afterwards; the result is the same.
+    penalties, and the weights are converted afterwards; the result is the same. Wide models are solved
+    by :mod:`~foldsmith.learners.quasi_newton`, which finds the same minimum.
     """
 
     loss: Loss
@@ -76,6 +87,29 @@ class LinearLearner(MarginLearner):
         self.tolerance = tolerance
 
     def fit(self, training: TrainingSet, tasks: Sequence[Task]) -> list[Model]:
+        is_wide = max(len(task.columns) for task in tasks) > MAX_NEWTON_WIDTH
+        solutions = self._by_gradients(training, tasks) if is_wide else self._by_hessians(training, tasks)
+        return [
+            Model(task, training.classes, training.scaler(task.holdout), Weights(values))
+            for task, values in zip(tasks, solutions)
+        ]
+
+    def score(self, rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+        """One model becomes column expressions; many share a pass in which each is a matrix product."""
+        if len(models) == 1:
+            return score_linear(rows, models[0], models[0].fitted.values)
+        return super().score(rows, models)
+
+    def _by_gradients(self, training: TrainingSet, tasks: Sequence[Task]) -> list[np.ndarray]:
+        """Newton's last step squares a loose tolerance, so that accuracy is asked for here."""
+        problems = []
+        for columns, params, holdout in tasks:
+            c, tolerance = max(params["C"], MIN_C), self._tolerance(training, params)
+            tolerance = min(tolerance, max(tolerance**2, 1e-5))
+            problems.append(WideProblem(columns, training.scaler(holdout), self.loss, c, holdout, tolerance))
+        return _one_against_rest(training, problems, solve_wide)
+
+    def _by_hessians(self, training: TrainingSet, tasks: Sequence[Task]) -> list[np.ndarray]:
         shared = training.overall_scaler
         shared_basis = cache(lambda columns: _basis(columns, shared))
         problems, conversions = [], []
@@ -88,10 +122,7 @@ class LinearLearner(MarginLearner):
             conversion = np.diag(np.append(scales / shared_scales, 1.0))
             conversion[:-1, -1] = (means - shared_means) / shared_scales
             conversions.append(conversion)
-        return [
-            Model(task, training.classes, training.scaler(task.holdout), Weights(values @ conversion))
-            for task, values, conversion in zip(tasks, _one_against_rest(training, problems), conversions)
-        ]
+        return [values @ conversion for values, conversion in zip(_one_against_rest(training, problems), conversions)]
 
     def importances(self, model: Model) -> list[Importance]:
         """The coefficients on the model's scale, and the intercept."""
@@ -170,7 +201,10 @@ class KernelSvm(MarginLearner):
     The exact machine compares all pairs of rows. This one is trained on all rows too, but in the
     primal (Chapelle 2007) and with its support restricted to random landmark rows (the Nyström
     method, Williams and Seeger 2001). About 2 sqrt(n) landmarks are used, up to ``max_landmarks``.
-    A logistic fit to the training margins turns them into probabilities (Platt 1999).
+
+    A sigmoid turns margins into probabilities (Platt 1999). A machine is too sure of the rows that it was
+    trained on, so the sigmoid is fitted to margins from ``n_inner_folds`` further machines, each of which
+    scores the one fold that it has not seen.
     """
 
     name = "svm"
@@ -178,28 +212,60 @@ class KernelSvm(MarginLearner):
     space = (Range("C", "fixed", 100000, 100000), Range("random_state", "fixed", 1, 1))
     max_models = 200
 
-    def __init__(self, max_landmarks: int = 256, tolerance: float = 3e-3, calibrate: bool = True):
+    def __init__(
+        self, max_landmarks: int = 256, tolerance: float = 3e-3, calibrate: bool = True, n_inner_folds: int = 5
+    ):
         self.max_landmarks = max_landmarks
         self.tolerance = tolerance
         self.gives_probabilities = calibrate
+        self.n_inner_folds = n_inner_folds
 
     def for_search(self) -> Learner:
         return KernelSvm(self.max_landmarks, self.tolerance, calibrate=False)
 
     def fit(self, training: TrainingSet, tasks: Sequence[Task]) -> list[Model]:
+        if self.gives_probabilities:
+            return self.cross_fit(training, tasks)[0]
+        return [machine for (machine,) in self._machines(training, _untrained(training, tasks), [None])]
+
+    def cross_fit(self, training: TrainingSet, tasks: Sequence[Task]) -> tuple[list[Model], DataFrame]:
+        """The calibrated models, and the training rows with the margins that they were calibrated on.
+
+        Those take the place of ``features``, by task and target class. The last of ``folds`` is the inner fold.
+        """
+        untrained, inner = _untrained(training, tasks), [(-1, fold) for fold in range(self.n_inner_folds)]
+        with training.with_inner_folds(self.n_inner_folds) as nested:
+            machines = self._machines(nested, untrained, [None, *inner])
+            score = partial(_held_out_margins, [own[1:] for own in machines])
+            margins = nested.with_rows(map_batches(nested.rows, score, nested.rows.schema))
+        with margins:
+            sigmoids = _fit_sigmoids(margins, tasks)
+        models = [own[0] for own in machines]
+        weights = [replace(model.fitted, calibration=sigmoid) for model, sigmoid in zip(models, sigmoids)]
+        return [replace(model, fitted=fitted) for model, fitted in zip(models, weights)], margins.rows
+
+    def decision_values(self, rows: DataFrame, model: Model) -> DataFrame:
+        """The rows with ``margins``, one for each target class, in place of ``features``."""
+
+        def score(batches: Batches) -> Batches:
+            return (_with_features(batch, _margins(model, as_matrix(batch["features"]))) for batch in batches)
+
+        return map_batches(rows, score, rows.schema).withColumnRenamed("features", "margins")
+
+    def _machines(
+        self, training: TrainingSet, untrained: Sequence[Model], inner_holdouts: Sequence[Holdout | None]
+    ) -> list[list[Model]]:
+        """For each model, one machine without each of the inner folds. All of them share their passes."""
         pool = cache(partial(self._landmark_pool, training))
         problems, spans = [], []
-        for task in tasks:
-            span = _Span.of(self._landmarks(training, task, pool(int(task.params["random_state"]))))
-            basis = partial(span.terms, _basis(task.columns, training.scaler(task.holdout), span.landmarks))
-            c = max(task.params["C"], MIN_C)
-            problems.append(Problem(basis, span.penalty, squared_hinge, c, task.holdout, self.tolerance))
+        for model, inner in product(untrained, inner_holdouts):
+            columns, params, holdout = model.task
+            span = _Span.of(self._landmarks(training, model, inner, pool(int(params["random_state"]))))
+            basis, c = partial(span.terms, _basis(columns, model.scaler, span.landmarks)), max(params["C"], MIN_C)
+            problems.append(Problem(basis, span.penalty, squared_hinge, c, holdout, self.tolerance, inner_holdout=inner))
             spans.append(span)
-        models = [
-            Model(task, training.classes, training.scaler(task.holdout), span.weights(values))
-            for task, values, span in zip(tasks, _one_against_rest(training, problems), spans)
-        ]
-        return self._calibrated(training, models) if self.gives_probabilities else models
+        fitted = map(_Span.weights, spans, _one_against_rest(training, problems))
+        return [[replace(model, fitted=next(fitted)) for _ in inner_holdouts] for model in untrained]
 
     def _landmark_pool(self, training: TrainingSet, seed: int) -> list[Row]:
         """Random rows in random order, enough that every fold finds its landmarks among them."""
@@ -207,36 +273,77 @@ class KernelSvm(MarginLearner):
         drawn = training.rows.withColumn("draw", row_draw("landmarks", seed))
         return drawn.where(f"draw < {size / training.n_rows}D").drop("sample_id").orderBy("draw").take(size)
 
-    def _landmarks(self, training: TrainingSet, task: Task, pool: Sequence[Row]) -> np.ndarray:
-        count = min(self.max_landmarks, math.ceil(2 * math.sqrt(training.size_without(task.holdout))))
-        allowed = [row.features for row in pool if not task.holdout or row.folds[task.holdout[0]] != task.holdout[1]]
-        features = np.reshape(allowed[:count], (-1, len(training.feature_names))).T
-        return np.unique(_basis(task.columns, training.scaler(task.holdout))(features)[:-1], axis=1)
+    def _landmarks(self, training: TrainingSet, model: Model, inner: Holdout | None, pool: Sequence[Row]) -> np.ndarray:
+        """Rows that the machine is trained on, or the mean if it has none."""
+        count = min(self.max_landmarks, math.ceil(2 * math.sqrt(training.size_without(model.task.holdout))))
+        holdouts = [holdout for holdout in (model.task.holdout, inner) if holdout]
+        allowed = (row.features for row in pool if all(row.folds[repeat] != fold for repeat, fold in holdouts))
+        features = np.transpose(list(islice(allowed, count)) or [model.scaler.means])
+        return np.unique(standardised(features, model.scaler, model.task.columns), axis=1)
 
-    def _calibrated(self, training: TrainingSet, models: Sequence[Model]) -> list[Model]:
-        penalty = np.diag([1.0] * len(target_classes(training.classes)) + [0.0])
-        problems = []
-        for model in models:
-            kernel_terms = _basis(model.task.columns, model.scaler, model.fitted.landmarks)
-            basis = partial(_margin_terms, kernel_terms, model.fitted.values)
-            problems.append(Problem(basis, penalty, log_loss, 1.0, model.task.holdout, self.tolerance))
-        return [
-            replace(model, fitted=replace(model.fitted, calibration=calibration))
-            for model, calibration in zip(models, _one_against_rest(training, problems))
-        ]
+
+def _untrained(training: TrainingSet, tasks: Sequence[Task]) -> list[Model]:
+    return [Model(task, training.classes, training.scaler(task.holdout), None) for task in tasks]
+
+
+def _margins(machine: Model, features: np.ndarray, multiply: Callable | None = None) -> np.ndarray:
+    multiply = multiply or _ordered_product
+    terms = _basis(machine.task.columns, machine.scaler, machine.fitted.landmarks, multiply)
+    return multiply(machine.fitted.values, terms(features))
+
+
+def _with_features(batch: pa.RecordBatch, features: np.ndarray) -> pa.RecordBatch:
+    lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * len(features), features.T.ravel())
+    return batch.set_column(batch.schema.get_field_index("features"), "features", lists)
 
 
-def _one_against_rest(training: TrainingSet, problems: Sequence[Problem]) -> list[np.ndarray]:
+def _held_out_margins(machines: Sequence[Sequence[Model]], batches: Batches) -> Batches:
+    """Each row is scored, for every model, by the machine that left out its inner fold."""
+    for batch in batches:
+        features, inner_fold = as_matrix(batch["features"]), as_matrix(batch["folds"])[-1]
+        margins = np.empty((len(machines), len(machines[0][0].fitted.values), len(batch)))
+        for own_margins, own_machines in zip(margins, machines):
+            for fold, machine in enumerate(own_machines):
+                own_margins[:, inner_fold == fold] = _margins(machine, features[:, inner_fold == fold], np.matmul)
+        yield _with_features(batch, margins.reshape(-1, len(batch)))
+
+
+def _fit_sigmoids(margins: TrainingSet, tasks: Sequence[Task]) -> list[np.ndarray]:
+    """For each task, the weights from its margins to each target class's log odds.
+
+    Labels are softened as if each class had one more row on either side, so the weights stay finite even if
+    the margins separate the classes. With two classes that needs no penalty.
+    """
+    targets = target_classes(margins.classes)
+    width, plain = len(targets), Scaler.identity(len(tasks) * len(targets))
+    penalty, problems, priors = np.diag([float(width > 1)] * width + [0.0]), [], []
+    for number, task in enumerate(tasks):
+        basis, n_rows = _basis(range(number * width, (number + 1) * width), plain), margins.size_without(task.holdout)
+        problem = Problem(basis, penalty, log_loss, 1.0, task.holdout, CALIBRATION_TOLERANCE)
+        for target in targets:
+            n_within = margins.class_counts.get(target, 0) * n_rows / margins.n_rows
+            problems.append(replace(problem, target=target, doubt=(1 / (n_rows - n_within + 2), 1 / (n_within + 2))))
+            priors.append(math.log((n_within + 1) / (n_rows - n_within + 1)))
+    sigmoids = np.reshape(solve(margins, problems), (len(tasks), width, width + 1))
+    if width > 1:
+        return list(sigmoids)
+    # A machine that did worse than chance on held-out rows gets a flat sigmoid, not one that reverses it.
+    return [sigmoid if sigmoid[0, 0] >= 0 else np.array([[0.0, prior]]) for sigmoid, prior in zip(sigmoids, priors)]
+
+
+def _one_against_rest(
+    training: TrainingSet, problems: Sequence[Problem | WideProblem], solver: Callable = solve
+) -> list[np.ndarray]:
     """Solve each problem for every target class; returns a matrix with a row per target for each."""
     targets = target_classes(training.classes)
 
-    def aimed(problem: Problem, target: int) -> Problem:
+    def aimed(problem: Problem | WideProblem, target: int) -> Problem | WideProblem:
         """A lopsided problem needs a tighter tolerance, since its first step mostly moves the intercept."""
         count = training.class_counts.get(target, 0)
         minority = max(1, min(count, training.n_rows - count)) / training.n_rows
         return replace(problem, target=target, tolerance=problem.tolerance * math.sqrt(min(1, 5 * minority)))
 
-    solutions = iter(solve(training, [aimed(problem, target) for problem in problems for target in targets]))
+    solutions = iter(solver(training, [aimed(problem, target) for problem in problems for target in targets]))
     return [np.array([next(solutions) for _ in targets]) for _ in problems]
 
 
@@ -244,28 +351,24 @@ def _statistics(scaler: Scaler, columns: Sequence[int]) -> tuple[np.ndarray, np.
     return np.take(scaler.means, columns), np.take(scaler.scales, columns)
 
 
-def _basis(columns: Sequence[int], scaler: Scaler, landmarks: np.ndarray | None = None, product=np.matmul) -> Callable:
+def _basis(columns: Sequence[int], scaler: Scaler, landmarks: np.ndarray | None = None, multiply=np.matmul) -> Callable:
     """The function from features to a model's terms: standardised values or kernel values, and 1."""
 
     def terms(features: np.ndarray) -> np.ndarray:
         points = standardised(features, scaler, columns)
-        return _with_ones(points if landmarks is None else _kernel(landmarks, points, product))
+        return _with_ones(points if landmarks is None else _kernel(landmarks, points, multiply))
 
     return terms
 
 
-def _kernel(landmarks: np.ndarray, points: np.ndarray, product=np.matmul) -> np.ndarray:
+def _kernel(landmarks: np.ndarray, points: np.ndarray, multiply=np.matmul) -> np.ndarray:
     width = len(points)
-    exponent = product(landmarks.T * (2 / width), points)
+    exponent = multiply(landmarks.T * (2 / width), points)
     exponent -= (landmarks**2).sum(axis=0)[:, None] / width
     exponent -= sum(points**2) / width
     return np.exp(np.minimum(exponent, 0, out=exponent), out=exponent)
 
 
-def _margin_terms(basis: Callable, weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    return _with_ones(weights @ basis(features))
-
-
 def _with_ones(terms: np.ndarray) -> np.ndarray:
     return np.vstack([terms, np.ones(terms.shape[1])])
 

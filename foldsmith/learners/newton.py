@@ -62,7 +62,9 @@ class Problem:
     """Minimise ``c * sum(loss) + w' penalty w / 2`` for class ``target`` against the rest.
 
     ``basis`` turns features into the terms that are weighted. Problems that follow each other and
-    share the same basis object also share the work of applying it.
+    share the same basis object also share the work of applying it. The rows of ``inner_holdout`` are
+    left out like those of ``holdout``. With log loss, ``doubt`` is the probability with which a row
+    outside and a row within the class are taken to be on the other side.
     """
 
     basis: Callable[[np.ndarray], np.ndarray]
@@ -72,6 +74,8 @@ class Problem:
     holdout: Holdout | None
     tolerance: float
     target: int = 1
+    inner_holdout: Holdout | None = None
+    doubt: tuple[float, float] | None = None
 
 
 def solve(training: TrainingSet, problems: Sequence[Problem]) -> list[np.ndarray]:
@@ -94,13 +98,25 @@ def solve(training: TrainingSet, problems: Sequence[Problem]) -> list[np.ndarray
     return [descent.solution for descent in descents]
 
 
+def sum_over_rows(
+    rows: DataFrame, sum_batch: Callable[[pa.RecordBatch], np.ndarray], n_partitions: int, n_values: int
+) -> np.ndarray:
+    """One pass that adds up the ``n_values`` numbers which ``sum_batch`` gives for each batch of rows."""
+    parts = map_batches(rows, lambda batches: _packed_sum(map(sum_batch, batches)), "sums binary")
+    while n_partitions > 1 and n_partitions * 8 * n_values > MAX_FETCH_BYTES:
+        n_partitions = math.ceil(n_partitions / FAN_IN)
+        parts = map_batches(parts.repartition(n_partitions), _add_parts, "sums binary")
+    return sum(np.frombuffer(row.sums) for row in parts.collect())
+
+
 class _Trial(NamedTuple):
     """What a task needs in order to evaluate one problem at some weights."""
 
     basis: Callable[[np.ndarray], np.ndarray]
     loss: Loss
     target: int
-    holdout: Holdout | None
+    holdouts: list[Holdout]
+    doubt: tuple[float, float] | None
     weights: np.ndarray
 
 
@@ -126,7 +142,9 @@ class _Descent:
 
     @property
     def trial(self) -> _Trial:
-        return _Trial(self.problem.basis, self.problem.loss, self.problem.target, self.problem.holdout, self.weights)
+        problem = self.problem
+        holdouts = [holdout for holdout in (problem.holdout, problem.inner_holdout) if holdout]
+        return _Trial(problem.basis, problem.loss, problem.target, holdouts, problem.doubt, self.weights)
 
     def start_from(self, pilot: _Descent) -> None:
         if pilot is not self and pilot.done:
@@ -180,38 +198,38 @@ def _advance(training: TrainingSet, descents: Sequence[_Descent]) -> None:
     """One pass over the data and one step for each problem."""
     trials = [descent.trial for descent in descents]
     ends = np.cumsum([1 + len(descent.weights) + len(descent.weights) ** 2 for descent in descents])
-    parts = map_batches(training.rows.drop("row_id", "sample_id"), partial(_sum_partition, trials), "sums binary")
-    n_parts = training.n_partitions
-    while n_parts > 1 and n_parts * 8 * ends[-1] > MAX_FETCH_BYTES:
-        n_parts = math.ceil(n_parts / FAN_IN)
-        parts = map_batches(parts.repartition(n_parts), _add_parts, "sums binary")
-    total = sum(np.frombuffer(row.sums) for row in parts.collect())
+    rows = training.rows.drop("row_id", "sample_id")
+    total = sum_over_rows(rows, partial(_sum_batch, trials), training.n_partitions, ends[-1])
     for descent, sums in zip(descents, np.split(total, ends[:-1])):
         descent.update(sums)
 
 
-def _sum_partition(trials: Sequence[_Trial], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _packed_sum(np.concatenate(list(_sum_batch(trials, batch))) for batch in batches)
+def _sum_batch(trials: Sequence[_Trial], batch: pa.RecordBatch) -> np.ndarray:
+    return np.concatenate(list(_trial_sums(trials, batch)))
 
 
-def _sum_batch(trials: Sequence[_Trial], batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+def _trial_sums(trials: Sequence[_Trial], batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """For each trial, the summed loss, gradient and Hessian of its training rows, in one vector."""
     features, labels = as_matrix(batch["features"]), batch["true_class"].to_numpy()
     folds = as_matrix(batch["folds"]) if "folds" in batch.schema.names else None
 
-    def in_training(holdout: Holdout | None) -> np.ndarray:
-        return folds[holdout[0]] != holdout[1] if holdout else np.ones(len(labels), bool)
+    def in_training(holdouts: Sequence[Holdout]) -> np.ndarray:
+        return np.all([np.ones(len(labels), bool), *(folds[repeat] != fold for repeat, fold in holdouts)], axis=0)
 
     for basis, same_basis in groupby(trials, key=attrgetter("basis")):
         group = list(same_basis)
-        masks = np.array([in_training(trial.holdout) for trial in group])
+        masks = np.array([in_training(trial.holdouts) for trial in group])
         size, needed = len(group[0].weights), np.flatnonzero(masks.any(axis=0))
         totals = np.zeros((len(group), 1 + size + size**2))
         for chunk in np.array_split(needed, 1 + len(needed) * size // TERMS_PER_CHUNK):
             terms, chunk_labels = basis(features.take(chunk, axis=1)), labels[chunk]
             for trial, mask, sums in zip(group, masks.take(chunk, axis=1), totals):
                 signs = 2.0 * (chunk_labels == trial.target) - 1
-                value, slope, curvature = trial.loss(signs * (trial.weights @ terms))
+                agreement = signs * (trial.weights @ terms)
+                value, slope, curvature = trial.loss(agreement)
+                if trial.doubt:
+                    doubt = np.take(trial.doubt, signs > 0)
+                    value, slope = value + doubt * agreement, slope + doubt
                 weighted = terms * np.sqrt(curvature * mask)
                 sums[0] += value @ mask
                 sums[1 : 1 + size] += terms @ (slope * signs * mask)

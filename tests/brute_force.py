@@ -47,6 +47,16 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-margin))
 
 
+def fit_sigmoid(margins, positive) -> np.ndarray:
+    """The slope and intercept with the least log loss against Platt's softened labels."""
+    x, weights = np.c_[margins, np.ones(len(margins))], np.zeros(2)
+    soft = np.where(positive, (sum(positive) + 1) / (sum(positive) + 2), 1 / (len(x) - sum(positive) + 2))
+    for _ in range(40):
+        probs = sigmoid(x @ weights)
+        weights -= np.linalg.solve((x.T * probs * (1 - probs)) @ x, x.T @ (probs - soft))
+    return weights
+
+
 def linear_probs(x: np.ndarray, labels, new: np.ndarray, n_classes: int = 2, **settings) -> np.ndarray:
     """Class probabilities of ``new`` rows, each class against the rest."""
     fits = [fit_linear(x, labels == label, **settings) for label in range(n_classes)]

@@ -1,6 +1,7 @@
 import logging
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import LinearSVC, OneVsRest
 from pyspark.ml.functions import array_to_vector
@@ -17,7 +18,9 @@ from foldsmith.learners.store import SavedModel
 from foldsmith.learners.training import TrainingSet
 from foldsmith.operators.splits import StratifiedFolds
 from foldsmith.queries import tables
+from foldsmith.runtime import setting_applied
 from foldsmith.search.genetic import format_params
+from foldsmith.sources.datasets import Dataset
 from tests import brute_force
 from tests.support import to_pandas
 
@@ -160,3 +163,44 @@ def test_the_searchs_kernel_machine_equals_an_exact_fit_on_its_landmarks(spark,
     x = brute_force.standardised(rows, rows)
     exact = brute_force.kernel_machine_probs(x, rows.true_class, x, model.fitted.landmarks.T)
     np.testing.assert_allclose(probs[:, 1], exact, atol=1e-3)
+
+
+def test_kernel_probabilities_are_reliable_although_the_machine_overfits(spark):
+    """Half of the labels are noise. A sigmoid fitted to the machine's own training margins would trust them too much."""
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(6200, 8))
+    y = (rng.random(len(x)) < np.where(x[:, 0] > 0, 0.75, 0.25)).astype(int)
+    rows = spark.createDataFrame(pd.DataFrame(x).add_prefix("f_").assign(row_id=range(len(x)), sample_id="", true_class=y))
+    data, learner = tables.as_dataset(rows, "rows", (0, 1)), get_learner("svm")
+    with TrainingSet(tables.as_dataset(rows.where("row_id < 200"), "few", (0, 1))) as training:
+        (model,) = learner.fit(training, [Task(training.all_columns, learner.defaults)])
+    margins = np.stack(to_pandas(learner.decision_values(data.usable(), model)).margins)[:, 0]
+    slope, intercept = brute_force.fit_sigmoid(margins[:200], y[:200] == 1)
+
+    def calibration_error(probs):
+        fifths = np.array_split(200 + np.argsort(probs[200:]), 5)
+        return np.mean([abs(probs[rows].mean() - y[rows].mean()) for rows in fifths])
+
+    error = calibration_error(np.stack(to_pandas(learner.score(data.usable(), [model])).probs)[:, 1])
+    assert error < 0.06 and error < calibration_error(brute_force.sigmoid(slope * margins + intercept)) / 2
+
+
+def test_no_held_out_label_reaches_a_kernel_machine_or_its_sigmoid(spark, made_dir):
+    learner = get_learner("svm")
+    with TrainingSet(tables.binary_train(spark, made_dir), StratifiedFolds(2)) as training:
+        task = Task(training.all_columns, {**learner.defaults, "C": 1.0}, holdout=(0, 1))
+        (model,), margins = learner.cross_fit(training, [task])
+        rows = to_pandas(training.rows).assign(margins=to_pandas(margins).features)
+    own = rows[np.stack(rows.folds)[:, 0] == 0]
+    expected = brute_force.fit_sigmoid(np.stack(own.margins)[:, 0], own.true_class == 1)
+    np.testing.assert_allclose(model.fitted.calibration[0], expected, atol=0.01)
+    points = (np.stack(own.features) - model.scaler.means) / model.scaler.scales
+    assert all((points == landmark).all(axis=1).any() for landmark in model.fitted.landmarks.T)
+
+
+def test_the_limit_on_classes_is_a_setting_and_does_not_apply_to_named_ones(spark):
+    rows = spark.range(12).selectExpr("id", "id % 4 AS y", "sin(id) AS x")
+    with setting_applied(spark, training_module.MAX_CLASSES_SETTING, "3"):
+        with pytest.raises(UnusableData, match="maxClasses"):
+            TrainingSet(Dataset.from_frame(rows, "rows", None, "y", key_col="id"))
+        assert TrainingSet(Dataset.from_frame(rows, "rows", None, "y", key_col="id", classes=range(4))).n_rows == 12
