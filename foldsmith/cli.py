@@ -20,6 +20,7 @@ from foldsmith import queries
 from foldsmith.errors import BadParameters, Refusal, UnusableData
 from foldsmith.functions.names import SEARCHED_SUFFIX, dataset_name
 from foldsmith.functions.numbers import DECIMAL, position_of_highest
+from foldsmith.identity import files_fingerprint, fingerprint
 from foldsmith.learners import LEARNERS, get_learner
 from foldsmith.learners.base import Range
 from foldsmith.learners.store import SavedModel
@@ -31,7 +32,9 @@ from foldsmith.operators.scores import labelled_scores, valid_scores
 from foldsmith.operators.splits import Divider, HashedFolds, Splitter, StratifiedFolds
 from foldsmith.plans import evaluation, prediction, score_reports, search_reports, selection
 from foldsmith.plans.batch import DONE, run_each
+from foldsmith.plans.calibration import calibrate
 from foldsmith.plans.checks import check_dataset
+from foldsmith.plans.csv_ingest import ingest_csv
 from foldsmith.plans.summary import read_summary
 from foldsmith.runtime import build_session
 from foldsmith.search.fitness import METRICS
@@ -55,6 +58,7 @@ _OPTIONS = {
     "id": dict(required=True, help=f"id column: its name, {ID_IS_FIRST_COLUMN} for the first or {NO_ID} for none"),
     "target": dict(required=True, help="column with the class, a whole number"),
     "key": dict(help="column with a unique integer per row; spares numbering the rows"),
+    "text-columns": dict(default="", help="comma list of columns that stay text and are no features"),
     "classes": dict(type=int, help="number of classes; rows with other labels than 0, 1, ... are set aside"),
     "learner": dict(required=True, help=f"one of {', '.join(LEARNERS)}"),
     "learners": dict(default="logistic,rf,xgb,svm", help="comma list of learners"),
@@ -129,6 +133,13 @@ def _check(args: Args, out: OutputFolder) -> None:
     check_dataset(_labelled(args, out, args.train), _test_data(args, out, args.test), out)
 
 
+@_command("ingest", "data id target key text-columns")
+def _ingest(args: Args, out: OutputFolder) -> None:
+    """Load a CSV data set into a typed Parquet table, and set bad records aside with their line numbers."""
+    text_cols = list(filter(None, args.text_columns.split(",")))
+    ingest_csv(args.data, args.id, args.target, out, args.key, text_cols, args.input_encoding)
+
+
 @_command("cv", f"data {_COLUMNS} learner params scaling {_FOLDS}")
 def _cross_validate(args: Args, out: OutputFolder) -> None:
     """Evaluate a learner by repeated cross-validation. --data and --params take comma lists."""
@@ -151,6 +162,13 @@ def _holdout(args: Args, out: OutputFolder) -> None:
     _run_lists(job, out, _required_test(args), args.train, args.params)
 
 
+@_command("calibrate", f"train test unlabelled {_COLUMNS} params")
+def _calibrate(args: Args, out: OutputFolder) -> None:
+    """Write a kernel machine's held-out margins, its sigmoid, the test scores and their reliability."""
+    datasets = _labelled(args, out, args.train), _test_data(args, out, _required_test(args))
+    calibrate(*datasets, out, _params(out, args.params))
+
+
 @_command("compare", f"data {_COLUMNS} learners {_FOLDS}")
 def _compare(args: Args, out: OutputFolder) -> None:
     """Cross-validate several learners on the same folds."""
@@ -233,8 +251,8 @@ def _predict(args: Args, out: OutputFolder) -> None:
 @_command("sweep", "scores")
 def _sweep(args: Args, out: OutputFolder) -> None:
     """Pool two-class score files into one threshold sweep; write each one's histogram and curves."""
-    out.begin("sweep_input", {"scores": args.scores})
     scores, _ = read_score_files(out.spark, args.scores.split(","), args.input_encoding)
+    out.begin("sweep_input", {"scores": args.scores, "fingerprint": fingerprint(scores)})
     scored = labelled_scores(scores.selectExpr("*", "probs[1] AS prob_1", "'pooled' AS folder"))
     score_reports.sweep_pooled(scored, ["folder"], out)
     out.csv("score_histogram.csv", lambda: thresholds.score_histogram(thresholds.bin_counts(scored, ["file_name"])))
@@ -245,8 +263,8 @@ def _sweep(args: Args, out: OutputFolder) -> None:
 def _rescore(args: Args, out: OutputFolder) -> None:
     """Pool score files, give each row the class with its highest mean score and write the metrics."""
     sources = args.scores.split(",")
-    out.begin("rescore_input", {"scores": sources})
     scores, classes = read_score_files(out.spark, sources, args.input_encoding)
+    out.begin("rescore_input", {"scores": sources, "classes": classes, "fingerprint": fingerprint(scores)})
     name = "_".join(map(score_file_stem, sources))
     decided = {"pooled": F.lit(name), "pred_class": F.lit(classes)[position_of_highest("probs")]}
     score_reports.rescore(valid_scores(scores.fillna({"sample_id": ""}), 2).withColumns(decided), ["pooled"], out)
@@ -273,7 +291,7 @@ def _job(args: Args, out: OutputFolder) -> None:
     """Run a ready-made job on a folder of the standard tables and store its result as Parquet."""
     job = queries.jobs()[args.name]
     options = {"out": out} if "out" in inspect.signature(job).parameters else {}
-    out.begin(args.name, {"tables": args.tables})
+    out.begin(args.name, {"tables": args.tables, "files": files_fingerprint(out.spark, f"{args.tables}/*.parquet")})
     out.table(args.name, partial(job, out.spark, args.tables, **options))
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.names import FOLD_SUFFIX
+from foldsmith.identity import digest
 from foldsmith.learners import probability_learner
 from foldsmith.learners.base import Importance, Learner, Params, Task
 from foldsmith.learners.training import Holdout, TrainingSet
@@ -179,6 +180,7 @@ class _Job:
         inputs = run_concurrently(train.spark, [data.describe for data in (train, test) if data])
         settings = {
             **dict(zip(("train", "test"), inputs)),
+            "learner": digest(learner),
             "splitter": splitter,
             "scaling": scaling,
             "params": self.params,
@@ -196,7 +198,8 @@ class _Job:
             return reduce(DataFrame.unionByName, (data.rejected() for data in (self.train, self.test) if data))
 
         step = self._stored_results if (self.tables / "scores").exists() else self._new_results
-        return run_concurrently(self.train.spark, [step, partial(self.table, "quarantine", rejected)])[0]
+        with self.train.scanning():
+            return run_concurrently(self.train.spark, [step, partial(self.table, "quarantine", rejected)])[0]
 
     def _new_results(self) -> tuple[list[int], DataFrame, DataFrame | None]:
         with TrainingSet(self.train, self.splitter, self.scaling) as training:

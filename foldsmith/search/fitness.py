@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldsmith.learners.base import Learner, Params, Task
 from foldsmith.learners.training import TrainingSet
 from foldsmith.operators.confusion import group_report
 from foldsmith.operators.curves import curve_areas, one_against_rest
 from foldsmith.operators.grouping import aggregate
-from foldsmith.runtime import materialize
+from foldsmith.runtime import local_frame, materialize, run_concurrently
 
 # A rule gets the held-out scores (model_no, true_class, pred_class, probs) of many models and
 # returns model_no and a value per model; higher is better.
 ScoringRule = Callable[[DataFrame], DataFrame]
+Metric = str | ScoringRule | Evaluator
 
 # The built-in metrics. They are those of class 1 for two classes, else weighted by support.
 COUNT_METRICS = ("f1", "accuracy", "precision", "recall")
@@ -30,8 +34,12 @@ class Candidate(NamedTuple):
     params: Params
 
 
+def is_metric(metric: object) -> bool:
+    return callable(metric) or isinstance(metric, Evaluator) or metric in METRICS
+
+
 def measure(
-    training: TrainingSet, learner: Learner, candidates: Sequence[Candidate], metrics: Mapping[str, str | ScoringRule]
+    training: TrainingSet, learner: Learner, candidates: Sequence[Candidate], metrics: Mapping[str, Metric]
 ) -> DataFrame:
     """One row per ``candidate_no`` with each named metric, averaged over the held-out folds."""
     holdouts = training.splitter.holdouts
@@ -48,6 +56,9 @@ def measure(
         # Curves read the scores more than once. Decisions are stored only if another metric needs them.
         scores = materialize(scores.drop("pred_class") if len(from_curves) == len(metrics) else scores)
     parts = [rule(scores).toDF("model_no", name) for name, rule in metrics.items() if callable(rule)]
+    for name, evaluator in metrics.items():
+        if isinstance(evaluator, Evaluator):
+            parts.append(_evaluated(evaluator, scores, training.classes, len(tasks)).toDF("model_no", name))
     if from_counts:
         parts.append(group_report(scores, ["model_no"]).selectExpr("model_no", *from_counts))
     if from_curves:
@@ -58,6 +69,25 @@ def measure(
     return aggregate(per_fold, ["candidate_no"], *(f"avg(nanvl({name}, NULL)) AS {name}" for name in metrics))
 
 
+def _evaluated(evaluator: Evaluator, scores: DataFrame, classes: Sequence[int], n_models: int) -> DataFrame:
+    """Each model's value by a Spark ML evaluator, negated if smaller is better. Classes go by their positions."""
+    labels, vector = F.lit(list(classes)), array_to_vector(F.col("probs"))
+    label, decision = ((F.array_position(labels, F.col(name)) - 1.0) for name in ("true_class", "pred_class"))
+    roles = {"label": label, "prediction": decision, "probability": vector, "rawPrediction": vector}
+    named = {
+        evaluator.getOrDefault(f"{role}Col") if evaluator.hasParam(f"{role}Col") else role: column
+        for role, column in roles.items()
+    }
+    stored = materialize(scores, partition_by=["model_no"])
+
+    def evaluate(model_no: int) -> tuple[int, float]:
+        value = float(evaluator.evaluate(stored.where(f"model_no = {model_no}").withColumns(named)))
+        return model_no, value if evaluator.isLargerBetter() else -value
+
+    values = run_concurrently(scores.sparkSession, (partial(evaluate, model_no) for model_no in range(n_models)))
+    return local_frame(scores.sparkSession, values, "model_no int, value double")
+
+
 def _weighted_areas(scores: DataFrame, classes: Sequence[int], areas: Mapping[str, str]) -> DataFrame:
     if len(classes) == 2:
         scored = scores.selectExpr("model_no", "probs[1] AS score", f"true_class = {classes[1]} AS positive")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from foldsmith.errors import BadParameters, UnusableData
 from foldsmith.functions.numbers import TIE_DECIMALS
+from foldsmith.identity import digest
 from foldsmith.learners import get_learner
 from foldsmith.learners.base import Learner, Range
 from foldsmith.learners.training import TrainingSet
@@ -25,7 +26,7 @@ from foldsmith.operators import genomes
 from foldsmith.operators.grouping import aggregate
 from foldsmith.operators.splits import OrderedFolds
 from foldsmith.runtime import local_frame, run_concurrently, scratch_scope
-from foldsmith.search.fitness import METRICS, Candidate, ScoringRule, measure
+from foldsmith.search.fitness import METRICS, Candidate, Metric, is_metric, measure
 from foldsmith.search.log import SearchLog
 from foldsmith.sources.datasets import Dataset
 from foldsmith.sources.files import Location
@@ -50,7 +51,7 @@ class SearchSettings:
     generations: int = 5
     restarts: int = 1
     n_folds: int = 5
-    metric: str | ScoringRule = "f1"
+    metric: Metric = "f1"
     space: Sequence[Range] = ()
     scaling: str = "train"
     seed: int = 0
@@ -60,8 +61,8 @@ class SearchSettings:
     def __post_init__(self) -> None:
         if min(self.population, self.generations, self.restarts) < 1:
             raise BadParameters("population, generations and restarts must be at least 1")
-        if not callable(self.metric) and self.metric not in METRICS:
-            raise BadParameters(f"the metric must be a scoring rule or one of {METRICS}, not {self.metric!r}")
+        if not is_metric(self.metric):
+            raise BadParameters(f"{self.metric!r} is no scoring rule, no evaluator and none of {METRICS}")
 
 
 @dataclass(frozen=True)
@@ -133,9 +134,9 @@ def run_search(
     learner = get_learner(learner)
     tag = f"{learner.name}_{data.name}"
     space = tuple({entry.name: entry for entry in (*learner.space, *settings.space)}.values())
-    metric = settings.metric if isinstance(settings.metric, str) else "scoring rule"
+    metric = settings.metric if isinstance(settings.metric, str) else digest(settings.metric)
     chosen = {"metric": metric, "space": space, "defaults": learner.defaults, "data": data.describe()}
-    out.begin(f"search_{tag}", vars(settings) | chosen)
+    out.begin(f"search_{tag}", vars(settings) | chosen | {"learner": digest(learner)})
 
     state, log = SearchState(out / f"00_trace_{tag}"), search_log(data, learner, out, settings)
     end = settings.generations if stop_after is None else min(settings.generations, stop_after + 1)
@@ -149,7 +150,9 @@ def run_search(
             add_to_log(n_done - 1)
         if n_done < end:
             with scratch_scope(), TrainingSet(data, OrderedFolds(settings.n_folds), settings.scaling) as training:
-                evolution = _Evolution(training, learner.for_search(), space, settings, state)
+                # A caller's own metric may judge the probabilities themselves, so it gets them in full.
+                trained = learner.for_search() if isinstance(settings.metric, str) else learner
+                evolution = _Evolution(training, trained, space, settings, state)
                 for generation in range(n_done, end):
                     evolution.run(generation)
                     add_to_log(generation)
@@ -267,7 +270,7 @@ class _Evolution:
         members = families.collect()
         unknown = sorted(set(map(_Choice.of, members)) - set(self.memo))
         # Without features, a candidate gets the built-in metrics' lowest value; a caller's rule has no known one.
-        lowest = None if callable(self.settings.metric) else 0.0
+        lowest = 0.0 if isinstance(self.settings.metric, str) else None
         self.memo.update({choice: None if choice.columns else lowest for choice in unknown})
         to_train = [choice for choice in unknown if choice.columns]
         batch_size = max(1, self.learner.max_models // self.settings.n_folds)
