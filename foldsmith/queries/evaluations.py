@@ -13,7 +13,8 @@ from foldsmith.learners.training import TrainingSet
 from foldsmith.operators.grouping import aggregate
 from foldsmith.operators.importance import INTERCEPT, KEEP_THRESHOLD, STRICT_KEEP_THRESHOLD
 from foldsmith.operators.splits import FIVE_BY_TWO, Divider
-from foldsmith.plans.batch import evaluate_manifest
+from foldsmith.plans.batch import evaluate_manifest, predict_manifest
+from foldsmith.plans.calibration import calibrate
 from foldsmith.plans.evaluation import compare_learners, cross_validate, evaluate_holdout, importance_table
 from foldsmith.plans.prediction import predict, train_model
 from foldsmith.plans.selection import prune, rank_features
@@ -55,6 +56,23 @@ def cv_evaluate_divided(spark: SparkSession, data_dir: str, out: Out = None) ->
     )
 
 
+def cv_evaluate_uneven_split(
+    spark: SparkSession, data_dir: str, out: Out = None, ratio: float = 0.7, repeats: int = 20
+) -> DataFrame:
+    """Split each class 70/30 twenty times and score each group by a logistic model of the other.
+
+    Returns each row's group in every repeat, and its mean score.
+    """
+    splits, data = Divider(n_folds=2, n_repeats=repeats, ratio=ratio), tables.binary_train(spark, data_dir)
+    return aggregate(
+        cross_validate(data, "logistic", tables.output(spark, out), splitter=splits).scores,
+        ["row_id", "sample_id", "true_class"],
+        "sort_array(collect_list(struct(repeat_no, fold))).fold AS group_nos",
+        "int(count(*)) AS n_scores",
+        "avg(probs[1]) AS prob_mean",
+    )
+
+
 def compare_learners_cv(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """The mean metrics of all four learners on the same 5 x 2 folds."""
     learners, folder = ["logistic", "rf", "xgb", "svm"], tables.output(spark, out, resume=True)
@@ -118,6 +136,12 @@ def kernel_svm_holdout_binary(spark: SparkSession, data_dir: str, out: Out = Non
     return _binary_scores(spark, data_dir, "svm", out, None)
 
 
+def calibrate_on_held_out_margins(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
+    """The kernel machine's decision values, out of fold for training rows, and the probabilities fitted to them."""
+    scored = calibrate(*tables.binary_pair(spark, data_dir), tables.output(spark, out))
+    return scored.select("file_role", "row_id", "true_class", "fold", "margin", "prob_1")
+
+
 def boosting_holdout_multiclass(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
     """Score the five-class test data with boosted trees, each class against the rest."""
     return _multiclass_scores(spark, data_dir, "xgb", out)
@@ -141,6 +165,12 @@ def batch_evaluate_datasets(spark: SparkSession, data_dir: str, out: Out = None)
     return evaluate_manifest(*inputs, tables.output(spark, out))
 
 
+def batch_train_and_predict(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
+    """Train and save a model for every run of the manifest, and score its test files with the saved copy."""
+    inputs = (tables.read(spark, data_dir, name) for name in ("run_manifest", "csv_files", "param_space"))
+    return predict_manifest(*inputs, tables.output(spark, out))
+
+
 def logistic_coefficients_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised coefficients and intercept of each class against the rest."""
     learner = get_learner("logistic")

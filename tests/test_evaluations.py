@@ -9,20 +9,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldsmith.errors import BadLearner, OutputExists, UnusableData
+from foldsmith.learners.store import SavedModel
 from foldsmith.learners.training import TrainingSet
 from foldsmith.operators.metrics import metric_names
+from foldsmith.plans.batch import predict_manifest
 from foldsmith.plans.evaluation import evaluate_holdout
 from foldsmith.plans.selection import rank_features
 from foldsmith.plans.summary import summary_table
 from foldsmith.queries import evaluations, jobs, tables
+from foldsmith.runtime import local_frame
+from foldsmith.sources.files import Location
 from foldsmith.sources.outputs import OutputFolder
 from tests.brute_force import (
     feature_names,
     fit_linear,
+    fit_sigmoid,
     forest_probs,
     holdout_probs,
     linear_probs,
     roc_area,
+    sigmoid,
     standardised,
     usable,
 )
@@ -237,6 +243,61 @@ def test_a_batch_survives_refused_runs_and_restarts(spark, results, folder, made
     assert file_times(out.path) == before and summary_table(out).read().count() == 3
 
 
+def test_uneven_splits_equal_refitting_every_group(results, train):
+    scores = results["cv_evaluate_uneven_split"]
+    groups, expected = np.stack(scores.group_nos), np.zeros(len(train))
+    assert list(scores.row_id) == list(train.row_id) and set(scores.n_scores) == {20}
+    for scored in (groups[:, repeat] == group for repeat in range(20) for group in (0, 1)):
+        expected[scored] += holdout_probs(train[~scored], train[scored])[:, 1] / 20
+    np.testing.assert_allclose(scores.prob_mean, expected, atol=1e-7)
+    for own in (groups[train.true_class == label] for label in (0, 1)):
+        assert set((own == 0).sum(axis=0)) == {-(-7 * len(own) // 10)}
+
+
+def test_training_margins_are_held_out_and_the_sigmoid_is_the_best_for_them(results, folder, train, held_out):
+    rows = results["calibrate_on_held_out_margins"]
+    known, new = (rows[rows.file_role == role] for role in ("train", "test"))
+    assert (list(known.row_id), list(new.row_id)) == (list(train.row_id), list(held_out.row_id))
+    sizes = pd.crosstab(known.true_class, known.fold)
+    assert list(sizes) == list(range(5)) and np.ptp(sizes.to_numpy(), axis=1).max() <= 1 and new.fold.isna().all()
+    assert roc_area(known.true_class, known.margin) < roc_area(new.true_class, new.margin) + 0.04
+
+    slope, intercept = fit_sigmoid(known.margin, known.true_class == 1)
+    np.testing.assert_allclose(rows.prob_1, sigmoid(slope * rows.margin + intercept), atol=1e-6)
+    np.testing.assert_allclose(results["kernel_svm_holdout_binary"].prob_1, new.prob_1, atol=1e-9)
+    stem = folder / "calibrate_on_held_out_margins/binary_test_SVM_calibration"
+    assert len(read_report(stem / "prob.csv")) == len(new) and read_report(stem / "reliability.csv").n_rows.sum() == len(rows)
+
+
+def test_every_run_that_can_be_trained_predicts_with_its_own_saved_model(spark, results, folder, made_dir):
+    scores, evaluated = results["batch_train_and_predict"], results["batch_evaluate_datasets"].set_index("run_id")
+    report = pd.read_parquet(folder / "batch_train_and_predict/run_report").set_index("run_id")
+    assert report.status[evaluated.n_test > 0].sort_index().equals(evaluated.status[evaluated.n_test > 0].sort_index())
+    assert not scores.duplicated(["run_id", "file_id", "line_no"]).any()
+    assert set(evaluated.index[evaluated.status == "done"]) <= set(scores.run_id)
+    for run_id, own in scores.groupby("run_id"):
+        (model,) = (folder / f"batch_train_and_predict/run_{run_id}").glob("*_model")
+        assert set(map(tuple, own.classes)) == {SavedModel.load(Location(spark, model)).model.classes}
+        assert len(own) >= evaluated.n_test[run_id] and own.pred_class.isin(own.classes.iloc[0]).all()
+        np.testing.assert_allclose(np.stack(own.probs).sum(axis=1), 1)
+
+
+def test_a_batch_scores_files_without_a_target_on_their_own_scale(spark, made_dir, out):
+    texts = [("old.csv", "id,x,y\na,1,3\nb,2,7\nc,4,3\nd,8,7\ne,9,7.0\nf,NA,3"), ("new.csv", 'x,id\n10,"p,q"\n\n30,\n1\n,z')]
+    files = local_frame(spark, [(n, *text) for n, text in enumerate(texts)], "file_id long, data_path string, csv_text string")
+    run = "old.csv", "new.csv", "id", "y"
+    runs = local_frame(spark, [(1, *run, "logistic", None, ""), (2, *run, "lnsvm", "0", "")], tables.SCHEMAS["run_manifest"])
+    space = tables.read(spark, made_dir, "param_space")
+    found = sorted(predict_manifest(runs, files, space, out).collect())
+    x = np.array([[1.0], [2], [4], [8], [9]])
+    probs = linear_probs((x - x.mean()) / x.std(), np.array([0, 1, 0, 1, 1]), np.array([[-1.0], [1.0]]))
+    assert list(map(tuple, found)) == [
+        (1, 1, 2, "p,q", [3, 7], pytest.approx(list(probs[0])), 3),
+        (1, 1, 4, None, [3, 7], pytest.approx(list(probs[1])), 7),
+    ]
+    assert predict_manifest(runs.where("run_id = 2"), files, space, out.within("refused")).collect() == []
+
+
 def test_a_used_folder_is_refused(spark, results, folder, made_dir):
     path, pair = str(folder / "holdout_evaluate_binary"), tables.binary_pair(spark, made_dir)
     with pytest.raises(OutputExists, match="resume"):
