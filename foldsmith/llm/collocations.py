@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from foldsmith.errors import BadParameters
 from foldsmith.llm import frames
 from foldsmith.llm.arrays import cut_bytes, flat_bytes, offsets_of, text_steps
-from foldsmith.llm.pair_tiles import Pairs, frequent_pairs
+from foldsmith.llm.pair_tiles import Pairs, frequent_pairs, pair_keys
 from foldsmith.operators.grouping import Lookup, aggregate, join_lookup
 from foldsmith.operators.ordering import running
 from foldsmith.runtime import Batches, map_batches, materialize, materialize_result
@@ -151,8 +151,7 @@ def _mine(docs: DataFrame, settings: PhraseSettings) -> DataFrame:
         if is_longest:
             pairs = frames.numbered(pairs, "rank")
         else:
-            key = "unhex(lpad(hex(left), 16, '0') || lpad(hex(right), 16, '0')) AS key"
-            ranking = _Ranking.of(materialize(pairs).selectExpr("*", key))
+            ranking = _Ranking.of(materialize(pairs))
             pairs = ranking.entries
         levels.append(Lookup.store(_joined_parts(pairs, levels[-1])))
 
@@ -241,13 +240,11 @@ def _adjacent_ranks(rank_type: np.dtype, batch: pa.RecordBatch) -> Pairs:
 
 
 def _read_pairs(rank_type: np.dtype, batches: Batches) -> Iterator[_Items]:
-    """A pair's key is its two ranks as big-endian 64-bit numbers."""
     for batch in batches:
         ranks, offsets = _unpacked(rank_type, batch)
         (left_no, lefts), (right_no, rights) = map(pd.factorize, _adjacent_ranks(rank_type, batch))
         codes, distinct = pd.factorize(left_no << 32 | right_no)
-        pairs = np.column_stack([lefts[distinct >> 32], rights[distinct & 0xFFFFFFFF]]).astype(">i8")
-        keys = cut_bytes(pairs.ravel().view(np.uint8), 16 * np.arange(len(pairs) + 1))
+        keys = pair_keys(lefts[distinct >> 32], rights[distinct & 0xFFFFFFFF])
         seconds = np.flatnonzero(ranks >= 0)
         owners = np.repeat(np.arange(len(batch)), np.diff(seconds.searchsorted(offsets)))
         yield _Items(batch["lot"].to_numpy(), keys, codes, owners, ranks[seconds - 1] >= 0)

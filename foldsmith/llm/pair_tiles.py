@@ -24,7 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.llm.arrays import cut_bytes, scramble
+from foldsmith.functions.draws import scramble
+from foldsmith.llm.arrays import cut_bytes
 from foldsmith.runtime import Batches, map_batches, shuffle_partitions
 
 SIDE = 512
@@ -97,10 +98,15 @@ class TileCounts(NamedTuple):
         return (self.tiles >> 32) * SIDE + row, (self.tiles & 0xFFFFFFFF) * SIDE + column
 
 
+def pair_keys(left: np.ndarray, right: np.ndarray) -> pa.Array:
+    """Each pair as 16 bytes. They are little-endian, since Arrow's hash tables tell big-endian numbers apart badly."""
+    return cut_bytes(np.column_stack([left, right]).astype("<i8").ravel().view(np.uint8), 16 * np.arange(len(left) + 1))
+
+
 def frequent_pairs(
     rows: DataFrame, pairs_of: Callable[[pa.RecordBatch], Pairs], max_pairs: int, min_count: int
 ) -> DataFrame:
-    """``left``, ``right`` and the count ``a`` of the pairs that occur ``min_count`` times or more in ``rows``.
+    """``left``, ``right``, their ``key`` and the count ``a`` of the pairs that occur ``min_count`` times or more.
 
     ``max_pairs`` bounds the number of all occurrences; it only decides how the work is shared out.
     """
@@ -116,7 +122,8 @@ def frequent_pairs(
     n_branches = math.ceil(max_pairs / PAIRS_PER_STEP)
     while (n_branches := math.ceil(n_branches / FAN_IN)) > 1:
         counts = map_batches(gathered(counts, n_branches), partial(_sum_branches, n_lanes), _PACKED)
-    return map_batches(gathered(counts, 1), partial(_keep_frequent, min_count), "left long, right long, a long")
+    frequent = partial(_keep_frequent, min_count)
+    return map_batches(gathered(counts, 1), frequent, "left long, right long, key binary, a long")
 
 
 def _count_partition(pairs_of: Callable[[pa.RecordBatch], Pairs], n_lanes: int, batches: Batches) -> Batches:
@@ -154,4 +161,6 @@ def _sum_branches(n_lanes: int, batches: Batches) -> Batches:
 def _keep_frequent(min_count: int, batches: Batches) -> Batches:
     for _, total in _totals(batches):
         frequent = total.take(total.counts >= min_count)
-        yield pa.record_batch([*frequent.pairs(), frequent.counts], names=["left", "right", "a"])
+        left, right = frequent.pairs()
+        keys = pair_keys(left, right).cast(pa.binary())
+        yield pa.record_batch({"left": left, "right": right, "key": keys, "a": frequent.counts})
