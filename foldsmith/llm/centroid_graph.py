@@ -5,9 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
-DEGREE = 16
-N_ENTRY_POINTS = 32
+from foldsmith.llm.arrays import enumerate_runs
+
+# A centroid has so many edges, of which so many lead to its very nearest ones.
+DEGREE, N_SHORT_EDGES = 32, 8
 SPLIT_STEPS = 12
 ROWS_PER_PRODUCT = 256
 CELLS_PER_PRODUCT = 2**21
@@ -22,18 +25,24 @@ class CentroidGraph:
 
     @classmethod
     def fit(cls, points: np.ndarray, n_clusters: int, seed: int = 0) -> CentroidGraph:
-        """Cluster ``points`` into equal shares, and link each centroid to its nearest ones.
+        """Cluster ``points`` into equal shares, and link each centroid to others at every scale of distance.
 
-        One more edge leads to the next centroid, so every one can be reached from every other.
+        Beyond its nearest ones, it reaches the r-th nearest with a probability in proportion to 1/r, which makes
+        a graph navigable (Liben-Nowell et al., 2005). One more edge leads to the next centroid, so every one
+        can be reached from every other.
         """
-        centroids = np.array(_balanced_means(points, n_clusters, np.random.default_rng(seed)))
-        successors = (np.arange(n_clusters) + 1) % n_clusters
-        edges = np.repeat(successors[:, None], max(1, min(DEGREE, n_clusters - 1)), axis=1)
+        random = np.random.default_rng(seed)
+        centroids = np.array(_balanced_means(points, n_clusters, random))
+        successors, n_others = (np.arange(n_clusters) + 1) % n_clusters, max(0, n_clusters - 2)
+        places = np.arange(min(DEGREE - 1, n_others))
+        edges = np.repeat(successors[:, None], 1 + len(places), axis=1)
         for start in range(0, n_clusters, ROWS_PER_PRODUCT):
             own = np.arange(start, min(start + ROWS_PER_PRODUCT, n_clusters))
             gaps = (centroids**2).sum(axis=1) - 2 * centroids[own] @ centroids.T
             gaps[own - start, own] = gaps[own - start, successors[own]] = np.inf
-            edges[own, 1:] = np.argpartition(gaps, edges.shape[1] - 1, axis=1)[:, : edges.shape[1] - 1]
+            scale = (places - N_SHORT_EDGES + random.random((len(own), len(places)))) / (DEGREE - 1 - N_SHORT_EDGES)
+            skipped = N_SHORT_EDGES * ((1 + (n_others - len(places)) / N_SHORT_EDGES) ** np.maximum(scale, 0) - 1)
+            edges[own, 1:] = np.take_along_axis(np.argsort(gaps, axis=1), places + skipped.astype(np.int64), axis=1)
         return cls(centroids, edges)
 
     def __len__(self) -> int:
@@ -44,40 +53,44 @@ class CentroidGraph:
         gaps = self.centroids[clusters] - points[:, None, :]
         return np.sqrt(np.einsum("pcd,pcd->pc", gaps, gaps))
 
-    def nearest(self, points: np.ndarray, width: int, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest of all centroids, or of those ``among``, and their distances, nearest first."""
-        among = np.arange(len(self)) if among is None else among
-        centroids, width = self.centroids[among].astype(np.float64), min(width, len(among))
-        squares, step = (centroids**2).sum(axis=1), max(1, CELLS_PER_PRODUCT // (len(among) + width * points.shape[1]))
+    def nearest(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` nearest of all centroids and their distances, nearest first."""
+        centroids, width = self.centroids.astype(np.float64), min(width, len(self))
+        squares, step = (centroids**2).sum(axis=1), max(1, CELLS_PER_PRODUCT // (len(self) + width * points.shape[1]))
         found, distances = np.empty((len(points), width), np.int64), np.empty((len(points), width), np.float32)
         for rows in (slice(start, start + step) for start in range(0, len(points), step)):
             gaps = squares - 2 * points[rows] @ centroids.T
-            found[rows] = among[np.argpartition(gaps, width - 1, axis=1)[:, :width]]
+            found[rows] = np.argpartition(gaps, width - 1, axis=1)[:, :width]
             distances[rows] = self.distances(points[rows], found[rows])
         order = np.lexsort((found, distances))
         return np.take_along_axis(found, order, axis=1), np.take_along_axis(distances, order, axis=1)
 
-    def search(self, points: np.ndarray, width: int, n_entries: int = N_ENTRY_POINTS) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first beam search for all points at once: ``width`` near centroids each, and their distances.
+    def search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Beam search for all points at once: ``width`` near centroids each and their distances, nearest first.
 
-        Both are ordered nearest first. A point's search ends when all centroids in its beam are expanded.
-        It can end in the wrong cluster if its own has none of the ``n_entries`` entry points. With as many
-        of those as there are centroids, it is exact.
+        Every search starts at the first centroid. Each step follows the edges of the nearest few in the beam that
+        are still open, until none is. A beam as wide as the graph finds all of it.
         """
-        if max(width, n_entries) >= len(self):
-            return self.nearest(points, width)
+        width, n_opened = min(width, len(self)), max(2, width // 8)
         beam, distances = np.full((len(points), width), -1), np.full((len(points), width), np.inf, np.float32)
-        entries = np.linspace(0, len(self) - 1, n_entries).astype(np.int64)
-        beam[:, :n_entries], distances[:, :n_entries] = self.nearest(points, width, entries)
-        active, is_open = np.arange(len(points)), beam >= 0
-        while len(active := active[is_open[active].any(axis=1)]):
-            nearest_open = is_open[active].argmax(axis=1)
-            is_open[active, nearest_open] = False
-            offered = self.edges[beam[active, nearest_open]]
-            is_new = (offered[:, :, None] != beam[active, None, :]).all(axis=2)
-            reached = np.where(is_new, self.distances(points[active], offered), np.inf)
+        is_seen = np.zeros((len(points), len(self)), bool)
+        beam[:, 0], is_seen[:, 0] = 0, True
+        distances[:, :1], is_open = self.distances(points, beam[:, :1]), beam >= 0
+        while is_open.any():
+            point, place = np.nonzero(is_open & (is_open.cumsum(axis=1) <= n_opened))
+            is_open[point, place] = False
+            pairs = (point[:, None] * len(self) + self.edges[beam[point, place]]).ravel()
+            point, offered = np.divmod(np.sort(pd.unique(pairs[~is_seen.ravel()[pairs]])), len(self))
+            is_seen[point, offered] = True
+
+            active, n_offered = np.unique(point, return_counts=True)
+            cells, shape = enumerate_runs(n_offered), (len(active), n_offered.max(initial=0))
+            new, reached = np.full(shape, -1), np.full(shape, np.inf, np.float32)
+            steps = np.array_split(np.arange(len(point)), 1 + len(point) * points.shape[1] // CELLS_PER_PRODUCT)
+            measured = [self.distances(points[point[step]], offered[step, None])[:, 0] for step in steps]
+            new[cells], reached[cells] = offered, np.concatenate(measured)
             best = np.argsort(np.hstack([distances[active], reached]), axis=1, kind="stable")[:, :width]
-            for state, more in ((beam, offered), (distances, reached), (is_open, is_new)):
+            for state, more in ((beam, new), (distances, reached), (is_open, new >= 0)):
                 state[active] = np.take_along_axis(np.hstack([state[active], more]), best, axis=1)
         return beam, distances
 

@@ -3,8 +3,8 @@
 Every vector goes to the list of its nearest centroid, and a vector near a boundary also to those of
 the next few. These are found exactly, since a misplaced vector is lost to every query. A query finds
 centroids through an in-memory graph and reads the lists whose distance is within a ratio of the nearest
-one's. That ratio and the number of entry points to the graph are calibrated against brute force, because
-no fixed values suit both clustered and evenly spread data.
+one's. That ratio and the width of the beam are calibrated against brute force on vectors that are no queries,
+because no fixed values suit both clustered and evenly spread data.
 
 One more coordinate gives all vectors the same length, which makes the largest inner product the
 smallest distance (Bachrach et al., 2014). Scores are always computed on the original vectors.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -27,12 +27,16 @@ from pyspark.sql import functions as F
 from foldsmith.errors import BadParameters
 from foldsmith.functions.draws import random_key
 from foldsmith.llm.arrays import enumerate_runs, equal_runs, offsets_of
-from foldsmith.llm.centroid_graph import N_ENTRY_POINTS, CentroidGraph
+from foldsmith.llm.centroid_graph import CentroidGraph
 from foldsmith.llm.vectors import IS_USABLE, as_matrix, embedding, unit_rows, vec_id
-from foldsmith.operators.grouping import aggregate
+from foldsmith.operators.grouping import aggregate, join_lookup
 from foldsmith.runtime import local_frame, map_batches, materialize, shuffle_partitions
 
 BEAM_WIDTH = 16
+
+# Of the neighbours that a search may miss, the beam may cost this share and the ratio the rest.
+BEAM_MISS_SHARE = 0.1
+
 VECTORS_PER_STEP = 512
 MIN_SAMPLE_PER_LIST = 16
 
@@ -85,16 +89,16 @@ class _Router:
             yield batch.append_column("lists", lists)
 
     def select(
-        self, ratio: float, n_entries: int, sizes: np.ndarray, n_wanted: int, batches: Iterator[pa.RecordBatch]
+        self, ratio: float, beam: int, sizes: np.ndarray, n_wanted: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """Lists within the ratio, and further ones until their ``sizes`` reach ``n_wanted``.
 
         A query that selects its whole beam is searched again with a wider one.
         """
         for batch in _steps(batches):
-            width = BEAM_WIDTH
+            width = beam
             while len(batch):
-                lists, distances = self.graph.search(self.query_points(batch["embedding"]), width, n_entries)
+                lists, distances = self.graph.search(self.query_points(batch["embedding"]), width)
                 chosen = _ratios(distances, distances[:, :1]) <= ratio
                 chosen |= np.cumsum(sizes[lists], axis=1) - sizes[lists] < n_wanted
                 is_done = ~chosen[:, -1] | (width >= len(self.graph))
@@ -124,8 +128,10 @@ class VectorIndex:
         width, radius = width or 1, radius or 1.0
         sample = _sample(rows, n_rows, max(1, settings.max_fit_values // width), settings.seed)
         points = _Router.lift(as_matrix(sample["embedding"], width) if n_rows else np.ones((1, 1)), radius)
-        n_lists = max(1, min(math.ceil(n_rows / settings.list_size), len(points) // MIN_SAMPLE_PER_LIST))
-        router = _Router(CentroidGraph.fit(points, n_lists, settings.seed), width, radius)
+        distinct = np.unique(points, axis=0)
+        n_lists = math.ceil(n_rows * len(distinct) / len(points) / settings.list_size)
+        n_lists = max(1, min(n_lists, len(distinct) // MIN_SAMPLE_PER_LIST))
+        router = _Router(CentroidGraph.fit(distinct, n_lists, settings.seed), width, radius)
         postings = map_batches(rows, partial(router.assign, settings), f"{rows.schema.toDDL()}, lists array<int>")
         return cls(router, materialize(postings), settings)
 
@@ -135,13 +141,14 @@ class VectorIndex:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found, or of all if there are fewer.
 
         A query never finds its own id, and ties go to the smaller id. Unless ``ratio`` is given, it is the
-        smallest that finds a ``recall`` share of the true neighbours of ``n_calibration`` sampled queries.
-        A given ``ratio`` is applied to the distances of all centroids.
+        smallest that finds a ``recall`` share of the true neighbours of ``n_calibration`` indexed vectors.
+        None of them is a query, unless nearly all are.
         """
         if k < 1 or not 0 < recall <= 1:
             raise BadParameters(f"a search needs k of 1 or more and a recall in (0, 1], not {k} and {recall}")
         spark, queries = queries.sparkSession, _usable(queries)
-        entries = self.postings.selectExpr("vec_id", "embedding", "posexplode(lists) AS (replica, list_no)")
+        postings = self._without_spare_copies(k)
+        entries = postings.selectExpr("vec_id", "embedding", "posexplode(lists) AS (replica, list_no)")
         own_sizes, sizes = np.zeros((2, len(self.router.graph)), np.int64)
         for list_no, *counts in aggregate(entries, ["list_no"], "count_if(replica = 0)", "count(*)").collect():
             own_sizes[list_no], sizes[list_no] = counts
@@ -149,11 +156,11 @@ class VectorIndex:
         table = zip(range(len(sizes)), offsets_of(n_parts).tolist(), n_parts.tolist())
         parts = F.broadcast(local_frame(spark, [row for row in table if row[2]], "list_no int, first long, n long"))
 
-        n_entries = len(self.router.graph)
+        beam = BEAM_WIDTH
         if ratio is None:
-            sample = _sample(queries, queries.count(), n_calibration, self.settings.seed)
-            ratio, n_entries = self._calibrate(sample, own_sizes, k, recall)
-        select = partial(self.router.select, ratio, n_entries, own_sizes, k + 1)
+            stand_ins = self._stand_ins(postings, queries, n_calibration)
+            ratio, beam = replace(self, postings=postings)._calibrate(stand_ins, own_sizes, k, recall)
+        select = partial(self.router.select, ratio, beam, own_sizes, k + 1)
         spread = queries.repartition(shuffle_partitions(spark), "vec_id")
         probes = map_batches(spread, select, f"{queries.schema.toDDL()}, lists array<int>")
         asked = probes.selectExpr("*", "explode(lists) AS list_no").join(parts, "list_no")
@@ -166,6 +173,21 @@ class VectorIndex:
         best = self._merge(hits, int(n_parts.sum()), k).selectExpr("query_id", "posexplode(hits) AS (at, hit)")
         return best.selectExpr("query_id", "at + 1 AS rank", "hit.vec_id", "0 - hit.cost AS score")
 
+    def _without_spare_copies(self, k: int) -> DataFrame:
+        """Equal vectors always tie, so only their ``k`` smallest ids can rank, and one more if a query is among them."""
+        keyed = self.postings.selectExpr("*", "struct(xxhash64(embedding), xxhash64(1, embedding)) AS digest")
+        copies = keyed.selectExpr("*", "row_number() OVER (PARTITION BY digest ORDER BY vec_id) AS copy_no")
+        spare = copies.where(f"copy_no = {k + 2}").selectExpr("digest", "vec_id AS first_spare")
+        marked = join_lookup(keyed, spare, ["digest"], ["vec_id"], "left")
+        return marked.where("(vec_id >= first_spare) IS NOT TRUE").select(*self.postings.columns)
+
+    def _stand_ins(self, postings: DataFrame, queries: DataFrame, size: int) -> pa.Table:
+        asked = postings.select("vec_id").join(queries.selectExpr("vec_id", "true AS is_query"), "vec_id", "left")
+        drawn = asked.orderBy("is_query", random_key("stand-ins", self.settings.seed, "vec_id")).take(size)
+        n_others = sum(not row.is_query for row in drawn)
+        ids = local_frame(postings.sparkSession, [row[:1] for row in drawn[: max(n_others, size // 8)]], "vec_id long")
+        return postings.join(F.broadcast(ids), "vec_id").drop("lists").toArrow().sort_by("vec_id")
+
     def _merge(self, hits: DataFrame, n_parts: int, k: int) -> DataFrame:
         """Each query's best distinct hits, merged in a tree so that no list of them grows with the index."""
         leading = f"slice(sort_array(flatten(collect_list(hits))), 1, {k * self.settings.max_replicas})"
@@ -176,23 +198,23 @@ class VectorIndex:
                 return hits
 
     def _calibrate(self, queries: pa.Table, sizes: np.ndarray, k: int, recall: float) -> tuple[float, int]:
-        """A ratio and a number of entry points with which ``queries`` find a ``recall`` share of their neighbours.
+        """A ratio and a beam width with which ``queries`` find a ``recall`` share of their neighbours.
 
-        The ratio is that quantile of the ratios needed. Entry points are added until the lists that are really
-        selected hold that share, which they do at the latest when every centroid is one.
+        The ratio is a quantile of the ratios needed. The beam is widened until the lists that the walk through
+        the graph really selects hold that share.
         """
-        router, true = self.router, self._true_neighbours(queries, k)
+        router, true, beam = self.router, self._true_neighbours(queries, k), BEAM_WIDTH
         if not len(true):
-            return 1.0, len(router.graph)
-        ratio, n_entries = float(np.quantile(true["needed"].to_numpy(), recall, method="higher")), N_ENTRY_POINTS
+            return 1.0, beam
+        ratio = float(np.quantile(true["needed"].to_numpy(), recall + BEAM_MISS_SHARE * (1 - recall), method="higher"))
         wanted = list(zip(true["query_id"].to_pylist(), true["lists"].to_pylist()))
-        while n_entries < len(router.graph):
-            probes = pa.Table.from_batches(router.select(ratio, n_entries, sizes, k + 1, queries.to_batches()))
+        while beam < len(router.graph):
+            probes = pa.Table.from_batches(router.select(ratio, beam, sizes, k + 1, queries.to_batches()))
             selected = dict(zip(probes["vec_id"].to_pylist(), (lists.values.to_numpy() for lists in probes["lists"])))
             if np.mean([np.isin(selected[query_id], lists).any() for query_id, lists in wanted]) >= recall:
                 break
-            n_entries *= 4
-        return ratio, n_entries
+            beam *= 4
+        return ratio, beam
 
     def _true_neighbours(self, queries: pa.Table, k: int) -> pa.Table:
         """Per true neighbour: the ``query_id``, its ``lists``, and the ratio ``needed`` to select one of them."""

@@ -40,7 +40,7 @@ def a_third_the_same(rng):
 
 @pytest.mark.parametrize("make", [clustered, of_many_lengths, a_third_the_same])
 def test_recall_against_brute_force(spark, monkeypatch, make):
-    """Most queries take no part in the calibration. Small limits cut lists into parts and merge in two steps."""
+    """Small limits cut lists into parts and merge in two steps."""
     monkeypatch.setattr(neighbours, "VECTORS_PER_PART", 150)
     monkeypatch.setattr(neighbours, "MERGE_FAN_IN", 16)
     vectors = dict(enumerate(make(np.random.default_rng(0))))
@@ -66,6 +66,34 @@ def test_recall_on_hundreds_of_clusters_that_each_fill_many_lists(spark):
     assert [row.lists[0] for row in stored] == distances.argmin(axis=1).tolist()
 
 
+def test_a_walk_finds_the_right_one_of_hundreds_of_clusters_without_meeting_most_centroids(monkeypatch):
+    rng, n_measured, distances = np.random.default_rng(0), [], CentroidGraph.distances
+    points = np.repeat(rng.normal(size=(200, 24)), 250, axis=0) + 0.1 * rng.normal(size=(50_000, 24))
+    graph, asked = CentroidGraph.fit(points.astype(np.float32), 3125), points[::97].astype(np.float32)
+    exact = graph.nearest(asked, 1)[0][:, 0]
+    monkeypatch.setattr(CentroidGraph, "distances", lambda *args: n_measured.append(args[2].size) or distances(*args))
+    assert (graph.search(asked, 32)[0][:, 0] == exact).mean() > 0.98
+    assert sum(n_measured) < 0.3 * len(asked) * len(graph)
+
+
+@pytest.mark.parametrize("n_lists", [2, 8, 200])
+def test_even_a_small_index_is_searched_along_its_edges_alone(n_lists):
+    points = np.random.default_rng(0).normal(size=(3200, 8)).astype(np.float32)
+    graph = CentroidGraph.fit(points, n_lists)
+    assert (graph.search(points, 16)[0][:, 0] == graph.nearest(points, 1)[0][:, 0]).mean() > 0.99
+    assert set(CentroidGraph(graph.centroids, 0 * graph.edges).search(points, 16)[0][:, 0]) == {0}
+
+
+def test_queries_take_no_part_in_the_calibration_and_copies_collapse(spark, monkeypatch):
+    vectors, seen, calibrate = dict(enumerate(a_third_the_same(np.random.default_rng(0))[:240])), [], VectorIndex._calibrate
+    monkeypatch.setattr(VectorIndex, "_calibrate", lambda *args: seen.append(args) or calibrate(*args))
+    table = embeddings(spark, [(vec_id, vector, 0) for vec_id, vector in vectors.items()])
+    result = VectorIndex.build(table).search(table.where("vec_id % 20 = 0"), k=5)
+    ((index, stand_ins, *_),) = seen
+    assert all(vec_id % 20 for vec_id in stand_ins["vec_id"].to_pylist()) and index.postings.count() == 160 + 6
+    assert recall_of(result, vectors, range(0, 240, 20), k=5) == 1
+
+
 def test_a_tight_ratio_prunes_lists_but_still_fills_every_rank(spark):
     vectors = dict(enumerate(np.random.default_rng(0).normal(size=(800, 24))))
     table = embeddings(spark, [(vec_id, vector, 0) for vec_id, vector in vectors.items()])
