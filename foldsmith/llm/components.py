@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,14 +16,20 @@ LINKS = "node long, other long"
 
 def spanning_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
     """Fewer links than nodes that connect the same as all links ``nodes[left]`` to ``nodes[right]`` do."""
+    return spanning_links_of_batches(nodes, [(left, right)])
+
+
+def spanning_links_of_batches(nodes: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Like :func:`spanning_links`, for more links than fit in memory at once."""
     nodes, rank = np.unique(nodes, return_inverse=True)
-    left, right, root = rank[left], rank[right], np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root[root], root):
-            root = root[root]
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
+    root = np.arange(len(nodes))
+    for left, right in batches:
+        left, right = rank[left], rank[right]
+        while (apart := root[left] != root[right]).any():
+            left, right = root[left[apart]], root[right[apart]]
+            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(root[root], root):
+                root = root[root]
     moved = nodes[root] != nodes
     return pa.table({"node": nodes[moved], "other": nodes[root[moved]]})
 

@@ -5,9 +5,9 @@ string of bits. Similar vectors share a long prefix in some passes and then stan
 each is compared only with a bounded window of its predecessors. The verified pairs of all passes
 are united into components.
 
-In a crowded region, more vectors share a prefix than a window holds. Such runs are found by counting and
-compared in full, apart from pairs within a run's largest component, which can add nothing. Whether two
-vectors are certain to meet thus depends on their own keys, however many others lie around them.
+In a crowded region, more vectors share a prefix than a window holds. Such runs are found by counting, and
+get longer prefixes and passes of their own (:mod:`foldsmith.llm.crowds`). Pairs within a run's largest component
+can add nothing and are skipped. The bound on missed pairs thus holds however many others lie around them.
 
 A window cannot see all partners of a vector in a large group. Links are therefore counted afterwards,
 exactly, within each component. Vectors within half the linking angle of its centre are certainly linked
@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.errors import BadParameters
-from foldsmith.llm import frames
-from foldsmith.llm.components import LINKS, connected_components, spanning_links
+from foldsmith.llm import crowds, frames
+from foldsmith.llm.components import LINKS, connected_components, spanning_links, spanning_links_of_batches
 from foldsmith.llm.vectors import IS_USABLE, as_matrix, embedding, unit_rows, vec_id
 from foldsmith.operators.grouping import Lookup, aggregate, join_lookup
 from foldsmith.operators.ordering import running
@@ -38,6 +38,9 @@ KEY_BITS = 64
 WINDOWS_PER_BLOCK = 4
 VECTORS_PER_CHUNK = 2048
 
+# A crowded run is cut into chunks of about so many numbers. The larger they are, the more a longer prefix saves.
+VALUES_PER_CROWD_CHUNK = 2**20
+
 # Prefixes are so long that a window holds at most this many runs of a uniform spread of keys.
 CROWDING = 4
 
@@ -49,7 +52,7 @@ ANGLE_MARGIN = 1e-6
 class Closeness:
     """Vectors are linked at a cosine of ``threshold`` or more.
 
-    Unless ``passes`` is given, there are enough that a pair at the threshold never shares a prefix
+    Unless ``passes`` is given, there are enough that a pair at the threshold is never compared
     with a probability of at most ``miss_rate``. Their number grows with the fifth root of the largest label.
     """
 
@@ -68,11 +71,13 @@ class Closeness:
             return self.passes
         if largest_label <= self.window + 1 or self.threshold == 1:
             return 1
-        shares_prefix = (1 - math.acos(self.threshold) / math.pi) ** math.log2(CROWDING * largest_label / self.window)
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-shares_prefix))
+        agreement = crowds.bit_agreement(self.threshold)
+        in_window = agreement ** math.log2(CROWDING * largest_label / self.window)
+        in_crowd = agreement ** self.prefix_bits(largest_label) * (1 - crowds.MISS_RATE)
+        return math.ceil(math.log(self.miss_rate) / math.log1p(-min(in_window, in_crowd)))
 
     def prefix_bits(self, largest_label: int) -> int:
-        """Vectors that share this many leading bits in a pass always meet. Rounding down keeps the miss rate."""
+        """Vectors that share this many leading bits in a pass lie in one window, or else in one crowded run."""
         return int(math.log2(CROWDING * max(1, largest_label / self.window)))
 
 
@@ -121,13 +126,13 @@ def _components(nodes: DataFrame, closeness: Closeness) -> DataFrame:
     families = aggregate(nodes, ["family"], "count(*) AS n")
     (largest,) = families.selectExpr("coalesce(max(n), 0)").first()
     project = partial(_project, closeness.n_passes(largest), closeness.seed)
-    thin = nodes.selectExpr("node", "family", "xxhash64(digest) AS draw", "embedding")
-    keys = materialize(map_batches(thin, project, "node long, family string, draw long, keys array<long>"))
-    passes = keys.selectExpr("node", "family", "draw", "posexplode(keys) AS (pass_no, key)")
+    thin = nodes.selectExpr("node", "family", "xxhash64(digest) AS draw", "size(embedding) AS width", "embedding")
+    keys = materialize(map_batches(thin, project, "node long, family string, draw long, width int, keys array<long>"))
+    passes = keys.selectExpr("node", "family", "draw", "width", "posexplode(keys) AS (pass_no, key)")
     roots = connected_components(_window_links(nodes, passes, closeness))
 
     prefix = f"shiftright(key, {KEY_BITS - closeness.prefix_bits(largest)})"
-    runs = passes.selectExpr("node", f"concat_ws(' ', pass_no, {prefix}, family) AS group_id")
+    runs = passes.selectExpr("node", "draw", "width", f"concat_ws(' ', pass_no, {prefix}, family) AS group_id")
     crowded = Lookup.store(aggregate(runs, ["group_id"], "count(*) AS n").where(f"n > {closeness.window + 1}"))
     if crowded.frame.isEmpty():
         return roots
@@ -178,17 +183,17 @@ def _run_links(nodes: DataFrame, runs: DataFrame, roots: DataFrame, closeness: C
     """Links between the ``roots`` that some pair within one of the ``runs`` connects."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        points, root = unit_rows(as_matrix(tile["embedding"])), tile["root"].to_numpy()
         left, right = (np.flatnonzero(tile[name].to_numpy()) for name in ("is_left", "is_right"))
-        linked = points[left] @ points[right].T >= closeness.threshold
-        one, other = np.nonzero(linked & (root[left, None] != root[right]))
-        return spanning_links(root, left[one], right[other])
+        seed = [closeness.seed, *tile["group_id"][0].as_py().encode()]
+        crowd = crowds.Crowd(unit_rows(as_matrix(tile["embedding"])), left, right, closeness.threshold, seed)
+        return spanning_links_of_batches(tile["root"].to_numpy(), crowd.close_pairs())
 
     members = materialize(runs.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     shares = aggregate(members, ["group_id", "root"], "count(*) AS n")
     largest = aggregate(shares, ["group_id"], "max(struct(n, root)).root AS largest")
     marked = join_lookup(members, largest, ["group_id"], ["node"])
-    tiled = frames.tiles(marked.selectExpr(*members.columns, "root = largest AS settled"), "1", VECTORS_PER_CHUNK)
+    marked = marked.selectExpr(*members.columns, "root = largest AS settled")
+    tiled = frames.tiles(marked, "width", VALUES_PER_CROWD_CHUNK, by="draw").drop("draw", "width")
     filled = tiled.join(nodes.select("node", "embedding"), "node")
     return materialize(map_groups(filled, ["group_id", "tile"], compare, LINKS).distinct())
 

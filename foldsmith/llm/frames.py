@@ -105,10 +105,10 @@ def collect_sample(rows: DataFrame, n_bytes: Column, max_rows: int, max_bytes: i
     return lowest.withColumn("so_far", so_far).where(f"so_far <= {max_bytes}").drop("so_far").orderBy("draw").toArrow()
 
 
-def tiles(members: DataFrame, weight: str, capacity: int) -> DataFrame:
+def tiles(members: DataFrame, weight: str, capacity: int, by: str = "node") -> DataFrame:
     """Cut groups of any size into tiles in which each pair of members meets once, unless both are ``settled``.
 
-    ``members`` has ``group_id``, ``node`` and ``settled``. A group's members are hashed into chunks
+    ``members`` has ``group_id``, ``node`` and ``settled``. A group's members are hashed ``by`` a column into chunks
     whose ``weight`` sums to about ``capacity``, and a tile holds two chunks, or one against itself.
     Each member is returned once per tile with ``tile``, ``is_left`` and ``is_right``. A group in which
     all are settled has no tile; one with a few others costs in proportion to its size.
@@ -120,7 +120,7 @@ def tiles(members: DataFrame, weight: str, capacity: int) -> DataFrame:
         f"int(ceil(sum(IF(settled, {weight}, 0)) / {capacity})) AS n_settled",
         "count(*) AS n_members",
     ).where("n_open > 0 AND n_members > 1")
-    chunk = "IF(settled, n_open + pmod(xxhash64(node), n_settled), pmod(xxhash64(node), n_open))"
+    chunk = f"IF(settled, n_open + pmod(xxhash64({by}), n_settled), pmod(xxhash64({by}), n_open))"
     return (
         join_lookup(members, chunks, ["group_id"], ["node"])
         .withColumn("chunk", F.expr(chunk))

@@ -1,6 +1,7 @@
 import numpy as np
+import pytest
 
-from foldsmith.llm import embedding_dedup, queries
+from foldsmith.llm import crowds, embedding_dedup, queries
 from foldsmith.llm.embedding_dedup import Closeness, embedding_duplicates
 from foldsmith.llm.vectors import unit_rows
 from tests.llm.made_corpus import UNUSABLE_VECTORS, embeddings, in_order, rows_of, smallest_reachable
@@ -33,6 +34,7 @@ def groups():
 
 def test_groups_far_larger_than_the_window_are_counted_exactly(spark, large_plans, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "VECTORS_PER_CHUNK", 40)
+    monkeypatch.setattr(embedding_dedup, "VALUES_PER_CROWD_CHUNK", 40 * 32)
     found = embedding_duplicates(embeddings(spark, groups()), Closeness(window=16, miss_rate=1e-5))
     assert rows_of(found) == brute_force(groups())
 
@@ -40,6 +42,7 @@ def test_groups_far_larger_than_the_window_are_counted_exactly(spark, large_plan
 def test_pairs_in_a_crowded_region_are_found(spark, large_plans, monkeypatch):
     """The crowd shares long prefixes but is hardly linked. Its partners lie just within the threshold."""
     monkeypatch.setattr(embedding_dedup, "VECTORS_PER_CHUNK", 200)
+    monkeypatch.setattr(embedding_dedup, "VALUES_PER_CROWD_CHUNK", 200 * 64)
     rng = np.random.default_rng(0)
     crowd = unit_rows(1 + 0.42 * rng.normal(size=(3000, 64)))
     aside = rng.normal(size=(300, 64))
@@ -50,6 +53,21 @@ def test_pairs_in_a_crowded_region_are_found(spark, large_plans, monkeypatch):
     assert rows_of(embedding_duplicates(embeddings(spark, rows), Closeness(window=8))) == brute_force(rows)
 
 
+@pytest.mark.parametrize("two_chunks", [False, True])
+def test_longer_prefixes_spare_most_pairs_of_a_crowd_and_keep_their_miss_rate(two_chunks):
+    """The crowd has a mean cosine of 0.7, and each of its vectors a partner just within the threshold."""
+    rng, first, both = np.random.default_rng(0), np.arange(6000), np.arange(12_000)
+    points = unit_rows(1 + 0.655 * rng.normal(size=(6000, 64)))
+    aside = rng.normal(size=points.shape)
+    aside = unit_rows(aside - (aside * points).sum(axis=1, keepdims=True) * points)
+    points = np.vstack([points, 0.9301 * points + np.sqrt(1 - 0.9301**2) * aside])
+    crowd = crowds.Crowd(points, *((first, 6000 + first) if two_chunks else (both, both)), 0.93, seed=[0])
+    one, other = map(np.concatenate, zip(*crowd.close_pairs()))
+    assert (points[one] * points[other]).sum(axis=1).min() >= 0.93
+    assert len(set(one[abs(one - other) == 6000] % 6000)) > 6000 * (1 - 1.3 * crowds.MISS_RATE)
+    assert crowd.n_compared < 0.2 * (6000**2 if two_chunks else 12_000**2 / 2)
+
+
 def test_the_job_on_made_vectors(spark, tmp_path):
     embeddings(spark, groups(), "float").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert rows_of(queries.embedding_dedup(spark, str(tmp_path))) == brute_force(groups())
