@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.errors import BadParameters, UnusableData
-from foldsmith.functions.draws import random_key
+from foldsmith.functions.draws import random_key, scramble
 from foldsmith.llm import frames
-from foldsmith.llm.arrays import enumerate_runs, scramble
+from foldsmith.llm.arrays import enumerate_runs
 from foldsmith.operators.grouping import aggregate, join_lookup
 from foldsmith.operators.ordering import running
 from foldsmith.runtime import local_frame, map_batches, materialize, shuffle_partitions
@@ -31,9 +31,6 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]*"
 
-# One row per source is planned in one place and broadcast; more sources are refused.
-MAX_SOURCES = 1_000_000
-
 # So many consecutive shards hold exactly their share of every source, and are drawn by one task.
 SHARDS_PER_STRIPE = 16
 FEISTEL_STEPS = 4
@@ -41,13 +38,17 @@ FEISTEL_STEPS = 4
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``total_share`` times the words of the corpus, and at most ``max_epochs`` times a source's."""
+    """The mix has ``total_share`` times the words of the corpus, and at most ``max_epochs`` times a source's.
+
+    One row per source is planned in one place, so more than ``max_sources`` of them are refused.
+    """
 
     total_share: float = 1.0
     max_epochs: float = 2.0
     block_words: int = 2048
     shard_blocks: int = 256
     seed: int = 0
+    max_sources: int = 1_000_000
 
     def __post_init__(self) -> None:
         if min(self.total_share, self.max_epochs) < 0 or min(self.block_words, self.shard_blocks) < 1:
@@ -109,9 +110,9 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     spark, block = docs.sparkSession, settings.block_words
     size = F.regexp_count(frames.text(), F.lit(WORD)).cast("long").alias("size")
     sized = materialize(docs.select(frames.doc_key(_source()), _source(), size))
-    totals = dict(aggregate(sized, ["source"], "sum(size)").limit(MAX_SOURCES + 1).collect())
-    if len(totals) > MAX_SOURCES:
-        raise UnusableData(f"a mix can weigh {MAX_SOURCES} sources at most; group them first")
+    totals = dict(aggregate(sized, ["source"], "sum(size)").limit(settings.max_sources + 1).collect())
+    if len(totals) > settings.max_sources:
+        raise UnusableData(f"there are over {settings.max_sources} sources; group them or raise max_sources")
 
     names = sorted(totals, key=lambda name: (name is None, name))
     sizes = [totals[name] for name in names]
@@ -135,8 +136,9 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
         f"explode(sequence((stream_end - size) DIV {block}, (stream_end - 1) DIV {block})) AS block",
     )
     slots = _draw_slots(spark, np.array(sizes, np.int64), np.fromiter(map(int, targets), np.int64), settings)
+    # Spark takes the slots to be as few as their stripes, so they are stored and measured before the join.
     spans = (
-        in_blocks.join(slots, ["source_no", "block"])
+        join_lookup(in_blocks, slots, ["source_no", "block"])
         .withColumn("first", F.expr(f"greatest(stream_start, block * {block})"))
         .selectExpr(
             *("shard", "slot", "epoch", "row_no", "doc_key", "size"),

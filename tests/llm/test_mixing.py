@@ -3,10 +3,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from foldsmith.errors import BadParameters
-from foldsmith.llm import queries
+from foldsmith.errors import BadParameters, UnusableData
+from foldsmith.llm import mixing, queries
 from foldsmith.llm.mixing import MixSettings, draw_counts, mix_sources, permute, share_out
-from tests.llm.made_corpus import documents, in_order, odd_rows, rows_of, words_of
+from foldsmith.operators import grouping
+from foldsmith.runtime import setting_applied
+from tests.llm.made_corpus import documents, in_order, odd_rows, plan_of, rows_of, words_of
 
 SMALL_BLOCKS = MixSettings(total_share=1.5, max_epochs=2, block_words=16, shard_blocks=4)
 
@@ -106,3 +108,18 @@ def test_no_documents_give_an_empty_mix(spark):
 def test_the_job_on_the_sample_documents(spark, sample_dir):
     rows = queries.read(spark, sample_dir, "documents").collect()
     assert_targets_met(queries.source_mixing(spark, sample_dir).collect(), rows)
+
+
+def test_slots_are_not_broadcast_on_the_strength_of_their_few_stripes(spark, monkeypatch):
+    """Both limits lie far above the stripes' size and below the slots', as the real ones do on terabytes."""
+    plans, materialize = [], mixing.materialize
+    monkeypatch.setattr(mixing, "materialize", lambda frame: plans.append(plan_of(frame)) or materialize(frame))
+    monkeypatch.setattr(grouping, "BROADCAST_BYTES", 1000)
+    with setting_applied(spark, "spark.sql.autoBroadcastJoinThreshold", "1000"):
+        mix_sources(documents(spark, numbered_words()), queries.repeating_weights, MixSettings(block_words=1))
+    assert "SortMergeJoin" in plans[-1] and "Broadcast" not in plans[-1]
+
+
+def test_the_number_of_sources_has_a_stated_limit(spark):
+    with pytest.raises(UnusableData, match="max_sources"):
+        mix_sources(documents(spark, numbered_words()), {}, MixSettings(max_sources=5))
