@@ -23,7 +23,8 @@ class Rule(NamedTuple):
     """Leftmost non-overlapping matches of ``pattern`` whose ``group``, the secret, is long enough.
 
     Matches of an ``always`` rule are reported whoever has them, others only if they seem live. A text
-    without the literal ``hint`` is not searched.
+    without the literal ``hint`` is not searched. An ``ambiguous`` rule also matches harmless things such as
+    checksums, so its matches are masked only if they seem live.
     """
 
     kind: str
@@ -32,6 +33,7 @@ class Rule(NamedTuple):
     min_length: int = 1
     hint: str = ""
     always: bool = False
+    ambiguous: bool = False
 
 
 # Formats of credentials. Among spans with the same start, an earlier rule comes first.
@@ -44,7 +46,7 @@ BASE_RULES = (
         always=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{14,}", hint="AKIA", always=True),
-    Rule("hex", r"[0-9a-f]{16,}", always=True),
+    Rule("hex", r"[0-9a-f]{16,}", always=True, ambiguous=True),
 )
 RULES = (
     *BASE_RULES,
@@ -105,11 +107,21 @@ class SecretScan:
         return self.rows.select("doc_key.doc_id", "spans")
 
     def redacted(self, mask: str = "[SECRET]") -> DataFrame:
-        """All documents, with each reported span, or run of overlapping ones, replaced by ``mask``."""
-        earlier = "PARTITION BY doc_key ORDER BY start, rule_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        spans = self.rows.where("size(spans) > 0").distinct().selectExpr("doc_key", "inline(spans)")
+        """All documents, with each run of overlapping spans replaced by ``mask`` if any of them calls for it."""
+        is_ambiguous = F.lit([rule.ambiguous for rule in self.settings.rules])[F.col("rule_no")]
+        in_order = "PARTITION BY doc_key ORDER BY start, rule_no"
+        resume = f"coalesce(max(end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS resume"
+        spans = (
+            self.rows.where("size(spans) > 0")
+            .distinct()
+            .selectExpr("doc_key", "inline(spans)")
+            .withColumn("matters", ~is_ambiguous | (F.col("verdict") == "live"))
+            .selectExpr("*", resume)
+            .selectExpr("* EXCEPT (resume)", f"count_if(start >= resume) OVER ({in_order}) AS run_no")
+            .selectExpr("*", "bool_or(matters) OVER (PARTITION BY doc_key, run_no) AS run_matters")
+        )
         gaps = aggregate(
-            spans.selectExpr("*", f"coalesce(max(end) OVER ({earlier}), 0) AS resume"),
+            spans.where("run_matters").selectExpr("*", resume),
             ["doc_key"],
             "sort_array(collect_list(IF(start >= resume, struct(resume, start), NULL))) AS gaps",
             "max(end) AS tail",
