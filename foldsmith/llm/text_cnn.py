@@ -5,6 +5,10 @@ first few letters, so that inflections of a stem share most of it and a single c
 harm. Filters of several widths slide over the whole text, and only each filter's few strongest responses
 count (k-max pooling; Kalchbrenner et al., 2014). So a telling phrase is not diluted by any amount of
 text around it, and the network can still tell several doubtful words from a single one.
+
+Over a whole book, chance responses from distant pages would add up. A text longer than those that the network
+is trained on is therefore pooled passage by passage. Its odds are the mean of theirs, as Bayes' rule has it for
+one telling passage at an unknown place, so the evidence that it takes grows with the length.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from foldsmith.llm.arrays import Words, cut_bytes, flat_bytes, hash_strings, scramble, sigmoid
+from foldsmith.functions.draws import scramble
+from foldsmith.llm.arrays import Words, cut_bytes, enumerate_runs, flat_bytes, hash_strings, offsets_of, sigmoid
 
 N_ROWS, N_CHANNELS = 2**19, 8
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -26,6 +31,7 @@ WORDS_PER_BLOCK = 2**15
 
 TRAINING_STEPS, BATCH_TEXTS, DENSE_STEP, EMBEDDING_STEP, WORD_DROPOUT = 500, 32, 0.02, 1.0, 0.15
 LONG_TEXT_PARTS, LONG_TEXT_WORDS = 256, 10_000
+PASSAGE_OVERLAP = 200
 
 # An embedding row that so many training texts have moves at half the step, and a rarer one hardly at all.
 HALF_STEP_TEXTS = 16
@@ -93,8 +99,13 @@ class TextCnn:
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         words, rows = hash_words(texts)
         vectors = self._embed(rows)
-        peaks = [self._strongest(vectors, words.codes[start:end])[0] for start, end in pairwise(words.offsets)]
-        return self._output(np.array(peaks))[1]
+        n_passages = np.maximum(1, -((PASSAGE_OVERLAP - words.sizes) // LONG_TEXT_WORDS))
+        text_no, passage_no = enumerate_runs(n_passages)
+        starts = words.offsets[text_no] + passage_no * LONG_TEXT_WORDS
+        ends = np.minimum(starts + LONG_TEXT_WORDS + PASSAGE_OVERLAP, words.offsets[text_no + 1])
+        peaks = [self._strongest(vectors, words.codes[start:end])[0] for start, end in zip(starts, ends)]
+        summed = np.logaddexp.reduceat(self._output(np.array(peaks))[1], offsets_of(n_passages)[:-1])
+        return sigmoid(summed - np.log(n_passages))
 
     def _embed(self, rows: np.ndarray) -> np.ndarray:
         """The words' vectors, and a last one of zeros that pads the end of a text."""
@@ -117,8 +128,9 @@ class TextCnn:
         return peaks, codes[np.take_along_axis(np.hstack(places), at, axis=1)[:, :, None] + np.arange(_SPAN)]
 
     def _output(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pooled responses and the log odds."""
         pooled = np.maximum(peaks + self.filter_bias[:, None], 0).reshape(len(peaks), -1)
-        return pooled, sigmoid((pooled * self.head[:-1]).sum(axis=1, dtype=np.float64) + self.head[-1])
+        return pooled, (pooled * self.head[:-1]).sum(axis=1, dtype=np.float64) + self.head[-1]
 
     def _train(
         self, texts: Sequence[np.ndarray], classes: list[np.ndarray], n_texts: np.ndarray, random: np.random.Generator
@@ -150,8 +162,8 @@ class TextCnn:
             windows.append(vectors[words])
             is_word.append(words >= 0)
             used_rows.append(rows[:, words[words >= 0]])
-        pooled, scores = self._output(np.array(peaks))
-        errors = ((scores - labels) / len(batch)).astype(np.float32)
+        pooled, log_odds = self._output(np.array(peaks))
+        errors = ((sigmoid(log_odds) - labels) / len(batch)).astype(np.float32)
         by_peak = (errors[:, None] * self.head[:-1] * (pooled > 0)).reshape(len(batch), -1, PEAKS_PER_FILTER)
         by_filter = np.einsum("tfp,tfpwc->fwc", by_peak, np.array(windows)) * _WITHIN_WIDTH
         rows = np.hstack(used_rows)

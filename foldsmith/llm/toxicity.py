@@ -3,9 +3,6 @@
 The network is trained on a bounded sample of labelled documents and sees nothing but their words.
 It is less sure in languages with fewer examples, so each language gets the threshold that is best
 for it on all labelled documents that the network was not trained on.
-
-A few words can decide a score. With only a few hundred labels, some rare words look a little toxic by
-chance, so very long clean texts score higher than short ones.
 """
 
 from __future__ import annotations

@@ -61,6 +61,38 @@ def test_the_size_of_the_blocks_changes_no_score(phrase_network, monkeypatch):
     assert phrase_network.score_texts(texts) == pytest.approx(whole, rel=1e-4)
 
 
+def test_scores_equal_a_convolution_in_plain_loops(phrase_network, monkeypatch):
+    def odds(vectors: list) -> float:
+        padded, total = vectors + [np.zeros(text_cnn.N_CHANNELS)] * 6, float(network.head[-1])
+        for number, (weights, bias) in enumerate(zip(network.filters, network.filter_bias)):
+            width = text_cnn.FILTER_WIDTHS[number // text_cnn.FILTERS_PER_WIDTH]
+            responses = [sum(weights[i] @ padded[at + i] for i in range(width)) for at in range(len(vectors) + 4)]
+            for rank, response in enumerate(sorted(responses, reverse=True)[:4]):
+                total += max(response + bias, 0) * network.head[4 * number + rank]
+        return np.exp(total)
+
+    def score(text: str) -> float:
+        vectors = [network.embeddings[rows].mean(axis=0, dtype=float) for rows in as_rows(text).T]
+        mean_odds = np.mean([odds(vectors[start : start + 12]) for start in range(0, max(1, len(vectors) - 2), 10)])
+        return mean_odds / (1 + mean_odds)
+
+    monkeypatch.setattr(text_cnn, "LONG_TEXT_WORDS", 10)
+    monkeypatch.setattr(text_cnn, "PASSAGE_OVERLAP", 2)
+    network, texts = phrase_network, ["", "get", *(f"{prose(n, n)} get {'lost' * (n % 2)}" for n in range(35))]
+    assert list(network.score_texts(pa.array(texts))) == pytest.approx(list(map(score, texts)), rel=1e-3)
+
+
+def test_clean_books_raise_few_alarms_and_an_insult_in_one_is_still_found():
+    """A few clean training texts are labelled toxic, so that some harmless words look a little toxic."""
+    rows, rng = list(corpus(600)), np.random.default_rng(0)
+    labels = np.array([n % 4 == 0 or rng.random() < 0.03 for n, *_ in rows], int)
+    network = TextCnn.fit([as_rows(text) for _, text, *_ in rows], labels, positive_share=0.25)
+    books = [prose(("book", n), 100_000) for n in range(20)]
+    assert (network.score_texts(pa.array(books)) >= 0.7).sum() <= 1
+    spoilt = [f"{book[: 20_000 * n]} snotwit grubworm {book[20_000 * n :]}" for n, book in enumerate(books)]
+    assert (network.score_texts(pa.array(spoilt)) >= 0.7).all()
+
+
 def test_several_uses_of_a_word_are_told_from_a_single_one():
     def text(n):
         return " ".join(f"{prose((n, part), 8)} {'snotwit' if n % 2 or part == 1 else ''}" for part in range(4))
