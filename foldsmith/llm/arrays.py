@@ -16,13 +16,6 @@ BYTES_PER_STEP = 2 * 2**20
 BYTES_PER_ROW = 512
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of unsigned 64-bit values: the SplitMix64 finaliser."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -np.asarray(log_odds, np.float64)))
 

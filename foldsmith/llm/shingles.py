@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from foldsmith.errors import BadParameters
-from foldsmith.llm.arrays import Words, hash_strings, scramble
+from foldsmith.functions.draws import scramble
+from foldsmith.llm.arrays import Words, hash_strings
 
 # Overlaps are summed over so many distinct shingles at a time.
 SHINGLES_PER_PRODUCT = 2048

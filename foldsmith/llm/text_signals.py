@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from foldsmith.llm.arrays import Words, enumerate_runs, hash_strings, offsets_of, scramble, sum_runs
+from foldsmith.functions.draws import scramble
+from foldsmith.llm.arrays import Words, enumerate_runs, hash_strings, offsets_of, sum_runs
 
 N_FEATURES = 2**18
 

@@ -1,11 +1,14 @@
 """The junk here is made up for the tests."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from foldsmith.llm import queries
+from foldsmith.llm import quality, queries
 from foldsmith.llm.quality import BAD, GOOD, LabelModel, QualityModel, drop_low_quality, score_quality
+from foldsmith.llm.text_signals import NEUTRAL_WORDS, TextView
 from tests.llm.made_corpus import documents, in_order, odd_rows, prose, rows_of
 
 SPOILERS = (
@@ -38,6 +41,35 @@ def test_the_label_model_recovers_the_labellers_accuracies():
     assert errors[0] < errors[1] / 2
 
 
+def test_fitting_on_vote_patterns_equals_expectation_maximisation_document_by_document():
+    rng = np.random.default_rng(0)
+    is_good = rng.random((400, 1)) < 0.7
+    votes = np.where((rng.random((400, 4)) < [0.95, 0.9, 0.85, 0.8]) == is_good, GOOD, BAD) * (rng.random((400, 4)) < 0.9)
+    good, docs = [float(sum(own) >= 0) for own in votes], votes.tolist()
+    for _ in range(150):
+        joints = []
+        for side, (right, wrong) in ((GOOD, quality.PRIOR_ON_GOOD), (BAD, quality.PRIOR_ON_BAD)):
+            parts, accuracies = [share if side == GOOD else 1 - share for share in good], []
+            for cast in zip(*docs):
+                n_right = sum(part for part, vote in zip(parts, cast) if vote == side)
+                accuracies.append((n_right + right) / (sum(part for part, vote in zip(parts, cast) if vote) + right + wrong))
+            chances = ([rate if vote == side else 1 - rate for vote, rate in zip(own, accuracies) if vote] for own in docs)
+            joints.append([(sum(parts) + 0.5) * math.prod(own) for own in chances])
+        good = [if_good / (if_good + if_bad) for if_good, if_bad in zip(*joints)]
+    assert list(LabelModel.fit(*np.unique(votes, axis=0, return_counts=True)).posterior(votes)) == pytest.approx(good, abs=1e-4)
+
+
+def test_scores_equal_a_plain_loop_over_each_documents_words(spark, model):
+    def score(text: str) -> float:
+        words = TextView(pa.array([text])).features().T.tolist()
+        mean = sum(float(model.weights[feature]) for word in words for feature in word) / (len(words) + NEUTRAL_WORDS)
+        return 1 / (1 + math.exp(-model.bias - mean))
+
+    rows = corpus(2000, 40)
+    found = dict(score_quality(documents(spark, rows), model=model).select("doc_id", "score").collect())
+    assert found == pytest.approx({doc_id: score(text) for doc_id, text in rows}, rel=1e-4)
+
+
 def test_held_out_junk_goes_and_prose_stays(spark, model):
     rows = corpus(1000, 400)
     docs = documents(spark, rows)
