@@ -2,13 +2,12 @@
 
 Each stage is a function ``(spark, docs, data_dir) -> DataFrame`` that works on all that the one before
 it kept. All but the last return documents, with the columns that they were given. A null text is an
-empty one, an empty table stays empty, and each stage says what it does with repeated rows.
+empty one, an empty table stays empty, and each stage says what it does with repeated rows. Texts of any
+length are processed whole. Further columns are passed on unchanged, even if they are named like a stage's own.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep every row, with each secret that the scan reports replaced by a mask."""
+    """Keep every row, with its secrets masked. A hex string stays unless it looks live and has few owners."""
     return scan_secrets(docs).redacted()
 
 
@@ -60,8 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written as Parquet and read by the next."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the table ``documents``.
+
+    Each result is written as Parquet and read by the next stage, and is removed once that one's is stored.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return queries.read(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return materialize_result(lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
