@@ -174,7 +174,7 @@ class VectorIndex:
         return best.selectExpr("query_id", "at + 1 AS rank", "hit.vec_id", "0 - hit.cost AS score")
 
     def _without_spare_copies(self, k: int) -> DataFrame:
-        """Equal vectors always tie, so only their ``k`` smallest ids can rank, and one more if a query is among them."""
+        """Equal vectors always tie, so only their ``k`` smallest ids can rank, or one more if one is the query."""
         keyed = self.postings.selectExpr("*", "struct(xxhash64(embedding), xxhash64(1, embedding)) AS digest")
         copies = keyed.selectExpr("*", "row_number() OVER (PARTITION BY digest ORDER BY vec_id) AS copy_no")
         spare = copies.where(f"copy_no = {k + 2}").selectExpr("digest", "vec_id AS first_spare")

@@ -28,7 +28,7 @@ def brute_force(texts, min_count: int, top: int, max_words: int = 4) -> list[tup
         nested = {part for own in candidates for part in stretches(own, len(own) - 1) if 100 * f[own] >= 80 * f[part]}
         for words in candidates - nested:
             cuts = [(k, f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
-            score, _, left, right = min((2000000 * f[words] // (left + right), k, left, right) for k, left, right in cuts)
+            score, _, left, right = min((2000000 * f[words] // sum(cut[1:]), *cut) for cut in cuts)
             rows.append((-score, -f[words], b" ".join(words), left, right))
         for rank, (score, a, phrase, left, right) in enumerate(sorted(rows)[:top], 1):
             result.append((lang, rank, phrase.decode(), -a, left, right, n, -score))

@@ -85,7 +85,8 @@ def test_even_a_small_index_is_searched_along_its_edges_alone(n_lists):
 
 
 def test_queries_take_no_part_in_the_calibration_and_copies_collapse(spark, monkeypatch):
-    vectors, seen, calibrate = dict(enumerate(a_third_the_same(np.random.default_rng(0))[:240])), [], VectorIndex._calibrate
+    vectors = dict(enumerate(a_third_the_same(np.random.default_rng(0))[:240]))
+    seen, calibrate = [], VectorIndex._calibrate
     monkeypatch.setattr(VectorIndex, "_calibrate", lambda *args: seen.append(args) or calibrate(*args))
     table = embeddings(spark, [(vec_id, vector, 0) for vec_id, vector in vectors.items()])
     result = VectorIndex.build(table).search(table.where("vec_id % 20 = 0"), k=5)

@@ -39,12 +39,14 @@ def test_each_stages_decisions_take_effect(spark):
 
 def test_a_text_of_several_megabytes_passes_all_stages_whole(spark):
     book = prose("book", 600_000)
-    docs = documents(spark, [(0, f"{book} password=k3Jd82mfHs71xQp0 The end."), *((n, prose(n, 99)) for n in range(1, 30))])
+    texts = [f"{book} password=k3Jd82mfHs71xQp0 The end.", *(prose(n, 99) for n in range(1, 30))]
+    docs = documents(spark, list(enumerate(texts)))
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, ""))
     pieces = {(row.start, row.ids) for row in docs.where("doc_id = 0").collect()}
     ids = np.array([*library_encoder("byte_bpe_50k.json")(f"{book} [SECRET] The end."), 0], "<u4").tobytes()
-    covered = {at for start, own in pieces if ids.startswith(own, 4 * start) for at in range(start, start + len(own) // 4)}
+    in_place = [range(start, start + len(own) // 4) for start, own in pieces if ids.startswith(own, 4 * start)]
+    covered = set().union(*in_place)
     assert len(book) > 3_000_000 and len(covered) == len(ids) // 4
 
 

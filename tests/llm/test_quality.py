@@ -44,7 +44,8 @@ def test_the_label_model_recovers_the_labellers_accuracies():
 def test_fitting_on_vote_patterns_equals_expectation_maximisation_document_by_document():
     rng = np.random.default_rng(0)
     is_good = rng.random((400, 1)) < 0.7
-    votes = np.where((rng.random((400, 4)) < [0.95, 0.9, 0.85, 0.8]) == is_good, GOOD, BAD) * (rng.random((400, 4)) < 0.9)
+    votes = np.where((rng.random((400, 4)) < [0.95, 0.9, 0.85, 0.8]) == is_good, GOOD, BAD)
+    votes *= rng.random((400, 4)) < 0.9
     good, docs = [float(sum(own) >= 0) for own in votes], votes.tolist()
     for _ in range(150):
         joints = []
@@ -52,11 +53,13 @@ def test_fitting_on_vote_patterns_equals_expectation_maximisation_document_by_do
             parts, accuracies = [share if side == GOOD else 1 - share for share in good], []
             for cast in zip(*docs):
                 n_right = sum(part for part, vote in zip(parts, cast) if vote == side)
-                accuracies.append((n_right + right) / (sum(part for part, vote in zip(parts, cast) if vote) + right + wrong))
-            chances = ([rate if vote == side else 1 - rate for vote, rate in zip(own, accuracies) if vote] for own in docs)
+                n_cast = sum(part for part, vote in zip(parts, cast) if vote)
+                accuracies.append((n_right + right) / (n_cast + right + wrong))
+            chances = ([p if vote == side else 1 - p for vote, p in zip(own, accuracies) if vote] for own in docs)
             joints.append([(sum(parts) + 0.5) * math.prod(own) for own in chances])
         good = [if_good / (if_good + if_bad) for if_good, if_bad in zip(*joints)]
-    assert list(LabelModel.fit(*np.unique(votes, axis=0, return_counts=True)).posterior(votes)) == pytest.approx(good, abs=1e-4)
+    fitted = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert list(fitted.posterior(votes)) == pytest.approx(good, abs=1e-4)
 
 
 def test_scores_equal_a_plain_loop_over_each_documents_words(spark, model):
