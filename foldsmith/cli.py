@@ -35,7 +35,7 @@ from foldsmith.plans.batch import DONE, run_each
 from foldsmith.plans.calibration import calibrate
 from foldsmith.plans.checks import check_dataset
 from foldsmith.plans.csv_ingest import ingest_csv
-from foldsmith.plans.summary import read_summary
+from foldsmith.plans.summary import read_summary, summary_table
 from foldsmith.runtime import build_session
 from foldsmith.search.fitness import METRICS
 from foldsmith.search.genetic import BEST_FILES, SearchSettings, SearchState, format_params, run_search
@@ -286,6 +286,13 @@ def _summary(args: Args, out: OutputFolder) -> None:
     write_csv(read_summary(out).orderBy("dataset", "learner", "job"), args.to, out.encoding)
 
 
+@_command("compact", "")
+def _compact(args: Args, out: OutputFolder) -> None:
+    """Merge the small files of an output folder's summary and fitness memo, even while jobs write to them."""
+    summary_table(out).compact()
+    search_reports.fitness_memo(out).table.compact()
+
+
 @_command("job", "name tables")
 def _job(args: Args, out: OutputFolder) -> None:
     """Run a ready-made job on a folder of the standard tables and store its result as Parquet."""

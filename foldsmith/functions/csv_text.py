@@ -1,6 +1,6 @@
 """CSV lines as arrays of cells, for files whose columns are not known in advance.
 
-Quoting follows RFC 4180. Only :func:`split_lines` and :func:`header_names` assume that no cell spans lines.
+Quoting follows RFC 4180, so a quoted cell may hold commas, doubled quotes and line breaks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _OPEN_CELL = r'"(?:[^"]++|"")*+'
 _COMMA_AND_CELL = rf',({_OPEN_CELL}"|[^,]*+)'
+_RECORD = rf'(?:(?:{_OPEN_CELL}")?+[^,\n]*+,)*+(?:{_OPEN_CELL}")?+[^,\n]*+'
 
 
 def split_cells(line: Column) -> Column:
@@ -41,14 +42,25 @@ def quote_cell(cell: Column) -> Column:
 
 
 def header_names(text: Column | str) -> Column:
-    """The names in the first line of a file, without a byte order mark."""
-    first_line = F.substring_index(text, "\n", 1)
-    return split_cells(F.regexp_replace(first_line, rf"\A{BYTE_ORDER_MARK}|\r\z", ""))
+    """The names in the first record of a file, without a byte order mark."""
+    first_record = F.regexp_extract(text, rf"\A{BYTE_ORDER_MARK}?+({_RECORD})", 1)
+    return split_cells(F.regexp_replace(first_record, r"\r\z", ""))
 
 
 def split_lines(text: Column | str) -> Column:
-    """The lines of a file, which end at LF or CRLF."""
-    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    """The lines of a file, which end at LF or CRLF.
+
+    A record that spans several stands whole in place of its first, and its others are empty.
+    """
+
+    def in_place(record: Column) -> Column:
+        n_further = F.octet_length(record) - F.octet_length(F.replace(record, F.lit("\n")))
+        return F.array_prepend(F.array_repeat(F.lit(""), n_further), F.regexp_replace(record, r"\r\z", ""))
+
+    records = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(rf"((?:\A{BYTE_ORDER_MARK})?+{_RECORD})\n"))
+    has_open_line = F.regexp_like(text, F.lit(r'\A(?:[^"]*+"[^"\n]*+")*+[^"]*+"'))
+    plain = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.when(has_open_line, F.flatten(F.transform(records, in_place))).otherwise(plain)
 
 
 def _unquote(cell: Column) -> Column:

@@ -17,7 +17,7 @@ import sys
 from collections.abc import Iterator, Mapping, Set
 from functools import partial
 from pathlib import PurePath
-from types import CodeType, FunctionType, MethodType, ModuleType
+from types import CellType, CodeType, FunctionType, MethodType, ModuleType
 
 import numpy as np
 from pyspark import Broadcast, SparkContext
@@ -86,7 +86,7 @@ def _state(value: object) -> object:
     if isinstance(value, CodeType):
         return value.co_code, value.co_consts, value.co_names
     if isinstance(value, FunctionType):
-        captured = [cell.cell_contents for cell in value.__closure__ or ()]
+        captured = [cell.cell_contents for cell in value.__closure__ or () if cell != CellType()]
         return value.__code__, value.__defaults__, value.__kwdefaults__, captured, dict(_globals_used(value))
     if isinstance(value, MethodType):
         return value.__func__, value.__self__

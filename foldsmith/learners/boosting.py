@@ -14,7 +14,7 @@ import math
 import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from foldsmith.learners.scoring import target_classes
 from foldsmith.learners.tree_growth import OPEN, Draws, Grove, Growth, Tree, join
 from foldsmith.learners.tree_passes import Key, Planting, TreeRows, grow_level, receive, send, tree_seeds, uniform_draws
 from foldsmith.learners.tree_rows import BinnedRows, Block, unpacked
-from foldsmith.runtime import Batches, map_batches, materialize, scratch_scope
+from foldsmith.runtime import Batches, map_batches, materialize, materialize_result
 
 # Gradients and curvatures are rounded to multiples of this.
 UNIT = 2.0**-30
@@ -33,7 +33,7 @@ UNIT = 2.0**-30
 TREES_PER_CHECKPOINT = 25
 
 # Models are dealt out to tasks only if their rows have at most so many binned values.
-MAX_COPIED_VALUES = 2**22
+MAX_COPIED_VALUES = 2**25
 TASKS_PER_CORE = 3
 
 
@@ -77,13 +77,34 @@ def first_margin(params: Params) -> float:
 
 def grow_boosted(rows: BinnedRows, models: Sequence[Model], as_rows: TreeRows, schema: str) -> DataFrame:
     """The rows that ``as_rows(model_no, tree_no, tree)`` gives for all trees of all models."""
-    spark, ensembles = rows.blocks.sparkSession, _ensembles(models, rows.n_bins)
     is_small = rows.n_rows * len(rows.cuts) <= MAX_COPIED_VALUES
-    if not is_small or (len(models) == 1 and rows.n_partitions > 1):
-        nodes = [as_rows(*numbered) for numbered in _boost_by_passes(rows, ensembles)]
-        return spark.createDataFrame(pa.Table.from_batches(nodes).combine_chunks(), schema)
-
-    n_tasks = min(len(ensembles), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    job = rows, _ensembles(models, rows.n_bins), as_rows, schema
+    if is_small and (len(models) > 1 or rows.n_partitions == 1):
+        return _by_ensemble(*job)
+    return materialize_result(partial(_by_passes, *job))
+
+
+def _by_passes(rows: BinnedRows, ensembles: Sequence[Ensemble], as_rows: TreeRows, schema: str) -> DataFrame:
+    """Finished trees go to a table whenever the margins do, so only the recent ones are ever held here."""
+    tables, grown = [], []
+    while grow_level(rows, ensembles):
+        ripe = [each for each in ensembles if each.tree_numbers and not len(each.grove.nodes_that_are(OPEN))]
+        grown += [as_rows(*ensemble.harvest()) for ensemble in ripe]
+        n_recent = [len(ensemble.recent) for ensemble in ensembles if ensemble.tree_numbers]
+        if n_recent and max(n_recent) < TREES_PER_CHECKPOINT:
+            continue
+        nodes, grown = pa.Table.from_batches(grown).combine_chunks(), []
+        tables.append(materialize(rows.blocks.sparkSession.createDataFrame(nodes, schema)))
+        if n_recent:
+            updated = map_batches(rows.blocks, partial(_update_margins, ensembles), "packed binary")
+            rows = replace(rows, blocks=materialize(updated))
+            for ensemble in ensembles:
+                ensemble.recent = []
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _by_ensemble(rows: BinnedRows, ensembles: Sequence[Ensemble], as_rows: TreeRows, schema: str) -> DataFrame:
+    n_tasks = min(len(ensembles), TASKS_PER_CORE * rows.blocks.sparkSession.sparkContext.defaultParallelism)
 
     def copies(blocks: Sequence[Block]) -> Iterator[tuple[Key, Block]]:
         return (((task_no, 0, 0), block) for task_no in range(n_tasks) for block in blocks)
@@ -117,20 +138,6 @@ def _ensembles(models: Sequence[Model], n_bins: int) -> list[Ensemble]:
     return ensembles
 
 
-def _boost_by_passes(rows: BinnedRows, ensembles: Sequence[Ensemble]) -> list[tuple[int, int, Tree]]:
-    grown = []
-    with scratch_scope():
-        while grow_level(rows, ensembles):
-            growing = [ensemble for ensemble in ensembles if ensemble.tree_numbers]
-            grown += [ensemble.harvest() for ensemble in growing if not len(ensemble.grove.nodes_that_are(OPEN))]
-            if any(len(ensemble.recent) >= TREES_PER_CHECKPOINT and ensemble.tree_numbers for ensemble in growing):
-                updated = map_batches(rows.blocks, partial(_update_margins, ensembles), "packed binary")
-                rows = replace(rows, blocks=materialize(updated))
-                for ensemble in ensembles:
-                    ensemble.recent = []
-    return grown
-
-
 def _update_margins(ensembles: Sequence[Ensemble], batches: Batches) -> Batches:
     everywhere = [replace(ensemble, task=ensemble.task._replace(holdout=None)) for ensemble in ensembles]
     for block in unpacked(batches):

@@ -55,4 +55,5 @@ def _margins(model: Model, weights: np.ndarray) -> str:
 
 def _written_sum(terms: Sequence[tuple[int, float, float]], weights: Sequence[float]) -> str:
     standardised = (f"((features[{at}] - ({mean}D)) / {scale}D)" for at, mean, scale in terms)
-    return " + ".join([*(f"({weight}D) * {value}" for value, weight in zip(standardised, weights)), f"({weights[-1]}D)"])
+    products = [f"({weight}D) * {value}" for value, weight in zip(standardised, weights)]
+    return " + ".join([*products, f"({weights[-1]}D)"])

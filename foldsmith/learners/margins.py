@@ -262,7 +262,8 @@ class KernelSvm(MarginLearner):
             columns, params, holdout = model.task
             span = _Span.of(self._landmarks(training, model, inner, pool(int(params["random_state"]))))
             basis, c = partial(span.terms, _basis(columns, model.scaler, span.landmarks)), max(params["C"], MIN_C)
-            problems.append(Problem(basis, span.penalty, squared_hinge, c, holdout, self.tolerance, inner_holdout=inner))
+            problem = Problem(basis, span.penalty, squared_hinge, c, holdout, self.tolerance, inner_holdout=inner)
+            problems.append(problem)
             spans.append(span)
         fitted = map(_Span.weights, spans, _one_against_rest(training, problems))
         return [[replace(model, fitted=next(fitted)) for _ in inner_holdouts] for model in untrained]

@@ -27,9 +27,11 @@ from foldsmith.sources.datasets import Dataset
 from foldsmith.sources.files import Location
 
 
-class TableClassifier(
-    Estimator, HasInputCols, HasLabelCol, HasPredictionCol, HasProbabilityCol, DefaultParamsReadable, DefaultParamsWritable
-):
+class _Outputs(HasPredictionCol, HasProbabilityCol):
+    """The names of the columns that a model adds."""
+
+
+class TableClassifier(Estimator, HasInputCols, HasLabelCol, _Outputs, DefaultParamsReadable, DefaultParamsWritable):
     """Trains a built-in learner on the columns ``inputCols``, by default on all without another role.
 
     Rows with a missing feature or label are left out.
@@ -55,7 +57,7 @@ class TableClassifier(
         return TableClassifierModel(saved, **{name: chosen[name] for name in ("predictionCol", "probabilityCol")})
 
 
-class TableClassifierModel(Model, HasPredictionCol, HasProbabilityCol, MLReadable, MLWritable):
+class TableClassifierModel(Model, _Outputs, MLReadable, MLWritable):
     """Adds the predicted class, and a vector of probabilities in the order of the classes, to batches or streams.
 
     Features are picked by the saved names. Every row stays; one with a missing feature gets nulls. ``load`` also

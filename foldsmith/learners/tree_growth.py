@@ -29,6 +29,9 @@ CLOSED, OPEN, SET_ASIDE = range(3)
 # A smaller gain is rounding error.
 MIN_GAIN = 1e-6
 
+# Histograms are counted for so many draws times tried features at a time.
+VALUES_PER_STEP = 2**21
+
 _SIDES = scramble(np.array([1, 2], np.uint64))
 
 
@@ -190,6 +193,9 @@ class Grove:
 
     def histograms(self, codes: np.ndarray, draws: Draws) -> Histograms:
         """Of draws that lie in open nodes."""
+        if len(draws.rows) > max(1, VALUES_PER_STEP // self.growth.n_tried):
+            halves = np.array_split(np.arange(len(draws.rows)), 2)
+            return Histograms.total([self.histograms(codes, take(draws, half)) for half in halves])
         n_tried, n_bins, open_nodes = self.growth.n_tried, self.growth.n_bins, self.nodes_that_are(OPEN)
         place = (np.cumsum(self.nodes.state == OPEN) - 1)[draws.node]
         if n_tried == len(codes):
@@ -220,7 +226,8 @@ class Grove:
 
         sums = np.stack([chosen.left, chosen.totals - chosen.left], axis=2).reshape(len(chosen.left), -1)
         key, depth = scramble((nodes.key[parents, None] ^ _SIDES).ravel()), np.repeat(nodes.depth[parents] + 1, 2)
-        self.nodes = join([nodes, Nodes.leaves(key, depth, sums, np.where(growth.may_split(sums, depth), OPEN, CLOSED))])
+        state = np.where(growth.may_split(sums, depth), OPEN, CLOSED)
+        self.nodes = join([nodes, Nodes.leaves(key, depth, sums, state)])
 
     def finish(self, codes: np.ndarray, draws: Draws) -> None:
         """Grow all that is open, given all of its draws."""

@@ -150,7 +150,8 @@ def _groups(rows: Iterable[tuple], key_length: int) -> Iterator[tuple[tuple, lis
 
 
 def _histogram_bytes(grove: Grove) -> int:
-    return 8 * (1 + len(grove.nodes.sums)) * len(grove.nodes_that_are(OPEN)) * grove.growth.n_tried * grove.growth.n_bins
+    n_cells = len(grove.nodes_that_are(OPEN)) * grove.growth.n_tried * grove.growth.n_bins
+    return 8 * (1 + len(grove.nodes.sums)) * n_cells
 
 
 def _count_partition(plantings: Mapping[int, Planting], blocks: Sequence[Block]) -> Iterator[tuple[Key, Histograms]]:

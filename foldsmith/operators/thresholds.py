@@ -79,3 +79,13 @@ def best_threshold(sweep: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"max(IF(step = {N_BINS // 2}, f_measure, NULL)) AS f_measure_at_half",
     )
     return best.select(*keys, "best.*", "f_measure_at_half")
+
+
+def reliability(scored: DataFrame, keys: Sequence[str], n_bins: int = 10) -> DataFrame:
+    """Per group and filled bin of ``score``: the mean score next to the share of ``positive`` rows.
+
+    If the scores are calibrated probabilities, the two agree.
+    """
+    binned = scored.selectExpr("*", f"int(least(floor(score * {n_bins}), {n_bins - 1})) AS bin_no")
+    shares = "avg(score) AS predicted_share", "avg(int(positive)) AS observed_share"
+    return aggregate(binned, [*keys, "bin_no"], "count(*) AS n_rows", *shares)

@@ -12,21 +12,23 @@ from foldsmith.identity import digest
 from foldsmith.learners.base import Params, Task
 from foldsmith.learners.margins import KernelSvm
 from foldsmith.learners.training import TrainingSet
-from foldsmith.operators.grouping import aggregate
+from foldsmith.operators.thresholds import reliability
 from foldsmith.runtime import run_concurrently, scratch_scope
 from foldsmith.sources.datasets import Dataset
 from foldsmith.sources.outputs import OutputFolder
 
-RELIABILITY_BINS = 10
-
 
 def calibrate(
-    train: Dataset, test: Dataset, out: OutputFolder, params: Params | str | None = None, learner: KernelSvm = KernelSvm()
+    train: Dataset,
+    test: Dataset,
+    out: OutputFolder,
+    params: Params | str | None = None,
+    learner: KernelSvm = KernelSvm(),
 ) -> DataFrame:
     """The ``margin`` and ``prob_1`` of every usable row of two-class data, by ``file_role``.
 
     A training row's margin comes from the machine that was trained without its ``fold``, and a test row's from
-    the machine on all training rows. Also writes the sigmoid, the test scores and a :func:`reliability` report.
+    the machine on all training rows. Also writes the sigmoid, the test scores and the reliability of both.
     """
     test, params = test.aligned_with(train), learner.settle(params)
     label = f"{test.name}_{learner.name.upper()}_calibration"
@@ -53,20 +55,13 @@ def calibrate(
         scored = folder.table("margins", margins)
     labels = [F.col("true_class").alias(test.target_col)] if test.target_col else []
     columns = F.col("sample_id").alias(test.id_col or "sample_id"), *labels, "margin", "prob_1"
+    shares = reliability(scored.where("positive IS NOT NULL").withColumnRenamed("prob_1", "score"), ["file_role"])
     run_concurrently(
         out.spark,
         [
             partial(folder.csv, "prob.csv", lambda: scored.where("file_role = 'test'").select(*columns)),
-            partial(folder.csv, "reliability.csv", partial(reliability, scored), out.encoding),
+            partial(folder.csv, "reliability.csv", lambda: shares.orderBy("file_role", "bin_no"), out.encoding),
             partial(folder.table, "quarantine", lambda: train.rejected().unionByName(test.rejected())),
         ],
     )
     return scored
-
-
-def reliability(scored: DataFrame) -> DataFrame:
-    """Per ``file_role`` and bin of ``prob_1``: the mean probability next to the share of ``positive`` rows."""
-    bin_no = F.expr(f"int(least(floor(prob_1 * {RELIABILITY_BINS}), {RELIABILITY_BINS - 1}))")
-    binned = scored.where("positive IS NOT NULL").withColumn("bin_no", bin_no)
-    shares = "count(*) AS n_rows", "avg(prob_1) AS predicted_share", "avg(int(positive)) AS observed_share"
-    return aggregate(binned, ["file_role", "bin_no"], *shares).orderBy("file_role", "bin_no")

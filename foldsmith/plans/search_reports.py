@@ -56,8 +56,12 @@ def load_trace(log: DataFrame, out: OutputFolder) -> DataFrame:
     return table.read()
 
 
+def fitness_memo(out: OutputFolder) -> FitnessMemo:
+    return FitnessMemo(out / "fitness_memo")
+
+
 def answer_from_memo(population: DataFrame, out: OutputFolder) -> DataFrame:
     """Add newly measured genomes to the stored memo, then answer the waiting ones from it."""
-    memo = FitnessMemo(out / "fitness_memo")
+    memo = fitness_memo(out)
     memo.add(population)
     return memo.answer(population)

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import Imputer, SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from foldsmith.functions.names import quoted
+from foldsmith.identity import fingerprint
 from foldsmith.learners import get_learner
 from foldsmith.learners.base import Task
+from foldsmith.learners.stages import TableClassifier
 from foldsmith.learners.store import SavedModel, tree_rules
 from foldsmith.learners.training import TrainingSet
 from foldsmith.operators.grouping import aggregate
@@ -216,6 +222,25 @@ def load_model_predict_multiclass(spark: SparkSession, data_dir: str, out: Out =
     return scores.selectExpr("row_id", "sample_id", *probs, "pred_class")
 
 
+def predict_with_filled_gaps(spark: SparkSession, data_dir: str, out: Out = None) -> DataFrame:
+    """Score every test row, even one with gaps, by a saved Spark ML pipeline that fills them with training means."""
+    train, test = (tables.read(spark, data_dir, name) for name in ("binary_train", "binary_test"))
+    folder, features = tables.output(spark, out), tables.binary_train(spark, data_dir).feature_names
+    columns = list(map(quoted, features))
+    finite = ", ".join(f"IF(abs(double({name})) < double('inf'), double({name}), NULL) AS {name}" for name in columns)
+    stages = [
+        SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(columns)}), {finite} FROM __THIS__"),
+        Imputer(inputCols=features, outputCols=features),
+        TableClassifier(learner="logistic", inputCols=features, labelCol="true_class", keyCol="row_id"),
+    ]
+    folder.begin("workflow", {"train": fingerprint(train)})
+    fit = partial(Pipeline(stages=stages).fit, train.where("true_class IN (0, 1)"))
+    (folder / "workflow").publish(lambda draft: fit().save(draft.path))
+    scored = PipelineModel.load((folder / "workflow").path).transform(test)
+    probs = scored.withColumn("probs", vector_to_array(scored["probability"]))
+    return probs.selectExpr("row_id", "sample_id", "true_class", _PROB_1, "int(prediction) AS pred_class")
+
+
 def _binary_scores(spark: SparkSession, data_dir: str, learner: str, out: Out, params: str | None) -> DataFrame:
     result = evaluate_holdout(*tables.binary_pair(spark, data_dir), learner, tables.output(spark, out), params)
     return result.scores.selectExpr("row_id", "true_class", _PROB_1, "pred_class")

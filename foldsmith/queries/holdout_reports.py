@@ -38,6 +38,11 @@ def score_histogram_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.score_histogram(thresholds.bin_counts(probabilities, SCORE_FILE))
 
 
+def holdout_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each file's scores can be read as probabilities: predicted and observed shares in ten bins."""
+    return thresholds.reliability(_scores(spark, data_dir).where(_IS_PROBABILITY), SCORE_FILE)
+
+
 def holdout_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC and precision-recall areas of each score file."""
     return curves.curve_areas(_scores(spark, data_dir), SCORE_FILE)

@@ -6,6 +6,7 @@ from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,6 +199,14 @@ def search_with_chosen_metric(spark: SparkSession, data_dir: str, out: Out = Non
     return reduce(DataFrame.unionByName, run_concurrently(spark, searches))
 
 
+def search_with_evaluator(
+    spark: SparkSession, data_dir: str, out: Out = None, population: int = 10, generations: int = 5
+) -> DataFrame:
+    """The logistic model with the best probabilities, as Spark ML's evaluator of log loss judges, by generation."""
+    settings = replace(_sized(population, generations), metric=MulticlassClassificationEvaluator(metricName="logLoss"))
+    return _progress(spark, data_dir, out, "logistic", settings, _C, "-fitness AS log_loss")
+
+
 def linear_svm_search(
     spark: SparkSession, data_dir: str, out: Out = None, population: int = 10, generations: int = 5
 ) -> DataFrame:

@@ -22,7 +22,7 @@ class FitnessMemo:
         self.table = KeyedTable(location, StructType.fromDDL(_SCHEMA), genomes.MEMO_KEY)
 
     def add(self, population: DataFrame, load_no: int | None = None) -> bool:
-        """Store the measured genomes that the memo lacks, each from its lowest ``genome_id``; says if there were any."""
+        """Store the measured genomes that the memo lacks, each from its lowest id. Returns whether there were any."""
         return self.table.insert_new(genomes.memo_entries(population).withColumn("load_no", F.lit(load_no)))
 
     def answer(self, population: DataFrame) -> DataFrame:

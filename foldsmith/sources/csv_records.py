@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.errors import UnusableData
@@ -109,7 +109,7 @@ def _placed_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
 
 
 def _lines_in_both_cases(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Lines with their ``place`` in their split, and ``start_if_…``: that of their record's first line, if it has one."""
+    """Lines with their ``place`` in their split, and that of their record's first line there as ``start_if_…``."""
     text = "make_valid_utf8(value)" if encoding == UTF_8 else f"decode(binary(value), '{encoding}')"
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",

@@ -97,10 +97,7 @@ class Dataset:
         else:
             for slot, feature in enumerate(features):
                 columns += _cell_columns(feature, types[feature], slot)
-        if key_col:
-            cells = frame.selectExpr(f"bigint({quoted(key_col)}) AS row_id", *columns)
-        else:
-            cells = _numbered(frame, columns)
+        cells = _keyed(frame, key_col, columns)
         if is_wide and has_text:
             cells = cells.selectExpr("*", f"transform(raw_features, cell -> {cell_number('cell')}) AS numbers")
         if is_wide and (key_col or has_text) and not cells.isStreaming:
@@ -133,7 +130,7 @@ class Dataset:
         numbers, missing = f"{quoted(array_col)}::array<double>", f"array_repeat(double(NULL), {len(features)})"
         columns = _role_columns({field.name: field.dataType for field in frame.schema}, id_col, target_col, ())
         columns.append(f"IF(size({quoted(array_col)}) = {len(features)}, {numbers}, {missing}) AS raw_features")
-        cells = frame.selectExpr(f"bigint({quoted(key_col)}) row_id", *columns) if key_col else _numbered(frame, columns)
+        cells = _keyed(frame, key_col, columns)
         slots = {feature: slot for slot, feature in enumerate(features)}
         labels = None if classes is None else tuple(sorted(classes))
         return PackedDataset(name, cells, slots, tuple(features), id_col, target_col, labels, (), origin)
@@ -324,6 +321,10 @@ def matching_columns(frame: DataFrame, starts: str = "", ends: str = "", contain
     return [name for name in frame.columns if name.startswith(starts) and name.endswith(ends) and contains in name]
 
 
+def _keyed(frame: DataFrame, key_col: str | None, columns: Sequence[str]) -> DataFrame:
+    return frame.selectExpr(f"bigint({quoted(key_col)}) AS row_id", *columns) if key_col else _numbered(frame, columns)
+
+
 def _numbered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Parse the input once and number its rows from 0 by file and place, without shuffling them."""
     try:

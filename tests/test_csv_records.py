@@ -9,7 +9,8 @@ import pytest
 
 from foldsmith.cli import main
 from foldsmith.errors import UnusableData
-from foldsmith.runtime import setting_applied
+from foldsmith.operators.raw_files import file_lines, with_header
+from foldsmith.runtime import local_frame, setting_applied
 from foldsmith.sources.csv_files import CODE_PAGE_932, write_csv
 from foldsmith.sources.csv_records import read_records
 from foldsmith.sources.datasets import read_dataset
@@ -69,12 +70,22 @@ def test_files_that_cannot_be_read_safely_are_refused(spark, tmp_path, texts, co
         read_records(spark, str(tmp_path), max_record_lines=3)
 
 
+def test_files_that_are_held_in_a_table_may_have_such_cells_too(spark):
+    text = '\N{BYTE ORDER MARK}"a\nb",c\r\n"x,\r\n\n""y""",1\r\n\n5" disk,2\n"open,3\n4,5'
+    files = with_header(local_frame(spark, [(text,)], "csv_text string"))
+    assert files.first().header == ["a\nb", "c"]
+    found = dict(file_lines(files).select("line_no", "cells").collect())
+    assert (found[3], found[7], found[9], len(found)) == (['x,\r\n\n"y"', "1"], ['5" disk', "2"], ["4", "5"], 4)
+
+
 def test_ingesting_types_the_sound_records_and_keeps_the_others_whole(spark, tmp_path):
     refused = ['2,"b\nb",1,,', "3,c,inf,1,", '4,"d\r\n",1', "5,e,1,0.5,"]
-    (tmp_path / "raw.csv").write_bytes("\n".join(["no,id,x,y,note", '9007199254740993,007,1e2,1.0,"a\nb"', *refused]).encode())
+    lines = ["no,id,x,y,note", '9007199254740993,007,1e2,1.0,"a\nb"', *refused]
+    (tmp_path / "raw.csv").write_bytes("\n".join(lines).encode())
     options = f"--data {tmp_path}/raw.csv --id id --target y --key no --text-columns note --out {tmp_path}/out"
     assert main(["ingest", *options.split()], spark) == 0
-    assert pd.read_parquet(tmp_path / "out/raw.parquet").values.tolist() == [[9007199254740993, "007", 100.0, 1, "a\nb"]]
+    typed = pd.read_parquet(tmp_path / "out/raw.parquet")
+    assert typed.values.tolist() == [[9007199254740993, "007", 100.0, 1, "a\nb"]]
     quarantine = pd.read_parquet(tmp_path / "out/raw_quarantine").sort_values("line_no")
     assert list(quarantine.line_no) == [4, 6, 7, 9] and list(quarantine.text) == refused
     assert list(quarantine.status) == ["bad_target", "bad_feature", "bad_shape", "bad_target"]

@@ -266,7 +266,8 @@ def test_training_margins_are_held_out_and_the_sigmoid_is_the_best_for_them(resu
     np.testing.assert_allclose(rows.prob_1, sigmoid(slope * rows.margin + intercept), atol=1e-6)
     np.testing.assert_allclose(results["kernel_svm_holdout_binary"].prob_1, new.prob_1, atol=1e-9)
     stem = folder / "calibrate_on_held_out_margins/binary_test_SVM_calibration"
-    assert len(read_report(stem / "prob.csv")) == len(new) and read_report(stem / "reliability.csv").n_rows.sum() == len(rows)
+    assert len(read_report(stem / "prob.csv")) == len(new)
+    assert read_report(stem / "reliability.csv").n_rows.sum() == len(rows)
 
 
 def test_every_run_that_can_be_trained_predicts_with_its_own_saved_model(spark, results, folder, made_dir):
@@ -283,10 +284,11 @@ def test_every_run_that_can_be_trained_predicts_with_its_own_saved_model(spark,
 
 
 def test_a_batch_scores_files_without_a_target_on_their_own_scale(spark, made_dir, out):
-    texts = [("old.csv", "id,x,y\na,1,3\nb,2,7\nc,4,3\nd,8,7\ne,9,7.0\nf,NA,3"), ("new.csv", 'x,id\n10,"p,q"\n\n30,\n1\n,z')]
-    files = local_frame(spark, [(n, *text) for n, text in enumerate(texts)], "file_id long, data_path string, csv_text string")
+    old, new = "id,x,y\na,1,3\nb,2,7\nc,4,3\nd,8,7\ne,9,7.0\nf,NA,3", 'x,id\n10,"p,q"\n\n30,\n1\n,z'
+    files = local_frame(spark, [(0, "old.csv", old, None), (1, "new.csv", new, None)], tables.SCHEMAS["csv_files"])
     run = "old.csv", "new.csv", "id", "y"
-    runs = local_frame(spark, [(1, *run, "logistic", None, ""), (2, *run, "lnsvm", "0", "")], tables.SCHEMAS["run_manifest"])
+    manifest = [(1, *run, "logistic", None, ""), (2, *run, "lnsvm", "0", "")]
+    runs = local_frame(spark, manifest, tables.SCHEMAS["run_manifest"])
     space = tables.read(spark, made_dir, "param_space")
     found = sorted(predict_manifest(runs, files, space, out).collect())
     x = np.array([[1.0], [2], [4], [8], [9]])
@@ -298,6 +300,14 @@ def test_a_batch_scores_files_without_a_target_on_their_own_scale(spark, made_di
     assert predict_manifest(runs.where("run_id = 2"), files, space, out.within("refused")).collect() == []
 
 
+def test_a_saved_workflow_fills_gaps_with_training_means_and_scores_every_row(results, made_dir):
+    train, test = (pd.read_parquet(f"{made_dir}/binary_{role}.parquet") for role in ("train", "test"))
+    features, train = feature_names(train), train[train.true_class.isin([0, 1])]
+    known, new = (rows[features].replace([np.inf, -np.inf], np.nan) for rows in (train, test.sort_values("row_id")))
+    expected = holdout_probs(known.fillna(known.mean()).assign(true_class=train.true_class), new.fillna(known.mean()))
+    np.testing.assert_allclose(results["predict_with_filled_gaps"].prob_1, expected[:, 1], atol=1e-7)
+
+
 def test_a_used_folder_is_refused(spark, results, folder, made_dir):
     path, pair = str(folder / "holdout_evaluate_binary"), tables.binary_pair(spark, made_dir)
     with pytest.raises(OutputExists, match="resume"):

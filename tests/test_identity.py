@@ -48,7 +48,7 @@ def mean_of(value: str):
 
 @pytest.mark.parametrize(
     "change",
-    [("np.sqrt", "np.log"), ("depth=3", "depth=4"), ('"alarm"', '"calm"'), ("Cost(2)", "Cost(3)"), ("value *", "value +")],
+    [("sqrt", "log"), ("depth=3", "depth=4"), ("alarm", "calm"), ("Cost(2)", "Cost(3)"), ("value *", "value +")],
 )
 def test_whatever_a_rule_uses_is_part_of_it(change):
     assert digest_of_rule(RULE_MODULE.replace(*change)) != digest_of_rule(RULE_MODULE)
@@ -57,7 +57,8 @@ def test_whatever_a_rule_uses_is_part_of_it(change):
 def test_comments_and_the_process_are_no_part_of_a_rule():
     script = "from tests.test_identity import *; print(digest_of_rule('# A remark.' + RULE_MODULE))"
     options = {"env": os.environ | {"PYTHONHASHSEED": "7"}, "cwd": Path(__file__).parents[1], "timeout": 120}
-    assert subprocess.check_output([sys.executable, "-c", script], text=True, **options).strip() == digest_of_rule(RULE_MODULE)
+    elsewhere = subprocess.check_output([sys.executable, "-c", script], text=True, **options)
+    assert elsewhere.strip() == digest_of_rule(RULE_MODULE)
 
 
 def test_equal_things_made_twice_agree_and_different_ones_do_not(spark):
@@ -90,7 +91,8 @@ def test_a_rule_that_changes_while_it_is_used_can_name_itself():
 def test_a_search_is_resumed_with_its_own_rule_only(spark, made_dir, out):
     def search(value: str, stop_after=None):
         settings = SearchSettings(population=2, generations=2, metric=mean_of(value))
-        return run_search(tables.binary_train(spark, made_dir), "logistic", replace(out, resume=True), settings, stop_after)
+        data, folder = tables.binary_train(spark, made_dir), replace(out, resume=True)
+        return run_search(data, "logistic", folder, settings, stop_after)
 
     assert search("int(true_class = pred_class)", stop_after=0).n_generations() == 1
     with pytest.raises(OutputExists):

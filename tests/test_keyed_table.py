@@ -136,7 +136,8 @@ def test_a_thousand_loads_leave_few_segments_and_rewrite_each_row_only_a_few_tim
 
 def test_the_memo_keeps_each_genomes_first_measurement(spark, out):
     def population(*rows):
-        return local_frame(spark, rows, "genome_id long, population_id long, bits array<int>, reals array<double>, fitness double")
+        schema = "genome_id long, population_id long, bits array<int>, reals array<double>, fitness double"
+        return local_frame(spark, rows, schema)
 
     memo = FitnessMemo(out / "memo")
     memo.add(population((5, 1, [1], [0.0], 0.5), (6, 1, [1], [-0.0], 0.6), (4, 1, [1], [0.0], float("nan"))), load_no=0)

@@ -166,23 +166,24 @@ def test_the_searchs_kernel_machine_equals_an_exact_fit_on_its_landmarks(spark,
 
 
 def test_kernel_probabilities_are_reliable_although_the_machine_overfits(spark):
-    """Half of the labels are noise. A sigmoid fitted to the machine's own training margins would trust them too much."""
+    """Most labels are noise. A sigmoid fitted to the machine's training margins would trust it too much."""
     rng = np.random.default_rng(0)
-    x = rng.normal(size=(6200, 8))
-    y = (rng.random(len(x)) < np.where(x[:, 0] > 0, 0.75, 0.25)).astype(int)
-    rows = spark.createDataFrame(pd.DataFrame(x).add_prefix("f_").assign(row_id=range(len(x)), sample_id="", true_class=y))
+    x = rng.normal(size=(7000, 60))
+    y = (rng.random(len(x)) < np.where(x[:, 0] > 0, 0.65, 0.35)).astype(int)
+    table = pd.DataFrame(x).add_prefix("f_").assign(row_id=range(len(x)), sample_id="", true_class=y)
+    rows = spark.createDataFrame(table)
     data, learner = tables.as_dataset(rows, "rows", (0, 1)), get_learner("svm")
-    with TrainingSet(tables.as_dataset(rows.where("row_id < 200"), "few", (0, 1))) as training:
+    with TrainingSet(tables.as_dataset(rows.where("row_id < 1000"), "few", (0, 1))) as training:
         (model,) = learner.fit(training, [Task(training.all_columns, learner.defaults)])
     margins = np.stack(to_pandas(learner.decision_values(data.usable(), model)).margins)[:, 0]
-    slope, intercept = brute_force.fit_sigmoid(margins[:200], y[:200] == 1)
+    slope, intercept = brute_force.fit_sigmoid(margins[:1000], y[:1000] == 1)
 
     def calibration_error(probs):
-        fifths = np.array_split(200 + np.argsort(probs[200:]), 5)
+        fifths = np.array_split(1000 + np.argsort(probs[1000:]), 5)
         return np.mean([abs(probs[rows].mean() - y[rows].mean()) for rows in fifths])
 
     error = calibration_error(np.stack(to_pandas(learner.score(data.usable(), [model])).probs)[:, 1])
-    assert error < 0.06 and error < calibration_error(brute_force.sigmoid(slope * margins + intercept)) / 2
+    assert error < 0.04 < calibration_error(brute_force.sigmoid(slope * margins + intercept))
 
 
 def test_no_held_out_label_reaches_a_kernel_machine_or_its_sigmoid(spark, made_dir):

@@ -27,7 +27,8 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, made_dir, folder):
-    small = dict.fromkeys(["boosting_search", "search_with_custom_learner"], {"population": 4, "generations": 2})
+    slow = ["boosting_search", "search_with_custom_learner", "search_with_evaluator"]
+    small = dict.fromkeys(slow, {"population": 4, "generations": 2})
     return JobResults(spark, made_dir, folder, ahead=jobs("searches"), options=small)
 
 
@@ -77,6 +78,18 @@ def test_each_metric_is_what_it_says(results, train):
         assert row.fitness > fold_means(train, feature_names(train))[row.metric] - 0.03
 
 
+def test_an_evaluators_loss_falls_and_is_that_of_independent_fits(results, train):
+    best = results["search_with_evaluator"].sort_values("generation")
+    folds = brute_force.ordered_folds(train.true_class)
+    assert best.log_loss.is_monotonic_decreasing and best.fitness.equals(-best.log_loss)
+    winner, labels, losses = best.iloc[-1], train.true_class.to_numpy(), []
+    x = brute_force.standardised(train, train, winner.features)
+    for scored in (folds == fold for fold in range(5)):
+        probs = linear_probs(x[~scored], labels[~scored], x[scored], c=winner.c)
+        losses.append(-np.log(probs[np.arange(len(probs)), labels[scored]]).mean())
+    assert winner.log_loss == pytest.approx(np.mean(losses))
+
+
 def test_linear_svm_fitness_is_that_of_the_converged_model(results, train):
     for row in results["linear_svm_search"].itertuples():
         assert 0 < row.c < 1 and 0 < row.tol < 1

@@ -23,7 +23,8 @@ from tests.support import to_pandas
 
 
 def scores_of(stage, rows):
-    return to_pandas(stage.transform(rows).select("row_id", vector_to_array("probability").alias("probs"), "prediction").where("prediction IS NOT NULL"))
+    scored = stage.transform(rows).where("prediction IS NOT NULL")
+    return to_pandas(scored.select("row_id", vector_to_array("probability").alias("probs"), "prediction"))
 
 
 @pytest.mark.parametrize("read", [tables.binary_train, tables.multiclass_rows])
@@ -85,7 +86,9 @@ def test_evaluators_agree_with_the_built_in_metrics_and_higher_is_better(spark,
 
 
 def test_a_search_takes_an_evaluator(spark, made_dir, out):
-    settings = SearchSettings(population=1, generations=1, metric=MulticlassClassificationEvaluator(metricName="accuracy"), scaling="all")
+    evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
+    settings = SearchSettings(population=1, generations=1, metric=evaluator, scaling="all")
     winner = run_search(tables.binary_train(spark, made_dir), "logistic", out, settings).winner()
-    exact = brute_force.fold_means(brute_force.usable(made_dir, "binary_train", 2), winner.features, c=winner.params["C"])
+    rows = brute_force.usable(made_dir, "binary_train", 2)
+    exact = brute_force.fold_means(rows, winner.features, c=winner.params["C"])
     assert winner.fitness == pytest.approx(exact.accuracy)

@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 
 from foldsmith.errors import BadParameters
-from foldsmith.learners import bagging, boosting, get_learner, tree_passes, trees
+from foldsmith.learners import bagging, boosting, get_learner, tree_growth, tree_passes, trees
 from foldsmith.learners import training as training_module
 from foldsmith.learners.base import Task
 from foldsmith.learners.training import TrainingSet
@@ -38,7 +39,8 @@ def boosted(spark, x, y, *settings):
     """The training rows' probabilities under each of the settings."""
     learner = get_learner("xgb")
     with TrainingSet(as_dataset(spark, x, y), scaling="none") as training:
-        models = learner.fit(training, [Task((0, 1, 2), learner.settle(each | {"max_bins": len(x)})) for each in settings])
+        tasks = [Task((0, 1, 2), learner.settle(params | {"max_bins": len(x)})) for params in settings]
+        models = learner.fit(training, tasks)
     return [learner.probabilities(model, x.T)[1] for model in models]
 
 
@@ -58,6 +60,14 @@ def test_a_tree_equals_one_grown_by_recursion(split, leaf, depth):
     np.testing.assert_allclose(tree.predict(codes)[:, 0], expected, atol=1e-9)
 
 
+def test_counting_in_steps_changes_no_tree(monkeypatch):
+    x, y = curved_rows(200)
+    job = partial(grown, x.T.argsort().argsort(), [y, np.ones(200)], max_depth=9, n_tried=2)
+    at_once = job()
+    monkeypatch.setattr(tree_growth, "VALUES_PER_STEP", 50)
+    assert all(map(np.array_equal, job(), at_once))
+
+
 def test_trees_grow_as_deep_as_they_are_allowed():
     codes, stats = np.arange(70)[None], [np.arange(70) % 2, np.ones(70)]
     assert list(grown(codes, stats, max_depth=80, n_tried=1).predict(codes)[:, 0]) == list(stats[0])
@@ -92,7 +102,10 @@ def test_a_tiny_subsample_is_applied_as_given(spark):
 
 @pytest.mark.parametrize(
     ("name", "params"),
-    [("rf", {"n_estimators": 12, "min_samples_split": 8}), ("xgb", {"n_estimators": 3, "max_depth": 2, "subsample": 0.7})],
+    [
+        ("rf", {"n_estimators": 12, "min_samples_split": 8}),
+        ("xgb", {"n_estimators": 3, "max_depth": 2, "subsample": 0.7}),
+    ],
 )
 def test_the_plans_for_large_data_grow_exactly_the_same_trees(spark, monkeypatch, name, params):
     """Small limits force many blocks, histograms in parts and summed in a tree, many bundles and stored margins."""
@@ -120,7 +133,8 @@ def test_the_plans_for_large_data_grow_exactly_the_same_trees(spark, monkeypatch
 
 @pytest.mark.parametrize("name", ["rf", "xgb"])
 def test_one_model_is_grown_by_many_tasks_and_no_row_is_fetched(spark, monkeypatch, name):
-    rows = spark.range(40_000).selectExpr("id AS row_id", "'' AS sample_id", "int(sin(id) > 0) true_class", "sin(id) f_x")
+    columns = "id AS row_id", "'' AS sample_id", "int(sin(id) > 0) AS true_class", "sin(id) AS f_x"
+    rows = spark.range(40_000).selectExpr(*columns)
     fetched, learner, tracker = [], get_learner(name), spark.sparkContext.statusTracker()
 
     def recording(fetch):

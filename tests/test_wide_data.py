@@ -76,7 +76,9 @@ def test_a_wide_file_from_the_command_line(spark, tmp_path):
     rows[120:].iloc[:, ::-1].to_parquet(tmp_path / "test.parquet", index=False)
     (tmp_path / "params.txt").write_text("C=0.002,random_state=1")
     files = f"--train {tmp_path}/train.csv --test {tmp_path}/test.parquet --params {tmp_path}/params.txt"
-    assert main(f"holdout {files} --id name --target true_class --learner logistic --out {tmp_path}".split(), spark) == 0
+    command = f"holdout {files} --id name --target true_class --learner logistic --out {tmp_path}"
+    assert main(command.split(), spark) == 0
     scores = read_report(tmp_path / "test_LOGISTICprob.csv").sort_values("name")
-    np.testing.assert_allclose(scores.prob_1, brute_force.holdout_probs(rows[:120], rows[120:], c=0.002)[:, 1], atol=1e-4)
+    expected = brute_force.holdout_probs(rows[:120], rows[120:], c=0.002)
+    np.testing.assert_allclose(scores.prob_1, expected[:, 1], atol=1e-4)
     assert len(read_report(tmp_path / "test_LOGISTICimp.csv")) == 1201

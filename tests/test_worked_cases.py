@@ -64,7 +64,7 @@ def check(spark, tmp_path_factory):
 
     def check(job, columns: str, expected: list[tuple], where: str = "true") -> None:
         found = sorted(map(tuple, job(spark, str(folder)).where(where).select(*columns.split()).collect()))
-        assert found == [tuple(pytest.approx(cell) if isinstance(cell, float) else cell for cell in row) for row in expected]
+        assert found == [tuple(pytest.approx(x) if isinstance(x, float) else x for x in row) for row in expected]
 
     return check
 
