@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
@@ -25,7 +26,7 @@ from foldsmith.learners.scoring import target_classes
 from foldsmith.learners.tree_growth import OPEN, Draws, Grove, Growth, Tree, join
 from foldsmith.learners.tree_passes import Key, Planting, TreeRows, grow_level, receive, send, tree_seeds, uniform_draws
 from foldsmith.learners.tree_rows import BinnedRows, Block, unpacked
-from foldsmith.runtime import Batches, map_batches, materialize, materialize_result
+from foldsmith.runtime import Batches, cached, map_batches, materialize, materialize_result
 
 # Gradients and curvatures are rounded to multiples of this.
 UNIT = 2.0**-30
@@ -86,21 +87,25 @@ def grow_boosted(rows: BinnedRows, models: Sequence[Model], as_rows: TreeRows, s
 
 def _by_passes(rows: BinnedRows, ensembles: Sequence[Ensemble], as_rows: TreeRows, schema: str) -> DataFrame:
     """Finished trees go to a table whenever the margins do, so only the recent ones are ever held here."""
-    tables, grown = [], []
-    while grow_level(rows, ensembles):
-        ripe = [each for each in ensembles if each.tree_numbers and not len(each.grove.nodes_that_are(OPEN))]
-        grown += [as_rows(*ensemble.harvest()) for ensemble in ripe]
-        n_recent = [len(ensemble.recent) for ensemble in ensembles if ensemble.tree_numbers]
-        if n_recent and max(n_recent) < TREES_PER_CHECKPOINT:
-            continue
-        nodes, grown = pa.Table.from_batches(grown).combine_chunks(), []
-        tables.append(materialize(rows.blocks.sparkSession.createDataFrame(nodes, schema)))
-        if n_recent:
+    spark, tables = rows.blocks.sparkSession, []
+    while True:
+        with cached(rows.blocks) if tables else nullcontext():
+            nodes = pa.Table.from_batches([as_rows(*numbered) for numbered in _next_trees(rows, ensembles)])
+            tables.append(materialize(spark.createDataFrame(nodes.combine_chunks(), schema)))
+            if not any(ensemble.tree_numbers for ensemble in ensembles):
+                return reduce(DataFrame.unionByName, tables)
             updated = map_batches(rows.blocks, partial(_update_margins, ensembles), "packed binary")
             rows = replace(rows, blocks=materialize(updated))
-            for ensemble in ensembles:
-                ensemble.recent = []
-    return reduce(DataFrame.unionByName, tables)
+        for ensemble in ensembles:
+            ensemble.recent = []
+
+
+def _next_trees(rows: BinnedRows, ensembles: Sequence[Ensemble]) -> Iterator[tuple[int, int, Tree]]:
+    """Grow until all ensembles are finished or it is time to store the margins. None waits for another's tree."""
+    while max(len(ensemble.recent) for ensemble in ensembles) < TREES_PER_CHECKPOINT and grow_level(rows, ensembles):
+        for ensemble in ensembles:
+            if ensemble.tree_numbers and not len(ensemble.grove.nodes_that_are(OPEN)):
+                yield ensemble.harvest()
 
 
 def _by_ensemble(rows: BinnedRows, ensembles: Sequence[Ensemble], as_rows: TreeRows, schema: str) -> DataFrame:
