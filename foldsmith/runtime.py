@@ -8,7 +8,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -17,7 +17,7 @@ from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import TaskContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,10 +29,13 @@ Batches = Iterator[pa.RecordBatch]
 MAX_CONCURRENT_ACTIONS = 8
 
 # A task holds a few Arrow batches outside the executor's heap. Sessions that name no size get this one.
-BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
 
 _scoped_scratch: ContextVar[list[Location] | None] = ContextVar("scoped_scratch", default=None)
 
+# What a Python worker keeps between tasks, each with the stage that used it last.
+_kept: dict[Hashable, tuple[int | None, object]] = {}
+
 _shipping_lock = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -101,8 +104,21 @@ def _ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def kept_in_worker(key: Hashable, build: Callable[[], T]) -> T:
+    """A costly object that a Python worker keeps from task to task, until it has worked on a stage without it."""
+    _kept[key] = _stage_id(), _kept[key][1] if key in _kept else build()
+    return _kept[key][1]
+
+
+def _stage_id() -> int | None:
+    task = TaskContext.get()
+    return task.stageId() if task else None
+
+
 def release_memory() -> None:
     """Hand what Arrow and NumPy have freed back to the system. A reused Python worker would keep its peak."""
+    for key in [key for key, (stage_id, _) in _kept.items() if stage_id != _stage_id()]:
+        del _kept[key]
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
@@ -130,7 +146,7 @@ def map_groups(frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Tab
 
     def run(group: pa.Table) -> pa.Table:
         result = function(group)
-        if group.nbytes > BATCH_BYTES // 8:
+        if group.nbytes > BATCH_BYTES // 3:
             release_memory()
         return result
 
