@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Tasks work through their texts in steps of about this size, whatever batches Spark sends.
-BYTES_PER_STEP = 2 * 2**20
+BYTES_PER_STEP = 2**20
 BYTES_PER_ROW = 512
 
 

@@ -8,7 +8,7 @@ import os
 import string
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import partial
 from importlib import metadata
 from itertools import chain, pairwise
 from pathlib import Path
@@ -21,6 +21,7 @@ import tokenizers
 
 from foldsmith.errors import BadParameters
 from foldsmith.llm.arrays import cut_bytes, flat_bytes, offsets_of
+from foldsmith.runtime import kept_in_worker, release_memory
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 ID_TYPE = np.dtype("<u4")
@@ -59,6 +60,13 @@ class Tokenizer:
 
     library: str
     content: bytes = field(repr=False)
+    separators: dict[str, int] | None = field(default=None, init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        """Note the special tokens of a tokenizer that encodes by word, so that no worker has to parse the file."""
+        if self.library == "tokenizers" and _encodes_by_word(definition := json.loads(self.content)):
+            special = {token["content"]: token["id"] for token in definition["added_tokens"]}
+            object.__setattr__(self, "separators", special)
 
     @classmethod
     def read(cls, name: str, folder: str | None = None) -> Tokenizer:
@@ -83,7 +91,7 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's."""
-        return _encoder(self).encode(texts)
+        return kept_in_worker(self, partial(_encoder, self)).encode(texts)
 
 
 def _steps(stage: dict | None, listed_under: str) -> list[dict]:
@@ -178,9 +186,7 @@ class _WordEncoder:
         return [packed[gap + size : end] for gap, end in pairwise([-size, *gaps, len(packed)])]
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer: Tokenizer) -> _TextEncoder | _WordEncoder:
-    """Kept for the life of the Python worker, with the words it has learnt."""
     if tokenizer.library == "sentencepiece":
         processor = sentencepiece.SentencePieceProcessor(model_proto=tokenizer.content)
         return _TextEncoder(lambda strings: processor.encode(strings, num_threads=1))
@@ -190,11 +196,11 @@ def _encoder(tokenizer: Tokenizer) -> _TextEncoder | _WordEncoder:
     loaded = tokenizers.Tokenizer.from_buffer(tokenizer.content)
     loaded.no_truncation()
     loaded.no_padding()
+    release_memory()
 
     def encode_strings(strings: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in loaded.encode_batch_fast(strings, add_special_tokens=False)]
 
-    definition = json.loads(tokenizer.content)
-    if not _encodes_by_word(definition):
+    if tokenizer.separators is None:
         return _TextEncoder(encode_strings)
-    return _WordEncoder(encode_strings, {token["content"]: token["id"] for token in definition["added_tokens"]})
+    return _WordEncoder(encode_strings, tokenizer.separators)
