@@ -3,30 +3,31 @@
 The words of each source are laid end to end in a seeded order of its documents and cut into blocks
 of equal length. Every output shard draws how many blocks it takes from each source. A source's n-th
 slot in the output is mapped through a pseudorandom permutation, a new one for each epoch, to the
-index of a block, and slots and blocks are joined by that index. No list of blocks is ever shuffled
-in one place, and a source is repeated only after all of it has been used.
+index of a block, and slots and blocks are joined by that index. No list of blocks or of sources is
+ever held in one place, and a source is repeated only after all of it has been used.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.errors import BadParameters, UnusableData
+from foldsmith.errors import BadParameters
 from foldsmith.functions.draws import random_key, scramble
 from foldsmith.llm import frames
 from foldsmith.llm.arrays import enumerate_runs
-from foldsmith.operators.grouping import aggregate, join_lookup
+from foldsmith.operators.grouping import Lookup, aggregate, join_lookup
 from foldsmith.operators.ordering import running
-from foldsmith.runtime import local_frame, map_batches, materialize, shuffle_partitions
+from foldsmith.runtime import local_frame, map_groups, materialize, shuffle_partitions
 
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
+Weights = Mapping[str | None, float] | DataFrame | Callable[[DataFrame], Column]
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]*"
@@ -35,20 +36,24 @@ SPACE = r"[\x20\x09-\x0D]*"
 SHARDS_PER_STRIPE = 16
 FEISTEL_STEPS = 4
 
+# A large source's shares of the stripes are listed so many at a time, by different tasks.
+SHARES_PER_STEP = 4096
+
+# Weights are rounded up to whole numbers of this many bits, so that their sums are exact in any order.
+WEIGHT_BITS = 62
+
+_SLOTS = "shard long, slot long, source_no long, epoch long, block long, n_words long"
+
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``total_share`` times the words of the corpus, and at most ``max_epochs`` times a source's.
-
-    One row per source is planned in one place, so more than ``max_sources`` of them are refused.
-    """
+    """The mix has ``total_share`` times the words of the corpus, and at most ``max_epochs`` times a source's."""
 
     total_share: float = 1.0
     max_epochs: float = 2.0
     block_words: int = 2048
     shard_blocks: int = 256
     seed: int = 0
-    max_sources: int = 1_000_000
 
     def __post_init__(self) -> None:
         if min(self.total_share, self.max_epochs) < 0 or min(self.block_words, self.shard_blocks) < 1:
@@ -103,28 +108,21 @@ class Mix:
 def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> Mix:
     """Mix documents by their ``source``. Each source gives its target, rounded down to whole words.
 
-    ``weights`` maps sources to weights, with 0 for those it lacks, or is a function of all sources in
-    code point order. Null is a source of its own and comes last. Documents without words have size 0
-    and are never taken. Every row is a document of its own, even if it is repeated or its id is null.
+    ``weights`` is a mapping or a table of ``source`` and ``weight``. A source that it lacks weighs 0, and one
+    that it repeats gets the largest of its weights. It may also be a function that gives the weight as a column
+    of a table with ``source``, ``source_size`` and ``source_no``, which counts from 0 in code point order.
+
+    There may be as many sources as documents. Null is a source of its own and comes last. Documents without words
+    have size 0 and are never taken. Every row is a document of its own, even if it is repeated or its id is null.
     """
-    spark, block = docs.sparkSession, settings.block_words
+    block = settings.block_words
     size = F.regexp_count(frames.text(), F.lit(WORD)).cast("long").alias("size")
     sized = materialize(docs.select(frames.doc_key(_source()), _source(), size))
-    totals = dict(aggregate(sized, ["source"], "sum(size)").limit(settings.max_sources + 1).collect())
-    if len(totals) > settings.max_sources:
-        raise UnusableData(f"there are over {settings.max_sources} sources; group them or raise max_sources")
-
-    names = sorted(totals, key=lambda name: (name is None, name))
-    sizes = [totals[name] for name in names]
-    shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    targets = share_out(sizes, shares, settings.total_share, settings.max_epochs)
-    sources = local_frame(
-        spark,
-        list(zip(names, range(len(names)), sizes, map(float, targets))),
-        "name string, source_no long, source_size long, target double",
-    )
+    sources = Lookup.store(share_out(_weighted_sources(sized, weights), settings.total_share, settings.max_epochs))
 
-    rows = sized.join(F.broadcast(sources), F.expr("source <=> name")).drop("name")
+    # Within a struct, the null source is a key like any other.
+    targets = sources.select("struct(source) AS name", "source_no", "source_size", "target")
+    rows = targets.join(sized.withColumn("name", F.struct("source")), ["name"], ["doc_key"]).drop("name")
     rows = rows.withColumn("draw", random_key("mix", settings.seed, "doc_key"))
     layout = frames.numbered(running(rows, ["source_no"], ["draw"], sums={"stream_end": "size"}), "row_no")
     in_blocks = layout.where("size > 0").selectExpr(
@@ -135,8 +133,8 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
         "stream_end - size AS stream_start",
         f"explode(sequence((stream_end - size) DIV {block}, (stream_end - 1) DIV {block})) AS block",
     )
-    slots = _draw_slots(spark, np.array(sizes, np.int64), np.fromiter(map(int, targets), np.int64), settings)
-    # Spark takes the slots to be as few as their stripes, so they are stored and measured before the join.
+    slots = _draw_slots(sources.frame, settings)
+    # Spark takes the slots to be as few as their sources, so they are stored and measured before the join.
     spans = (
         join_lookup(in_blocks, slots, ["source_no", "block"])
         .withColumn("first", F.expr(f"greatest(stream_start, block * {block})"))
@@ -151,18 +149,35 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     return Mix(docs, layout, materialize(spans))
 
 
-def share_out(sizes: Sequence[int], weights: Sequence[float], total_share: float, max_epochs: float) -> list[Fraction]:
-    """Targets in proportion to ``weights``; what would exceed a source's limit goes to the others, by weight."""
-    if len(weights) != len(sizes) or not all(0 <= weight < np.inf for weight in weights):
-        raise BadParameters("every source needs a finite weight that is not negative")
-    weights = [Fraction(weight) for weight in weights]
-    words_left, weight_left = Fraction(total_share) * sum(sizes), sum(weights)
-    targets = [Fraction(0)] * len(sizes)
-    # Sources reach their limits in the order of size per weight.
-    for i in sorted((i for i, weight in enumerate(weights) if weight), key=lambda i: sizes[i] / weights[i]):
-        targets[i] = min(Fraction(max_epochs) * sizes[i], words_left * weights[i] / weight_left)
-        words_left, weight_left = words_left - targets[i], weight_left - weights[i]
-    return targets
+def share_out(sources: DataFrame, total_share: float, max_epochs: float) -> DataFrame:
+    """Add a ``target`` in proportion to ``weight``; what would exceed a source's limit goes to the others, by weight.
+
+    Each step is one aggregate that finds which sources are now at their limit. It cuts the product of the
+    excess and the weight that is left to a quarter or less, so the steps are few however many the sources are.
+    """
+    n_bad, heaviest, n_words = sources.selectExpr(
+        "count_if(NOT coalesce(weight >= 0 AND weight < double('inf'), false))", "max(weight)", "sum(source_size)"
+    ).first()
+    if n_bad:
+        raise BadParameters(f"every source needs a finite weight that is not negative, but {n_bad} have none")
+    if not heaviest:
+        return sources.withColumn("target", F.lit(0.0))
+
+    units = F.ceil(F.col("weight") / 2.0 ** (math.frexp(heaviest)[1] - 1) * 2.0 ** (WEIGHT_BITS - 1))
+    limit = F.when(units > 0, float(max_epochs) * F.col("source_size")).otherwise(0.0)
+    is_full, n_full_before = F.lit(False), -1
+    while True:
+        n_full, full_words, units_left = sources.agg(
+            F.count_if(is_full),
+            F.sum(F.when(is_full & (units > 0), F.col("source_size")).otherwise(0)),
+            F.sum(F.when(~is_full, units).cast("decimal(28, 0)")),
+        ).first()
+        if not units_left:
+            return sources.withColumn("target", limit)
+        share = max(0.0, float(total_share * n_words - max_epochs * full_words)) * units / float(units_left)
+        if n_full <= n_full_before:
+            return sources.withColumn("target", F.least(limit, share))
+        is_full, n_full_before = share >= limit, n_full
 
 
 def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -191,42 +206,82 @@ def draw_counts(random: np.random.Generator, owed: np.ndarray, n_slots: int) ->
     return counts
 
 
-def _draw_slots(spark: SparkSession, sizes: np.ndarray, wanted: np.ndarray, settings: MixSettings) -> DataFrame:
+def _weighted_sources(sized: DataFrame, weights: Weights) -> DataFrame:
+    """A stored row for each ``source``, with its ``source_size``, ``source_no`` and ``weight``."""
+    totals = aggregate(sized, ["source"], "sum(size) AS source_size")
+    totals = materialize(totals.selectExpr("*", "0 AS corpus", "source IS NULL AS is_last"))
+    places = running(totals, ["corpus"], ["is_last", "source"], sums={"place": "1"})
+    sources = places.selectExpr("source", "source_size", "place - 1 AS source_no")
+    if callable(weights):
+        return materialize(sources.withColumn("weight", weights(sources).cast("double")))
+    if isinstance(weights, Mapping):
+        entries = [(name, float(weight)) for name, weight in weights.items()]
+        weights = local_frame(sized.sparkSession, entries, "source string, weight double")
+    given = aggregate(weights.select(F.struct(_source()).alias("name"), "weight"), ["name"], "max(double(weight)) most")
+    joined = join_lookup(sources.withColumn("name", F.struct("source")), given, ["name"], how="left")
+    return materialize(joined.selectExpr(*sources.columns, "coalesce(most, 0D) AS weight"))
+
+
+def _draw_slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """Every slot of every shard, with the block that fills it and how many words of that it takes.
 
-    A source's short last block ends each of its epochs, and its very last slot is trimmed to ``wanted``.
+    A source's ``quota`` of slots is spread evenly over the stripes. A stripe hears only of the sources that have
+    a slot in it, so its rows are no more than its slots, however many sources there are.
     """
     block = settings.block_words
-    per_epoch = -(-sizes // block)
-    whole_epochs, rest = np.divmod(wanted, np.maximum(sizes, 1))
-    quota = whole_epochs * per_epoch - (-rest // block)
-    n_stripes = int(-(-quota.sum() // (SHARDS_PER_STRIPE * settings.shard_blocks)))
+
+    def blocks_of(words: str) -> str:
+        return f"(({words} + {block - 1}) DIV {block})"
+
+    quota = f"wanted DIV source_size * {blocks_of('source_size')} + {blocks_of('wanted % source_size')}"
+    quotas = sources.where("target >= 1").selectExpr("source_no", "source_size", "floor(target) AS wanted")
+    quotas = quotas.withColumns({"quota": F.expr(quota), "key": random_key("blocks", settings.seed, "source_no")})
+    (n_slots,) = quotas.selectExpr("coalesce(sum(quota), 1)").first()
+    n_stripes = -(-n_slots // (SHARDS_PER_STRIPE * settings.shard_blocks))
+    n_tasks = min(n_stripes, shuffle_partitions(sources.sparkSession))
+
     # Each source's shares of the stripes start at another phase, so small ones do not meet in one stripe.
-    phase = np.random.default_rng(settings.seed).integers(max(1, n_stripes), size=len(sizes))
-    keys = np.random.default_rng([settings.seed, 1]).integers(2**63, size=len(sizes), dtype=np.uint64)
-
-    def fill(source: np.ndarray, turn: np.ndarray) -> dict[str, np.ndarray]:
-        epoch, index = np.divmod(turn, per_epoch[source])
-        n_words = np.minimum(block, wanted[source] - epoch * sizes[source] - index * block)
-        n_full = sizes[source] // block
-        full = index < n_full
-        index[full] = permute(index[full], n_full[full], scramble(keys[source] + epoch.astype(np.uint64))[full])
-        return {"source_no": source, "epoch": epoch, "block": index, "n_words": n_words}
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stripe in (stripe for batch in batches for stripe in batch["id"].to_pylist()):
-            random = np.random.default_rng([settings.seed, 2, stripe])
-            given, due = ((quota * edge + phase) // n_stripes for edge in (stripe, stripe + 1))
-            for number in range(SHARDS_PER_STRIPE):
-                counts = draw_counts(random, due - given, (due - given).sum() // (SHARDS_PER_STRIPE - number))
-                source, place = enumerate_runs(counts)
-                shard = np.full(len(source), stripe * SHARDS_PER_STRIPE + number)
-                slots = {"shard": shard, "slot": random.permutation(len(source))}
-                yield pa.record_batch(slots | fill(source, given[source] + place))
-                given = given + counts
-
-    stripes = spark.range(n_stripes, numPartitions=max(1, min(n_stripes, shuffle_partitions(spark))))
-    return map_batches(stripes, draw, "shard long, slot long, source_no long, epoch long, block long, n_words long")
+    phased = quotas.withColumn("phase", F.pmod(random_key("phase", settings.seed, "source_no"), F.lit(n_stripes)))
+    last = f"least(quota, {n_stripes}) - 1"
+    stripe = f"IF(quota >= {n_stripes}, share_no, ((share_no + 1) * {n_stripes} - phase - 1) DIV quota)"
+    shares = (
+        phased.withColumn("first", F.expr(f"explode(sequence(0, {last}, {SHARES_PER_STEP}))"))
+        .repartition(n_tasks, "source_no", "first")
+        .withColumn("share_no", F.expr(f"explode(sequence(first, least(first + {SHARES_PER_STEP - 1}, {last})))"))
+        .withColumn("stripe", F.expr(stripe))
+        .selectExpr(
+            *("stripe", "source_no", "source_size", "wanted", "key"),
+            f"(quota * stripe + phase) DIV {n_stripes} AS given",
+            f"(quota * (stripe + 1) + phase) DIV {n_stripes} AS due",
+        )
+    )
+    return map_groups(shares.repartition(n_tasks, "stripe"), ["stripe"], partial(_draw_stripe, settings), _SLOTS)
+
+
+def _draw_stripe(settings: MixSettings, shares: pa.Table) -> pa.Table:
+    """Deal each source's turns from ``given`` up to ``due`` to the shards of one stripe."""
+    shares, stripe = shares.sort_by("source_no"), shares["stripe"][0].as_py()
+    random, shards = np.random.default_rng([settings.seed, stripe]), []
+    given, due = shares["given"].to_numpy(), shares["due"].to_numpy()
+    for number in range(SHARDS_PER_STRIPE):
+        counts = draw_counts(random, due - given, (due - given).sum() // (SHARDS_PER_STRIPE - number))
+        source, place = enumerate_runs(counts)
+        shard = np.full(len(source), stripe * SHARDS_PER_STRIPE + number)
+        slots = {"shard": shard, "slot": random.permutation(len(source))}
+        shards.append(pa.table(slots | _fill(shares.take(source), given[source] + place, settings.block_words)))
+        given = given + counts
+    return pa.concat_tables(shards)
+
+
+def _fill(sources: pa.Table, turn: np.ndarray, block_words: int) -> dict[str, np.ndarray]:
+    """A source's short last block ends each of its epochs, and its very last turn is trimmed to ``wanted``."""
+    source_no, size, wanted, key = (sources[name].to_numpy() for name in ("source_no", "source_size", "wanted", "key"))
+    epoch, index = np.divmod(turn, -(-size // block_words))
+    n_words = np.minimum(block_words, wanted - epoch * size - index * block_words)
+    n_full = size // block_words
+    full = index < n_full
+    index[full] = permute(index[full], n_full[full], scramble(key.view(np.uint64) + epoch.astype(np.uint64))[full])
+    return {"source_no": source_no, "epoch": epoch, "block": index, "n_words": n_words}
 
 
 def _passages() -> Column:

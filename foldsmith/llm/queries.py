@@ -6,10 +6,7 @@ Each is a function ``(spark, data_dir) -> DataFrame`` over the tables ``document
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import cycle, islice
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.llm.collocations import PhraseSettings, mine_phrases, top_phrases
@@ -60,9 +57,9 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def repeating_weights(sources: Sequence[str | None]) -> list[int]:
+def repeating_weights(sources: DataFrame) -> Column:
     """The weights 3, 1, 2 over and over."""
-    return list(islice(cycle((3, 1, 2)), len(sources)))
+    return F.lit([3, 1, 2])[(sources["source_no"] % 3).cast("int")]
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

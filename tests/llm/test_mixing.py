@@ -2,12 +2,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from foldsmith.errors import BadParameters, UnusableData
+from foldsmith.errors import BadParameters
 from foldsmith.llm import mixing, queries
 from foldsmith.llm.mixing import MixSettings, draw_counts, mix_sources, permute, share_out
 from foldsmith.operators import grouping
-from foldsmith.runtime import setting_applied
+from foldsmith.runtime import local_frame, setting_applied
 from tests.llm.made_corpus import documents, in_order, odd_rows, plan_of, rows_of, words_of
 
 SMALL_BLOCKS = MixSettings(total_share=1.5, max_epochs=2, block_words=16, shard_blocks=4)
@@ -57,12 +58,29 @@ def test_shard_counts_are_multinomial_but_never_exceed_what_is_owed():
     assert (counts[:, 0].mean(), counts[:, 0].var()) == pytest.approx((75, 18.75), rel=0.1)
 
 
-def test_excess_is_shared_again_by_weight():
+def targets_of(spark, sizes, weights, total_share):
+    rows = list(zip(range(len(sizes)), sizes, weights))
+    sources = local_frame(spark, rows, "source_no long, source_size long, weight double")
+    return [target for _, target in sorted(share_out(sources, total_share, 2).select("source_no", "target").collect())]
+
+
+def test_excess_is_shared_again_by_weight(spark):
     sizes, weights = [10, 1000, 0, 300, 40], [3, 1, 2, 3, 1]
-    assert list(map(float, share_out(sizes, weights, 1.5, 2))) == pytest.approx(reshared(sizes, weights))
-    assert share_out([10, 20], [1, 0], 5, 2) == [20, 0]
-    with pytest.raises(BadParameters):
-        share_out([10], [-1], 1, 2)
+    assert targets_of(spark, sizes, weights, 1.5) == pytest.approx(reshared(sizes, weights))
+    assert targets_of(spark, [10, 20], [1, 0], 5) == [20, 0]
+    assert targets_of(spark, [10, 20], [0, 0], 1) == [0, 0]
+    for weight in (-1.0, np.inf, np.nan, None):
+        with pytest.raises(BadParameters):
+            targets_of(spark, [10, 10], [1.0, weight], 1.5)
+
+
+@pytest.mark.parametrize("scale", [1e-200, 1e200])
+def test_uneven_sizes_and_weights_are_shared_alike_in_any_order(spark, scale):
+    random = np.random.default_rng(0)
+    sizes, weights = random.lognormal(6, 3, 200).astype(int).tolist(), (scale * random.lognormal(0, 3, 200)).tolist()
+    targets = targets_of(spark, sizes, weights, 1.5)
+    assert targets == pytest.approx(reshared(sizes, weights))
+    assert targets == targets_of(spark, sizes[::-1], weights[::-1], 1.5)[::-1]
 
 
 def test_blocks_documents_and_usage_hold_the_same_words(spark, large_plans):
@@ -120,6 +138,25 @@ def test_slots_are_not_broadcast_on_the_strength_of_their_few_stripes(spark, mon
     assert "SortMergeJoin" in plans[-1] and "Broadcast" not in plans[-1]
 
 
-def test_the_number_of_sources_has_a_stated_limit(spark):
-    with pytest.raises(UnusableData, match="max_sources"):
-        mix_sources(documents(spark, numbered_words()), {}, MixSettings(max_sources=5))
+def test_nearly_as_many_sources_as_documents_beside_a_hot_one(spark, large_plans, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARES_PER_STEP", 7)
+    names = [None, "", "\uffff", "\U0001f600", *(f"host{n}" for n in range(896))]
+    rows = [(n, "word " * (1 + n % 40), "hot" if n % 3 == 2 else name) for n, name in enumerate(names)]
+    mix = mix_sources(documents(spark, rows), queries.repeating_weights, SMALL_BLOCKS)
+    assert_targets_met(mix.usage().collect(), rows)
+
+    slots = mix.spans.join(mix.layout.select("row_no", "source"), "row_no").select("shard", "slot", "source").distinct()
+    in_stripes = defaultdict(list)
+    for shard, _, source in slots.collect():
+        in_stripes[shard // mixing.SHARDS_PER_STRIPE].append(source)
+    hot = [sources.count("hot") for sources in in_stripes.values()]
+    assert len(hot) > 3 * 7 and max(hot) - min(hot) <= 1
+    assert max(map(len, in_stripes.values())) < 1.5 * mixing.SHARDS_PER_STRIPE * SMALL_BLOCKS.shard_blocks
+
+
+def test_weights_may_be_a_table_or_follow_from_the_sizes(spark):
+    docs = documents(spark, [(1, "w " * 100, None), (2, "w " * 400, "b"), (3, "w " * 900, "c")])
+    table = local_frame(spark, [(None, 1), ("c", 2), ("c", 6), ("unknown", 9)], "source string, weight int")
+    assert rows_of(mix_sources(docs, table).usage(), "doc_id", "taken") == [(1, 200), (2, 0), (3, 1200)]
+    tempered = mix_sources(docs, lambda sources: F.sqrt(sources["source_size"]))
+    assert rows_of(tempered.usage(), "doc_id", "taken") == [(1, 200), (2, 480), (3, 720)]
