@@ -1,4 +1,7 @@
+import math
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -41,6 +44,53 @@ def test_base_phrases_equal_a_word_by_word_search(spark, sample_dir, tmp_path):
         assert 0.5 <= row.score <= 1 if row.labels else row.score == 0
 
 
+def plain_words(text):
+    return re.findall("[a-z0-9]+", text.lower())
+
+
+def plain_matches(words, weight_of, slack=3):
+    """Every template at every place, without an index. Its rarest key word's phrase must stand exactly."""
+
+    def stands(phrase, place):
+        return place >= 0 and words[place : place + len(phrase)] == phrase
+
+    def is_near(phrase, place):
+        return any(stands(phrase, place + shift) for shift in range(-slack, slack + 1))
+
+    for template_no, (_, notice) in enumerate(COMMON_LICENCES):
+        own, brackets = plain_words(notice), re.finditer(r"\[(.*?)\]", notice)
+        phrases = [(len(plain_words(notice[: found.start()])), plain_words(found[1])) for found in brackets]
+        fixed_at, fixed = max(phrases, key=lambda placed: max(map(weight_of, placed[1])))
+        for start in range(-len(own), len(words)):
+            if stands(fixed, start + fixed_at) and all(is_near(phrase, start + at) for at, phrase in phrases):
+                found = sum(weight_of(word) for at, word in enumerate(own) if is_near([word], start + at))
+                if (score := found / sum(map(weight_of, own))) >= 0.5:
+                    yield template_no, max(0, start), score
+
+
+def reworded(notice, draws):
+    """A notice with some words dropped, replaced or added, made up for the test."""
+    edits = (draws.choices([[word], [], ["other"], [word, "the", "said"]], [22, 1, 1, 2]) for word in notice.split())
+    return " ".join(word for (edit,) in edits for word in edit)
+
+
+def test_matches_of_reworded_notices_equal_trying_every_template_everywhere(spark):
+    draws, notices = random.Random(0), [template.notice for template in COMMON_LICENCES]
+    texts = [" ".join(reworded(notice, draws) for notice in draws.sample(notices, 1 + n % 3)) for n in range(240)]
+    holders = Counter(word for text in texts for word in set(plain_words(text)))
+
+    def weight_of(word):
+        return round(1000 * (1 + math.log((1 + len(texts)) / (1 + holders[word]))))
+
+    scanned = scan_licences(documents(spark, list(enumerate(texts)))).collect()
+    for row in scanned:
+        expected = sorted(plain_matches(plain_words(texts[row.doc_id]), weight_of))
+        assert sorted((match.template_no, match.start, match.score) for match in row.matches) == expected
+        assert row.labels == sorted({COMMON_LICENCES[template_no].label for template_no, *_ in expected})
+    outcomes = Counter(row.score if row.score in (0, 1) else "partial" for row in scanned)
+    assert len(outcomes) == 3 and min(outcomes.values()) > 10
+
+
 def test_every_template_finds_its_own_notice_and_no_other_licence(spark):
     rows = [(n, f"{prose(n, 20)} {template.notice} {prose(-n, 20)}") for n, template in enumerate(COMMON_LICENCES)]
     for row in scan_licences(documents(spark, rows)).collect():
