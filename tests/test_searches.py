@@ -7,12 +7,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from foldsmith import runtime
 from foldsmith.errors import OutputExists
 from foldsmith.learners import get_learner
 from foldsmith.operators.grouping import aggregate
 from foldsmith.plans.selection import features_at
 from foldsmith.queries import jobs, search_history, searches, streams, tables
-from foldsmith.runtime import shared_folder
 from foldsmith.search import genetic
 from foldsmith.search.genetic import SearchSettings, run_search
 from tests import brute_force
@@ -154,14 +154,18 @@ def test_progress_and_agreement_come_from_the_searchs_own_log(results, train):
 
 
 def test_a_running_search_feeds_the_log_reports_and_frees_its_scratch(spark, made_dir, out, tmp_path, monkeypatch):
-    def n_scratch_tables():
-        return sum("scratch" in name for name in shared_folder(spark).names())
+    """Only its own tables are counted, since other applications may be using the shared folder."""
+
+    def recording(*arguments):
+        folders.append(new_folder(*arguments))
+        return folders[-1]
 
     def counting(*arguments):
-        counts.append(n_scratch_tables())
+        counts.append(sum("foldsmith-scratch" in own.path and own.exists() for own in folders))
         return measure(*arguments)
 
-    counts, measure, before = [], genetic.measure, n_scratch_tables()
+    counts, folders, measure, new_folder = [], [], genetic.measure, runtime.new_folder
+    monkeypatch.setattr(runtime, "new_folder", recording)
     monkeypatch.setattr(genetic, "measure", counting)
     data, settings = tables.binary_train(spark, made_dir), SearchSettings(3, 3, restarts=2, n_folds=2, metric="roc_auc")
     log_dir = genetic.search_log(data, "logistic", out, settings).folder.path
@@ -170,7 +174,7 @@ def test_a_running_search_feeds_the_log_reports_and_frees_its_scratch(spark, mad
         assert search_history.search_progress(spark, log_dir).count() == 6 * n_generations
         (best,) = streams.stream_best_search_result(spark, log_dir, str(tmp_path / "stream")).collect()
         assert (best.score, sorted(features_at(data, best.cols_text))) == (winner.fitness, winner.features)
-    assert counts == [before + 1] * 3
+    assert counts == [1] * 3
 
 
 def test_pruning_and_searching_without_test_data(results, folder, train):
