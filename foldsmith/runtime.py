@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import io
+import sys
 import tempfile
 import threading
 import uuid
@@ -31,6 +32,14 @@ MAX_CONCURRENT_ACTIONS = 8
 # A task holds a few Arrow batches outside the executor's heap. Sessions that name no size get this one.
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
 
+# Settings that make the many short passes of a fit cheaper. They must be given when a session is built.
+# Over TCP, every Python task waits 40 ms for a delayed acknowledgement before it gets its first rows.
+SHORT_PASS_SETTINGS = {
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _scoped_scratch: ContextVar[list[Location] | None] = ContextVar("scoped_scratch", default=None)
 
 # What a Python worker keeps between tasks, each with the stage that used it last.
@@ -50,8 +59,7 @@ def build_session(app_name: str = "foldsmith") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.caseSensitive", "true")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SHORT_PASS_SETTINGS)
         .getOrCreate()
     )
 
@@ -124,8 +132,11 @@ def release_memory() -> None:
 
 
 @cache
-def _settle_worker() -> None:
-    """Spark collects a worker's garbage after every task. Exempting the imported modules saves 40 ms each time."""
+def _settle_worker(n_modules: int) -> None:
+    """Spark collects a worker's garbage after every task. Exempting the imported modules saves 40 ms each time.
+
+    This acts again whenever ``n_modules`` has grown, since Arrow imports pandas only when a task first needs it.
+    """
     gc.freeze()
 
 
@@ -133,7 +144,7 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
     """``mapInArrow`` with a function that may use this package."""
 
     def run(batches: Batches) -> Batches:
-        _settle_worker()
+        _settle_worker(len(sys.modules))
         yield from function(batches)
         release_memory()
 
@@ -145,6 +156,7 @@ def map_groups(frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Tab
     """``applyInArrow`` with a function that may use this package. The caller bounds the size of the groups."""
 
     def run(group: pa.Table) -> pa.Table:
+        _settle_worker(len(sys.modules))
         result = function(group)
         if group.nbytes > BATCH_BYTES // 3:
             release_memory()
