@@ -3,9 +3,9 @@
 All ensembles take each level of their current tree from the same pass. The rows keep their margins, which
 are stored after every few trees, so a task applies only the trees since and a lost executor costs one read.
 
-A search needs thousands of levels one after another, and on small data a pass is nearly all overhead. Several
-models on rows of a checked size are therefore dealt out to tasks instead, to which Spark copies the blocks.
-That changes no tree.
+The candidates of a search can need thousands of levels one after another, and on small data a pass is nearly
+all overhead. Only such models, on rows of a checked size, are dealt out to tasks instead, to which Spark copies
+the blocks. That changes no tree.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from foldsmith.learners.base import Model, Params
 from foldsmith.learners.scoring import target_classes
-from foldsmith.learners.tree_growth import OPEN, Draws, Grove, Growth, Tree, join
+from foldsmith.learners.tree_growth import OPEN, Draws, Grove, Growth, Stand, Tree, join
 from foldsmith.learners.tree_passes import Key, Planting, TreeRows, grow_level, receive, send, tree_seeds, uniform_draws
 from foldsmith.learners.tree_rows import BinnedRows, Block, unpacked
 from foldsmith.runtime import Batches, cached, map_batches, materialize, materialize_result
@@ -33,7 +33,9 @@ UNIT = 2.0**-30
 
 TREES_PER_CHECKPOINT = 25
 
-# Models are dealt out to tasks only if their rows have at most so many binned values.
+# Models are dealt out to tasks only if they could need more passes than this session setting allows,
+# and their rows have at most so many binned values.
+MAX_PASSES_SETTING, DEFAULT_MAX_PASSES = "spark.foldsmith.maxBoostingPasses", 400
 MAX_COPIED_VALUES = 2**25
 TASKS_PER_CORE = 3
 
@@ -48,14 +50,14 @@ class Ensemble(Planting):
     target: int
     tree_numbers: range
     margin_no: int
-    recent: list[Tree] = field(default_factory=list)
+    recent: Stand = field(default_factory=Stand)
 
     def own_rows(self, block: Block) -> Block:
         return super().own_rows(block._replace(margins=block.margins[self.margin_no : self.margin_no + 1]))
 
     def margins(self, own: Block) -> np.ndarray:
         start = own.margins[0] if len(own.margins) else np.full(len(own.keys), first_margin(self.task.params))
-        return sum((tree.predict(own.codes)[:, 0] for tree in self.recent), start)
+        return sum(self.recent.predict(own.codes)[..., 0], start)
 
     def draw(self, own: Block) -> Draws:
         rows = np.flatnonzero(uniform_draws(self.grove, own)[0] < self.task.params["subsample"])
@@ -66,10 +68,10 @@ class Ensemble(Planting):
     def harvest(self) -> tuple[int, int, Tree]:
         """The model's number, the tree's number and the finished tree. The next one is sown, if there is any."""
         (tree,), tree_no = self.grove.trees(), self.tree_numbers[0]
-        self.recent.append(tree._replace(value=self.task.params["learning_rate"] * tree.value))
-        self.tree_numbers = self.tree_numbers[1:]
+        tree = tree._replace(value=self.task.params["learning_rate"] * tree.value)
+        self.recent, self.tree_numbers = self.recent.with_tree(tree), self.tree_numbers[1:]
         self.grove = Grove.sow(self.grove.growth, tree_seeds(self.task, self.tree_numbers[:1]), n_targets=1)
-        return self.model_no, tree_no, self.recent[-1]
+        return self.model_no, tree_no, tree
 
 
 def first_margin(params: Params) -> float:
@@ -79,8 +81,10 @@ def first_margin(params: Params) -> float:
 def grow_boosted(rows: BinnedRows, models: Sequence[Model], as_rows: TreeRows, schema: str) -> DataFrame:
     """The rows that ``as_rows(model_no, tree_no, tree)`` gives for all trees of all models."""
     is_small = rows.n_rows * len(rows.cuts) <= MAX_COPIED_VALUES
+    n_levels = max(int(model.task.params["n_estimators"]) * int(model.task.params["max_depth"]) for model in models)
+    is_long = n_levels > int(rows.blocks.sparkSession.conf.get(MAX_PASSES_SETTING, str(DEFAULT_MAX_PASSES)))
     job = rows, _ensembles(models, rows.n_bins), as_rows, schema
-    if is_small and (len(models) > 1 or rows.n_partitions == 1):
+    if is_small and (rows.n_partitions == 1 or (is_long and len(models) > 1)):
         return _by_ensemble(*job)
     return materialize_result(partial(_by_passes, *job))
 
@@ -97,7 +101,7 @@ def _by_passes(rows: BinnedRows, ensembles: Sequence[Ensemble], as_rows: TreeRow
             updated = map_batches(rows.blocks, partial(_update_margins, ensembles), "packed binary")
             rows = replace(rows, blocks=materialize(updated))
         for ensemble in ensembles:
-            ensemble.recent = []
+            ensemble.recent = Stand()
 
 
 def _next_trees(rows: BinnedRows, ensembles: Sequence[Ensemble]) -> Iterator[tuple[int, int, Tree]]:
@@ -155,4 +159,4 @@ def _boost_alone(block: Block, ensemble: Ensemble) -> Iterator[tuple[int, int, T
     while ensemble.tree_numbers:
         ensemble.grove.finish(own.codes, ensemble.draw(own))
         yield ensemble.harvest()
-        own, ensemble.recent = own._replace(margins=ensemble.margins(own)[None]), []
+        own, ensemble.recent = own._replace(margins=ensemble.margins(own)[None]), Stand()

@@ -51,6 +51,40 @@ class Tree(NamedTuple):
         return self.value[_descend(self, features, rows, np.zeros_like(rows))]
 
 
+@dataclass(frozen=True)
+class Stand:
+    """Finished trees in one set of arrays, so that they are sent to tasks and applied in one go."""
+
+    nodes: Tree | None = None
+    roots: tuple[int, ...] = ()
+
+    def with_tree(self, tree: Tree) -> Stand:
+        if not self.roots:
+            return Stand(tree, (0,))
+        root = len(self.nodes.feature)
+        moved = tree._replace(left_no=np.where(tree.feature == LEAF, LEAF, tree.left_no + root))
+        return Stand(Tree(*map(np.concatenate, zip(self.nodes, moved))), (*self.roots, root))
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """What :meth:`Tree.predict` gives for each tree. A row that has reached a leaf steps on the spot."""
+        n_rows = features.shape[1]
+        if not self.roots:
+            return np.zeros((0, n_rows, 1))
+        is_leaf, values, rows = self.nodes.feature == LEAF, features.ravel(), np.arange(n_rows)
+        start = np.where(is_leaf, 0, self.nodes.feature * n_rows)
+        threshold = np.where(is_leaf, np.inf, self.nodes.threshold)
+        left_no = np.where(is_leaf, np.arange(len(is_leaf)), self.nodes.left_no)
+        level = np.array(self.roots)
+        reached = level[:, None]
+        while len(level := level[~is_leaf[level]]):
+            reached = left_no.take(reached) + (values.take(start.take(reached) + rows) > threshold.take(reached))
+            level = (left_no[level, None] + [0, 1]).ravel()
+        return self.nodes.value.take(np.broadcast_to(reached, (len(self), n_rows)), axis=0)
+
+    def __len__(self) -> int:
+        return len(self.roots)
+
+
 class Nodes(NamedTuple):
     """Like :class:`Tree` while it grows, with bins as thresholds. A node has tried ``n_seen`` features."""
 

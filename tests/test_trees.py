@@ -2,7 +2,7 @@
 
 import subprocess
 import sys
-from functools import partial
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,7 @@ from foldsmith.learners import bagging, boosting, get_learner, tree_growth, tree
 from foldsmith.learners import training as training_module
 from foldsmith.learners.base import Task
 from foldsmith.learners.training import TrainingSet
-from foldsmith.learners.tree_growth import Draws, Grove, Growth
+from foldsmith.learners.tree_growth import Draws, Grove, Growth, Stand
 from foldsmith.learners.tree_rows import find_cuts
 from foldsmith.operators.splits import OrderedFolds
 from foldsmith.queries import evaluations, tables
@@ -68,6 +68,16 @@ def test_counting_in_steps_changes_no_tree(monkeypatch):
     assert all(map(np.array_equal, job(), at_once))
 
 
+@pytest.mark.parametrize("depths", [[], [0], [3, 0, 9, 1]])
+def test_trees_applied_together_give_what_each_gives_alone(depths):
+    x, y = curved_rows(200)
+    codes = x.T.argsort().argsort()
+    single = [grown(codes, [y, np.ones(200)], depth, max_depth=depth, n_tried=2) for depth in depths]
+    stand = reduce(Stand.with_tree, single, Stand())
+    assert stand.predict(codes).tolist() == [tree.predict(codes).tolist() for tree in single]
+    assert stand.predict(codes[:, :0]).shape == (len(depths), 0, 1)
+
+
 def test_trees_grow_as_deep_as_they_are_allowed():
     codes, stats = np.arange(70)[None], [np.arange(70) % 2, np.ones(70)]
     assert list(grown(codes, stats, max_depth=80, n_tried=1).predict(codes)[:, 0]) == list(stats[0])
@@ -154,6 +164,24 @@ def test_one_model_is_grown_by_many_tasks_and_no_row_is_fetched(spark, monkeypat
     assert max(map(len, fetched)) <= max(14, training.n_partitions)
 
 
+def test_boosted_folds_share_their_passes_unless_they_could_need_more_than_the_session_allows(spark, monkeypatch):
+    learner, passes, grow_level = get_learner("xgb"), [], boosting.grow_level
+    assert learner.defaults["n_estimators"] * learner.defaults["max_depth"] <= boosting.DEFAULT_MAX_PASSES
+    monkeypatch.setattr(training_module, "MIN_ROWS_PER_TASK", 300)
+    monkeypatch.setattr(boosting, "grow_level", lambda *job: passes.append(grow_level(*job)) or passes[-1])
+
+    def nodes():
+        params = learner.settle({"n_estimators": 3, "max_depth": 2})
+        models = learner.fit(training, [Task((0, 1, 2), params, fold) for fold in training.splitter.holdouts])
+        return [[part.tolist() for part in tree] for model in models for tree in model.fitted]
+
+    with TrainingSet(as_dataset(spark, *curved_rows(900)), OrderedFolds(5), "none") as training:
+        shared = nodes()
+        assert (len(shared), sum(passes)) == (5 * 3, 3 * 2)
+        with setting_applied(spark, boosting.MAX_PASSES_SETTING, "5"):
+            assert nodes() == shared and sum(passes) == 3 * 2
+
+
 def test_a_forest_on_two_rows_gives_probabilities(spark):
     learner = get_learner("rf")
     with TrainingSet(as_dataset(spark, np.array([[0.0], [1.0]]), np.array([0, 1]))) as training:
