@@ -1,13 +1,16 @@
-"""The close pairs among vectors that already share a key prefix, by further passes with longer prefixes.
+"""The close pairs among vectors that already share a key prefix, by further passes with keys of their own.
 
-In a crowded region, unrelated vectors agree in most bits of their keys, only in somewhat fewer than linked
-ones. A longer prefix widens that gap, and more passes make up for the linked pairs that it separates.
+Seen from the origin, the vectors of a crowded region all point the same way, and unrelated ones agree in
+nearly as many bits as linked ones. Seen from the crowd's centre they point in all directions, so hyperplanes
+through that centre part unrelated vectors half of the time. Distances are the same from there, which bounds the
+angle of a linked pair and thus the passes that it needs. The few vectors too near the centre for that meet all others.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,19 +19,58 @@ from foldsmith.llm.arrays import enumerate_runs, equal_runs
 # A pair at the threshold shares a longer prefix in none of the passes with at most this probability.
 MISS_RATE = 0.05
 
-PREFIX_LENGTHS = range(8, 64, 4)
+PREFIX_LENGTHS = range(6, 62, 2)
 N_PROBES = 3
 VALUES_PER_STEP = 2**21
 
+# Gathering so many values at a time keeps them in the processor's cache.
+VALUES_PER_GATHER = 2**17
+
+# This share of a crowd, the nearest to its centre, is compared with all of it.
+INNER_SHARE = 1 / 256
+
+# Projecting a vector takes as long as so many comparisons, and so does sorting it.
+KEY_COST = 2
+
 # Single precision only shortlists a pair; its error stays far below this.
 SHORTLIST_MARGIN = 1e-3
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
-def bit_agreement(threshold: float) -> float:
+def bit_agreement(cosine: float | np.ndarray) -> float | np.ndarray:
     """The probability that a random hyperplane does not separate two vectors with this cosine."""
-    return 1 - math.acos(threshold) / math.pi
+    return 1 - np.arccos(cosine) / math.pi
+
+
+def least_cosines(threshold: float, radii: np.ndarray, inner_radius: float) -> np.ndarray:
+    """Seen from a point that is ``radii`` away from some unit vectors: the least cosine of each with a linked one.
+
+    That one is ``inner_radius`` or more away. It looks farthest off where the line of sight touches the linking ball.
+    """
+    tangents = radii**2 - 2 * (1 - threshold)
+    partners = np.sqrt(np.maximum(inner_radius**2, tangents))
+    return np.clip((tangents + partners**2) / np.maximum(2 * radii * partners, 1e-300), -1, 1)
+
+
+class _View(NamedTuple):
+    """A crowd as ``offsets`` from some point. A vector's ``agreement`` holds for all its partners but inner ones."""
+
+    offsets: np.ndarray
+    is_inner: np.ndarray
+    agreement: np.ndarray | float
+
+    def n_passes(self, n_bits: int) -> np.ndarray:
+        """In how many passes each vector takes part. The farther out it lies, the sooner it is done."""
+        shares_prefix = np.clip(self.agreement**n_bits, 1e-30, 1 - MISS_RATE)
+        return np.where(self.is_inner, 0, np.ceil(math.log(MISS_RATE) / np.log1p(-shares_prefix)))
+
+    def keys(self, n_bits: int, random: np.random.Generator) -> np.ndarray:
+        planes = random.standard_normal((n_bits, self.offsets.shape[1]), np.float32)
+        keys = np.zeros(len(self.offsets), np.min_scalar_type(2**n_bits - 1))
+        for is_above in planes @ self.offsets.T > 0:
+            keys += keys + is_above
+        return keys
 
 
 class Crowd:
@@ -43,42 +85,58 @@ class Crowd:
         self._rough, self._is_square = points.astype(np.float32), np.array_equal(left, right)
 
     def close_pairs(self) -> Iterator[Pairs]:
-        """Verified pairs, a bounded number at a time, some of them repeatedly.
-
-        The prefix gets the length at which projections and comparisons together are fewest, judged by the pairs
-        that share it in a few probes. A small or very tight crowd gains nothing by any, and is compared in full.
+        """Verified pairs, a bounded number at a time, some of them repeatedly."""
+        view, n_bits = self._cheapest_keys()
+        if not view:
+            yield from self._compare_all(self.left, self.right, self._is_square)
+            return
+        left, right, n_passes = self.left, self.right, view.n_passes(n_bits)
+        yield from self._compare_all(left[view.is_inner[left]], right)
+        if not self._is_square:
+            yield from self._compare_all(left[~view.is_inner[left]], right[view.is_inner[right]])
+        for pass_no in range(int(n_passes.max())):
+            left, right = left[n_passes[left] > pass_no], right[n_passes[right] > pass_no]
+            yield from self._compare_runs(*self._runs(view.keys(n_bits, self.random), left, right))
+
+    def _cheapest_keys(self) -> tuple[_View | None, int]:
+        """The view and key length at which keys and comparisons together cost least, judged by a few probes.
+
+        A small or very tight crowd gains nothing by any, and is compared in full.
         """
-        costs = {0: len(self.left) * len(self.right) / (1 + self._is_square)}
-        probes = [self._keys(PREFIX_LENGTHS[-1]) for _ in range(N_PROBES)]
-        for n_bits in PREFIX_LENGTHS:
-            if (n_projections := self._n_passes(n_bits) * n_bits * len(self.points)) < min(costs.values()):
-                n_pairs = np.mean([self._runs(keys & (2**n_bits - 1))[-1].sum() for keys in probes])
-                costs[n_bits] = n_projections + self._n_passes(n_bits) * n_pairs
-        if n_bits := min(costs, key=costs.get):
-            for _ in range(self._n_passes(n_bits)):
-                yield from self._compare_runs(self._keys(n_bits))
-        else:
-            yield from self._compare_all()
-
-    def _n_passes(self, n_bits: int) -> int:
-        shares_prefix = min(bit_agreement(self.threshold) ** n_bits, 1 - MISS_RATE)
-        return math.ceil(math.log(MISS_RATE) / math.log1p(-shares_prefix))
-
-    def _keys(self, n_bits: int) -> np.ndarray:
-        planes = self.random.standard_normal((self.points.shape[1], n_bits), np.float32)
-        packed = np.packbits(self._rough @ planes > 0, axis=1, bitorder="little")
-        return np.pad(packed, ((0, 0), (0, 8 - packed.shape[1]))).view("<i8").ravel()
-
-    def _runs(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Left rows, the right ones in key order, and where and how many of those each left one has to meet."""
-        others = self.right[np.argsort(keys[self.right])]
-        own, ordered = others if self._is_square else self.left, keys[others]
-        starts = np.arange(1, len(own) + 1) if self._is_square else ordered.searchsorted(keys[own])
-        return own, others, starts, ordered.searchsorted(keys[own], "right") - starts
-
-    def _compare_runs(self, keys: np.ndarray) -> Iterator[Pairs]:
-        own, others, starts, sizes = self._runs(keys)
-        for rows in equal_runs(sizes.cumsum() * self.points.shape[1] // VALUES_PER_STEP):
+        n_pairs = len(self.left) * len(self.right) / (1 + self._is_square)
+        least, best = n_pairs, (None, 0)
+        for view in self._views():
+            probes = [view.keys(PREFIX_LENGTHS[-1], self.random) for _ in range(N_PROBES)]
+            for n_bits in PREFIX_LENGTHS:
+                n_passes = view.n_passes(n_bits)
+                cost = 2 * view.is_inner.mean() * n_pairs + KEY_COST * (n_passes.max() + n_passes).sum()
+                if cost >= least:
+                    break
+                sharing = [self._runs(keys % 2**n_bits, self.left, self.right)[-1].sum() for keys in probes]
+                if (cost := cost + n_passes.mean() * np.mean(sharing)) < least:
+                    least, best = cost, (view, n_bits)
+        return best
+
+    def _views(self) -> Iterator[_View]:
+        """From the centre, and from the origin, which serves better if a tight core lies at the centre."""
+        offsets = self.points - self.points.mean(axis=0)
+        radii = np.linalg.norm(offsets, axis=1)
+        radius = np.quantile(radii, INNER_SHARE, method="lower")
+        agreement = bit_agreement(least_cosines(self.threshold, radii, radius))
+        yield _View(offsets.astype(np.float32), radii < radius, agreement)
+        yield _View(self._rough, np.zeros(len(radii), bool), bit_agreement(self.threshold))
+
+    def _runs(self, keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Left and right rows in key order, and where and how many of the right ones each left one has to meet."""
+        others = right[np.argsort(keys[right], kind="stable")]
+        own = others if self._is_square else left[np.argsort(keys[left], kind="stable")]
+        starts = np.arange(1, len(own) + 1) if self._is_square else keys[others].searchsorted(keys[own])
+        return own, others, starts, keys[others].searchsorted(keys[own], "right") - starts
+
+    def _compare_runs(
+        self, own: np.ndarray, others: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[Pairs]:
+        for rows in equal_runs(sizes.cumsum() * self.points.shape[1] // VALUES_PER_GATHER):
             run, place = enumerate_runs(sizes[rows])
             one, other = own[rows][run], others[starts[rows][run] + place]
             self.n_compared += len(one)
@@ -87,11 +145,11 @@ class Crowd:
                 one, other = one[is_close], other[is_close]
             yield one, other
 
-    def _compare_all(self) -> Iterator[Pairs]:
-        step, others = max(1, VALUES_PER_STEP // max(1, len(self.right))), self.points[self.right]
-        for start in range(0, len(self.left), step):
-            own, first = self.left[start : start + step], start if self._is_square else 0
+    def _compare_all(self, left: np.ndarray, right: np.ndarray, is_square: bool = False) -> Iterator[Pairs]:
+        step, others = max(1, VALUES_PER_STEP // max(1, len(right))), self.points[right]
+        for start in range(0, len(left), step):
+            own, first = left[start : start + step], start if is_square else 0
             is_close = self.points[own] @ others[first:].T >= self.threshold
             self.n_compared += is_close.size
             one, other = np.nonzero(is_close)
-            yield own[one], self.right[first + other]
+            yield own[one], right[first + other]

@@ -6,7 +6,7 @@ each is compared only with a bounded window of its predecessors. The verified pa
 are united into components.
 
 In a crowded region, more vectors share a prefix than a window holds. Such runs are found by counting, and
-get longer prefixes and passes of their own (:mod:`foldsmith.llm.crowds`). Pairs within a run's largest component
+get keys and passes of their own (:mod:`foldsmith.llm.crowds`). Pairs within a run's largest component
 can add nothing and are skipped. The bound on missed pairs thus holds however many others lie around them.
 
 A window cannot see all partners of a vector in a large group. Links are therefore counted afterwards,

@@ -32,6 +32,13 @@ def groups():
     return list(zip(rng.permutation(len(vectors)).tolist(), vectors, [0, 1] * len(vectors)))
 
 
+def with_partners(points, rng):
+    """Unit vectors, followed by a partner for each that lies just within the threshold."""
+    aside = rng.normal(size=points.shape)
+    aside = unit_rows(aside - (aside * points).sum(axis=1, keepdims=True) * points)
+    return np.vstack([points, 0.9301 * points + np.sqrt(1 - 0.9301**2) * aside])
+
+
 def test_groups_far_larger_than_the_window_are_counted_exactly(spark, large_plans, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "VECTORS_PER_CHUNK", 40)
     monkeypatch.setattr(embedding_dedup, "VALUES_PER_CROWD_CHUNK", 40 * 32)
@@ -57,15 +64,42 @@ def test_pairs_in_a_crowded_region_are_found(spark, large_plans, monkeypatch):
 def test_longer_prefixes_spare_most_pairs_of_a_crowd_and_keep_their_miss_rate(two_chunks):
     """The crowd has a mean cosine of 0.7, and each of its vectors a partner just within the threshold."""
     rng, first, both = np.random.default_rng(0), np.arange(6000), np.arange(12_000)
-    points = unit_rows(1 + 0.655 * rng.normal(size=(6000, 64)))
-    aside = rng.normal(size=points.shape)
-    aside = unit_rows(aside - (aside * points).sum(axis=1, keepdims=True) * points)
-    points = np.vstack([points, 0.9301 * points + np.sqrt(1 - 0.9301**2) * aside])
+    points = with_partners(unit_rows(1 + 0.655 * rng.normal(size=(6000, 64))), rng)
     crowd = crowds.Crowd(points, *((first, 6000 + first) if two_chunks else (both, both)), 0.93, seed=[0])
     one, other = map(np.concatenate, zip(*crowd.close_pairs()))
     assert (points[one] * points[other]).sum(axis=1).min() >= 0.93
     assert len(set(one[abs(one - other) == 6000] % 6000)) > 6000 * (1 - 1.3 * crowds.MISS_RATE)
-    assert crowd.n_compared < 0.2 * (6000**2 if two_chunks else 12_000**2 / 2)
+    assert crowd.n_compared < 0.1 * (6000**2 if two_chunks else 12_000**2 / 2)
+
+
+def test_no_linked_pair_looks_farther_apart_from_the_centre_than_its_bound():
+    rng = np.random.default_rng(0)
+    points = with_partners(unit_rows(1 + rng.uniform(0.1, 2, (3000, 1)) * rng.normal(size=(3000, 8))), rng)
+    one, other = np.split(points - points.mean(axis=0), 2)
+    cosines, radii = (unit_rows(one) * unit_rows(other)).sum(axis=1), np.linalg.norm([one, other], axis=2)
+    for inner_radius in (0, 0.2, 0.5, 0.9):
+        slack = (cosines - crowds.least_cosines(0.93, radii, inner_radius))[:, radii.min(axis=0) >= inner_radius]
+        assert 0 <= slack.min() < 0.001
+
+
+@pytest.mark.parametrize("two_chunks", [False, True])
+def test_vectors_at_the_centre_of_a_crowd_lose_no_pair(two_chunks):
+    rng, first, both = np.random.default_rng(0), np.arange(3000), np.arange(6000)
+    points = with_partners(unit_rows(1 + np.where(first < 8, 0.05, 0.655)[:, None] * rng.normal(size=(3000, 64))), rng)
+    left, right = (first, 3000 + first) if two_chunks else (both, both)
+    crowd = crowds.Crowd(points, left, right, 0.93, seed=[0])
+    found = {frozenset(pair) for pairs in crowd.close_pairs() for pair in zip(*pairs)}
+    is_linked = points[left] @ points[right].T >= 0.93
+    linked = {frozenset((left[one], right[other])) for one, other in np.argwhere(is_linked)}
+    central = {pair for pair in linked if len(pair) == 2 and any(row % 3000 < 8 for row in pair)}
+    assert len(central) > 8 and central <= found <= linked and crowd.n_compared < 0.15 * len(left) * len(right)
+
+
+@pytest.mark.parametrize("spread", [0, 0.01])
+def test_a_crowd_that_no_key_can_separate_is_compared_in_full(spread):
+    points, rows = unit_rows(1 + spread * np.random.default_rng(0).normal(size=(300, 16))), np.arange(300)
+    pairs = crowds.Crowd(points, rows[:100], rows[100:], 0.93, seed=[0]).close_pairs()
+    assert len({pair for batch in pairs for pair in zip(*batch)}) == 100 * 200
 
 
 def test_the_job_on_made_vectors(spark, tmp_path):
