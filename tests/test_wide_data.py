@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from foldsmith.cli import main
 from foldsmith.errors import NoConvergence
@@ -11,6 +12,7 @@ from foldsmith.learners import get_learner, margins, quasi_newton
 from foldsmith.learners.base import Task
 from foldsmith.learners.training import TrainingSet
 from foldsmith.operators.splits import StratifiedFolds
+from foldsmith.plans.evaluation import evaluate_holdout
 from foldsmith.queries import tables
 from foldsmith.sources import datasets
 from foldsmith.sources.datasets import Dataset, PackedDataset
@@ -82,3 +84,41 @@ def test_a_wide_file_from_the_command_line(spark, tmp_path):
     expected = brute_force.holdout_probs(rows[:120], rows[120:], c=0.002)
     np.testing.assert_allclose(scores.prob_1, expected[:, 1], atol=1e-4)
     assert len(read_report(tmp_path / "test_LOGISTICimp.csv")) == 1201
+
+
+def vector_data(spark, x, y):
+    """The same rows as arrays and as vectors, sparse but for the first. Three more are unusable."""
+    rows, names = [*x, None, x[0, :9], x[1] * np.nan], [f"w{n}" for n in range(x.shape[1])]
+    sparse = [row if row is None else Vectors.sparse(len(row), row.nonzero()[0], row[row != 0]) for row in rows]
+    arrays, labels = [row if row is None else row.tolist() for row in rows], [*y.tolist(), 1, 1, 1]
+    cells = zip(range(len(rows)), labels, arrays, [Vectors.dense(x[0]), *sparse[1:]])
+    frame = spark.createDataFrame(list(cells), ["no", "y", "array", "vector"]).coalesce(2)
+    makers = {"array": Dataset.from_array, "vector": Dataset.from_vectors}
+    return [make(frame, column, None, "y", column, names, key_col="no") for column, make in makers.items()]
+
+
+def test_sparse_vectors_are_stored_without_their_zeros_and_give_the_scores_of_arrays(spark, out):
+    x = np.random.default_rng(0).poisson(0.02, (120, 600)).astype(float)
+    x[:, 3], x[:, 4], x[:, 5] = 1e6 + np.sin(np.arange(120)), 0, 1
+    dense, sparse = vector_data(spark, x, (x[:, 6:300].sum(axis=1) > x[:, 300:].sum(axis=1)).astype(int))
+    with TrainingSet(sparse) as training:
+        assert training.stored.where("row_id > 0").selectExpr("max(size(features.values))").first()[0] < 40
+        assert not training.rows.is_cached
+    expected, found = (evaluate_holdout(data, data, "logistic", out, {"C": 0.001}).scores for data in (dense, sparse))
+    np.testing.assert_allclose(np.stack(to_pandas(found).probs), np.stack(to_pandas(expected).probs), atol=1e-8)
+
+
+def test_a_selection_of_sparse_features_behaves_like_one_of_arrays(spark, monkeypatch):
+    x, learner = np.random.default_rng(0).poisson(0.1, (60, 12)).astype(float), get_learner("logistic")
+    monkeypatch.setattr(margins, "MAX_NEWTON_WIDTH", 0)
+
+    def views(whole):
+        data = whole.restricted(whole.selected[::-2])
+        with TrainingSet(data) as training:
+            frames = training.rows, data.rejected().drop("dataset"), data.table()
+            (model,) = learner.fit(training, [Task(training.all_columns, {"C": 0.01})])
+            return [sorted(map(repr, frame.toArrow().to_pylist())) for frame in frames], model.fitted.values
+
+    (expected_rows, expected), (found_rows, found) = map(views, vector_data(spark, x, np.arange(60) % 2))
+    assert found_rows == expected_rows
+    np.testing.assert_allclose(found, expected, atol=1e-9)
