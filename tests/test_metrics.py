@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldsmith.operators import curves, thresholds
+from foldsmith.operators import class_curves, curves, thresholds
 from foldsmith.operators.metrics import full_metrics
 from foldsmith.operators.scaling import Scaler, training_statistics
 from foldsmith.operators.scores import mean_scores
@@ -85,3 +85,19 @@ def test_quantiles_are_scores_near_their_rank(spark, made_dir):
         values = groups[tuple(key)]
         assert n_rows == len(values) and score in set(values)
         assert 100 * (values < score).mean() <= percent + 1 and 100 * (values <= score).mean() >= percent - 1
+
+
+@pytest.mark.parametrize("slice_size", [70, 2**20])
+def test_areas_from_packed_runs_equal_those_from_rows(spark, monkeypatch, slice_size):
+    """The groups have distinct scores, ties, one score only, one class only and no valid score."""
+    monkeypatch.setattr(class_curves, "SCORES_PER_SLICE", slice_size)
+    score = "array(abs(sin(id)), round(abs(sin(id)), 1), 0.5D, abs(cos(id)), double('NaN'))[int(id % 5)]"
+    scores = spark.range(0, 1500, 1, 3).selectExpr(
+        "nullif(string(id % 5), '1') AS run",
+        "IF(id % 97 = 0, NULL, IF(id % 5 = 3 OR hash(id) % 3 = 0, 3, 7)) AS true_class",
+        f"IF(id % 89 = 0, array(1.5D), array({score}, IF(id % 2 = 0, 1, -1) * (1 - {score}))) AS probs",
+    )
+    packed = class_curves.class_curve_areas(scores, ["run"], {0: 3, 1: 7})
+    by_rows = curves.curve_areas(curves.one_against_rest(scores, ["run"], [3, 7]), ["run", "class_no"])
+    both = (to_pandas(areas).sort_values(["run", "class_no"], ignore_index=True) for areas in (packed, by_rows))
+    pd.testing.assert_frame_equal(*both, rtol=1e-12, atol=0)
