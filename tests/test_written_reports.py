@@ -8,6 +8,7 @@ import pytest
 
 from foldsmith.learners import get_learner
 from foldsmith.operators import ordering
+from foldsmith.plans.evaluation import _wide_scores
 from foldsmith.plans.ingest import IngestedFiles
 from foldsmith.plans.search_reports import load_trace
 from foldsmith.plans.summary import read_summary
@@ -94,3 +95,23 @@ def test_reduced_files_have_the_id_first_and_any_target_last(spark, made_dir, ou
     assert list(read_report(out / "reduced/name=b.v2_test_ga_svm@test@8")) == ["番号", "rate", "pull, peak"]
     problems = pd.read_parquet((out / "problems").path).set_index("run_id")
     assert problems.problem[3] == "unusable_positions" and list(problems.absent_columns[8]) == ["y"]
+
+
+def test_the_score_report_sorts_rows_but_not_their_scores(spark, capsys):
+    scores = spark.range(6).selectExpr(
+        "id div 2 AS row_id",
+        "string(9 - id div 2) AS sample_id",
+        "1 AS true_class",
+        "int(id % 2) AS repeat_no",
+        "int(id % 3 = 0) AS fold",
+        "array(1 - id / 8, id / 8) AS probs",
+    )
+    report = _wide_scores(scores, [0, 1], [(0, 0), (0, 1), (1, 0), (1, 1)])
+    report.explain()
+    plan = capsys.readouterr().out
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+    assert list(map(tuple, report.collect())) == [
+        ("7", 1, 0.5, None, 0.625, None, 0.5625),
+        ("8", 1, 0.25, None, None, 0.375, 0.3125),
+        ("9", 1, None, 0.0, 0.125, None, 0.0625),
+    ]
