@@ -101,3 +101,11 @@ def test_areas_from_packed_runs_equal_those_from_rows(spark, monkeypatch, slice_
     by_rows = curves.curve_areas(curves.one_against_rest(scores, ["run"], [3, 7]), ["run", "class_no"])
     both = (to_pandas(areas).sort_values(["run", "class_no"], ignore_index=True) for areas in (packed, by_rows))
     pd.testing.assert_frame_equal(*both, rtol=1e-12, atol=0)
+
+
+def test_few_features_are_standardised_in_generated_code(spark, capsys):
+    rows = spark.range(3).selectExpr("array(double(id), 1e9D + id, -id) AS features")
+    scaled = rows.select(Scaler([1.0, 1e9, -2.0], [2.0, 0.25, 4.0]).standardised([2, 1]))
+    scaled.explain()
+    assert "lambda" not in capsys.readouterr().out
+    assert [row[0] for row in scaled.collect()] == [[0.5, 0], [0.25, 4], [0, 8]]
