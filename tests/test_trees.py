@@ -270,3 +270,21 @@ def test_another_process_with_one_core_grows_the_same_forest_and_scores_by_the_l
     rules, rows = nodes.to_dict("index"), brute_force.usable(made_dir, "binary_test").to_dict("records")
     scores = read_report(tmp_path / "there/binary_test_RF_prob.csv").sort_values("row_id")
     np.testing.assert_allclose(scores.prob_1, [np.mean([leaf_share(row, n) for n in range(100)]) for row in rows])
+
+
+def test_evaluating_forests_fetches_a_row_per_tree_and_keeps_their_importances(spark, monkeypatch):
+    learner, fetched = get_learner("rf"), []
+
+    def recording(fetch):
+        return lambda frame: fetched.append(fetch(frame)) or fetched[-1]
+
+    with TrainingSet(as_dataset(spark, *curved_rows(600)), scaling="none") as training:
+        params = learner.settle({"n_estimators": 6, "min_samples_split": 2, "min_samples_leaf": 1})
+        tasks = [Task((0, 1, 2), params), Task((1, 2), params)]
+        models = learner.fit(training, tasks)
+        for method in ("collect", "toArrow"):
+            monkeypatch.setattr(type(training.rows), method, recording(getattr(type(training.rows), method)))
+        _, found = learner.evaluate(training, tasks, training.rows)
+    assert max(map(len, fetched)) == 12
+    for own, model in zip(found, models):
+        assert [each.value for each in own] == pytest.approx([each.value for each in learner.importances(model)])
