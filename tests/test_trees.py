@@ -288,3 +288,13 @@ def test_evaluating_forests_fetches_a_row_per_tree_and_keeps_their_importances(s
     assert max(map(len, fetched)) == 12
     for own, model in zip(found, models):
         assert [each.value for each in own] == pytest.approx([each.value for each in learner.importances(model)])
+
+
+def test_subtracting_a_sibling_counts_fewer_rows_and_changes_no_tree(monkeypatch):
+    (x, y), counted, histograms = curved_rows(300), [], Grove.histograms
+    job = partial(grown, x.T.argsort().argsort(), [y - 0.5, np.ones(300)], max_depth=7, n_tried=3, ridge=1, unit=0.5)
+    monkeypatch.setattr(Grove, "histograms", lambda *args: counted.append(len(args[-1].rows)) or histograms(*args))
+    by_subtraction = job()
+    assert counted == [300] and len(by_subtraction.feature) > 30
+    monkeypatch.setattr(tree_growth, "VALUES_PER_STEP", 50)
+    assert all(map(np.array_equal, job(), by_subtraction))
