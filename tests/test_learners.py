@@ -1,4 +1,5 @@
 import logging
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -205,3 +206,19 @@ def test_the_limit_on_classes_is_a_setting_and_does_not_apply_to_named_ones(spar
         with pytest.raises(UnusableData, match="maxClasses"):
             TrainingSet(Dataset.from_frame(rows, "rows", None, "y", key_col="id"))
         assert TrainingSet(Dataset.from_frame(rows, "rows", None, "y", key_col="id", classes=range(4))).n_rows == 12
+
+
+def test_summing_only_the_change_in_the_hessian_takes_the_same_steps():
+    rng = np.random.default_rng(0)
+    x, whitening = np.vstack([rng.normal(size=(3, 900)), np.ones(900)]), np.diag([2.0, 0.5, 3.0, 1.0])
+    labels = (x[0] + rng.normal(size=900) / 2 > 0).astype(int)
+    problem = newton.Problem(None, np.eye(4), newton.squared_hinge, 10.0, None, 1e-6)
+    plain = newton._Descent(problem)
+    kept = newton._Descent(replace(problem, has_many_terms=True, mixing=whitening))
+    while not plain.done:
+        for descent, add, terms in (plain, newton._add_sums, whitening @ x), (kept, newton._add_changes, x):
+            totals = np.zeros((1, 1 + 4 + 16))
+            add([descent.trial], [(terms, labels, np.ones((1, 900), bool))], totals)
+            descent.update(totals[0])
+        assert kept.known_at is not None and kept.done == plain.done
+        np.testing.assert_allclose(kept.weights, plain.weights, rtol=1e-9)
