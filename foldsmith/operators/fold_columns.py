@@ -13,6 +13,15 @@ from foldsmith.operators.grouping import aggregate, join_lookup
 _FOLD_KEY = "shiftleft(bigint(repeat_no), 32) + fold"
 
 
+def folds_in_order(holdouts: Sequence[tuple[int, int]]) -> str:
+    """SQL that lists the ``fold`` of each of a group's rows, in the order of these (repeat, fold) pairs.
+
+    It only counts, which Spark does in a hash table. To collect lists it would sort all rows.
+    """
+    runs = (f"array_repeat({fold}, int(count_if(repeat_no = {no} AND fold = {fold})))" for no, fold in holdouts)
+    return f"concat({', '.join(runs)})"
+
+
 def run_columns(frame: DataFrame, run: Sequence[str]) -> DataFrame:
     """Each run's folds in order, as ``fold_keys`` and as the ``fold_suffixes`` of column names."""
     folds = frame.select(*run, "repeat_no", "fold").distinct()

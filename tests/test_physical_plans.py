@@ -5,6 +5,9 @@ import re
 import pytest
 
 from foldsmith.operators import ordering
+from foldsmith.operators.fold_columns import folds_in_order
+from foldsmith.operators.grouping import aggregate
+from foldsmith.operators.splits import Divider
 from foldsmith.queries import fold_reports, holdout_reports, preparation, search_history
 
 
@@ -62,3 +65,11 @@ def test_exact_curve_areas_aggregate_by_score_once(plan_of, monkeypatch):
     plan = plan_of(holdout_reports.holdout_curve_areas)
     assert (operators(plan).count("Scan"), operators(plan).count("Exchange")) == (2, 5)
     assert len(re.findall(r"hashpartitioning\([^)]*negated", plan)) == 1
+
+
+def test_the_folds_of_a_row_are_listed_without_sorting_its_scores(spark, capsys):
+    scores = spark.range(7).selectExpr("id div 4 AS row_id", "2 - id % 3 AS repeat_no", "id % 2 AS fold")
+    listed = aggregate(scores, ["row_id"], folds_in_order(Divider(n_folds=2, n_repeats=3).holdouts))
+    listed.explain("formatted")
+    assert not {"ObjectHashAggregate", "Sort"} & set(operators(capsys.readouterr().out))
+    assert dict(listed.collect()) == {0: [0, 1, 0, 1], 1: [1, 0, 0]}
