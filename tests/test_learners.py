@@ -222,3 +222,10 @@ def test_summing_only_the_change_in_the_hessian_takes_the_same_steps():
             descent.update(totals[0])
         assert kept.known_at is not None and kept.done == plain.done
         np.testing.assert_allclose(kept.weights, plain.weights, rtol=1e-9)
+
+
+def test_the_scores_of_a_row_lie_next_to_each_other(five_classes):
+    learner = get_learner("logistic")
+    models = learner.fit(five_classes, [Task((0, 1), {"C": c}) for c in (0.1, 1.0, 10.0)])
+    order = learner.score(five_classes.rows, models).select("row_id", "model_no").collect()
+    assert order == sorted(order) and len(order) == 3 * five_classes.n_rows
