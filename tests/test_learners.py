@@ -229,3 +229,11 @@ def test_the_scores_of_a_row_lie_next_to_each_other(five_classes):
     models = learner.fit(five_classes, [Task((0, 1), {"C": c}) for c in (0.1, 1.0, 10.0)])
     order = learner.score(five_classes.rows, models).select("row_id", "model_no").collect()
     assert order == sorted(order) and len(order) == 3 * five_classes.n_rows
+
+
+def test_all_passes_of_all_fits_read_the_same_few_cached_blocks(five_classes, monkeypatch):
+    read, sum_over_rows = [], newton.sum_over_rows
+    monkeypatch.setattr(newton, "sum_over_rows", lambda *args: read.append(args[0]) or sum_over_rows(*args))
+    for columns in (0, 1), (2,):
+        get_learner("logistic").for_search().fit(five_classes, [Task(columns, {"C": 1.0})])
+    assert len(set(map(id, read))) == 1 and read[0].is_cached and read[0].count() == five_classes.n_partitions
