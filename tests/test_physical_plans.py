@@ -9,6 +9,7 @@ from foldsmith.operators.fold_columns import folds_in_order
 from foldsmith.operators.grouping import aggregate
 from foldsmith.operators.splits import Divider
 from foldsmith.queries import fold_reports, holdout_reports, preparation, search_history
+from foldsmith.search import fitness
 
 
 @pytest.fixture
@@ -73,3 +74,11 @@ def test_the_folds_of_a_row_are_listed_without_sorting_its_scores(spark, capsys)
     listed.explain("formatted")
     assert not {"ObjectHashAggregate", "Sort"} & set(operators(capsys.readouterr().out))
     assert dict(listed.collect()) == {0: [0, 1, 0, 1], 1: [1, 0, 0]}
+
+
+def test_curve_areas_as_fitness_need_no_window_over_the_scores(spark, capsys):
+    columns = "int(id % 2) AS model_no", "int(id IN (2, 6, 7)) AS true_class", "array(1 - id / 8, id / 8) AS probs"
+    areas = fitness._weighted_areas(spark.range(8).selectExpr(*columns), (0, 1), {"fitness": "auc_roc"})
+    areas.explain("formatted")
+    assert "Window" not in operators(capsys.readouterr().out)
+    assert dict(areas.collect()) == {0: 0.75, 1: 1.0}
