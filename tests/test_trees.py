@@ -12,7 +12,7 @@ import pytest
 from foldsmith.errors import BadParameters
 from foldsmith.learners import bagging, boosting, get_learner, tree_growth, tree_passes, trees
 from foldsmith.learners import training as training_module
-from foldsmith.learners.base import Task
+from foldsmith.learners.base import Model, Task
 from foldsmith.learners.training import TrainingSet
 from foldsmith.learners.tree_growth import Draws, Grove, Growth, Stand
 from foldsmith.learners.tree_rows import find_cuts
@@ -298,3 +298,14 @@ def test_subtracting_a_sibling_counts_fewer_rows_and_changes_no_tree(monkeypatch
     assert counted == [300] and len(by_subtraction.feature) > 30
     monkeypatch.setattr(tree_growth, "VALUES_PER_STEP", 50)
     assert all(map(np.array_equal, job(), by_subtraction))
+
+
+def test_trees_score_many_small_batches_in_one_go(spark, monkeypatch):
+    def batch_size(features):
+        return np.full((2, features.shape[1]), float(features.shape[1])), np.zeros(features.shape[1], np.int32)
+
+    monkeypatch.setattr(trees.TreeLearner, "predictor", lambda *_: batch_size)
+    rows = spark.range(0, 500, 1, 1).selectExpr("id", "array(double(id)) AS features")
+    with setting_applied(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"):
+        scores = get_learner("rf").score(rows, [Model(Task((0,), {}), (0, 1), None, None)]).collect()
+    assert [(row.id, row.probs[0]) for row in scores] == [(number, 500) for number in range(500)]
