@@ -214,7 +214,7 @@ def test_summing_only_the_change_in_the_hessian_takes_the_same_steps():
     labels = (x[0] + rng.normal(size=900) / 2 > 0).astype(int)
     problem = newton.Problem(None, np.eye(4), newton.squared_hinge, 10.0, None, 1e-6)
     plain = newton._Descent(problem)
-    kept = newton._Descent(replace(problem, has_many_terms=True, mixing=whitening))
+    kept = newton._Descent(replace(problem, mixing=newton.Mixing(4, np.arange(4), whitening)))
     while not plain.done:
         for descent, add, terms in (plain, newton._add_sums, whitening @ x), (kept, newton._add_changes, x):
             totals = np.zeros((1, 1 + 4 + 16))
@@ -237,3 +237,21 @@ def test_all_passes_of_all_fits_read_the_same_few_cached_blocks(five_classes, mo
     for columns in (0, 1), (2,):
         get_learner("logistic").for_search().fit(five_classes, [Task(columns, {"C": 1.0})])
     assert len(set(map(id, read))) == 1 and read[0].is_cached and read[0].count() == five_classes.n_partitions
+
+
+def test_kernel_machines_of_all_folds_share_their_kernels_and_equal_separate_ones(spark, monkeypatch):
+    label = "int(sin(id) + sin(13 * id) > 0) + int(cos(7 * id) > 0) AS true_class"
+    rows = spark.range(300).selectExpr("id AS row_id", "'' AS sample_id", label, "sin(id) f_x", "cos(7 * id) f_y")
+    learner, bases, advance = KernelSvm(max_landmarks=8, calibrate=False), set(), newton._advance
+
+    def recording(training, descents):
+        bases.update(descent.problem.basis for descent in descents)
+        advance(training, descents)
+
+    monkeypatch.setattr(newton, "_advance", recording)
+    with TrainingSet(tables.as_dataset(rows, "rows", (0, 1, 2)), StratifiedFolds(3), "all") as training:
+        tasks = [Task((0, 1), learner.defaults, holdout) for holdout in training.splitter.holdouts]
+        together = learner.fit(training, tasks)
+        assert len(bases) == 1
+        (alone,) = learner.fit(training, tasks[-1:])
+    np.testing.assert_allclose(together[-1].fitted.values, alone.fitted.values, rtol=1e-6)
