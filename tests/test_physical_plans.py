@@ -9,6 +9,7 @@ from foldsmith.operators.fold_columns import folds_in_order
 from foldsmith.operators.grouping import aggregate
 from foldsmith.operators.splits import Divider
 from foldsmith.queries import fold_reports, holdout_reports, preparation, search_history
+from foldsmith.runtime import materialize_by
 from foldsmith.search import fitness
 
 
@@ -82,3 +83,11 @@ def test_curve_areas_as_fitness_need_no_window_over_the_scores(spark, capsys):
     areas.explain("formatted")
     assert "Window" not in operators(capsys.readouterr().out)
     assert dict(areas.collect()) == {0: 0.75, 1: 1.0}
+
+
+def test_a_table_is_stored_by_value_without_sorting_it(spark):
+    stored = materialize_by(spark.range(0, 90, 1, 2).selectExpr("id", "int(id % 3) AS model_no"), "model_no", 3)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in operators(plan) and "Sort" not in operators(plan)
+    assert sorted(stored.collect()) == [(number, number % 3) for number in range(90)] and len(stored.inputFiles()) == 6
